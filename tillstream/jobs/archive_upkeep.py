@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import floor_div
 from tillstream.operators import archive_audit, orders
 from tillstream.schema import ORDER_FIELDS
-from tillstream.sources.archive import FOLDER, Archive
+from tillstream.sources.archive import FOLDER, LINES_PER_FILE, Archive
 from tillstream.sources.files import FileSystem
 from tillstream.sources.store import REJECTS_TABLE, Store
 from tillstream.workspace import materialize
 
-LINES_PER_FILE = 100_000
 DECODED_TABLE = "lines"
 ORDER_COLUMNS = (*ORDER_FIELDS, "day", "hour", "amount", "archive_dt", "archive_hour")
 
@@ -30,15 +28,10 @@ def compact(lines: DataFrame, target: Archive, lines_per_file: int = LINES_PER_F
     """
     if FileSystem(target.spark, target.root).names(target.path):
         raise FileExistsError(f"{target.path} is not empty")
-    before = materialize(archive_audit.inventory(lines).select(*FOLDER, "file_count", "line_count"), "folders")
-    # One row per hour of history, whatever the traffic.
-    shares = F.broadcast(before.select(*FOLDER, (floor_div(F.col("line_count") - 1, lines_per_file) + 1).alias("files")))
-    part = F.pmod(F.xxhash64(*lines.columns), F.col("files"))
-    name = target.stage(lines.join(shares, list(FOLDER)).repartition(*FOLDER, part))
-
+    name = target.stage(lines, lines_per_file)
+    before = archive_audit.inventory(lines).select(*FOLDER, "file_count", "line_count").toDF(*FOLDER, "files_before", "lines_before")
     after = archive_audit.inventory(target.staged(name).lines())
-    report = after.join(before.toDF(*FOLDER, "files_before", "lines_before"), list(FOLDER), "full")
-    report = materialize(report, "compaction")
+    report = materialize(after.join(before, list(FOLDER), "full"), "compaction")
     wrong = report.where(~F.col("line_count").eqNullSafe(F.col("lines_before"))).first()
     if wrong:
         raise CompactionError(f"dt={wrong.dt}/hour={wrong.hour} had {wrong.lines_before} lines and has {wrong.line_count}")

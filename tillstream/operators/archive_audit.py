@@ -27,7 +27,7 @@ def inventory(lines: DataFrame) -> DataFrame:
 def archived_orders(lines: DataFrame) -> DataFrame:
     """The valid orders among the lines, with their folder as `archive_dt` and `archive_hour`."""
     located = lines.withColumnsRenamed({"dt": "archive_dt", "hour": "archive_hour"})
-    return orders.accepted(orders.decode_for_metrics(located))
+    return orders.orders_in(located)
 
 
 def day_index(lines: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def schema_profile(lines: DataFrame) -> DataFrame:
     name = F.col("field_name")
     declared_type = F.when(name.isin(*NUMBER_FIELDS), "integer").when(name.isin(*ORDER_FIELDS), "string")
     return (
-        compute_once(lines, "fields", typed)
+        compute_once(lines, fields=typed)
         .select("dt", F.inline(counted))
         .groupBy("field_name", "json_type", "dt")
         .count()
@@ -72,7 +72,7 @@ def reconcile(messages: DataFrame, lines: DataFrame) -> DataFrame:
     Both sides go through one aggregation, so an id that is sent very often costs one row per task.
     """
     both = union_all([messages.select("value", "arrival_ts"), lines.select("value")])
-    parsed = compute_once(both, "parsed", json_text.parse_enclosed(F.col("value"), struct_of(order_id="string")))
+    parsed = compute_once(both, parsed=json_text.parse_enclosed(F.col("value"), struct_of(order_id="string")))
     ids = parsed.select(json_text.whole_object(F.col("parsed"))["order_id"].alias("order_id"), "arrival_ts")
     counts = ids.dropna(subset="order_id").groupBy("order_id").agg(
         F.count("arrival_ts").alias("topic_copies"),

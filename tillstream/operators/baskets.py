@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators import components, cooccurrence
-from tillstream.workspace import materialize, side_by_side
+from tillstream.workspace import materialize, side_by_side, task_count
 
 MIN_BASKETS = 3
 
@@ -77,8 +77,8 @@ class Baskets:
             sets = lists.limit(0).withColumn("freq", F.lit(0).cast("long"))
         else:
             # FP-growth rounds its share up to a count; half a basket less keeps that from overshooting.
-            tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            sets = FPGrowth(minSupport=(needed - 0.5) / candidates, numPartitions=tasks).fit(lists).freqItemsets
+            miner = FPGrowth(minSupport=(needed - 0.5) / candidates, numPartitions=task_count(lists.sparkSession))
+            sets = miner.fit(lists).freqItemsets
         return sets.where(F.size("items") > 1).select(
             F.sort_array("items").alias("item_ids"),
             F.size("items").alias("set_size"),

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, side_by_side
 
 WIDEST_NARROW_BASKET = 32
 ITEMS_PER_BLOCK = 512
@@ -41,14 +41,20 @@ def frequent_pairs(members: DataFrame, items: DataFrame, sizes: DataFrame, min_b
     wide = materialize(eligible.join(wide_baskets, "basket", "left_semi"), "wide-baskets")
     narrow = eligible.join(wide_baskets, "basket", "left_anti")
 
-    seen_in_narrow = _add_wide_baskets(_narrow_pairs(narrow), wide).where(F.col("baskets") >= min_baskets)
-    # A pair may be found both ways. The first count covers all its baskets, so it is the greater.
-    found = seen_in_narrow.unionByName(_wide_pairs(wide, min_baskets))
+    in_narrow = _add_wide_baskets(_narrow_pairs(narrow), wide).where(F.col("baskets") >= min_baskets)
+    in_narrow, in_wide = side_by_side(
+        members.sparkSession,
+        lambda: materialize(_in_name_order(in_narrow), "narrow-pairs"),
+        lambda: _in_name_order(_wide_pairs(wide, min_baskets)),
+    )
+    return in_narrow.unionByName(in_wide.join(in_narrow, ["item_a", "item_b"], "left_anti"))
+
+
+def _in_name_order(pairs: DataFrame) -> DataFrame:
     in_order = F.col("item_a") < F.col("item_b")
     swapped = zip(_PAIR, ("item_b", "item_a", "baskets_b", "baskets_a"))
-    pair = [F.when(in_order, F.col(name)).otherwise(F.col(other)).alias(name) for name, other in swapped]
-    counts = found.groupBy(*pair).agg(F.max("baskets").alias("baskets"))
-    return counts.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
+    turned = pairs.withColumns({name: F.when(in_order, F.col(name)).otherwise(F.col(other)) for name, other in swapped})
+    return turned.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
 
 
 def _narrow_pairs(narrow: DataFrame) -> DataFrame:
@@ -80,7 +86,6 @@ def _wide_pairs(wide: DataFrame, min_baskets: int) -> DataFrame:
     )
     tiles = (
         slices.toDF("basket", "row_block", "rows")
-        .repartition("basket", "row_block")
         .join(slices.toDF("basket", "column_block", "columns"), "basket")
         .where(F.col("row_block") <= F.col("column_block"))
     )

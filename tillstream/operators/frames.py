@@ -20,13 +20,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def compute_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
 
     Catalyst pushes a filter through a projection by copying the projected expression into it, once for
-    each mention. It does not do so through a generator, so the value is passed through `explode`.
+    each mention. It does not do so through a generator, so the values are passed through `inline`.
     """
-    return rows.withColumn(name, F.explode(F.array(expression)))
+    computed = rows.withColumn("_once", F.struct(*[column.alias(name) for name, column in columns.items()]))
+    return computed.select(*[name for name in rows.columns if name not in columns], F.inline(F.array("_once")))
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions import json_text
 from tillstream.functions.clock import event_day, event_hour, event_instant
 from tillstream.operators.frames import compute_once
 from tillstream.schema import NUMBER_FIELDS, ORDER, ORDER_FIELDS, REQUIRED_FIELDS, struct_of
 
+_DERIVED = ("day", "hour", "amount")
+_NEEDED_BY_METRICS = ("item_id", "category", *_DERIVED)
 _DECIMAL_LIMIT = 1e12
 
 
@@ -21,43 +25,38 @@ def encode(orders: DataFrame) -> DataFrame:
     return orders.select(F.to_json(F.struct(*ORDER_FIELDS), {"ignoreNullFields": "false"}).alias("value"))
 
 
-def decode(messages: DataFrame, check_amount: bool = False) -> DataFrame:
-    """Replace each `value` by the order fields in it; a rejected one stays, and gets a `reject_reason`.
+def decode(messages: DataFrame) -> DataFrame:
+    """Replace each `value` by the order fields in it. A rejected value stays, and gets a `reject_reason`.
 
     The reason is the first that fits of `bad_json`, `not_object`, `missing_field`, `bad_number` and
-    `bad_time`; with `check_amount` also `bad_amount`, for an amount beyond 64 bits.
-    A sound message is parsed once. Only a rejected one is parsed again, to tell why.
+    `bad_time`. A sound message is parsed once; only a rejected one is parsed again, to tell why.
     """
-    parsed = compute_once(messages, "_parsed", json_text.parse_enclosed(F.col("value"), ORDER))
-    order = json_text.whole_object(F.col("_parsed"))
-    reason = _reject_reason(F.col("value"), order)
-    if check_amount:
-        reason = reason.when(F.try_multiply(order["quantity"], order["unit_price"]).isNull(), "bad_amount")
-    judged = compute_once(parsed, "reject_reason", reason)
-    is_order = F.col("reject_reason").isNull()
-    fields = {name: F.when(is_order, order[name]) for name in ORDER_FIELDS}
-    decoded = judged.withColumns({**fields, "value": F.when(~is_order, F.col("value"))})
-    return decoded.select(*messages.columns, *ORDER_FIELDS, "reject_reason")
+    return _judged(messages, _reject_reason(), ORDER_FIELDS)
 
 
 def decode_for_metrics(messages: DataFrame) -> DataFrame:
-    """`decode` with `day`, `hour` and `amount`, which are null in rejected rows and only there."""
-    return enrich(decode(messages, check_amount=True)).drop("is_valid")
+    """`decode` with `day`, `hour` and `amount`, which are null in rejected rows and only there.
+
+    An amount beyond 64 bits is rejected as `bad_amount`, so that one message cannot stop a job for good.
+    """
+    reason = _reject_reason().when(F.col("amount").isNull(), "bad_amount")
+    return _judged(messages, reason, (*ORDER_FIELDS, *_DERIVED))
+
 
+def orders_in(messages: DataFrame) -> DataFrame:
+    """The rows that `decode_for_metrics` accepts, without the work of explaining the others."""
+    return _parsed(messages, ORDER).dropna(subset=_NEEDED_BY_METRICS).drop("value", "_is_typed")
 
-def decode_fractional(messages: DataFrame) -> DataFrame:
+
+def fractional_orders_in(messages: DataFrame) -> DataFrame:
     """The valid orders among messages whose numbers may have fractions, with their `day`.
 
     Numbers are taken as written and rounded to two decimals, halves away from zero. Quoted numbers and
     those of 10^12 or more make an order invalid.
     """
     schema = struct_of(**{name: "double" if name in NUMBER_FIELDS else "string" for name in ORDER_FIELDS})
-    parsed = compute_once(messages, "_parsed", json_text.parse_enclosed(F.col("value"), schema))
-    loose = parsed.select("value", json_text.whole_object(F.col("_parsed")).alias("order")).select("value", "order.*")
-    exact = compute_once(loose, "_numbers", F.struct(*[_as_written(name).alias(name) for name in NUMBER_FIELDS]))
-    orders = exact.withColumns({name: F.col("_numbers")[name] for name in NUMBER_FIELDS})
-    usable = _is_complete(F.struct(*REQUIRED_FIELDS)) & _has_day_and_hour(F.col("event_time"))
-    return orders.where(usable).select(*ORDER_FIELDS, event_day(F.col("event_time")).alias("day"))
+    exact = compute_once(_parsed(messages, schema), **{name: _as_written(name) for name in NUMBER_FIELDS})
+    return exact.dropna(subset=[*REQUIRED_FIELDS, "day", "hour"]).select(*ORDER_FIELDS, "day")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The decoded rows that are not orders: where they came from, their raw `value` and the reason."""
-    return decoded.where(F.col("reject_reason").isNotNull()).drop(*ORDER_FIELDS, "day", "hour", "amount")
+    return decoded.where(F.col("reject_reason").isNotNull()).drop(*ORDER_FIELDS, *_DERIVED)
 
 
 def fail_on_reject(decoded: DataFrame) -> DataFrame:
@@ -78,10 +77,7 @@ def fail_on_reject(decoded: DataFrame) -> DataFrame:
 
 def enrich(orders: DataFrame) -> DataFrame:
     """Add `day`, `hour` and `amount` to typed orders, and `is_valid` for those that the metrics can use."""
-    event_time = F.col("event_time")
-    derived = orders.withColumns({"day": event_day(event_time), "hour": event_hour(event_time), "amount": amount()})
-    needed = [F.col(name).isNotNull() for name in ("item_id", "category", "amount", "day", "hour")]
-    return derived.withColumn("is_valid", reduce(and_, needed))
+    return _with_derived(orders).withColumn("is_valid", _all_present(map(F.col, _NEEDED_BY_METRICS)))
 
 
 def valid(orders: DataFrame) -> DataFrame:
@@ -90,36 +86,51 @@ def valid(orders: DataFrame) -> DataFrame:
 
 
 def with_instant(orders: DataFrame) -> DataFrame:
-    """Add the `instant` of each typed order; null where its time text names no exact moment."""
-    return compute_once(orders, "instant", event_instant(F.col("event_time")))
+    """Add the `instant` and `amount` of each typed order; the first is null where the text names no exact moment."""
+    return compute_once(orders, instant=event_instant(F.col("event_time"))).withColumn("amount", _amount())
 
 
-def amount() -> Column:
-    """What an order is worth; null if a factor is missing or the product does not fit 64 bits."""
+def _amount() -> Column:
     return F.try_multiply("quantity", "unit_price")
 
 
-def _reject_reason(text: Column, order: Column) -> Column:
+def _with_derived(orders: DataFrame) -> DataFrame:
+    event_time = F.col("event_time")
+    return compute_once(orders, day=event_day(event_time), hour=event_hour(event_time), amount=_amount())
+
+
+def _parsed(messages: DataFrame, schema: StructType) -> DataFrame:
+    """The messages with their fields, which are all null unless `_is_typed`: an object that fits `schema`."""
+    enclosed = compute_once(messages, _order=json_text.parse_enclosed(F.col("value"), schema))
+    typed = enclosed.withColumn("_order", json_text.whole_object(F.col("_order")))
+    return _with_derived(typed.select(*messages.columns, "_order.*", F.col("_order").isNotNull().alias("_is_typed")))
+
+
+def _judged(messages: DataFrame, reason: Column, fields: Sequence[str]) -> DataFrame:
+    is_order = F.col("reject_reason").isNull()
+    kept = {"value": F.when(~is_order, F.col("value")), **{name: F.when(is_order, F.col(name)) for name in fields}}
+    judged = compute_once(_parsed(messages, ORDER), reject_reason=reason)
+    return judged.withColumns(kept).select(*messages.columns, *fields, "reject_reason")
+
+
+def _reject_reason() -> Column:
+    text = F.col("value")
     as_text = json_text.parse_fields(text, struct_of(**dict.fromkeys(REQUIRED_FIELDS, "string")))
-    why_unparsed = (
+    why_untyped = (
         F.when(~json_text.is_json(text), "bad_json")
         .when(~json_text.opens_object(text), "not_object")
-        .when(~_is_complete(as_text), "missing_field")
+        .when(~_all_present(as_text[name] for name in REQUIRED_FIELDS), "missing_field")
         .otherwise("bad_number")
     )
     return (
-        F.when(order.isNull(), why_unparsed)
-        .when(~_is_complete(order), "missing_field")
-        .when(~_has_day_and_hour(order["event_time"]), "bad_time")
+        F.when(~F.col("_is_typed"), why_untyped)
+        .when(~_all_present(map(F.col, REQUIRED_FIELDS)), "missing_field")
+        .when(F.col("day").isNull() | F.col("hour").isNull(), "bad_time")
     )
 
 
-def _is_complete(order: Column) -> Column:
-    return reduce(and_, [order[name].isNotNull() for name in REQUIRED_FIELDS])
-
-
-def _has_day_and_hour(event_time: Column) -> Column:
-    return event_day(event_time).isNotNull() & event_hour(event_time).isNotNull()
+def _all_present(columns: Iterable[Column]) -> Column:
+    return reduce(and_, [column.isNotNull() for column in columns])
 
 
 def _as_written(name: str) -> Column:

@@ -11,7 +11,7 @@ from tillstream.sources.tables import read_table, read_valid_orders
 
 def decimal_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact revenue per day and category when quantities and prices may have fractions."""
-    return sales.fractional_revenue(orders.decode_fractional(read_table(spark, data_dir, "order_messages")))
+    return sales.fractional_revenue(orders.fractional_orders_in(read_table(spark, data_dir, "order_messages")))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

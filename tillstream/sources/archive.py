@@ -11,18 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import two_digits, utc_date, utc_hour
+from tillstream.functions.clock import floor_div, two_digits, utc_date, utc_hour
 from tillstream.operators.frames import empty
 from tillstream.schema import struct_of
 from tillstream.sources.files import FileSystem
+from tillstream.workspace import task_count
 
 FOLDER = ("dt", "hour")
 FILE = struct_of(dt="string", hour="string", file_name="string")
 LINE = struct_of(dt="string", hour="string", file_name="string", value="string")
 
-# A gzip file is read by one task, so none may grow without bound.
-MAX_LINES_PER_FILE = 2_000_000
+LINES_PER_FILE = 100_000
 
+# Parts of one folder that meet in a task share a file, but no more than this many.
+_PARTS_PER_FILE = 3
 _STORED = struct_of(value="string", dt="string", hour="string")
 _LISTED = struct_of(path="string", modificationTime="timestamp", length="long", content="binary", dt="string", hour="string")
 _READ_OPTIONS = {"pathGlobFilter": "*.gz", "lineSep": "\n"}
@@ -64,13 +66,22 @@ class Archive:
 
     def add(self, lines: DataFrame) -> None:
         """Append `(dt, hour, value)` rows as new files, as when restoring the archive from a table."""
-        self.admit(self.stage(lines.select(*FOLDER, "value").hint("rebalance", *FOLDER)))
-
-    def stage(self, lines: DataFrame) -> str:
-        """Write `(dt, hour, value)` rows beside the archive, unseen by readers, and return a name for them."""
+        self.admit(self.stage(lines))
+
+    def stage(self, lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> str:
+        """Write `(dt, hour, value)` rows beside the archive, unseen by readers, and return a name for them.
+
+        A gzip file is written and read by one task. So a folder's lines are dealt, by a hash of all their
+        columns, into one part per `lines_per_file`: a quiet hour is one file, and a busy one many.
+        """
+        parts = floor_div(F.count("*") - 1, lines_per_file) + 1
+        # One row per hour of history, whatever the traffic.
+        folders = F.broadcast(lines.groupBy(*FOLDER).agg(parts.alias("parts")))
+        part = F.pmod(F.xxhash64(*lines.columns), F.col("parts"))
+        dealt = lines.join(folders, list(FOLDER)).repartition(task_count(self.spark), *FOLDER, part)
         name = uuid.uuid4().hex
-        writer = lines.select(*FOLDER, "value").write.partitionBy(*FOLDER)
-        writer.option("maxRecordsPerFile", MAX_LINES_PER_FILE).text(self.staged(name).path, compression="gzip")
+        writer = dealt.select(*FOLDER, "value").write.partitionBy(*FOLDER)
+        writer.option("maxRecordsPerFile", _PARTS_PER_FILE * lines_per_file).text(self.staged(name).path, compression="gzip")
         return name
 
     def staged(self, name: str) -> Archive:

@@ -26,6 +26,11 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or below `path`, and their bytes."""
+        summary = self._hadoop.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._hadoop.mkdirs(self._path(folder))

@@ -1,13 +1,15 @@
-"""Feed a stored table to a streaming job in arrival order, to reprocess history with the live code."""
+"""Feed a stored table to a streaming job, to reprocess history with the live code."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstream.functions.clock import micros
 from tillstream.sources.files import FileSystem
@@ -16,7 +18,10 @@ from tillstream.workspace import new_folder
 
 MIN_SLICES = 3
 ROWS_PER_SLICE = 2_000_000_000
-_QUANTILES = 360
+BYTES_PER_BATCH = 128 * 2**30
+
+# A slice may miss its share of the rows by one part in this many.
+_CUT_ACCURACY = 50
 
 
 class Replay:
@@ -60,10 +65,24 @@ class Replay:
             start().awaitTermination()
 
 
+def run_in_any_order(
+    spark: SparkSession, path: str, schema: StructType, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Stream a Parquet table in several micro-batches through a job to which their order does not matter.
+
+    A table of many files is streamed where it lies, some files at a time. Only one of few is cut up first.
+    """
+    files, size = FileSystem(spark, path).usage(path)
+    if files > MIN_SLICES:
+        batch_bytes = min(math.ceil(size / MIN_SLICES), BYTES_PER_BATCH)
+        start(stream_parquet(spark, path, schema, batch_bytes)).awaitTermination()
+    else:
+        replay = Replay(spark.read.schema(schema).parquet(path))
+        replay.run(lambda: start(replay.stream()))
+
+
 def _even_cuts(rows: DataFrame) -> list[int]:
-    shares = F.expr(f"array({', '.join(f'{step / _QUANTILES}D' for step in range(_QUANTILES))})")
-    count, quantiles = rows.agg(F.count("*"), F.percentile_approx(F.unix_micros("arrival_ts"), shares, 1000)).first()
-    if not count:
-        return []
-    slices = max(MIN_SLICES, -(-count // ROWS_PER_SLICE))
-    return sorted({quantiles[index * _QUANTILES // slices] for index in range(1, slices)})
+    slices = max(MIN_SLICES, math.ceil(rows.count() / ROWS_PER_SLICE))
+    shares = [index / slices for index in range(1, slices)]
+    (cuts,) = rows.agg(F.percentile_approx(F.unix_micros("arrival_ts"), shares, _CUT_ACCURACY * slices)).first()
+    return sorted(set(cuts or []))

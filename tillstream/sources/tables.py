@@ -43,11 +43,11 @@ def read_versions(spark: SparkSession, data_dir: str, *metrics: Metric) -> Views
     return {metric: read_table(spark, data_dir, VERSION_TABLES[metric]) for metric in metrics or METRICS}
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """One Parquet file, or the files that appear anywhere below a folder, as a stream."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches just that path.
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -62,10 +62,10 @@ def committed_positions(offsets: DataFrame, group_id: str) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files at or below `path`. `max_files` bounds a micro-batch."""
+    """Messages in Parquet files at or below `path`. `batch_bytes` bounds a micro-batch."""
 
     path: str
-    max_files: int | None = None
+    batch_bytes: int | None = None
 
     def publish(self, values: DataFrame) -> None:
         """Append the values without a shuffle: each task is one partition, numbered on from the last offset."""
@@ -85,7 +85,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, since: datetime | None = None, positions: Positions | None = None) -> DataFrame:
         """The folder's files as they appear."""
-        return _starting_at(stream_parquet(spark, self.path, MESSAGE, self.max_files), since, positions)
+        return _starting_at(stream_parquet(spark, self.path, MESSAGE, self.batch_bytes), since, positions)
 
 
 @dataclass(frozen=True)

@@ -32,29 +32,26 @@ def start_closing_hours(
     wrong clock close every hour, and would discard the late orders instead of keeping them.
     """
     hour_start = period_start(F.col("instant"), HOUR)
-    timed = orders.with_instant(events).withColumns(
-        {"amount": orders.amount(), "hour_start": hour_start, "closes_at": plus(hour_start, HOUR + grace)}
-    )
+    timed = orders.with_instant(events).withColumns({"hour_start": hour_start, "closes_at": plus(hour_start, HOUR + grace)})
 
     def close(batch: DataFrame, commit: Commit) -> None:
-        # An order that overtakes the one that closed its hour is late too, whatever its own arrival time.
+        # An order that is overtaken by the one that closes its hour is late too, whatever its own arrival time.
         seen_at = F.greatest("arrival_ts", _clock(commit.notes))
-        with cached(batch.withColumn("seen_at", seen_at)) as rows:
-            commit.notes["clock"] = rows.agg(F.unix_micros(F.greatest(F.max("seen_at"), _clock(commit.notes)))).first()[0]
-            counted, is_late = rows.dropna(subset=["instant", "amount"]), F.col("seen_at") >= F.col("closes_at")
-            on_time = counted.where(~is_late).withColumns({"orders": F.lit(1), "revenue": F.col("amount")})
-            hours = (
-                commit.before.read(OPEN_TABLE, _HOUR_TOTALS)
-                .unionByName(on_time.select(*_HOUR_TOTALS.names))
-                .groupBy("hour_start", "closes_at")
-                .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-            )
+        is_late = F.when(F.col("amount").isNotNull(), seen_at >= F.col("closes_at"))
+        # Rows that count for no hour fall into one group without an hour, because they still move the clock.
+        hour = [F.when(~is_late, F.col(name)).alias(name) for name in ("hour_start", "closes_at")]
+        arrived = batch.select(*hour, F.lit(1).alias("orders"), F.when(~is_late, F.col("amount")).alias("revenue"), "arrival_ts")
+        totals = union_all([commit.before.read(OPEN_TABLE, _HOUR_TOTALS), arrived]).groupBy("hour_start", "closes_at").agg(
+            F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.max("arrival_ts").alias("arrival_ts")
+        )
+        commit.append(LATE_TABLE, batch.where(is_late).select(*ORDER_EVENT.names, *_LATE_AMOUNTS.names))
+        with cached(totals) as hours:
+            commit.notes["clock"] = hours.agg(F.unix_micros(F.greatest(F.max("arrival_ts"), _clock(commit.notes)))).first()[0]
             is_closed = F.col("closes_at") <= _clock(commit.notes)
             side_by_side(
                 store.spark,
-                lambda: commit.append(CLOSED_TABLE, hours.where(is_closed)),
-                lambda: commit.replace(OPEN_TABLE, hours.where(~is_closed)),
-                lambda: commit.append(LATE_TABLE, counted.where(is_late).select(*ORDER_EVENT.names, *_LATE_AMOUNTS.names)),
+                lambda: commit.append(CLOSED_TABLE, hours.where(is_closed).drop("arrival_ts").hint("rebalance")),
+                lambda: commit.replace(OPEN_TABLE, hours.where(~is_closed).drop("arrival_ts").hint("rebalance")),
             )
 
     return start_commits(timed, store, close, interval)

@@ -39,7 +39,7 @@ def start_sliding_revenue(
     interval: timedelta | None = None,
 ) -> StreamingQuery:
     """Publish orders and revenue per category in overlapping UTC windows; read them from `REVENUE_WINDOWS`."""
-    priced = orders.with_instant(events).withColumn("amount", orders.amount()).dropna(subset=["instant", "category", "amount"])
+    priced = orders.with_instant(events).dropna(subset=["instant", "category", "amount"])
     window = F.window("instant", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
     totals = priced.groupBy(window, "category").agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
     windows = totals.select(F.col("window.start").alias("window_start"), "category", "orders", "revenue")

@@ -29,7 +29,7 @@ def start_visits(
     with store.commit() as first_start:
         if first_start.notes.setdefault("longest_pause", micros(longest_pause)) != micros(longest_pause):
             raise ValueError(f"{store.root} holds visits with another longest pause")
-    priced = orders.with_instant(events).withColumn("amount", orders.amount()).dropna(subset=["instant", "user_id", "amount"])
+    priced = orders.with_instant(events).dropna(subset=["instant", "user_id", "amount"])
     fragments = priced.groupBy("user_id", period_number(F.col("instant"), longest_pause).alias("period")).agg(
         F.min("instant").alias("first"),
         F.max("instant").alias("last"),
