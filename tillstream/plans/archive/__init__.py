@@ -1,47 +1 @@
-"""Looking after the raw archive."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillstream.jobs import archive_upkeep
-from tillstream.operators import archive_audit
-from tillstream.plans import scratch
-from tillstream.sources.tables import read_table
-
-
-def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, lines and bytes per archive folder."""
-    return archive_audit.inventory(read_table(spark, data_dir, "archive_lines"))
-
-
-def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive's many small files as few large ones; the counts per folder before and after."""
-    return archive_upkeep.compact(read_table(spark, data_dir, "archive_lines"), scratch.new_archive(spark))
-
-
-def archive_to_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the archive's gzip files into a typed table partitioned by event day, and return that table."""
-    store = scratch.new_store(spark)
-    archive_upkeep.write_order_table(scratch.restored_archive(spark, data_dir), store)
-    return archive_upkeep.read_order_table(store)
-
-
-def archive_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which folders hold each event day's orders."""
-    return archive_audit.day_index(read_table(spark, data_dir, "archive_lines"))
-
-
-def archive_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and types the archived messages really have, and since when."""
-    return archive_audit.schema_profile(read_table(spark, data_dir, "archive_lines"))
-
-
-def replayed_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose lines were all written again, as after a crash between write and commit."""
-    return archive_audit.replayed_files(read_table(spark, data_dir, "archive_lines"))
-
-
-def archive_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders in the topic that did not reach the archive as often as they were sent."""
-    return archive_audit.reconcile(read_table(spark, data_dir, "order_messages"), read_table(spark, data_dir, "archive_lines"))
+"""Queries on the raw archive, and the SQL that states their results."""

@@ -7,7 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillstream.plans import archive, counters, estimates, ingest, learning, quality, reports, serving, streams, views
+from tillstream.plans.archive import queries as archive
+from tillstream.plans.counters import queries as counters
+from tillstream.plans.estimates import queries as estimates
+from tillstream.plans.ingest import queries as ingest
+from tillstream.plans.learning import queries as learning
+from tillstream.plans.quality import queries as quality
+from tillstream.plans.reports import queries as reports
+from tillstream.plans.serving import queries as serving
+from tillstream.plans.streams import queries as streams
+from tillstream.plans.views import queries as views
 
 AREAS = (ingest, views, counters, serving, archive, quality, reports, streams, estimates, learning)
 

@@ -1,72 +1 @@
-"""The live counters, and how they fit with the batch views."""
-
-from __future__ import annotations
-
-from datetime import datetime, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillstream.jobs import handoff
-from tillstream.operators import counters, layers
-from tillstream.plans import scratch, timeline
-from tillstream.schema import COUNTER_KEY, COUNTER_LIFETIME
-from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_table, read_valid_orders
-from tillstream.sources.topic import FolderTopic
-from tillstream.streaming.speed import start_counters
-
-
-def speed_counters_stream(spark: SparkSession, data_dir: str, lifetime: timedelta = COUNTER_LIFETIME) -> DataFrame:
-    """Stream the topic into expiring counters; the last published value and expiry of every one."""
-    return _published_counters(spark, Replay(read_table(spark, data_dir, "order_messages")), lifetime)
-
-
-def speed_restart(
-    spark: SparkSession,
-    data_dir: str,
-    start_at: datetime = timeline.COUNTERS_START,
-    stop_at: datetime = timeline.COUNTERS_STOP,
-) -> DataFrame:
-    """Start the counters at `start_at`, stop them at `stop_at` and resume; the last state of every counter."""
-    replay = Replay(read_table(spark, data_dir, "order_messages"), [stop_at])
-    return _published_counters(spark, replay, COUNTER_LIFETIME, skip_before=start_at)
-
-
-def counter_expiry_replay(spark: SparkSession, data_dir: str, lifetime: timedelta = COUNTER_LIFETIME) -> DataFrame:
-    """Every life of every counter, worked out from the order history."""
-    return counters.replay(read_valid_orders(spark, data_dir), lifetime)
-
-
-def counter_export(spark: SparkSession, data_dir: str, now: datetime = timeline.NOW) -> DataFrame:
-    """The live counters under their key-value names, with the seconds that each has left."""
-    return counters.export(read_table(spark, data_dir, "counter_log"), now)
-
-
-def compact_counter_log(spark: SparkSession, data_dir: str, now: datetime = timeline.NOW) -> DataFrame:
-    """Shrink the counter log to the counters that are still live, and return the new log."""
-    store = scratch.new_counters(spark)
-    store.import_log(read_table(spark, data_dir, "counter_log"))
-    store.compact(now)
-    return store.log()
-
-
-def layer_handoff_metrics(spark: SparkSession, data_dir: str, cutoff: datetime = timeline.HANDOFF) -> DataFrame:
-    """Every key's batch and live part when the layers are split at an arrival time, so that none overlaps."""
-    orders, store = read_valid_orders(spark, data_dir), scratch.new_views(spark)
-    handoff.run_batch_until(orders, store, cutoff)
-    return handoff.metrics_after_handoff(orders, store)
-
-
-def layer_error_audit(
-    spark: SparkSession, data_dir: str, batch_run_at: datetime = timeline.LAST_BATCH_RUN, now: datetime = timeline.NOW
-) -> DataFrame:
-    """How much the plain sum of the layers counts twice, and how much it loses to expiry."""
-    return layers.error_audit(read_valid_orders(spark, data_dir), batch_run_at, now)
-
-
-def _published_counters(
-    spark: SparkSession, replay: Replay, lifetime: timedelta, skip_before: datetime | None = None
-) -> DataFrame:
-    store = scratch.new_counters(spark)
-    replay.run(lambda: start_counters(FolderTopic(replay.folder), store, lifetime, skip_before=skip_before))
-    return counters.current(store.log()).select(*COUNTER_KEY, "value", "expires_at")
+"""Queries on the live counters, and the SQL that states their results."""

@@ -1,36 +1 @@
-"""Estimates with a known error."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillstream.operators import estimates, orders
-from tillstream.plans import scratch
-from tillstream.sources.store import Store
-from tillstream.sources.tables import read_table, read_valid_orders
-
-SKETCH_TABLE = "user_sketches"
-
-
-def approx_active_users(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Store a sketch of each day's buyers, and estimate the daily and trailing-week buyers from the sketches."""
-    store = store or scratch.new_store(spark)
-    with store.commit() as commit:
-        commit.replace(SKETCH_TABLE, estimates.user_sketches(read_valid_orders(spark, data_dir)))
-    return estimates.active_users(store.read(SKETCH_TABLE))
-
-
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of the arrival delay per day, to choose the flush interval and the counter lifetime."""
-    return estimates.delay_quantiles(read_table(spark, data_dir, "order_events"))
-
-
-def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's dominant items, found without a counter for every item."""
-    return estimates.heavy_items(read_valid_orders(spark, data_dir))
-
-
-def sampled_revenue_estimate(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 1) -> DataFrame:
-    """Orders and revenue per category, estimated from a repeatable sample."""
-    sample = estimates.sample_rows(read_table(spark, data_dir, "order_events"), one_in, seed)
-    return estimates.scaled_totals(orders.valid(sample), one_in)
+"""Queries that estimate."""

@@ -1,35 +1 @@
-"""Forecasts, suggestions and segments learned from the order history."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillstream.models import forecasts, returns, segments, suggestions
-from tillstream.models.period import Period
-from tillstream.plans.timeline import HISTORY
-from tillstream.sources.tables import read_valid_orders
-
-
-def forecast_hourly_orders(spark: SparkSession, data_dir: str, history: Period = HISTORY) -> DataFrame:
-    """Predicted and actual orders for every hour of the week after `history`, for staffing."""
-    return forecasts.hourly_orders(read_valid_orders(spark, data_dir), history, history.following())
-
-
-def forecast_item_demand(spark: SparkSession, data_dir: str, history: Period = HISTORY) -> DataFrame:
-    """Predicted and actual units of every item for each day of the week after `history`, for purchasing."""
-    return forecasts.item_demand(read_valid_orders(spark, data_dir), history, history.following())
-
-
-def recommend_items(spark: SparkSession, data_dir: str, history: Period = HISTORY) -> DataFrame:
-    """Five items for each user that they did not try in `history`."""
-    return suggestions.suggest(read_valid_orders(spark, data_dir), history)
-
-
-def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user in one of four segments, by the times of day at which they order."""
-    return segments.segment(read_valid_orders(spark, data_dir))
-
-
-def predict_user_return(spark: SparkSession, data_dir: str, history: Period = HISTORY) -> DataFrame:
-    """How likely each user of `history` is to order in the week after, and whether they did."""
-    return returns.return_odds(read_valid_orders(spark, data_dir), history)
+"""Queries that learn from the order history."""

@@ -1,33 +1 @@
-"""The health of the order feed."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillstream.operators import quality
-from tillstream.sources.tables import read_table, read_valid_orders
-
-
-def dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each order, with ids flagged that came with different contents."""
-    return quality.first_deliveries(read_table(spark, data_dir, "order_events"))
-
-
-def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's reported revenue comes from orders delivered more than once."""
-    return quality.redelivery_impact(read_valid_orders(spark, data_dir))
-
-
-def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival day, the orders that break each expectation of the order schema."""
-    return quality.field_report(read_table(spark, data_dir, "order_events"))
-
-
-def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late orders arrive, against the flush interval and the counter lifetime."""
-    return quality.lateness(read_table(spark, data_dir, "order_events"))
-
-
-def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences in the order stream, and the bursts that follow them."""
-    return quality.gaps(read_table(spark, data_dir, "order_messages"))
+"""Queries on the health of the order feed, and the SQL that states their results."""

@@ -1,74 +1 @@
-"""Business reports on sales, load, users and baskets."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillstream.operators import load, orders, sales, users
-from tillstream.operators.baskets import Baskets
-from tillstream.sources.tables import read_table, read_valid_orders
-
-
-def decimal_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact revenue per day and category when quantities and prices may have fractions."""
-    return sales.fractional_revenue(orders.fractional_orders_in(read_table(spark, data_dir, "order_messages")))
-
-
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, units, orders and buyers by day, week and month, per category and in total."""
-    return sales.rollup(read_valid_orders(spark, data_dir))
-
-
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per category with its seven-day mean, week-on-week growth and month to date."""
-    return sales.trend(read_valid_orders(spark, data_dir))
-
-
-def weekly_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's five best sellers per category, with their place the week before."""
-    return sales.weekly_leaders(read_valid_orders(spark, data_dir))
-
-
-def item_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All items by revenue, with how much of the total the leading ones make."""
-    return sales.pareto(read_valid_orders(spark, data_dir))
-
-
-def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usual and peak order counts for each weekday and hour, for staffing."""
-    return load.weekday_profile(read_valid_orders(spark, data_dir))
-
-
-def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's busiest 15 minutes, wherever they start."""
-    return load.peak_windows(read_table(spark, data_dir, "order_events"))
-
-
-def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour judged against what is usual for its weekday and hour."""
-    return load.anomalies(read_valid_orders(spark, data_dir))
-
-
-def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency, spend and favourite item of every user."""
-    return users.summary(read_valid_orders(spark, data_dir))
-
-
-def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each weekly cohort of users that orders again in later weeks."""
-    return users.retention(read_valid_orders(spark, data_dir))
-
-
-def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of items that users order on the same day, with their lift."""
-    return Baskets.of(read_valid_orders(spark, data_dir)).pairs()
-
-
-def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of items of any size that users often order on the same day, as candidates for combined offers."""
-    return Baskets.of(read_valid_orders(spark, data_dir)).frequent_sets()
-
-
-def item_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of items that are linked, directly or through others, by being ordered together unusually often."""
-    return Baskets.of(read_valid_orders(spark, data_dir)).affinity_groups()
+"""Business reports, and the SQL that states their results."""

@@ -1,121 +1 @@
-"""The served metrics: batch views plus live counters."""
-
-from __future__ import annotations
-
-from collections.abc import Iterable
-from datetime import date, datetime, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillstream.functions.clock import at
-from tillstream.jobs import view_runs
-from tillstream.operators import requests
-from tillstream.operators.frames import union_all
-from tillstream.operators.serving import DailyMetrics
-from tillstream.plans.timeline import LAST_BATCH_RUN, NOW
-from tillstream.schema import COUNTER_KEY, METRICS, ORDERS, QUANTITY, REFRESH_INTERVAL, REVENUE, TOP_ITEMS
-from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_table, read_versions
-from tillstream.sources.topic import FolderTopic
-from tillstream.streaming import dashboard
-from tillstream.streaming.runner import running, wait_for
-from tillstream.system import OrderAnalytics
-from tillstream.workspace import new_folder, side_by_side
-
-Days = date | str | Iterable[date | str] | None
-
-
-def revenue_by_category(spark: SparkSession, data_dir: str, days: Days = None, now: datetime = NOW) -> DataFrame:
-    """Revenue per category of the given days, or of every day that a request asks for."""
-    return _metrics(spark, data_dir, days, now).table(REVENUE)
-
-
-def top_items(
-    spark: SparkSession, data_dir: str, days: Days = None, limit: int = TOP_ITEMS, now: datetime = NOW
-) -> DataFrame:
-    """The best-selling items of the given days, or of every day that a request asks for."""
-    return _metrics(spark, data_dir, days, now).table(QUANTITY, limit)
-
-
-def orders_per_hour(spark: SparkSession, data_dir: str, days: Days = None, now: datetime = NOW) -> DataFrame:
-    """The 24 hourly order counts of the given days, or of every day that a request asks for."""
-    return _metrics(spark, data_dir, days, now).table(ORDERS)
-
-
-def daily_snapshot(spark: SparkSession, data_dir: str, now: datetime | None = NOW) -> DataFrame:
-    """The three chart series of the day of `now`; with None, of the present."""
-    counter_log = read_table(spark, data_dir, "counter_log")
-    return DailyMetrics.for_days(read_versions(spark, data_dir), counter_log, now=now).series()
-
-
-def metric_envelope(spark: SparkSession, data_dir: str, days: Days = None, now: datetime = NOW) -> DataFrame:
-    """One row per day with its three ordered results nested as arrays."""
-    return _metrics(spark, data_dir, days, now).envelopes()
-
-
-def metric_documents(spark: SparkSession, data_dir: str, days: Days = None, now: datetime = NOW) -> DataFrame:
-    """The JSON response of every route and day, ready for a web server or a cache to hand out."""
-    return _metrics(spark, data_dir, days, now).documents()
-
-
-def serve_metric_requests(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Validate and answer every request with its own route, day and limit."""
-    asked, counter_log = read_table(spark, data_dir, "metric_requests"), read_table(spark, data_dir, "counter_log")
-    return requests.answer(asked, read_versions(spark, data_dir), counter_log, now)
-
-
-def revenue_as_served(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue figures that each past request saw at its own moment."""
-    asked, counter_log = read_table(spark, data_dir, "metric_requests"), read_table(spark, data_dir, "counter_log")
-    return requests.revenue_as_served(asked, read_table(spark, data_dir, "revenue_versions"), counter_log)
-
-
-def topic_to_metrics(
-    spark: SparkSession, data_dir: str, batch_run_at: datetime = LAST_BATCH_RUN, now: datetime = NOW
-) -> DataFrame:
-    """Run everything from messages to metrics, with one batch run on the way; both layers of every served figure."""
-    replay, system = _replayed_system(spark, data_dir, batch_run_at, now)
-    replay.release()
-    system.catch_up()
-    view_runs.build(system.archive, system.views)
-    replay.release()
-    system.catch_up()
-    counter_log = system.counters.log()
-    metrics = DailyMetrics(system.views.exact_versions(), counter_log, counter_log.select("day").distinct(), now)
-    columns = [*COUNTER_KEY, "batch_value", "speed_value", "value"]
-    return union_all(metrics.served(metric).select(*columns) for metric in METRICS)
-
-
-def live_dashboard_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    interval: timedelta = REFRESH_INTERVAL,
-    batch_run_at: datetime = LAST_BATCH_RUN,
-    now: datetime = NOW,
-) -> DataFrame:
-    """Refresh the dashboard on a real timer while archiving, counting and a recompute run; every refresh's series."""
-    replay, system = _replayed_system(spark, data_dir, batch_run_at, now)
-    system.views.import_versions(read_versions(spark, data_dir))
-    with running(system.start_dashboard(interval, clock=lambda: now, keep_history=True)) as refreshing:
-        replay.release()
-        system.catch_up()
-        replay.release()
-        side_by_side(spark, system.recompute, system.catch_up)
-        wait_for(refreshing, lambda: dashboard.is_current(system.views, system.counters, system.board))
-    return system.board.read(dashboard.SERIES_TABLE)
-
-
-def _metrics(spark: SparkSession, data_dir: str, days: Days, now: datetime) -> DailyMetrics:
-    versions, counter_log = read_versions(spark, data_dir), read_table(spark, data_dir, "counter_log")
-    if days is not None:
-        return DailyMetrics.for_days(versions, counter_log, days, now)
-    return DailyMetrics(versions, counter_log, requests.requested_days(read_table(spark, data_dir, "metric_requests")), now)
-
-
-def _replayed_system(
-    spark: SparkSession, data_dir: str, batch_run_at: datetime, now: datetime
-) -> tuple[Replay, OrderAnalytics]:
-    """An empty system whose topic will get the messages up to the batch run, and then those up to `now`."""
-    replay = Replay(read_table(spark, data_dir, "order_messages").where(F.col("arrival_ts") < at(now)), [batch_run_at])
-    return replay, OrderAnalytics(spark, FolderTopic(replay.folder), new_folder(spark, "system"))
+"""Queries that serve the metrics, and the SQL that states their results."""

@@ -15,7 +15,8 @@ def sql_of(query: Callable) -> str | None:
     `{{name}}` in a statement stands for the subquery in `common_sql/name.sql`, and `{{name table}}` for that
     subquery with `table` in place of its `$input`.
     """
-    file = files(query.__module__) / f"{query.__name__}.sql"
+    package, _, _ = query.__module__.rpartition(".")
+    file = files(package) / f"{query.__name__}.sql"
     return _expand(file.read_text("utf-8")) if file.is_file() else None
 
 

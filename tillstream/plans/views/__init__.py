@@ -1,158 +1 @@
-"""The batch views: computing, storing, refreshing and auditing them."""
-
-from __future__ import annotations
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillstream.jobs import view_runs
-from tillstream.operators import archive_audit, requests, view_audit, views
-from tillstream.plans import scratch, timeline
-from tillstream.schema import ORDERS, QUANTITY, REVENUE, Views
-from tillstream.sources.archive import FOLDER
-from tillstream.sources.tables import read_table, read_valid_orders, read_versions
-from tillstream.sources.view_store import ViewStore
-from tillstream.streaming.view_follower import start_following
-from tillstream.workspace import materialize, side_by_side
-
-_FIGURES_OF_DAYS = """
-    SELECT * FROM (
-        SELECT 'revenue' AS metric, day, category AS dim, revenue AS value FROM batch_revenue_by_category
-        UNION ALL
-        SELECT 'quantity', day, item_id, CAST(quantity AS DOUBLE) FROM batch_top_items
-        UNION ALL
-        SELECT 'orders', day, format_string('%02d', hour), CAST(orders AS DOUBLE) FROM batch_orders_per_hour
-    )
-    WHERE day IN (SELECT day FROM {days})
-"""
-
-
-def batch_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and orders per day and category."""
-    return views.aggregate(read_valid_orders(spark, data_dir), REVENUE)
-
-
-def batch_item_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units sold per day and item."""
-    return views.aggregate(read_valid_orders(spark, data_dir), QUANTITY)
-
-
-def batch_orders_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders with an id per day and hour."""
-    return views.aggregate(read_valid_orders(spark, data_dir), ORDERS)
-
-
-def create_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the view tables, load the stored versions and create them again; what each holds per day."""
-    store = scratch.new_views(spark)
-    store.create()
-    store.import_versions(read_versions(spark, data_dir))
-    store.create()
-    return view_audit.version_counts(store.versions())
-
-
-def build_batch_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the three views from the archive's gzip files, and return their rows as stored."""
-    store = scratch.new_views(spark)
-    view_runs.build(scratch.restored_archive(spark, data_dir), store)
-    return views.listing(store.versions())
-
-
-def recompute_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the views over the stored versions and compact them; `refreshed` marks the recomputed keys."""
-    archive, store = side_by_side(
-        spark, lambda: scratch.restored_archive(spark, data_dir), lambda: scratch.restored_views(spark, data_dir)
-    )
-    refreshed = F.col("run_id") > store.last_run_id()
-    view_runs.recompute(archive, store)
-    return views.listing(store.versions(), "run_id").withColumn("refreshed", refreshed).drop("run_id")
-
-
-def compact_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored views without superseded and repeated rows, and return what is left."""
-    store = scratch.restored_views(spark, data_dir)
-    store.compact()
-    return views.listing(store.versions(), *views.VERSION)
-
-
-def view_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many keys each view has, which is how many rows a compaction leaves."""
-    return views.row_counts(views.current(read_versions(spark, data_dir)))
-
-
-def view_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current figures of the requested days, asked in SQL of the views by name; days go in as data."""
-    views.register(read_versions(spark, data_dir))
-    days = requests.requested_days(read_table(spark, data_dir, "metric_requests"))
-    return spark.sql(_FIGURES_OF_DAYS, days=days)
-
-
-def incremental_view_refresh(
-    spark: SparkSession, data_dir: str, first_new_folder: date = timeline.FIRST_NEW_FOLDER
-) -> DataFrame:
-    """Build the views from the older folders, then refresh them twice; every key's total before and after."""
-    older, newer = _split_archive(spark, data_dir, first_new_folder)
-    archive, store = scratch.new_archive(spark), scratch.new_views(spark)
-    archive.add(older)
-    view_runs.build(archive, store)
-    before = _exact_totals(store)
-    archive.add(newer)
-    view_runs.refresh(archive, store)
-    view_runs.refresh(archive, store)
-    return view_audit.compare(before, _exact_totals(store), "old_value", "value", "long")
-
-
-def stream_view_upsert(
-    spark: SparkSession, data_dir: str, first_new_folder: date = timeline.FIRST_NEW_FOLDER
-) -> DataFrame:
-    """Follow the archive as a stream, with a restart before the newer folders appear; every key's final total."""
-    older, newer = _split_archive(spark, data_dir, first_new_folder)
-    archive, store = scratch.new_archive(spark), scratch.new_views(spark)
-    archive.add(older)
-    half = older.select(*FOLDER).distinct().count() // 2 + 1
-    start_following(archive, store, max_files=half).awaitTermination()
-    archive.add(newer)
-    start_following(archive, store).awaitTermination()
-    return views.figures(_exact_totals(store))
-
-
-def backfill_views(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date | str = timeline.BACKFILL.first,
-    last_day: date | str = timeline.BACKFILL.last,
-) -> DataFrame:
-    """Recompute a range of days into the stored views; every key's figure before and after."""
-    store = scratch.restored_views(spark, data_dir)
-    before = views.current(store.versions())
-    view_runs.backfill(read_table(spark, data_dir, "archive_lines"), store, first_day, last_day)
-    return view_audit.compare(before, views.current(store.versions()), "old_value", "value", "double")
-
-
-def view_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored figure beside what a recompute from the archive would give."""
-    archived = archive_audit.archived_orders(read_table(spark, data_dir, "archive_lines"))
-    fresh = views.split(materialize(views.aggregate_all(archived), "fresh-views"))
-    return view_audit.drift(read_versions(spark, data_dir), fresh)
-
-
-def view_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each published figure was restated, with the period in which each value held."""
-    return view_audit.history(read_versions(spark, data_dir))
-
-
-def view_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, whether the three views agree, as they do not after a run that died between its writes."""
-    return view_audit.consistency(read_versions(spark, data_dir))
-
-
-def _split_archive(spark: SparkSession, data_dir: str, first_new_folder: date) -> tuple[DataFrame, DataFrame]:
-    lines = read_table(spark, data_dir, "archive_lines")
-    is_new = F.col("dt") >= first_new_folder.isoformat()
-    return lines.where(~is_new), lines.where(is_new)
-
-
-def _exact_totals(store: ViewStore) -> Views:
-    return views.current(store.exact_versions())
+"""Queries on the batch views, and the SQL that states their results."""
