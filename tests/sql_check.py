@@ -1,4 +1,4 @@
-"""Comparing a query's result with that of its DuckDB statement."""
+"""Running DuckDB statements on a folder of input tables, and comparing a query's result with theirs."""
 
 from __future__ import annotations
 
@@ -8,24 +8,28 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from tillstream.plans.statements import sql_of
+from tillstream.plans.statements import expand, sql_of
 from tillstream.sources.tables import SCHEMAS, table_path
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.sql(statement).to_arrow_table()
+        for name, table in more_tables.items():
+            database.register(name, table)
+        return database.sql(expand(statement)).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame | pa.Table, query: Callable, data_dir: str) -> None:
-    actual = result.toArrow() if isinstance(result, DataFrame) else result
+def sql_rows(statement: str, data_dir: str, **more_tables: pa.Table) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in run_sql(statement, data_dir, **more_tables).columns]))
+
+
+def assert_matches_sql(actual: pa.Table, query: Callable, data_dir: str) -> None:
     expected = run_sql(sql_of(query), data_dir)
     assert actual.schema.names == expected.schema.names
     assert [_shape(kind) for kind in actual.schema.types] == [_shape(kind) for kind in expected.schema.types]

@@ -117,6 +117,11 @@ def utc_hour(moment: Column) -> Column:
     return F.pmod(period_number(moment, HOUR), F.lit(HOURS_PER_DAY)).cast("int")
 
 
+def each_hour() -> Column:
+    """A generator that repeats a row for the hours 0 to 23."""
+    return F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))
+
+
 def two_digits(hour: Column) -> Column:
     """An hour padded with a zero to two characters; a longer number stays whole."""
     text = hour.cast("string")

@@ -15,6 +15,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end of message"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
+# The three kinds of token that `shape` looks at. Each pattern captures what is kept of the token.
+_SOUND_TEXT_VALUE = r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+(")(?![ \t\r\n]*:)'
+_NAME_OR_BROKEN_TEXT = r'("(?:[^"\\]++|\\[\s\S])*+")'
+_DIGITS = r"([1-9])[0-9]++"
+
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any kind. False for null and for empty text."""
@@ -50,6 +55,15 @@ def on_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
+def shape(text: Column) -> Column:
+    """`text` with its string values emptied and its numbers cut to one significant digit.
+
+    It is valid JSON exactly if `text` is, and has the same field names and types. Messages of one sender have
+    few shapes between them, so questions about their structure can be asked of each shape once.
+    """
+    return F.regexp_replace(text, f"{_SOUND_TEXT_VALUE}|{_NAME_OR_BROKEN_TEXT}|{_DIGITS}", "$1$2$3$4")
+
+
 def field_types(text: Column) -> Column:
     """The `(field_name, json_type)` of each top-level field of a JSON object, in the order written.
 

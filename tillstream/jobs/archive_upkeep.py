@@ -29,12 +29,15 @@ def compact(lines: DataFrame, target: Archive, lines_per_file: int = LINES_PER_F
     if FileSystem(target.spark, target.root).names(target.path):
         raise FileExistsError(f"{target.path} is not empty")
     name = target.stage(lines, lines_per_file)
-    before = archive_audit.inventory(lines).select(*FOLDER, "file_count", "line_count").toDF(*FOLDER, "files_before", "lines_before")
+    before = lines.groupBy(*FOLDER).agg(
+        F.count_distinct("file_name").alias("files_before"), F.count("*").alias("lines_before")
+    )
     after = archive_audit.inventory(target.staged(name).lines())
     report = materialize(after.join(before, list(FOLDER), "full"), "compaction")
     wrong = report.where(~F.col("line_count").eqNullSafe(F.col("lines_before"))).first()
     if wrong:
-        raise CompactionError(f"dt={wrong.dt}/hour={wrong.hour} had {wrong.lines_before} lines and has {wrong.line_count}")
+        folder = f"dt={wrong.dt}/hour={wrong.hour}"
+        raise CompactionError(f"{folder} had {wrong.lines_before} lines and has {wrong.line_count}")
     target.admit(name)
     return report.select(
         *FOLDER,

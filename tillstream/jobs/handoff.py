@@ -18,7 +18,8 @@ from tillstream.workspace import cached
 
 def run_batch_until(orders: DataFrame, store: ViewStore, cutoff: datetime) -> None:
     """Upsert the views of the valid orders that arrived before `cutoff`, and store the cutoff in the same commit."""
-    with store.commit() as commit, cached(views.aggregate_all(orders.where(F.col("arrival_ts") < at(cutoff)))) as totals:
+    arrived = orders.where(F.col("arrival_ts") < at(cutoff))
+    with store.commit() as commit, cached(views.aggregate_all(arrived)) as totals:
         if "cutoff" in commit.notes and to_utc(cutoff) < datetime.fromisoformat(commit.notes["cutoff"]):
             raise ValueError(f"the views already reach to {commit.notes['cutoff']}")
         commit.notes["cutoff"] = to_utc(cutoff).isoformat()

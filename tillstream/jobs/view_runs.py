@@ -1,7 +1,7 @@
 """Runs that bring the batch views up to date from the raw archive.
 
 Every run reads its files once. That one pass gives the three views, the rejected lines and the list of
-files read, and all are published in one commit. Executors write the results; only counts are collected.
+files read with the event days in each, and all are published in one commit. Executors write the results.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tillstream.functions.clock import to_day
 from tillstream.operators import orders, views
 from tillstream.operators.frames import sum_or_zero
 from tillstream.schema import Metric
-from tillstream.sources.archive import FILE, Archive
+from tillstream.sources.archive import FILE, FOLDER, Archive
 from tillstream.sources.store import REJECTS_TABLE, Commit, Snapshot
 from tillstream.sources.view_store import ViewStore
 from tillstream.workspace import cached, side_by_side
@@ -29,7 +29,7 @@ COVERED_TABLE = "covered_files"
 BACKFILL_REJECTS_TABLE = "backfill_rejects"
 FILES_PER_REFRESH_RUN = 10_000
 
-_SOURCE = ("dt", "archive_hour", "file_name", "reject_reason", "value")
+_SOURCE = ("dt", "archive_hour", "file_name", "day", "reject_reason", "value")
 
 log = logging.getLogger(__name__)
 
@@ -71,14 +71,15 @@ def backfill(lines: DataFrame, store: ViewStore, first_day: date | str, last_day
     """Recompute the event days from `first_day` to `last_day` inclusive, and leave all other days alone.
 
     `lines` must hold every archived order of those days, whichever folders they lie in. If the store keeps
-    track of files, those that it does not cover yet are left for the next refresh, which adds them whole.
+    track of files, only the folders known to hold those days are opened, and files that it does not cover yet
+    are left for the next refresh, which adds them whole.
     """
     first_day, last_day = to_day(first_day), to_day(last_day)
     if first_day > last_day:
         raise ValueError(f"the range {first_day} to {last_day} holds no day")
     with store.commit() as commit:
         if COVERED_TABLE in commit.tables:
-            lines = lines.join(commit.before.read(COVERED_TABLE), FILE.names, "left_semi")
+            lines = _holding_days(lines, commit.before.read(COVERED_TABLE), first_day, last_day)
         with _one_pass(lines) as (totals, report):
             if report.files:
                 in_range = totals.where(F.col("day").between(first_day, last_day))
@@ -103,6 +104,14 @@ def refresh(archive: Archive, store: ViewStore, files_per_run: int = FILES_PER_R
     return reports
 
 
+def tidy(store: ViewStore) -> None:
+    """Fold what many small runs left behind: one version per key, and one list of covered files."""
+    store.compact()
+    with store.commit() as commit:
+        if COVERED_TABLE in commit.tables:
+            commit.replace(COVERED_TABLE, commit.before.read(COVERED_TABLE).hint("rebalance"))
+
+
 def not_covered(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The lines or files of the archive that the views do not count yet."""
     return rows.join(snapshot.read(COVERED_TABLE, FILE), FILE.names, "left_anti")
@@ -151,11 +160,20 @@ def _sources(totals: DataFrame) -> DataFrame:
 
 
 def _rejects(totals: DataFrame) -> DataFrame:
-    return _sources(totals).dropna(subset="reject_reason")
+    return _sources(totals).dropna(subset="reject_reason").drop("day").hint("rebalance")
 
 
 def _files(totals: DataFrame) -> DataFrame:
-    return _sources(totals).select(*FILE.names).distinct()
+    return _sources(totals).groupBy(*FILE.names).agg(F.collect_set("day").alias("days"))
+
+
+def _holding_days(lines: DataFrame, covered: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The lines of the covered files that hold an order of the given days."""
+    files = covered.where(F.exists("days", lambda day: day.between(first_day, last_day)))
+    folder = F.concat_ws("/", *FOLDER)
+    # At most one folder per hour of history; as literals they prune the archive's partitions.
+    folders = [name for (name,) in files.select(folder).distinct().collect()]
+    return lines.where(folder.isin(folders)).join(files, FILE.names, "left_semi")
 
 
 def _added(metric: Metric, fresh: DataFrame, stored: DataFrame) -> DataFrame:

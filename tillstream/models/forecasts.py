@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOURS_PER_DAY, iso_weekday
+from tillstream.functions.clock import HOURS_PER_DAY, each_hour, iso_weekday
 from tillstream.models.period import Period
 from tillstream.operators.frames import sum_or_zero, union_all
 from tillstream.workspace import materialize
@@ -31,9 +31,9 @@ def hourly_orders(orders: DataFrame, history: Period, horizon: Period) -> DataFr
     """
     day, count = F.col("day"), F.col("orders")
     whole = Period(min(history.first, horizon.first), max(history.last, horizon.last))
-    hours = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))
-    blanks = orders.sparkSession.range(1).select(whole.each_day().alias("day")).withColumn("hour", hours)
-    seen = orders.where(whole.holds(day) & (F.col("hour") < HOURS_PER_DAY)).select("day", "hour", F.lit(1).alias("orders"))
+    blanks = orders.sparkSession.range(1).select(whole.each_day().alias("day")).withColumn("hour", each_hour())
+    in_play = orders.where(whole.holds(day) & (F.col("hour") < HOURS_PER_DAY))
+    seen = in_play.select("day", "hour", F.lit(1).alias("orders"))
     series = union_all([seen, blanks]).groupBy("day", "hour").agg(sum_or_zero("orders").alias("orders"))
 
     def learned(value: Column) -> Column:
@@ -83,14 +83,16 @@ def item_demand(orders: DataFrame, history: Period, horizon: Period) -> DataFram
         items.withColumn("day", horizon.each_day())
         .join(factors, "day")
         .join(actual.where(horizon.holds(day)), ["item_id", "day"], "left")
-        .select("item_id", "day", F.coalesce("actual_quantity", F.lit(0)).alias("actual_quantity"), predicted.alias("predicted_quantity"))
+        .fillna({"actual_quantity": 0})
+        .select("item_id", "day", "actual_quantity", predicted.alias("predicted_quantity"))
     )
 
 
 def _day_factors(past: DataFrame, history: Period, horizon: Period) -> DataFrame:
     """For each day of the horizon, the orders of a usual such weekday as a share of all in the history."""
     one_row = past.sparkSession.range(1)
-    days = union_all([past, one_row.select(history.each_day().alias("day"))]).groupBy("day").agg(sum_or_zero("orders").alias("orders"))
+    blanks = one_row.select(history.each_day().alias("day"))
+    days = union_all([past, blanks]).groupBy("day").agg(sum_or_zero("orders").alias("orders"))
     weekday = iso_weekday(F.col("day")).alias("weekday")
     levels = days.groupBy(weekday).agg(F.median("orders").alias("level"))
     factor = F.coalesce(F.try_divide("level", past.agg(F.sum("orders")).scalar()), F.lit(1 / history.days))

@@ -19,8 +19,9 @@ Centres = dict[int, tuple[float, ...]]
 
 def day_part_shares(orders: DataFrame) -> DataFrame:
     """Each user's number of orders, and the share of them in each part of the day."""
-    shares = [(F.count_if(F.col("hour").between(*hours)) / F.count("*")).alias(part) for part, hours in DAY_PARTS.items()]
-    return orders.dropna(subset="user_id").groupBy("user_id").agg(F.count("*").alias("orders"), *shares)
+    total = F.count("*")
+    shares = [(F.count_if(F.col("hour").between(*hours)) / total).alias(part) for part, hours in DAY_PARTS.items()]
+    return orders.dropna(subset="user_id").groupBy("user_id").agg(total.alias("orders"), *shares)
 
 
 def segment(orders: DataFrame) -> DataFrame:
@@ -49,5 +50,8 @@ def _nearest(centres: Centres) -> Column:
     def distance(centre: tuple[float, ...]) -> Column:
         return sum((F.col(part) - mean) ** 2 for part, mean in zip(DAY_PARTS, centre))
 
-    options = [F.struct(distance(centre).alias("distance"), F.lit(number).alias("segment")) for number, centre in centres.items()]
+    options = [
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in centres.items()
+    ]
     return F.array_min(F.array(*options))["segment"]

@@ -36,10 +36,11 @@ def suggest(orders: DataFrame, history: Period, count: int = 5) -> DataFrame:
 
     prior = F.col("reach") * PRIOR_USERS
     liked = tried.join(users, "user_id").groupBy("taste", "item_id").count().join(items, "item_id")
+    group_votes = liked.select("taste", "item_id", (F.col("count") + prior).alias("votes"))
     best_first = [F.desc("votes"), F.asc("item_id")]
     by_group, overall = side_by_side(
         orders.sparkSession,
-        lambda: ordered.ranked(liked.select("taste", "item_id", (F.col("count") + prior).alias("votes")), ["taste"], best_first),
+        lambda: ordered.ranked(group_votes, ["taste"], best_first),
         lambda: ordered.ranked(items.select("item_id", prior.alias("votes")), [], best_first),
     )
     # A user who has tried n items finds their best untried ones within the first n + count of either list.

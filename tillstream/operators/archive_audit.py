@@ -24,6 +24,13 @@ def inventory(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """Per archive date, how many lines the views count, as `counted`, and how many they reject for each reason."""
+    outcome = F.coalesce("reject_reason", F.lit("counted")).alias("outcome")
+    decoded = orders.decode_for_metrics(lines.select("dt", "value"))
+    return decoded.groupBy("dt", outcome).agg(F.count("*").alias("line_count"))
+
+
 def archived_orders(lines: DataFrame) -> DataFrame:
     """The valid orders among the lines, with their folder as `archive_dt` and `archive_hour`."""
     located = lines.withColumnsRenamed({"dt": "archive_dt", "hour": "archive_hour"})
@@ -38,8 +45,12 @@ def day_index(lines: DataFrame) -> DataFrame:
 
 
 def schema_profile(lines: DataFrame) -> DataFrame:
-    """Every top-level field and JSON type that occurs, how often and when, and whether the schema declares it."""
+    """Every top-level field and JSON type that occurs, how often and when, and whether the schema declares it.
+
+    Lines are counted by their shape first, and only the distinct shapes are parsed.
+    """
     value, fields = F.col("value"), F.col("fields")
+    shapes = lines.groupBy(json_text.shape(value).alias("value"), "dt").count()
     typed = F.when(json_text.opens_object(value) & json_text.is_json(value), F.reverse(json_text.field_types(value)))
     names = fields["field_name"]
     last_of_each_name = F.filter(fields, lambda field, index: F.array_position(names, field["field_name"]) == index + 1)
@@ -47,10 +58,8 @@ def schema_profile(lines: DataFrame) -> DataFrame:
     name = F.col("field_name")
     declared_type = F.when(name.isin(*NUMBER_FIELDS), "integer").when(name.isin(*ORDER_FIELDS), "string")
     return (
-        compute_once(lines, fields=typed)
-        .select("dt", F.inline(counted))
-        .groupBy("field_name", "json_type", "dt")
-        .count()
+        compute_once(shapes, fields=typed)
+        .select("dt", "count", F.inline(counted))
         .groupBy("field_name", "json_type")
         .agg(F.sum("count").alias("line_count"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
         .withColumn("declared", F.col("json_type").eqNullSafe(declared_type))

@@ -31,7 +31,8 @@ class Baskets:
     def of(cls, orders: DataFrame) -> Baskets:
         """The baskets in some valid orders."""
         rows = orders.dropna(subset="user_id").select("user_id", "day", "item_id").distinct()
-        members = materialize(rows.select(F.concat(F.col("day").cast("string"), "user_id").alias("basket"), "item_id"), "baskets")
+        basket = F.concat(F.col("day").cast("string"), "user_id").alias("basket")
+        members = materialize(rows.select(basket, "item_id"), "baskets")
         items, sizes = side_by_side(
             orders.sparkSession,
             lambda: materialize(members.groupBy("item_id").agg(F.count("*").alias("baskets")), "item-baskets"),

@@ -30,14 +30,15 @@ def covered_sets(members: DataFrame) -> DataFrame:
 
     whole = holdings.groupBy("name").agg(F.count("*").alias("size"), _fingerprint(F.col("element")).alias("content"))
     overlapping = whole.join(shared.groupBy("name").count(), "name")
-    sets = materialize(overlapping.select("name", "size", "content", (F.col("count") == F.col("size")).alias("all_shared")), "sets")
+    all_shared = (F.col("count") == F.col("size")).alias("all_shared")
+    sets = materialize(overlapping.select("name", "size", "content", all_shared), "sets")
     originals = materialize(sets.groupBy("content", "size", "all_shared").agg(F.min("name").alias("name")), "originals")
 
     larger = _smallest_larger_set(shared.join(originals.drop("content"), "name"))
     covers = originals.join(larger, "name", "left").select("content", "size", F.col("name").alias("original"), "larger")
     equal = F.when(F.col("original") != F.col("name"), F.col("original"))
-    covered = sets.join(covers, ["content", "size"]).select("name", "size", F.least(equal, "larger").alias("covered_by"))
-    return covered.dropna(subset="covered_by")
+    covered = sets.join(covers, ["content", "size"]).withColumn("covered_by", F.least(equal, "larger"))
+    return covered.select("name", "size", "covered_by").dropna(subset="covered_by")
 
 
 def _smallest_larger_set(shared: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def _smallest_larger_set(shared: DataFrame) -> DataFrame:
     shared = materialize(shared, "distinct-sets")
     spread = materialize(shared.groupBy("element").agg(F.count("*").alias("holders")), "spread")
     inner = shared.where("all_shared")
-    rarest = inner.join(spread, "element").groupBy("name", "size").agg(F.min(F.struct("holders", "element")).alias("rarest"))
+    fewest_holders = F.min(F.struct("holders", "element"))
+    rarest = inner.join(spread, "element").groupBy("name", "size").agg(fewest_holders.alias("rarest"))
     outer = shared.select("element", F.col("name").alias("larger"), F.col("size").alias("larger_size"))
     candidates = (
         rarest.select("name", "size", "rarest.element")

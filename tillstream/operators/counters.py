@@ -34,7 +34,8 @@ def totals(orders: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
 
 def replay(orders: DataFrame, lifetime: timedelta = COUNTER_LIFETIME) -> DataFrame:
     """Every life of every counter that valid orders touch, with its number of `increments` and its `value`."""
-    return expiry.lives(increments(orders).withColumn("increments", F.lit(1)), COUNTER_KEY, ["increments", "value"], lifetime)
+    arrived = increments(orders).withColumn("increments", F.lit(1))
+    return expiry.lives(arrived, COUNTER_KEY, ["increments", "value"], lifetime)
 
 
 def advance(counters: DataFrame, orders: DataFrame, lifetime: timedelta) -> DataFrame:

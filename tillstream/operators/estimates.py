@@ -50,7 +50,9 @@ def delay_quantiles(events: DataFrame) -> DataFrame:
     days = with_delay(events).dropna(subset="delay").groupBy("arrival_day").agg(
         F.count("*").alias("row_count"), F.kll_sketch_agg_bigint("delay", DELAY_SKETCH_SIZE).alias("sketch")
     )
-    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in DELAY_QUANTILES.items()}
+    quantiles = {
+        name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in DELAY_QUANTILES.items()
+    }
     return days.withColumns(quantiles).drop("sketch")
 
 
@@ -65,10 +67,12 @@ def heavy_items(orders: DataFrame, share: float = 0.02, error: float = 0.005) ->
         raise ValueError("the error must lie between 0 and the share")
     capacity = math.ceil(1 / error)
     sold = orders.where(F.col("quantity") > 0).select(F.unix_date("day").alias("day"), "item_id", "quantity")
-    summaries = sold.mapInPandas(lambda batches: _summarize(batches, capacity), "day int, item_id string, quantity long")
-    merged = summaries.groupBy(F.date_from_unix_date("day").alias("day"), "item_id").agg(F.sum("quantity").alias("units"))
+    summaries = sold.mapInPandas(lambda batches: _summarize(batches, capacity), sold.schema)
+    dated = summaries.withColumn("day", F.date_from_unix_date("day"))
+    merged = dated.groupBy("day", "item_id").agg(F.sum("quantity").alias("units"))
     # The day's total, which has no item, sorts first; at most 1/(share - error) items can follow it.
-    leaders = ordered.top(merged, ["day"], [F.desc("units"), F.asc_nulls_first("item_id")], math.ceil(1 / (share - error)) + 1)
+    most_rows = math.ceil(1 / (share - error)) + 1
+    leaders = ordered.top(merged, ["day"], [F.desc("units"), F.asc_nulls_first("item_id")], most_rows)
     weighed = leaders.withColumn("day_quantity", F.max("units").over(Window.partitionBy("day")))
     heavy = weighed.where(F.col("item_id").isNotNull() & (F.col("units") >= (share - error) * F.col("day_quantity")))
     return heavy.select("day", "item_id", F.col("units").alias("estimated_quantity"), "day_quantity")

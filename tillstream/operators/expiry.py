@@ -78,8 +78,8 @@ def _scan(rows: DataFrame, group: Sequence[str], sums: Sequence[str], span: int,
         yield from held
 
     # Spark sorts on a numeric prefix of the first column, so leading with a hash spares most text comparisons.
-    in_order = rows.repartition(*group).withColumn("_group", F.xxhash64(*group)).sortWithinPartitions("_group", *group, "at")
-    return in_order.drop("_group").mapInArrow(merge, rows.schema)
+    hashed = rows.repartition(*group).withColumn("_group", F.xxhash64(*group))
+    return hashed.sortWithinPartitions("_group", *group, "at").drop("_group").mapInArrow(merge, rows.schema)
 
 
 def _changes(block: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

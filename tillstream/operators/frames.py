@@ -15,6 +15,11 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, in its order and cast to its types."""
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -31,10 +36,17 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """One row per key: that with the greatest `version`. Each task reduces its own rows before the shuffle."""
+    """One row per key: that with the greatest `version`. Each task reduces its own rows before the shuffle.
+
+    Rows of one key and version must be copies of each other, and the version must not be null.
+    """
     others = [name for name in rows.columns if name not in key and name not in version]
-    newest = rows.groupBy(*key).agg(F.max(F.struct(*version, *others)).alias("newest"))
-    return newest.select(*key, "newest.*").select(*rows.columns)
+    if len(version) == 1:
+        # Plain values let Spark aggregate in a hash table, where a struct would make it sort.
+        newest = [F.max_by(name, version[0]).alias(name) for name in (*version, *others)]
+        return rows.groupBy(*key).agg(*newest).select(*rows.columns)
+    packed = rows.groupBy(*key).agg(F.max(F.struct(*version, *others)).alias("newest"))
+    return packed.select(*key, "newest.*").select(*rows.columns)
 
 
 def sum_or_zero(values: Column | str) -> Column:

@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, floor_div, iso_weekday, micros, utc_date
+from tillstream.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, each_hour, floor_div, iso_weekday, micros, utc_date
 from tillstream.operators.frames import sum_or_zero, union_all
 from tillstream.operators.orders import with_instant
+from tillstream.workspace import materialize
 
 CELLS_PER_WINDOW = 20
 
@@ -18,15 +19,14 @@ def hourly_orders(orders: DataFrame) -> DataFrame:
     """`(day, hour, orders)` for all 24 hours of every day with an order in one of them. Every row counts."""
     counts = orders.where(F.col("hour") < HOURS_PER_DAY).groupBy("day", "hour").count()
     days = counts.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"))
-    hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+    hours = days.withColumn("hour", each_hour())
     return hours.select("day", "hour", F.coalesce(F.try_element_at("by_hour", "hour"), F.lit(0)).alias("orders"))
 
 
 def weekday_profile(orders: DataFrame) -> DataFrame:
     """The total, mean and peak orders of each of the week's 168 hours, over the days that were open."""
-    week = orders.sparkSession.range(1, DAYS_PER_WEEK + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("weekday"), F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("hour")
-    )
+    weekdays = orders.sparkSession.range(1, DAYS_PER_WEEK + 1, numPartitions=1)
+    week = weekdays.select(F.col("id").cast("int").alias("weekday"), each_hour().alias("hour"))
     observed = hourly_orders(orders).withColumn("weekday", iso_weekday(F.col("day")))
     return union_all([observed, week]).groupBy("weekday", "hour").agg(
         F.count("day").alias("open_days"),
@@ -43,35 +43,60 @@ def anomalies(orders: DataFrame, factor: float = 2, margin: int = 10) -> DataFra
     """
     count, usual = F.col("orders"), F.col("usual")
     same_slot = Window.partitionBy(iso_weekday(F.col("day")), "hour")
-    verdict = F.when(count > factor * usual + margin, "spike").when(usual > factor * count + margin, "dip").otherwise("normal")
+    verdict = (
+        F.when(count > factor * usual + margin, "spike")
+        .when(usual > factor * count + margin, "dip")
+        .otherwise("normal")
+    )
     return hourly_orders(orders).withColumn("usual", F.median(count).over(same_slot)).withColumn("verdict", verdict)
 
 
 def peak_windows(events: DataFrame, length: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Each UTC day's busiest window of the given length, among those that start at an order.
 
-    Picture the window's start sliding forward: an order comes into view one length before its instant and
-    leaves just after it. The count is a running sum of those steps. Time is cut into cells that divide the
-    length, and each cell is summed on its own from its opening count, which whole-cell totals give.
+    Time is cut into cells that divide the length. The cells' totals rule out most of each day, and only the
+    orders around the remaining cells are shuffled. Within a cell, picture the window's start sliding forward:
+    an order comes into view one length before its instant and leaves just after it. The count is a running
+    sum of those steps.
     """
     span = micros(length)
     if span <= 0 or span % CELLS_PER_WINDOW:
         raise ValueError(f"the window must last a positive multiple of {CELLS_PER_WINDOW} microseconds")
-    instants = with_instant(events).dropna(subset="instant").groupBy(F.unix_micros("instant").alias("at")).count()
-    instants = instants.withColumn("cell", floor_div(F.col("at"), span // CELLS_PER_WINDOW))
-    at, cell, count = F.col("at"), F.col("cell"), F.col("count")
-
-    cell_totals = instants.groupBy("cell").agg(F.sum(count).alias("step"))
-    opening = cell_totals.withColumn("cell", F.explode(F.sequence(cell - (CELLS_PER_WINDOW - 1), cell)))
-    entering = instants.select((cell - CELLS_PER_WINDOW).alias("cell"), (at - span).alias("at"), count.alias("step"))
-    leaving = instants.select("cell", "at", (-count).alias("step"), F.lit(True).alias("starts_window"))
-    before = (
-        Window.partitionBy("cell")
-        .orderBy(F.asc_nulls_first("at"), F.asc_nulls_last("starts_window"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    windows = union_all([opening, entering, leaving]).withColumn("orders", F.sum("step").over(before)).where("starts_window")
+    at = F.col("at")
+    cell = floor_div(at, span // CELLS_PER_WINDOW).alias("cell")
+    day = utc_date(F.timestamp_micros(at)).alias("day")
+    instants = with_instant(events).dropna(subset="instant").select(F.unix_micros("instant").alias("at"))
+    # Once the cells are written their size is known, and Spark broadcasts them only if it is small.
+    contenders = materialize(_cells_that_may_peak(instants.groupBy(cell, day).count()), "peak-cells")
+
+    moves = instants.select(F.stack(F.lit(2), at - span, F.lit(False), at, F.lit(True)).alias("at", "leaves"))
+    steps = moves.select("*", cell).join(contenders, "cell").groupBy("cell", "opening", "at", "leaves").count()
+    step = F.when(F.col("leaves"), -F.col("count")).otherwise(F.col("count"))
+    before = Window.partitionBy("cell").orderBy(at, F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
+    in_view = F.col("opening") + F.coalesce(F.sum(step).over(before), F.lit(0))
     best = F.max(F.struct("orders", (-at).alias("earliness")))
-    return windows.groupBy(utc_date(F.timestamp_micros(at)).alias("day")).agg(
-        F.timestamp_micros(-best["earliness"]).alias("window_start"), best["orders"].alias("orders")
+    return (
+        steps.withColumn("orders", in_view)
+        .where("leaves")
+        .groupBy(day)
+        .agg(F.timestamp_micros(-best["earliness"]).alias("window_start"), best["orders"].alias("orders"))
+    )
+
+
+def _cells_that_may_peak(totals: DataFrame) -> DataFrame:
+    """From `(cell, day, count)`, the cells in which a day's busiest window may start, with their `opening` count.
+
+    The window from a cell's first order holds at least the `opening` count, that of the window from the cell's
+    own start. No window from the cell holds more than one further cell adds to that.
+    """
+    ahead, count = F.col("ahead"), F.col("count")
+    spread = totals.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(CELLS_PER_WINDOW))))
+    own_day = F.when(ahead == 0, F.col("day"))
+    bounds = spread.groupBy((F.col("cell") - ahead).alias("cell")).agg(
+        F.sum(F.when(ahead < CELLS_PER_WINDOW, count)).alias("opening"),
+        F.sum(count).alias("at_most"),
+        F.min(own_day).alias("day"),
+        (F.min(own_day) != F.max(own_day)).alias("spans_midnight"),
     )
+    occupied = bounds.dropna(subset="day").withColumn("reached", F.max("opening").over(Window.partitionBy("day")))
+    return occupied.where((F.col("at_most") >= F.col("reached")) | F.col("spans_midnight")).select("cell", "opening")

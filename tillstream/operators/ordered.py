@@ -57,7 +57,8 @@ def with_positions(rows: DataFrame, count: Column) -> DataFrame:
     heads = F.when(count > 0, F.sequence(F.lit(1), count, F.lit(_POSITIONS_PER_ARRAY))).otherwise(F.array(F.lit(0)))
     head = F.col("_head")
     last = F.least(head + (_POSITIONS_PER_ARRAY - 1), F.greatest(count, F.lit(0)))
-    return rows.withColumn("_head", F.explode(heads)).withColumn("position", F.explode(F.sequence(head, last))).drop("_head")
+    in_runs = rows.withColumn("_head", F.explode(heads))
+    return in_runs.withColumn("position", F.explode(F.sequence(head, last))).drop("_head")
 
 
 def _accumulate(
@@ -87,4 +88,5 @@ def _accumulate(
 
     within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
     results = {name: combine(aggregate(value).over(within), F.col("_carried")[name]) for name, value in values.items()}
-    return ranges.join(continued, part, "left").withColumns(results).drop("_table", "_range", "_ranges_before", "_carried")
+    accumulated = ranges.join(continued, part, "left").withColumns(results)
+    return accumulated.drop("_table", "_range", "_ranges_before", "_carried")

@@ -11,6 +11,7 @@ from tillstream.functions import clock
 from tillstream.functions.clock import micros, micros_between, period_number, utc_date
 from tillstream.operators import ordered, orders
 from tillstream.schema import COUNTER_LIFETIME, FLUSH_INTERVAL, MENU_CATEGORIES, ORDER_EVENT, ORDER_FIELDS
+from tillstream.workspace import materialize
 
 # Among deliveries that arrive together, the first is the least by these fields in turn.
 _TIE_BREAK = ("event_time", "user_id", "item_id", "category", "quantity", "unit_price")
@@ -47,7 +48,8 @@ def redelivery_impact(valid_orders: DataFrame) -> DataFrame:
         F.sum(F.col("copies") * F.col("amount")).alias("reported_revenue"),
         F.sum(distinct * F.col("amount")).alias("clean_revenue"),
     )
-    return totals.withColumn("inflation", F.try_divide(F.col("reported_revenue") - F.col("clean_revenue"), "clean_revenue"))
+    surplus = F.col("reported_revenue") - F.col("clean_revenue")
+    return totals.withColumn("inflation", F.try_divide(surplus, "clean_revenue"))
 
 
 def expectations() -> dict[str, Column]:
@@ -113,10 +115,11 @@ def gaps(
         F.min(arrival).alias("gap_end"), F.max(arrival).alias("last")
     )
     length = micros_between(F.col("gap_start"), gap_end)
-    pauses = ordered.earlier_maxima(periods, [], [F.asc("period")], {"gap_start": F.col("last")}).where(length > micros(silence))
+    neighbours = ordered.earlier_maxima(periods, [], [F.asc("period")], {"gap_start": F.col("last")})
+    pauses = neighbours.where(length > micros(silence)).select("gap_start", "gap_end")
     first_slot = period_number(gap_end, burst)
-    # At most two rows per `silence` of history, whatever the traffic.
-    slots = F.broadcast(pauses.select("gap_start", "gap_end", F.explode(F.array(first_slot, first_slot + 1)).alias("slot")))
+    # Once the pauses are written their size is known, and Spark broadcasts them only if it is small.
+    slots = materialize(pauses.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1))), "pauses")
     return (
         messages.select("arrival_ts", period_number(arrival, burst).alias("slot"))
         .join(slots, "slot")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAYS_PER_WEEK, week_start
@@ -23,20 +23,32 @@ def fractional_revenue(orders: DataFrame) -> DataFrame:
 def rollup(orders: DataFrame) -> DataFrame:
     """Revenue, units, orders and exact buyers by day, week, month and in all; a null category is all together.
 
-    Orders are reduced to one row per day, category and user before they fan out to the eight groupings.
+    A distinct count would shuffle every purchase once for each of the eight groupings. Instead a purchase
+    counts as a buyer if the user's purchase before it lies outside the period. Such counts add up, so only
+    the daily totals fan out. The windows see a user once per day and category, however many orders they make.
     """
     day = F.col("day")
     purchases = orders.groupBy("day", "category", "user_id").agg(
         F.sum("amount").alias("revenue"), F.sum("quantity").alias("quantity"), F.count("order_id").alias("orders")
     )
-    starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
-    periods = F.stack(F.lit(len(starts)), *[cell for grain, start in starts.items() for cell in (F.lit(grain), start)])
-    period = ["grain", "period_start"]
-    return (
-        purchases.select("*", periods.alias(*period))
-        .groupingSets([[*period, "category"], period], *period, "category")
-        .agg(*[F.sum(name).alias(name) for name in ("revenue", "quantity", "orders")], F.count_distinct("user_id").alias("buyers"))
+    followed = purchases.withColumns(
+        {
+            "previous": F.lag(day).over(Window.partitionBy("user_id").orderBy(day)),
+            "previous_in_category": F.lag(day).over(Window.partitionBy("user_id", "category").orderBy(day)),
+        }
     )
+    sums = [F.sum(name).alias(name) for name in ("revenue", "quantity", "orders")]
+
+    def share(grain: str, start: Column, category: Column, previous: Column) -> Column:
+        buyers = F.count(F.when(previous.isNull() | (previous < start), F.col("user_id")))
+        labels = [F.lit(grain).alias("grain"), start.alias("period_start"), category.alias("category")]
+        return F.struct(*labels, *sums, buyers.alias("buyers"))
+
+    starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
+    scopes = [(F.col("category"), F.col("previous_in_category")), (F.lit(None).cast("string"), F.col("previous"))]
+    shares = [share(grain, start, *scope) for grain, start in starts.items() for scope in scopes]
+    daily = followed.groupBy("day", "category").agg(F.array(*shares).alias("shares")).select(F.inline("shares"))
+    return daily.groupBy("grain", "period_start", "category").agg(*sums, F.sum("buyers").alias("buyers"))
 
 
 def trend(orders: DataFrame) -> DataFrame:
@@ -68,8 +80,9 @@ def weekly_leaders(orders: DataFrame, limit: int = TOP_ITEMS) -> DataFrame:
     totals = materialize(weekly.agg(F.sum("quantity").alias("quantity")), "weekly-items")
     leaders = ordered.top(totals, chart, [F.desc("quantity"), F.asc("item_id")], limit)
 
+    # Inverting the bits reverses the order of quantities, and unlike a minus sign cannot overflow.
     standing = F.struct(F.bitwise_not("quantity"), "item_id")
-    last_week = totals.select(F.date_add("week_start", DAYS_PER_WEEK).alias("week_start"), "category", "item_id", standing.alias("standing"))
+    last_week = totals.withColumns({"week_start": F.date_add("week_start", DAYS_PER_WEEK), "standing": standing})
     returning = last_week.join(leaders, [*chart, "item_id"], "left_semi")
     places = (
         last_week.select(*chart, F.col("standing").alias("rival"))
@@ -78,7 +91,8 @@ def weekly_leaders(orders: DataFrame, limit: int = TOP_ITEMS) -> DataFrame:
         .groupBy(*chart, "item_id")
         .agg(F.count("*").cast("int").alias("previous_position"))
     )
-    return leaders.join(places, [*chart, "item_id"], "left").select(*chart, "position", "item_id", "quantity", "previous_position")
+    compared = leaders.join(places, [*chart, "item_id"], "left")
+    return compared.select(*chart, "position", "item_id", "quantity", "previous_position")
 
 
 def pareto(orders: DataFrame) -> DataFrame:

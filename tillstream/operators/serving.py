@@ -21,6 +21,8 @@ from tillstream.schema import MENU_CATEGORIES, METRICS, ORDERS, QUANTITY, REVENU
 HOUR_DIMS = tuple(f"{hour:02d}" for hour in range(HOURS_PER_DAY))
 DATA_COLUMNS = {REVENUE: "revenue_data", QUANTITY: "item_data", ORDERS: "hour_data"}
 
+Days = date | str | Iterable[date | str] | None
+
 
 @dataclass(frozen=True)
 class DailyMetrics:
@@ -37,7 +39,7 @@ class DailyMetrics:
         cls,
         versions: Views,
         counter_log: DataFrame,
-        days: date | str | Iterable[date | str] | None = None,
+        days: Days = None,
         now: datetime | None = None,
         categories: Sequence[str] = MENU_CATEGORIES,
     ) -> DailyMetrics:
@@ -102,7 +104,7 @@ class DailyMetrics:
     def envelopes(self, limit: int = TOP_ITEMS, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """One row per day, with the ordered entries of each metric as an array; empty where there are none."""
         entries = [
-            self.table(metric, limit).select("day", "position", F.struct(metric.dimension, metric.name).alias(metric.name))
+            self.table(metric, limit).withColumn(metric.name, F.struct(metric.dimension, metric.name))
             for metric in metrics
         ]
         arrays = [_in_position_order(F.col(metric.name)).alias(DATA_COLUMNS[metric]) for metric in metrics]
@@ -113,7 +115,8 @@ class DailyMetrics:
         cells = []
         for metric in metrics:
             cells += [F.lit(metric.route), F.to_json(F.struct("day", F.col(DATA_COLUMNS[metric]).alias("data")))]
-        return self.envelopes(limit, metrics).select("day", F.stack(F.lit(len(metrics)), *cells).alias("route", "document"))
+        by_route = F.stack(F.lit(len(metrics)), *cells).alias("route", "document")
+        return self.envelopes(limit, metrics).select("day", by_route)
 
     def _on_days(self, rows: DataFrame) -> DataFrame:
         # Distinct dates are bounded by the calendar, however many requests name them.

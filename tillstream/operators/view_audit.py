@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators import views
-from tillstream.operators.frames import latest, sum_or_zero
+from tillstream.operators.frames import latest, sum_or_zero, union_all
 from tillstream.schema import COUNTER_KEY, ORDERS, QUANTITY, REVENUE, Metric, Views
 
 
@@ -37,7 +37,7 @@ def compare(left: Views, right: Views, left_name: str, right_name: str, value_ty
         views.figures(side).select(*COUNTER_KEY, F.col("value").cast(value_type).alias(name))
         for side, name in ((left, left_name), (right, right_name))
     ]
-    return sides[0].join(sides[1], list(COUNTER_KEY), "full")
+    return union_all(sides).groupBy(*COUNTER_KEY).agg(*[F.max(name).alias(name) for name in (left_name, right_name)])
 
 
 def history(versions: Views) -> DataFrame:

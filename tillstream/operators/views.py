@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import two_digits
-from tillstream.operators.frames import latest, union_all
+from tillstream.operators.frames import conform, latest, union_all
 from tillstream.schema import COUNTER_KEY, METRICS, ORDERS, Metric, Views
 
 VERSION = ("updated_at", "run_id")
@@ -19,7 +19,7 @@ def aggregate(orders: DataFrame, metric: Metric) -> DataFrame:
     """One view of valid orders. Revenue is summed exactly and only then given as a double."""
     totals = _totals()
     view = orders.groupBy(*metric.key).agg(*[totals[name].alias(name) for name in metric.measures])
-    return view.select(*conformed(metric))
+    return conform(view, metric.columns)
 
 
 def aggregate_all(orders: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
@@ -38,11 +38,6 @@ def split(totals: DataFrame) -> Views:
     return {metric: totals.dropna(subset=metric.key).select(*metric.columns.names) for metric in METRICS}
 
 
-def conformed(metric: Metric) -> list[Column]:
-    """A view's columns in their declared order and types."""
-    return [F.col(field.name).cast(field.dataType) for field in metric.columns]
-
-
 def current(versions: Views) -> Views:
     """Each key's newest version. A key that later runs did not write keeps its old one."""
     return {metric: latest(rows, metric.key, VERSION) for metric, rows in versions.items()}

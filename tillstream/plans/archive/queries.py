@@ -15,6 +15,11 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_audit.inventory(read_table(spark, data_dir, "archive_lines"))
 
 
+def raw_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived lines of each date: how many the views count, and how many they reject for which reason."""
+    return archive_audit.line_outcomes(read_table(spark, data_dir, "archive_lines"))
+
+
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive's many small files as few large ones; the counts per folder before and after."""
     return archive_upkeep.compact(read_table(spark, data_dir, "archive_lines"), scratch.new_archive(spark))
@@ -44,4 +49,5 @@ def replayed_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in the topic that did not reach the archive as often as they were sent."""
-    return archive_audit.reconcile(read_table(spark, data_dir, "order_messages"), read_table(spark, data_dir, "archive_lines"))
+    messages, lines = read_table(spark, data_dir, "order_messages"), read_table(spark, data_dir, "archive_lines")
+    return archive_audit.reconcile(messages, lines)

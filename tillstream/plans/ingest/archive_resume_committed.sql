@@ -1,10 +1,7 @@
-WITH positions AS (
-    SELECT topic_partition, next_offset FROM consumer_offsets WHERE group_id = 'raw-writer-v1'
-    QUALIFY row_number() OVER (PARTITION BY topic_partition ORDER BY committed_at DESC, next_offset DESC) = 1
-), lines AS (
+WITH lines AS (
     SELECT dt, hour, false AS is_new FROM archive_lines
     UNION ALL
-    SELECT dt, hour, true FROM {{json_messages}} LEFT JOIN positions USING (topic_partition)
+    SELECT dt, hour, true FROM {{json_messages}} LEFT JOIN {{writer_positions}} USING (topic_partition)
     WHERE next_offset IS NULL OR topic_offset >= next_offset
 )
 SELECT dt, hour, count(*) FILTER (NOT is_new) AS old_lines, count(*) FILTER (is_new) AS new_lines

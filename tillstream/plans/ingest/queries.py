@@ -9,27 +9,24 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.json_text import parse_fields
 from tillstream.jobs.decoding import decode_messages
-from tillstream.operators import orders
+from tillstream.operators import consumers, orders
 from tillstream.plans import scratch, timeline
 from tillstream.schema import FLUSH_INTERVAL, MESSAGE, ORDER, struct_of
 from tillstream.sources.archive import FOLDER, Archive
-from tillstream.sources.replay import Replay
+from tillstream.sources.replay import Replay, largest_batch
 from tillstream.sources.tables import read_table, table_path
-from tillstream.sources.topic import FolderTopic, Topic, committed_positions
-from tillstream.streaming.archiver import Archiver
+from tillstream.sources.topic import FolderTopic, Topic
+from tillstream.streaming.archiver import PREVIOUS_WRITER, Archiver
 from tillstream.streaming.echo import start_echo
 from tillstream.streaming.runner import running, wait_for
 from tillstream.workspace import materialize, new_folder
 
-# The consumer group under which the previous archive writer committed its positions.
-PREVIOUS_WRITER = "raw-writer-v1"
-
 
 def publish_orders(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Publish every typed order as a JSON message, and return the messages read back with their fields."""
     topic = topic or FolderTopic(new_folder(spark, "topic"))
     topic.publish(orders.encode(read_table(spark, data_dir, "order_events")))
-    return topic.read(spark).select("value", parse_fields(F.col("value"), ORDER).alias("order")).select("value", "order.*")
+    return topic.read(spark).withColumn("order", parse_fields(F.col("value"), ORDER)).select("value", "order.*")
 
 
 def decode_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -46,21 +43,22 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_echo(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
     """Stream every message unchanged into the Parquet folder `sink`, and return what arrived there."""
     sink = sink or new_folder(spark, "echo")
-    start_echo(_topic(data_dir).stream(spark), f"{sink}/_checkpoint", "parquet", {"path": sink}).awaitTermination()
+    messages = _backlog(spark, data_dir).stream(spark)
+    start_echo(messages, f"{sink}/_checkpoint", "parquet", {"path": sink}).awaitTermination()
     return spark.read.schema(MESSAGE).parquet(sink).drop("arrival_ts")
 
 
 def archive_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic by arrival hour, and return every line read back with its order id and time."""
     archive = scratch.new_archive(spark)
-    Archiver(archive).start(_topic(data_dir), interval=None).awaitTermination()
+    Archiver(archive).start(_backlog(spark, data_dir), interval=None).awaitTermination()
     return _lines_with_ids(archive)
 
 
 def archive_flush_by_clock(spark: SparkSession, data_dir: str, interval: timedelta = FLUSH_INTERVAL) -> DataFrame:
     """Archive the topic on a real timer, into the folder of each flush's own UTC hour, until none is waiting."""
-    archive = scratch.new_archive(spark)
-    with running(Archiver(archive, folder_by="flush").start(_topic(data_dir), interval)) as query:
+    archive, topic = scratch.new_archive(spark), FolderTopic(table_path(data_dir, "order_messages"))
+    with running(Archiver(archive, folder_by="flush").start(topic, interval)) as query:
         # Nothing limits a flush, so the first takes every message that is waiting.
         wait_for(query, lambda: query.lastProgress is not None)
     return _lines_with_ids(archive)
@@ -86,15 +84,21 @@ def archive_restart(spark: SparkSession, data_dir: str, stop_at: datetime = time
 def archive_resume_committed(spark: SparkSession, data_dir: str, group_id: str = PREVIOUS_WRITER) -> DataFrame:
     """Take an archive over from the positions that its writer last committed; old and new lines per folder."""
     archive = scratch.restored_archive(spark, data_dir)
-    positions = committed_positions(read_table(spark, data_dir, "consumer_offsets"), group_id)
-    Archiver(archive).start(_topic(data_dir), interval=None, take_over=positions).awaitTermination()
+    positions = consumers.committed_positions(read_table(spark, data_dir, "consumer_offsets"), group_id)
+    Archiver(archive).start(_backlog(spark, data_dir), interval=None, take_over=positions).awaitTermination()
     before = _folder_sizes(read_table(spark, data_dir, "archive_lines"), "old_lines")
     sizes = before.join(_folder_sizes(archive.lines(), "lines"), list(FOLDER), "right").fillna(0)
     return sizes.select(*FOLDER, "old_lines", (F.col("lines") - F.col("old_lines")).alias("new_lines"))
 
 
-def _topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(table_path(data_dir, "order_messages"))
+def consumer_lag(spark: SparkSession, data_dir: str, group_id: str = PREVIOUS_WRITER) -> DataFrame:
+    """Per partition of the topic, how many messages wait for a reader, and how many expired before it got there."""
+    positions = consumers.committed_positions(read_table(spark, data_dir, "consumer_offsets"), group_id)
+    return consumers.lag(read_table(spark, data_dir, "order_messages"), positions)
+
+
+def _backlog(spark: SparkSession, data_dir: str) -> FolderTopic:
+    return FolderTopic(table_path(data_dir, "order_messages"), largest_batch(spark))
 
 
 def _lines_with_ids(archive: Archive) -> DataFrame:

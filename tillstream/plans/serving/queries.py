@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tillstream.functions.clock import at
 from tillstream.jobs import view_runs
 from tillstream.operators import requests
 from tillstream.operators.frames import union_all
-from tillstream.operators.serving import DailyMetrics
+from tillstream.operators.serving import DailyMetrics, Days
 from tillstream.plans.timeline import LAST_BATCH_RUN, NOW
 from tillstream.schema import COUNTER_KEY, METRICS, ORDERS, QUANTITY, REFRESH_INTERVAL, REVENUE, TOP_ITEMS
 from tillstream.sources.replay import Replay
@@ -23,8 +22,6 @@ from tillstream.streaming.runner import running, wait_for
 from tillstream.system import OrderAnalytics
 from tillstream.workspace import new_folder, side_by_side
 
-Days = date | str | Iterable[date | str] | None
-
 
 def revenue_by_category(spark: SparkSession, data_dir: str, days: Days = None, now: datetime = NOW) -> DataFrame:
     """Revenue per category of the given days, or of every day that a request asks for."""
@@ -59,6 +56,12 @@ def metric_documents(spark: SparkSession, data_dir: str, days: Days = None, now:
     return _metrics(spark, data_dir, days, now).documents()
 
 
+def served_layers(spark: SparkSession, data_dir: str, days: Days = None, now: datetime = NOW) -> DataFrame:
+    """What the batch view and the live counter each add to every figure, with no item cut: why it is what it is."""
+    metrics = _metrics(spark, data_dir, days, now)
+    return union_all(metrics.merged(metric) for metric in METRICS)
+
+
 def serve_metric_requests(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Validate and answer every request with its own route, day and limit."""
     asked, counter_log = read_table(spark, data_dir, "metric_requests"), read_table(spark, data_dir, "counter_log")
@@ -110,7 +113,8 @@ def _metrics(spark: SparkSession, data_dir: str, days: Days, now: datetime) -> D
     versions, counter_log = read_versions(spark, data_dir), read_table(spark, data_dir, "counter_log")
     if days is not None:
         return DailyMetrics.for_days(versions, counter_log, days, now)
-    return DailyMetrics(versions, counter_log, requests.requested_days(read_table(spark, data_dir, "metric_requests")), now)
+    requested = requests.requested_days(read_table(spark, data_dir, "metric_requests"))
+    return DailyMetrics(versions, counter_log, requested, now)
 
 
 def _replayed_system(

@@ -10,19 +10,21 @@ _INCLUDE = re.compile(r"\{\{(\w+)(?: (\w+))?\}\}")
 
 
 def sql_of(query: Callable) -> str | None:
-    """The statement in the file named after `query`, over views named like the input tables; None if it has none.
-
-    `{{name}}` in a statement stands for the subquery in `common_sql/name.sql`, and `{{name table}}` for that
-    subquery with `table` in place of its `$input`.
-    """
+    """The statement in the file named after `query`, over views named like the input tables; None if it has none."""
     package, _, _ = query.__module__.rpartition(".")
     file = files(package) / f"{query.__name__}.sql"
-    return _expand(file.read_text("utf-8")) if file.is_file() else None
+    return expand(file.read_text("utf-8")) if file.is_file() else None
+
 
+def expand(statement: str) -> str:
+    """Write out the shared subqueries in a statement.
+
+    `{{name}}` stands for the subquery in `common_sql/name.sql`, and `{{name table}}` for that subquery with
+    `table` in place of its `$input`.
+    """
 
-def _expand(statement: str) -> str:
     def subquery(match: re.Match) -> str:
         text = (files(__package__) / "common_sql" / f"{match[1]}.sql").read_text("utf-8")
-        return f"(\n{_expand(text.replace('$input', match[2] or ''))})"
+        return f"(\n{expand(text.replace('$input', match[2] or ''))})"
 
     return _INCLUDE.sub(subquery, statement)

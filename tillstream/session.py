@@ -23,7 +23,8 @@ def get_session(name: str = "tillstream", settings: Mapping[str, str] | None = N
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    spark = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

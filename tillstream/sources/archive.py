@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.clock import floor_div, two_digits, utc_date, utc_hour
 from tillstream.operators.frames import empty
@@ -25,13 +26,13 @@ LINES_PER_FILE = 100_000
 
 # Parts of one folder that meet in a task share a file, but no more than this many.
 _PARTS_PER_FILE = 3
-_STORED = struct_of(value="string", dt="string", hour="string")
-_LISTED = struct_of(path="string", modificationTime="timestamp", length="long", content="binary", dt="string", hour="string")
+_TEXT = struct_of(value="string")
+_BINARY_FILE = struct_of(path="string", modificationTime="timestamp", length="long", content="binary")
 _READ_OPTIONS = {"pathGlobFilter": "*.gz", "lineSep": "\n"}
 
 
 class Archive:
-    """The archive below `root`, whichever tool wrote it. A missing folder is an empty archive."""
+    """The archive below `root`, whichever tool wrote it. A missing or empty folder is an empty archive."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -41,22 +42,24 @@ class Archive:
 
     def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
         """Every line as `(dt, hour, file_name, value)`; with `paths` from `files`, only those are opened."""
-        if not self._files.exists(self.path):
+        stored = self._scan("text", _TEXT)
+        if stored is None:
             return empty(self.spark, LINE)
-        stored = self.spark.read.schema(_STORED).options(**_READ_OPTIONS).text(self.path)
-        return _with_file_name(stored if paths is None else stored.where(F.col("_metadata.file_path").isin(list(paths))))
+        if paths is not None:
+            stored = stored.where(F.col("_metadata.file_path").isin(list(paths)))
+        return _with_file_name(stored)
 
     def files(self) -> DataFrame:
         """Every file as `(dt, hour, file_name, path)`, without opening any."""
-        if not self._files.exists(self.path):
+        listed = self._scan("binaryFile", _BINARY_FILE)
+        if listed is None:
             return empty(self.spark, FILE).withColumn("path", F.lit(""))
-        listed = self.spark.read.format("binaryFile").schema(_LISTED).options(**_READ_OPTIONS).load(self.path)
         return listed.select(*FOLDER, "_metadata.file_name", F.col("_metadata.file_path").alias("path"))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The lines of each file once, as files appear, however old their modification time is."""
         self._files.make_folder(self.path)
-        reader = self.spark.readStream.schema(struct_of(value="string"))
+        reader = self.spark.readStream.schema(_TEXT)
         reader = reader.options(**_READ_OPTIONS, recursiveFileLookup=True, maxFileAge="36500d")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -75,13 +78,13 @@ class Archive:
         columns, into one part per `lines_per_file`: a quiet hour is one file, and a busy one many.
         """
         parts = floor_div(F.count("*") - 1, lines_per_file) + 1
-        # One row per hour of history, whatever the traffic.
-        folders = F.broadcast(lines.groupBy(*FOLDER).agg(parts.alias("parts")))
+        # At most one row per hour of history, and at most one per `lines_per_file` lines.
+        busy = F.broadcast(lines.groupBy(*FOLDER).agg(parts.alias("parts")).where(F.col("parts") > 1))
         part = F.pmod(F.xxhash64(*lines.columns), F.col("parts"))
-        dealt = lines.join(folders, list(FOLDER)).repartition(task_count(self.spark), *FOLDER, part)
+        dealt = lines.join(busy, list(FOLDER), "left").repartition(task_count(self.spark), *FOLDER, part)
         name = uuid.uuid4().hex
-        writer = dealt.select(*FOLDER, "value").write.partitionBy(*FOLDER)
-        writer.option("maxRecordsPerFile", _PARTS_PER_FILE * lines_per_file).text(self.staged(name).path, compression="gzip")
+        writer = dealt.select(*FOLDER, "value").write.option("maxRecordsPerFile", _PARTS_PER_FILE * lines_per_file)
+        writer.partitionBy(*FOLDER).text(self.staged(name).path, compression="gzip")
         return name
 
     def staged(self, name: str) -> Archive:
@@ -92,6 +95,15 @@ class Archive:
         """Move staged files into the archive. Repeating it, also after a failure, adds no file twice."""
         self._files.move_contents(self.staged(name).path, self.path)
 
+    def _scan(self, source: str, contents: StructType) -> DataFrame | None:
+        """The archive as a Spark source reads it, with `dt` and `hour` as text; None if it has no file."""
+        if not self._files.exists(self.path):
+            return None
+        schema = StructType([*(FILE[name] for name in FOLDER), *contents])
+        scan = self.spark.read.load(self.path, source, schema, **_READ_OPTIONS)
+        # Spark moves the folder columns to the end, but only if it found a file to take them from.
+        return None if scan.columns == schema.names else scan
+
 
 def folder_of(moment: Column) -> dict[str, Column]:
     """The `dt` and `hour` of the folder for a flush at `moment`."""

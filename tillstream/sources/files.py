@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds `root`. Nothing here deletes or replaces a file."""
+    """The Hadoop file system that holds `root`. Nothing here replaces a file, or deletes one that it is given."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = root
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -35,6 +36,13 @@ class FileSystem:
         """Create a folder and its parents unless they exist."""
         self._hadoop.mkdirs(self._path(folder))
 
+    def make_temporary_folder(self, label: str) -> str:
+        """Create a folder with a new, unique name below the root. It is removed when the application ends."""
+        folder = f"{self._root}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
         if self.exists(target):

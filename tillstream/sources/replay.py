@@ -14,11 +14,13 @@ from pyspark.sql.types import StructType
 from tillstream.functions.clock import micros
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import stream_parquet
-from tillstream.workspace import new_folder
+from tillstream.workspace import new_folder, task_count
 
 MIN_SLICES = 3
-ROWS_PER_SLICE = 2_000_000_000
-BYTES_PER_BATCH = 128 * 2**30
+MAX_SLICES = 256
+# A micro-batch is sized by the cluster, so that a task's share of it, and of a job's state, fits in memory.
+ROWS_PER_TASK = 500_000
+BYTES_PER_TASK = 64 * 2**20
 
 # A slice may miss its share of the rows by one part in this many.
 _CUT_ACCURACY = 50
@@ -40,8 +42,9 @@ class Replay:
 
         bounds = _even_cuts(rows) if cuts is None else sorted(micros(cut) for cut in cuts)
         arrival = F.unix_micros("arrival_ts")
-        number = F.coalesce(*[F.when(arrival < bound, index) for index, bound in enumerate(bounds)], F.lit(len(bounds)))
-        rows.withColumn("slice", number).write.partitionBy("slice").parquet(self._waiting)
+        before_bound = [F.when(arrival < bound, index) for index, bound in enumerate(bounds)]
+        sliced = rows.withColumn("slice", F.coalesce(*before_bound, F.lit(len(bounds))))
+        sliced.write.partitionBy("slice").parquet(self._waiting)
         self._unreleased = [f"slice={index}" for index in range(len(bounds) + 1)]
         if not self._files.names(self._waiting):
             # An empty table still gives one empty micro-batch, so that a job creates its outputs.
@@ -65,6 +68,11 @@ class Replay:
             start().awaitTermination()
 
 
+def largest_batch(spark: SparkSession) -> int:
+    """How many bytes of Parquet files one micro-batch should take from a backlog."""
+    return BYTES_PER_TASK * task_count(spark)
+
+
 def run_in_any_order(
     spark: SparkSession, path: str, schema: StructType, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
@@ -74,7 +82,7 @@ def run_in_any_order(
     """
     files, size = FileSystem(spark, path).usage(path)
     if files > MIN_SLICES:
-        batch_bytes = min(math.ceil(size / MIN_SLICES), BYTES_PER_BATCH)
+        batch_bytes = min(math.ceil(size / MIN_SLICES), largest_batch(spark))
         start(stream_parquet(spark, path, schema, batch_bytes)).awaitTermination()
     else:
         replay = Replay(spark.read.schema(schema).parquet(path))
@@ -82,7 +90,8 @@ def run_in_any_order(
 
 
 def _even_cuts(rows: DataFrame) -> list[int]:
-    slices = max(MIN_SLICES, math.ceil(rows.count() / ROWS_PER_SLICE))
+    wanted = math.ceil(rows.count() / (ROWS_PER_TASK * task_count(rows.sparkSession)))
+    slices = min(max(wanted, MIN_SLICES), MAX_SLICES)
     shares = [index / slices for index in range(1, slices)]
     (cuts,) = rows.agg(F.percentile_approx(F.unix_micros("arrival_ts"), shares, _CUT_ACCURACY * slices)).first()
     return sorted(set(cuts or []))

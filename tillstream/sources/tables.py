@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstream.operators import orders
-from tillstream.schema import COUNTER, MESSAGE, METRICS, ORDER_EVENT, ORDERS, QUANTITY, REVENUE, Metric, Views, struct_of
+from tillstream.schema import (
+    COUNTER,
+    MESSAGE,
+    METRICS,
+    ORDER_EVENT,
+    ORDERS,
+    QUANTITY,
+    REVENUE,
+    Metric,
+    Views,
+    struct_of,
+)
 
 VERSION_TABLES = {REVENUE: "revenue_versions", QUANTITY: "item_versions", ORDERS: "hour_versions"}
 
@@ -14,7 +25,9 @@ SCHEMAS = {
     "order_events": ORDER_EVENT,
     "order_messages": MESSAGE,
     "archive_lines": struct_of(file_name="string", line_no="long", dt="string", hour="string", value="string"),
-    "consumer_offsets": struct_of(group_id="string", topic_partition="long", next_offset="long", committed_at="timestamp"),
+    "consumer_offsets": struct_of(
+        group_id="string", topic_partition="long", next_offset="long", committed_at="timestamp"
+    ),
     "counter_log": COUNTER,
     "metric_requests": struct_of(
         request_id="long", requested_at="timestamp", route="string", day_param="string", limit_param="string"

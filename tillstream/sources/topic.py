@@ -16,13 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import at, micros
-from tillstream.operators.frames import latest
+from tillstream.operators.consumers import Positions, is_unread
 from tillstream.schema import MESSAGE
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import stream_parquet
 
-Positions = Mapping[int, int]
-
 _KAFKA_EARLIEST = -2
 _ROW_NUMBER_MASK = (1 << 33) - 1
 
@@ -36,7 +34,9 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self, spark: SparkSession, since: datetime | None = None, positions: Positions | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, since: datetime | None = None, positions: Positions | None = None
+    ) -> DataFrame:
         """The messages as a stream: from the start, from an arrival time, or from an offset per partition.
 
         A partition that `positions` does not name is read from its start.
@@ -53,13 +53,6 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(parts.netloc, parts.path.lstrip("/"), int(partitions) if partitions else None, options)
 
 
-def committed_positions(offsets: DataFrame, group_id: str) -> dict[int, int]:
-    """Where a reader stands in each partition: its last commit counts, even if that set it back."""
-    commits = offsets.where(F.col("group_id") == group_id)
-    newest = latest(commits, ["topic_partition"], ["committed_at", "next_offset"])
-    return dict(newest.select("topic_partition", "next_offset").collect())
-
-
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages in Parquet files at or below `path`. `batch_bytes` bounds a micro-batch."""
@@ -83,7 +76,9 @@ class FolderTopic:
         """All messages in the folder."""
         return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, spark: SparkSession, since: datetime | None = None, positions: Positions | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, since: datetime | None = None, positions: Positions | None = None
+    ) -> DataFrame:
         """The folder's files as they appear."""
         return _starting_at(stream_parquet(spark, self.path, MESSAGE, self.batch_bytes), since, positions)
 
@@ -110,7 +105,9 @@ class KafkaTopic:
         """All retained messages."""
         return self.to_messages(spark.read.format("kafka").options(**self.read_options()).load())
 
-    def stream(self, spark: SparkSession, since: datetime | None = None, positions: Positions | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, since: datetime | None = None, positions: Positions | None = None
+    ) -> DataFrame:
         """The topic as a stream. The starting point holds for a query's first run; then its checkpoint does."""
         records = spark.readStream.format("kafka").options(**self.read_options(since, positions)).load()
         return _starting_at(self.to_messages(records), since, positions)
@@ -139,8 +136,4 @@ class KafkaTopic:
 def _starting_at(messages: DataFrame, since: datetime | None, positions: Positions | None) -> DataFrame:
     if since is not None:
         messages = messages.where(F.col("arrival_ts") >= at(since))
-    if positions:
-        by_partition = F.create_map(*[F.lit(number).cast("long") for entry in positions.items() for number in entry])
-        start = F.try_element_at(by_partition, F.col("topic_partition"))
-        messages = messages.where(start.isNull() | (F.col("topic_offset") >= start))
-    return messages
+    return messages.where(is_unread(positions)) if positions else messages

@@ -1,4 +1,4 @@
-"""The stored batch views: three tables partitioned by day, in which the newest version of a key wins."""
+"""The stored batch views: three tables laid out by day, in which the newest version of a key wins."""
 
 from __future__ import annotations
 
@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.clock import micros, to_utc
 from tillstream.operators import views
-from tillstream.operators.frames import union_all
-from tillstream.schema import METRICS, REVENUE, Metric, Views, struct_of
+from tillstream.operators.frames import conform, union_all
+from tillstream.schema import METRICS, QUANTITY, REVENUE, Metric, Views, struct_of
 from tillstream.sources.store import Commit, Snapshot, Store
 from tillstream.workspace import side_by_side
 
+# The item view grows with the catalogue and gets a folder per day. A day of the other two is a few dozen rows,
+# so their days share files, in order, and Parquet's statistics do the skipping.
+_FOLDER_PER_DAY = (QUANTITY,)
+
 log = logging.getLogger(__name__)
 
 
@@ -54,8 +58,8 @@ class ViewStore(Store):
         with self.commit() as commit:
             commit.notes["run_id"] = max(commit.notes.get("run_id", 0), run_id or 0)
             commit.notes["updated_at"] = max(commit.notes.get("updated_at", 0), updated_at or 0)
-            unknown = F.lit(None).cast("long")
-            self._write(commit, {metric: rows.withColumn("exact_revenue", unknown) for metric, rows in versions.items()})
+            unknown = {"exact_revenue": F.lit(None)}
+            self._write(commit, {metric: rows.withColumns(unknown) for metric, rows in versions.items()})
 
     def add_run(self, commit: Commit, totals: Views) -> int:
         """Write integer totals as the newest version of their keys, and return the id of that run.
@@ -79,9 +83,14 @@ class ViewStore(Store):
         return row_counts
 
     def _write(self, commit: Commit, versions: Views, replace: bool = False) -> None:
+        write = commit.replace if replace else commit.append
+
         def write_view(metric: Metric) -> None:
-            rows = versions[metric].select(*[F.col(field.name).cast(field.dataType) for field in _stored_schema(metric)])
-            (commit.replace if replace else commit.append)(metric.view, rows, partition_by=["day"])
+            rows = conform(versions[metric], _stored_schema(metric))
+            if metric in _FOLDER_PER_DAY:
+                write(metric.view, rows, partition_by=["day"])
+            else:
+                write(metric.view, rows.hint("rebalance", "day").sortWithinPartitions(*metric.key))
 
         side_by_side(self.spark, *[partial(write_view, metric) for metric in versions])
 

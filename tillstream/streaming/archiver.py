@@ -11,14 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions import json_text
 from tillstream.functions.clock import at, to_utc
+from tillstream.operators.consumers import Positions
 from tillstream.schema import FLUSH_INTERVAL, MESSAGE
 from tillstream.sources.archive import Archive, folder_of
 from tillstream.sources.store import Commit, Store
-from tillstream.sources.topic import Positions, Topic
+from tillstream.sources.topic import Topic
 from tillstream.streaming.runner import start_commits
 from tillstream.workspace import cached
 
 QUARANTINE_TABLE = "quarantine"
+# The consumer group under which the previous archive writer committed its positions.
+PREVIOUS_WRITER = "raw-writer-v1"
 
 
 class Archiver:
@@ -63,8 +66,8 @@ class Archiver:
         moment = F.col("arrival_ts") if self.folder_by == "arrival" else at(to_utc())
         with cached(messages.withColumn("is_json", json_text.is_json(F.col("value")))) as checked:
             ends = checked.groupBy("topic_partition").agg(F.max("topic_offset") + 1, F.bool_and("is_json")).collect()
-            lines = checked.where("is_json").withColumns({**folder_of(moment), "value": json_text.on_one_line(F.col("value"))})
-            commit.notes["staged"] = self.archive.stage(lines)
+            lines = checked.where("is_json").withColumn("value", json_text.on_one_line(F.col("value")))
+            commit.notes["staged"] = self.archive.stage(lines.withColumns(folder_of(moment)))
             if not all(all_json for _, _, all_json in ends):
                 commit.append(QUARANTINE_TABLE, checked.where("not is_json").drop("is_json"))
         positions = _from_note(commit.notes["positions"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,12 +13,13 @@ from tillstream.operators import orders
 from tillstream.operators.frames import sum_or_zero, union_all
 from tillstream.schema import ORDER_EVENT, struct_of
 from tillstream.sources.store import Commit, Store
-from tillstream.streaming.runner import start_commits
+from tillstream.streaming.runner import arrival_clock, start_commits
 from tillstream.workspace import cached, side_by_side
 
 GRACE = timedelta(hours=2)
 CLOSED_TABLE, OPEN_TABLE, LATE_TABLE = "closed_hours", "open_hours", "late_orders"
 
+_HOUR = ("hour_start", "closes_at")
 _HOUR_TOTALS = struct_of(hour_start="timestamp", closes_at="timestamp", orders="long", revenue="long")
 _LATE_AMOUNTS = struct_of(hour_start="timestamp", closes_at="timestamp", amount="long")
 
@@ -26,41 +27,20 @@ _LATE_AMOUNTS = struct_of(hour_start="timestamp", closes_at="timestamp", amount=
 def start_closing_hours(
     events: DataFrame, store: Store, grace: timedelta = GRACE, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Append each UTC hour's totals to `closed_hours` once `grace` has passed after it, and later orders to `late_orders`.
+    """Append each UTC hour's totals to `closed_hours` when `grace` has passed, and later orders to `late_orders`.
 
     Hours are closed by the greatest arrival time so far. An event-time watermark would let one till with a
     wrong clock close every hour, and would discard the late orders instead of keeping them.
     """
     hour_start = period_start(F.col("instant"), HOUR)
-    timed = orders.with_instant(events).withColumns({"hour_start": hour_start, "closes_at": plus(hour_start, HOUR + grace)})
-
-    def close(batch: DataFrame, commit: Commit) -> None:
-        # An order that is overtaken by the one that closes its hour is late too, whatever its own arrival time.
-        seen_at = F.greatest("arrival_ts", _clock(commit.notes))
-        is_late = F.when(F.col("amount").isNotNull(), seen_at >= F.col("closes_at"))
-        # Rows that count for no hour fall into one group without an hour, because they still move the clock.
-        hour = [F.when(~is_late, F.col(name)).alias(name) for name in ("hour_start", "closes_at")]
-        arrived = batch.select(*hour, F.lit(1).alias("orders"), F.when(~is_late, F.col("amount")).alias("revenue"), "arrival_ts")
-        totals = union_all([commit.before.read(OPEN_TABLE, _HOUR_TOTALS), arrived]).groupBy("hour_start", "closes_at").agg(
-            F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.max("arrival_ts").alias("arrival_ts")
-        )
-        commit.append(LATE_TABLE, batch.where(is_late).select(*ORDER_EVENT.names, *_LATE_AMOUNTS.names))
-        with cached(totals) as hours:
-            commit.notes["clock"] = hours.agg(F.unix_micros(F.greatest(F.max("arrival_ts"), _clock(commit.notes)))).first()[0]
-            is_closed = F.col("closes_at") <= _clock(commit.notes)
-            side_by_side(
-                store.spark,
-                lambda: commit.append(CLOSED_TABLE, hours.where(is_closed).drop("arrival_ts").hint("rebalance")),
-                lambda: commit.replace(OPEN_TABLE, hours.where(~is_closed).drop("arrival_ts").hint("rebalance")),
-            )
-
-    return start_commits(timed, store, close, interval)
+    hour = {"hour_start": hour_start, "closes_at": plus(hour_start, HOUR + grace)}
+    return start_commits(orders.with_instant(events).withColumns(hour), store, _close, interval)
 
 
 def closed_hours(store: Store) -> DataFrame:
     """Every closed hour with its published totals, beside the orders and revenue that came too late for them."""
     snapshot = store.snapshot()
-    late = snapshot.read(LATE_TABLE, _LATE_AMOUNTS).where(F.col("closes_at") <= _clock(snapshot.notes))
+    late = snapshot.read(LATE_TABLE, _LATE_AMOUNTS).where(F.col("closes_at") <= arrival_clock(snapshot.notes))
     both = union_all(
         [
             snapshot.read(CLOSED_TABLE, _HOUR_TOTALS),
@@ -71,5 +51,33 @@ def closed_hours(store: Store) -> DataFrame:
     return both.groupBy("hour_start").agg(*[sum_or_zero(name).alias(name) for name in measures])
 
 
-def _clock(notes: dict) -> Column:
-    return F.timestamp_micros(F.lit(notes.get("clock")).cast("long"))
+def _close(batch: DataFrame, commit: Commit) -> None:
+    # An order that is overtaken by the one that closes its hour is late too, whatever its own arrival time.
+    seen_at = F.greatest("arrival_ts", arrival_clock(commit.notes))
+    is_late = F.when(F.col("amount").isNotNull(), seen_at >= F.col("closes_at"))
+    late = batch.where(is_late).select(*ORDER_EVENT.names, *_LATE_AMOUNTS.names)
+    # Rows that count for no hour fall into one group without an hour, because they still move the clock.
+    arrived = batch.select(
+        *[F.when(~is_late, F.col(name)).alias(name) for name in _HOUR],
+        F.lit(1).alias("orders"),
+        F.when(~is_late, F.col("amount")).alias("revenue"),
+        seen_at.alias("seen_at"),
+    )
+    totals = union_all([commit.before.read(OPEN_TABLE, _HOUR_TOTALS), arrived]).groupBy(*_HOUR).agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.max("seen_at").alias("seen_at")
+    )
+    with cached(totals) as hours:
+        _, (reached,) = side_by_side(
+            batch.sparkSession,
+            lambda: commit.append(LATE_TABLE, late),
+            lambda: hours.agg(F.unix_micros(F.max("seen_at"))).first(),
+        )
+        if reached is None:
+            return
+        commit.notes["clock"] = reached
+        is_closed = F.col("closes_at") <= arrival_clock(commit.notes)
+        side_by_side(
+            batch.sparkSession,
+            lambda: commit.append(CLOSED_TABLE, hours.where(is_closed).drop("seen_at").hint("rebalance")),
+            lambda: commit.replace(OPEN_TABLE, hours.where(~is_closed).drop("seen_at").hint("rebalance")),
+        )

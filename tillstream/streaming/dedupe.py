@@ -35,7 +35,8 @@ def first_deliveries(events: DataFrame, memory: timedelta = MEMORY) -> DataFrame
     """
     span = micros(memory)
     identified = events.where(F.col("order_id").isNotNull()).withWatermark("arrival_ts", f"{span} microseconds")
-    windowed = identified.withColumn("window", F.window("arrival_ts", f"{2 * span} microseconds", f"{span} microseconds"))
+    window = F.window("arrival_ts", f"{2 * span} microseconds", f"{span} microseconds")
+    windowed = identified.withColumn("window", window)
     second_half = micros_between(F.col("window.start"), F.col("arrival_ts")) >= span
     # In a stream the current timestamp is that of the micro-batch, and stays the same when it is retried.
     this_batch = F.current_timestamp()

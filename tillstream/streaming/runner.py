@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def wait_for(query: StreamingQuery, condition: Callable[[], bool]) -> None:
         raise failure
 
 
+def arrival_clock(notes: Mapping[str, Any]) -> Column:
+    """The latest arrival that a job has handled, which it keeps as the note `clock`; null before the first."""
+    return F.timestamp_micros(F.lit(notes.get("clock")).cast("long"))
+
+
 def start_commits(
     stream: DataFrame,
     store: Store,

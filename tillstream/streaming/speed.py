@@ -14,8 +14,8 @@ from tillstream.schema import COUNTER, COUNTER_KEY, COUNTER_LIFETIME
 from tillstream.sources.counter_store import COUNTER_TABLE, CounterStore
 from tillstream.sources.store import REJECTS_TABLE, Commit
 from tillstream.sources.topic import Topic
-from tillstream.streaming.runner import KeyedLog, start_commits
-from tillstream.workspace import cached
+from tillstream.streaming.runner import KeyedLog, arrival_clock, start_commits
+from tillstream.workspace import cached, side_by_side
 
 COUNTERS = KeyedLog(COUNTER_TABLE, COUNTER_KEY)
 
@@ -36,21 +36,33 @@ def start_counters(
 
     The published counters are the job's state. A per-key state function would pass all orders of a busy
     counter through one task; `counters.advance` spreads them, and is exact for micro-batches of any length.
+    The job's clock never runs back: an order that a later one overtook, as from a slow partition, counts as
+    arriving when it is seen.
     """
     with store.commit() as first_start:
         since = first_start.notes.setdefault("skip_before", skip_before and to_utc(skip_before).isoformat())
 
     def count(messages: DataFrame, commit: Commit) -> None:
+        seen_at = F.greatest("arrival_ts", arrival_clock(commit.notes))
         with cached(orders.decode_for_metrics(messages)) as decoded:
-            first_arrival, rejects = decoded.agg(F.min(F.unix_micros("arrival_ts")), F.count("reject_reason")).first()
-            if rejects:
-                commit.append(REJECTS_TABLE, orders.rejected(decoded))
-            if first_arrival is not None:
-                # A key's expiry only moves forward, so expired rows can be skipped while scanning the log.
-                still_live = F.col("expires_at") > F.timestamp_micros(F.lit(first_arrival))
-                carried = counters.current(commit.before.read(COUNTER_TABLE, COUNTER).where(still_live))
-                changed = counters.advance(carried, orders.accepted(decoded), lifetime)
-                COUNTERS.publish(commit, changed, keep=still_live if forget_expired else None)
+            first, last = decoded.agg(F.unix_micros(F.min(seen_at)), F.unix_micros(F.max(seen_at))).first()
+            if first is None:
+                return
+            commit.notes["clock"] = last
+            # A key's expiry only moves forward, so expired rows can be skipped while scanning the log.
+            still_live = F.col("expires_at") > F.timestamp_micros(F.lit(first))
+            carried = counters.current(commit.before.read(COUNTER_TABLE, COUNTER).where(still_live))
+            changed = counters.advance(carried, orders.accepted(decoded).withColumn("arrival_ts", seen_at), lifetime)
+            side_by_side(
+                store.spark,
+                lambda: COUNTERS.publish(commit, changed, keep=still_live if forget_expired else None),
+                lambda: _set_aside(orders.rejected(decoded), commit),
+            )
 
     messages = topic.stream(store.spark, since=since and datetime.fromisoformat(since))
     return start_commits(messages, store, count, interval)
+
+
+def _set_aside(rejects: DataFrame, commit: Commit) -> None:
+    if rejects.count():
+        commit.append(REJECTS_TABLE, rejects.hint("rebalance"))

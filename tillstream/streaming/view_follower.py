@@ -11,19 +11,27 @@ from tillstream.jobs import view_runs
 from tillstream.sources.archive import Archive
 from tillstream.sources.store import Commit
 from tillstream.sources.view_store import ViewStore
-from tillstream.streaming.runner import start_commits
+from tillstream.streaming.runner import COMPACT_AFTER, start_commits
 
 
 def start_following(
-    archive: Archive, store: ViewStore, max_files: int | None = None, interval: timedelta | None = None
+    archive: Archive,
+    store: ViewStore,
+    max_files: int | None = None,
+    interval: timedelta | None = None,
+    tidy_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
     """Add each new archive file to the views, at most `max_files` of them in one run.
 
     The views are the job's state. Files that a batch run has already covered are passed over, so the job
-    can take over from one.
+    can take over from one. As the store's only writer, the job also compacts it, every `tidy_after` runs.
     """
 
     def absorb(lines: DataFrame, commit: Commit) -> None:
         view_runs.absorb(view_runs.not_covered(lines, commit.before), store, commit)
 
-    return start_commits(archive.stream(max_files), store, absorb, interval)
+    def tidy_if_due() -> None:
+        if len(store.snapshot().folders(view_runs.COVERED_TABLE)) > tidy_after:
+            view_runs.tidy(store)
+
+    return start_commits(archive.stream(max_files), store, absorb, interval, after_commit=tidy_if_due)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import to_utc
 from tillstream.jobs import view_runs
-from tillstream.operators.serving import DailyMetrics
+from tillstream.operators.serving import DailyMetrics, Days
 from tillstream.schema import COUNTER_LIFETIME, FLUSH_INTERVAL, REFRESH_INTERVAL
 from tillstream.sources.archive import Archive
 from tillstream.sources.counter_store import CounterStore
@@ -67,6 +67,6 @@ class OrderAnalytics:
         """Keep today's metrics fresh in `board`."""
         return start_dashboard(self.views, self.counters, self.board, interval, clock, keep_history)
 
-    def metrics(self, days: date | str | Iterable[date | str] | None = None, now: datetime | None = None) -> DailyMetrics:
+    def metrics(self, days: Days = None, now: datetime | None = None) -> DailyMetrics:
         """The metrics of some days from what is published; by default today's, as of the present."""
         return DailyMetrics.for_days(self.views.versions(), self.counters.log(), days, now)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources.files import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
@@ -35,8 +36,8 @@ def _one_machine_folder() -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An empty folder in the shared one, which no other run uses and which lasts as long as this application."""
+    return FileSystem(spark, shared_folder(spark)).make_temporary_folder(label)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -47,7 +48,7 @@ def task_count(spark: SparkSession) -> int:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back: computed once, with no lineage to replay."""
     folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
