@@ -73,9 +73,11 @@ def in_order(records: Iterable[Sequence[Any]]) -> list[tuple]:
 
 
 def add_file(folder: Path, schema: StructType, records: Iterable[Record]) -> None:
-    """Put one more Parquet file in a folder."""
+    """Put one more Parquet file in a folder, so that a running stream never sees it half written."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(schema, records), folder / f"{uuid.uuid4().hex}.parquet")
+    draft = folder / "_draft"
+    pq.write_table(arrow(schema, records), draft)
+    draft.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def send(topic: Path, *messages: tuple[str, str | None]) -> None:

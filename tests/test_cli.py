@@ -49,12 +49,14 @@ def test_one_command_runs_the_whole_system(run, tmp_path):
     assert above_zero(series) == {"08:00": 2, "i-1": 2, "meal": 200}
 
 
-def test_views_are_kept_up_and_asked_with_bound_parameters(run, tmp_path):
+def test_views_are_kept_up_and_asked_with_bound_parameters(run, tmp_path, capsys):
     for job in ("build", "refresh", "follow --once"):
         add_archive_file(tmp_path / "archive", "2024-03-01 08", [line()])
         run(f"{job} --archive ~/archive --views ~/views")
     run("backfill --archive ~/archive --views ~/views --first-day 2024-03-01 --last-day 2024-03-01")
     run("compact-views --views ~/views")
+    cli.main(["unused-folders", "--store", f"{tmp_path}/views"])
+    assert capsys.readouterr().out.count("/batch_top_items/") == 4
     asking = "sql 'SELECT quantity FROM batch_top_items WHERE item_id = :item' --views ~/views --parameters"
     assert run(f"{asking} item=i-1") == [{"quantity": 3}]
     assert run(f'{asking} "item=\' OR 1=1 --"') == []

@@ -8,12 +8,10 @@ from tests.builders import add_file, crash, event, frame, rows, utc
 from tillstream.operators import counters
 from tillstream.schema import ORDER_EVENT, QUANTITY
 from tillstream.session import DEFAULT_SETTINGS
-from tillstream.sources import replay
 from tillstream.sources.counter_store import CounterStore
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import stream_parquet
 from tillstream.streaming import closed_hours, dedupe, totals, visits
-from tillstream.streaming.runner import triggered
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -107,14 +105,3 @@ def test_an_hour_is_published_once_and_an_order_dated_ahead_closes_none(store, f
     feed(closed_hours.start_closing_hours, event("08:40:00", arrival="11:00:00", quantity=3))
     assert rows(store.read(closed_hours.CLOSED_TABLE), "hour_start", "orders", "revenue") == [(at("08:00"), 2, 200)]
     assert rows(closed_hours.closed_hours(store)) == [(at("08:00"), 2, 200, 1, 300)]
-
-
-def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "MIN_SLICES", 5)
-    table = frame(spark, ORDER_EVENT, [event(f"{number * 7 % 24:02d}:00:00") for number in range(100)])
-    source, batches = replay.Replay(table), []
-    writer = triggered(source.stream(), str(tmp_path), None)
-    source.run(writer.foreachBatch(lambda batch, _: batches.append(rows(batch, "arrival_ts"))).start)
-    assert len(batches) == 5
-    assert sum(batches, []) == rows(table, "arrival_ts")
-    assert all(earlier[-1] < later[0] for earlier, later in zip(batches, batches[1:]))

@@ -1,8 +1,11 @@
 from datetime import timedelta
 
-from tests.builders import rows
+from tests.builders import line, rows, send, utc
 from tests.sql_check import sql_rows
 from tillstream.plans.serving.queries import live_dashboard_refresh
+from tillstream.schema import QUANTITY
+from tillstream.sources.topic import FolderTopic
+from tillstream.system import OrderAnalytics
 
 SERIES_WHEN_CAUGHT_UP = """
     WITH counted AS MATERIALIZED (SELECT * FROM {{topic_orders}} WHERE arrival_ts < '2024-03-11 14:00:00+00'),
@@ -19,6 +22,19 @@ SERIES_WHEN_CAUGHT_UP = """
 """
 
 
+def test_both_streams_keep_running_as_messages_arrive(spark, tmp_path):
+    topic, tick = tmp_path / "topic", timedelta(milliseconds=200)
+    system = OrderAnalytics(spark, FolderTopic(str(topic)), str(tmp_path / "system"))
+    with system.ingesting(tick, tick) as queries:
+        for quantity in (1, 2):
+            send(topic, ("2024-03-01T08:00", line(quantity=quantity)))
+            for query in queries:
+                query.processAllAvailable()
+    assert not any(query.isActive for query in queries)
+    assert system.archive.files().count() == 2
+    assert rows(system.metrics(now=utc("2024-03-01T09:00")).table(QUANTITY), "item_id", "quantity") == [("i-1", 3)]
+
+
 def test_the_dashboard_is_refreshed_whole_while_the_other_jobs_run(spark, awkward_dir):
     board = live_dashboard_refresh(spark, awkward_dir, interval=timedelta(seconds=2))
     hours_per_refresh = rows(board.where("metric = 'orders'").groupBy("refresh").count())

@@ -29,6 +29,7 @@ def test_every_message_of_a_folder_topic_has_its_own_position(spark, tmp_path):
 
 def test_an_address_names_a_folder_or_a_kafka_topic():
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
+    assert open_topic("hdfs:///topic?batch_bytes=1000") == FolderTopic("hdfs:///topic", 1000)
     assert open_topic("kafka://a:9092,b:9092/orders?partitions=3&maxOffsetsPerTrigger=10") == KafkaTopic(
         "a:9092,b:9092", "orders", 3, {"maxOffsetsPerTrigger": "10"}
     )

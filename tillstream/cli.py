@@ -51,6 +51,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "views": {"help": "folder of the batch views"},
     "counters": {"help": "folder of the live counters"},
     "root": {"help": "folder for the archive, the views, the counters and the dashboard"},
+    "store": {"help": "folder of views, of counters or of another job's tables"},
     "target": {"help": "folder to write to"},
     "orders": {"help": "Parquet table of typed orders"},
     "data": {"help": "folder of input tables"},

@@ -138,6 +138,12 @@ def compact_counters(spark: SparkSession, counters: str, now: datetime | None =
     CounterStore(spark, counters).compact(now)
 
 
+def unused_folders(spark: SparkSession, store: str) -> None:
+    """List the folders that compactions have superseded in a store. Nothing is deleted."""
+    for folder in Store(spark, store).superseded_folders():
+        print(folder)
+
+
 def compact_archive(spark: SparkSession, archive: str, target: str) -> DataFrame:
     """Copy the archive into few large files, and report the counts per folder."""
     return archive_upkeep.compact(Archive(spark, archive).lines(), Archive(spark, target))
@@ -225,6 +231,7 @@ COMMANDS = (
     backfill,
     compact_views,
     compact_counters,
+    unused_folders,
     compact_archive,
     order_table,
     serve,

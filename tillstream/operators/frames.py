@@ -15,11 +15,6 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of `schema`, in its order and cast to its types."""
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

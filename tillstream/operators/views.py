@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import two_digits
-from tillstream.operators.frames import conform, latest, union_all
+from tillstream.operators.frames import latest, union_all
 from tillstream.schema import COUNTER_KEY, METRICS, ORDERS, Metric, Views
 
 VERSION = ("updated_at", "run_id")
@@ -19,7 +19,7 @@ def aggregate(orders: DataFrame, metric: Metric) -> DataFrame:
     """One view of valid orders. Revenue is summed exactly and only then given as a double."""
     totals = _totals()
     view = orders.groupBy(*metric.key).agg(*[totals[name].alias(name) for name in metric.measures])
-    return conform(view, metric.columns)
+    return view.to(metric.columns)
 
 
 def aggregate_all(orders: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

@@ -28,7 +28,7 @@ def speed_restart(
     stop_at: datetime = timeline.COUNTERS_STOP,
 ) -> DataFrame:
     """Start the counters at `start_at`, stop them at `stop_at` and resume; the last state of every counter."""
-    replay = Replay(read_table(spark, data_dir, "order_messages"), [stop_at])
+    replay = Replay(read_table(spark, data_dir, "order_messages"), stop_at)
     return _published_counters(spark, replay, COUNTER_LIFETIME, skip_before=start_at)
 
 
@@ -67,6 +67,6 @@ def layer_error_audit(
 def _published_counters(
     spark: SparkSession, replay: Replay, lifetime: timedelta, skip_before: datetime | None = None
 ) -> DataFrame:
-    store = scratch.new_counters(spark)
-    replay.run(lambda: start_counters(FolderTopic(replay.folder), store, lifetime, skip_before=skip_before))
+    topic, store = FolderTopic(replay.folder), scratch.new_counters(spark)
+    replay.run(lambda: start_counters(topic, store, lifetime, skip_before=skip_before).awaitTermination())
     return counters.current(store.log()).select(*COUNTER_KEY, "value", "expires_at")

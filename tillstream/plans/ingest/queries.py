@@ -66,17 +66,15 @@ def archive_flush_by_clock(spark: SparkSession, data_dir: str, interval: timedel
 
 def archive_restart(spark: SparkSession, data_dir: str, stop_at: datetime = timeline.ARCHIVER_STOP) -> DataFrame:
     """Stop the archive writer at `stop_at` and start it twice more; lines per folder at the stop and at the end."""
-    replay = Replay(read_table(spark, data_dir, "order_messages"), [stop_at])
-    archive = scratch.new_archive(spark)
+    replay = Replay(read_table(spark, data_dir, "order_messages"), stop_at)
+    topic, archive = FolderTopic(replay.folder, largest_batch(spark)), scratch.new_archive(spark)
 
     def run_writer() -> None:
-        Archiver(archive).start(FolderTopic(replay.folder), interval=None).awaitTermination()
+        Archiver(archive).start(topic, interval=None).awaitTermination()
 
-    replay.release()
-    run_writer()
+    replay.run_to_stop(run_writer)
     at_stop = materialize(_folder_sizes(archive.lines(), "first_run_lines"), "folder-sizes")
-    replay.release()
-    run_writer()
+    replay.run(run_writer)
     run_writer()
     return at_stop.join(_folder_sizes(archive.lines(), "line_count"), list(FOLDER), "right").fillna(0)
 

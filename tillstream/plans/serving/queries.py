@@ -79,11 +79,9 @@ def topic_to_metrics(
 ) -> DataFrame:
     """Run everything from messages to metrics, with one batch run on the way; both layers of every served figure."""
     replay, system = _replayed_system(spark, data_dir, batch_run_at, now)
-    replay.release()
-    system.catch_up()
+    replay.run_to_stop(system.catch_up)
     view_runs.build(system.archive, system.views)
-    replay.release()
-    system.catch_up()
+    replay.run(system.catch_up)
     counter_log = system.counters.log()
     metrics = DailyMetrics(system.views.exact_versions(), counter_log, counter_log.select("day").distinct(), now)
     columns = [*COUNTER_KEY, "batch_value", "speed_value", "value"]
@@ -101,10 +99,8 @@ def live_dashboard_refresh(
     replay, system = _replayed_system(spark, data_dir, batch_run_at, now)
     system.views.import_versions(read_versions(spark, data_dir))
     with running(system.start_dashboard(interval, clock=lambda: now, keep_history=True)) as refreshing:
-        replay.release()
-        system.catch_up()
-        replay.release()
-        side_by_side(spark, system.recompute, system.catch_up)
+        replay.run_to_stop(system.catch_up)
+        side_by_side(spark, system.recompute, lambda: replay.run(system.catch_up))
         wait_for(refreshing, lambda: dashboard.is_current(system.views, system.counters, system.board))
     return system.board.read(dashboard.SERIES_TABLE)
 
@@ -121,5 +117,5 @@ def _replayed_system(
     spark: SparkSession, data_dir: str, batch_run_at: datetime, now: datetime
 ) -> tuple[Replay, OrderAnalytics]:
     """An empty system whose topic will get the messages up to the batch run, and then those up to `now`."""
-    replay = Replay(read_table(spark, data_dir, "order_messages").where(F.col("arrival_ts") < at(now)), [batch_run_at])
+    replay = Replay(read_table(spark, data_dir, "order_messages").where(F.col("arrival_ts") < at(now)), batch_run_at)
     return replay, OrderAnalytics(spark, FolderTopic(replay.folder), new_folder(spark, "system"))

@@ -2,67 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators import counters
 from tillstream.plans import scratch
 from tillstream.schema import COUNTER_KEY, ORDER_EVENT
-from tillstream.sources.replay import Replay, run_in_any_order
+from tillstream.sources.replay import Job, replay_table
 from tillstream.sources.tables import read_table, table_path
 from tillstream.streaming import closed_hours, dedupe, totals, visits
 
-Job = Callable[[DataFrame], StreamingQuery]
-
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of all three metrics without expiry, however late an order comes."""
     store = scratch.new_counters(spark)
-    _in_any_order(spark, data_dir, lambda events: totals.start_running_totals(events, store))
+    _replay(spark, data_dir, lambda events: totals.start_running_totals(events, store))
     return counters.current(store.log()).select(*COUNTER_KEY, "value")
 
 
 def stream_live_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five best sellers, kept from the stream on top of the stored item view."""
     store, item_versions = scratch.new_store(spark), read_table(spark, data_dir, "item_versions")
-    _in_any_order(spark, data_dir, lambda events: totals.start_top_items(events, item_versions, store))
+    _replay(spark, data_dir, lambda events: totals.start_top_items(events, item_versions, store))
     return totals.TOP_ITEM_RANKING.current(store)
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's orders and revenue per category, every 15 minutes."""
     store = scratch.new_store(spark)
-    _in_any_order(spark, data_dir, lambda events: totals.start_sliding_revenue(events, store))
+    _replay(spark, data_dir, lambda events: totals.start_sliding_revenue(events, store))
     return totals.REVENUE_WINDOWS.current(store)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's orders grouped into visits."""
     store = scratch.new_store(spark)
-    _in_any_order(spark, data_dir, lambda events: visits.start_visits(events, store))
+    _replay(spark, data_dir, lambda events: visits.start_visits(events, store))
     return visits.visits(store)
 
 
 def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are left when redeliveries within two hours of each other are dropped."""
     store = scratch.new_store(spark)
-    _in_arrival_order(spark, data_dir, lambda events: dedupe.start_dedupe(events, store))
+    _replay(spark, data_dir, lambda events: dedupe.start_dedupe(events, store), in_arrival_order=True)
     return store.read(dedupe.PASSED_TABLE)
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's totals as published two hours after its end, beside what came later."""
     store = scratch.new_store(spark)
-    _in_arrival_order(spark, data_dir, lambda events: closed_hours.start_closing_hours(events, store))
+    _replay(spark, data_dir, lambda events: closed_hours.start_closing_hours(events, store), in_arrival_order=True)
     return closed_hours.closed_hours(store)
 
 
-def _in_any_order(spark: SparkSession, data_dir: str, start: Job) -> None:
-    run_in_any_order(spark, table_path(data_dir, "order_events"), ORDER_EVENT, start)
-
-
-def _in_arrival_order(spark: SparkSession, data_dir: str, start: Job) -> None:
-    replay = Replay(read_table(spark, data_dir, "order_events"))
-    replay.run(lambda: start(replay.stream()))
+def _replay(spark: SparkSession, data_dir: str, start: Job, in_arrival_order: bool = False) -> None:
+    replay_table(spark, table_path(data_dir, "order_events"), ORDER_EVENT, start, in_arrival_order)

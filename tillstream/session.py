@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
+from tillstream.workspace import SHUFFLE_PARTITIONS
+
 # Applied only where the cluster or spark-submit has not already chosen a value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,14 +18,15 @@ DEFAULT_SETTINGS = {
 }
 
 
-def get_session(name: str = "tillstream", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(name: str = "tillstream") -> SparkSession:
     """Return the running session, or start one without a web page and with the defaults above."""
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    context = spark.sparkContext
+    one_machine = {SHUFFLE_PARTITIONS: context.defaultParallelism} if context.master.startswith("local") else {}
+    for key, value in {**DEFAULT_SETTINGS, **one_machine}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,16 @@ from pyspark.sql.types import StructType
 from tillstream.functions.clock import micros
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import stream_parquet
-from tillstream.workspace import new_folder, task_count
+from tillstream.workspace import SHUFFLE_PARTITIONS, new_folder, task_count
+
+Job = Callable[[DataFrame], StreamingQuery]
 
 MIN_SLICES = 3
 MAX_SLICES = 256
-# A micro-batch is sized by the cluster, so that a task's share of it, and of a job's state, fits in memory.
-ROWS_PER_TASK = 500_000
+# A micro-batch is sized by the cluster, so that a core's share of it, and of a job's state, fits in memory.
+ROWS_PER_CORE = 500_000
 BYTES_PER_TASK = 64 * 2**20
+BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 # A slice may miss its share of the rows by one part in this many.
 _CUT_ACCURACY = 50
@@ -29,43 +33,49 @@ _CUT_ACCURACY = 50
 class Replay:
     """A table cut into slices by `arrival_ts`, which appear in `folder` one after the other.
 
-    The table is written once, without a shuffle. A slice is many files, so a micro-batch is as parallel
-    as a batch job, and rows that arrived together stay together. Without `cuts`, the slices hold about
-    equally many rows and their number grows with the table.
+    The table is written once, without a shuffle. A slice is many files, so a micro-batch is as parallel as a
+    batch job, and rows that arrived together stay together. There are always several slices, and their
+    number grows with the table. If a `stop` is given, one of them ends there.
     """
 
-    def __init__(self, rows: DataFrame, cuts: Sequence[datetime] | None = None):
+    def __init__(self, rows: DataFrame, stop: datetime | None = None):
         self._spark, self._schema = rows.sparkSession, rows.schema
         root = new_folder(self._spark, "replay")
         self.folder, self._waiting = f"{root}/released", f"{root}/waiting"
         self._files = FileSystem(self._spark, root)
 
-        bounds = _even_cuts(rows) if cuts is None else sorted(micros(cut) for cut in cuts)
-        arrival = F.unix_micros("arrival_ts")
-        before_bound = [F.when(arrival < bound, index) for index, bound in enumerate(bounds)]
-        sliced = rows.withColumn("slice", F.coalesce(*before_bound, F.lit(len(bounds))))
+        cuts = _even_cuts(rows, MIN_SLICES) if stop is None else sorted({*_even_cuts(rows, 1), micros(stop)})
+        self._slices = len(cuts) + 1
+        self._slices_to_stop = self._slices if stop is None else cuts.index(micros(stop)) + 1
+        self._released = 0
+
+        before_cut = [F.when(F.unix_micros("arrival_ts") < cut, number) for number, cut in enumerate(cuts)]
+        sliced = rows.withColumn("slice", F.coalesce(*before_cut, F.lit(len(cuts))))
         sliced.write.partitionBy("slice").parquet(self._waiting)
-        self._unreleased = [f"slice={index}" for index in range(len(bounds) + 1)]
         if not self._files.names(self._waiting):
             # An empty table still gives one empty micro-batch, so that a job creates its outputs.
-            rows.write.parquet(f"{self._waiting}/{self._unreleased[0]}")
+            rows.write.parquet(f"{self._waiting}/slice=0")
         self._files.make_folder(self.folder)
 
     def stream(self) -> DataFrame:
         """The released rows as a stream."""
         return stream_parquet(self._spark, self.folder, self._schema)
 
-    def release(self) -> None:
-        """Let the next slice arrive. Call it while no query reads `folder`, so that none sees half a slice."""
-        name = self._unreleased.pop(0)
-        if self._files.exists(f"{self._waiting}/{name}"):
-            self._files.move(f"{self._waiting}/{name}", f"{self.folder}/{name}")
+    def run_to_stop(self, catch_up: Callable[[], object]) -> None:
+        """`run`, but only for the rows that arrived before the stop."""
+        self._release(self._slices_to_stop, catch_up)
+
+    def run(self, catch_up: Callable[[], object]) -> None:
+        """Release each remaining slice, and have `catch_up` work it off before the next appears."""
+        self._release(self._slices, catch_up)
 
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Release each remaining slice, and let a query that ends when it has caught up work it off."""
-        while self._unreleased:
-            self.release()
-            start().awaitTermination()
+    def _release(self, slices: int, catch_up: Callable[[], object]) -> None:
+        while self._released < slices:
+            name = f"slice={self._released}"
+            if self._files.exists(f"{self._waiting}/{name}"):
+                self._files.move(f"{self._waiting}/{name}", f"{self.folder}/{name}")
+            self._released += 1
+            catch_up()
 
 
 def largest_batch(spark: SparkSession) -> int:
@@ -73,25 +83,46 @@ def largest_batch(spark: SparkSession) -> int:
     return BYTES_PER_TASK * task_count(spark)
 
 
-def run_in_any_order(
-    spark: SparkSession, path: str, schema: StructType, start: Callable[[DataFrame], StreamingQuery]
-) -> None:
-    """Stream a Parquet table in several micro-batches through a job to which their order does not matter.
+def replay_table(spark: SparkSession, path: str, schema: StructType, start: Job, in_arrival_order: bool) -> None:
+    """Stream a Parquet table through a job that ends when it has caught up, in several micro-batches.
 
-    A table of many files is streamed where it lies, some files at a time. Only one of few is cut up first.
+    If the order does not matter and the table has many files, it is streamed where it lies.
     """
     files, size = FileSystem(spark, path).usage(path)
-    if files > MIN_SLICES:
-        batch_bytes = min(math.ceil(size / MIN_SLICES), largest_batch(spark))
-        start(stream_parquet(spark, path, schema, batch_bytes)).awaitTermination()
-    else:
+
+    def catch_up(stream: DataFrame) -> None:
+        with _state_partitions_at_most(spark, math.ceil(size / BYTES_PER_STATE_PARTITION)):
+            query = start(stream)
+        query.awaitTermination()
+
+    if in_arrival_order or files <= MIN_SLICES:
         replay = Replay(spark.read.schema(schema).parquet(path))
-        replay.run(lambda: start(replay.stream()))
+        replay.run(lambda: catch_up(replay.stream()))
+    else:
+        catch_up(stream_parquet(spark, path, schema, min(math.ceil(size / MIN_SLICES), largest_batch(spark))))
 
 
-def _even_cuts(rows: DataFrame) -> list[int]:
-    wanted = math.ceil(rows.count() / (ROWS_PER_TASK * task_count(rows.sparkSession)))
-    slices = min(max(wanted, MIN_SLICES), MAX_SLICES)
-    shares = [index / slices for index in range(1, slices)]
+@contextmanager
+def _state_partitions_at_most(spark: SparkSession, wanted: int) -> Iterator[None]:
+    """Give a query that starts in the block no more state partitions than its data and the cores can use.
+
+    Spark cannot merge them as it does a batch job's, and saves each one in every micro-batch. A query
+    copies the session's settings when it starts, so the session gets its own value back at once.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), max(wanted, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
+def _even_cuts(rows: DataFrame, fewest_slices: int) -> list[int]:
+    """The arrival times, in microseconds, that divide the rows into slices of about equal size."""
+    rows_per_slice = ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(math.ceil(rows.count() / rows_per_slice), fewest_slices), MAX_SLICES)
+    if slices == 1:
+        return []
+    shares = [number / slices for number in range(1, slices)]
     (cuts,) = rows.agg(F.percentile_approx(F.unix_micros("arrival_ts"), shares, _CUT_ACCURACY * slices)).first()
     return sorted(set(cuts or []))

@@ -44,11 +44,11 @@ class Topic(Protocol):
 
 
 def open_topic(address: str) -> Topic:
-    """`kafka://host:port[,host:port]/topic[?option=value]` is a Kafka topic; anything else is a folder."""
-    parts = urlsplit(address)
+    """The topic at `kafka://host:port[,host:port]/name[?option=value]` or at `folder[?batch_bytes=number]`."""
+    location, _, query = address.partition("?")
+    parts, options = urlsplit(location), dict(parse_qsl(query))
     if parts.scheme != "kafka":
-        return FolderTopic(address)
-    options = dict(parse_qsl(parts.query))
+        return FolderTopic(location, **{name: int(number) for name, number in options.items()})
     partitions = options.pop("partitions", None)
     return KafkaTopic(parts.netloc, parts.path.lstrip("/"), int(partitions) if partitions else None, options)
 

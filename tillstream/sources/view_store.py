@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.clock import micros, to_utc
 from tillstream.operators import views
-from tillstream.operators.frames import conform, union_all
+from tillstream.operators.frames import union_all
 from tillstream.schema import METRICS, QUANTITY, REVENUE, Metric, Views, struct_of
 from tillstream.sources.store import Commit, Snapshot, Store
 from tillstream.workspace import side_by_side
@@ -86,7 +86,7 @@ class ViewStore(Store):
         write = commit.replace if replace else commit.append
 
         def write_view(metric: Metric) -> None:
-            rows = conform(versions[metric], _stored_schema(metric))
+            rows = versions[metric].to(_stored_schema(metric))
             if metric in _FOLDER_PER_DAY:
                 write(metric.view, rows, partition_by=["day"])
             else:

@@ -11,7 +11,10 @@ from tillstream.jobs import view_runs
 from tillstream.sources.archive import Archive
 from tillstream.sources.store import Commit
 from tillstream.sources.view_store import ViewStore
-from tillstream.streaming.runner import COMPACT_AFTER, start_commits
+from tillstream.streaming.runner import start_commits
+
+# A compaction rewrites every day, so it is rare: every four hours at one run a minute.
+TIDY_AFTER = 240
 
 
 def start_following(
@@ -19,7 +22,7 @@ def start_following(
     store: ViewStore,
     max_files: int | None = None,
     interval: timedelta | None = None,
-    tidy_after: int = COMPACT_AFTER,
+    tidy_after: int = TIDY_AFTER,
 ) -> StreamingQuery:
     """Add each new archive file to the views, at most `max_files` of them in one run.
 

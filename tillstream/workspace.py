@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 Result = TypeVar("Result")
 
@@ -42,7 +43,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where the work does not go by bytes, which is all that Spark can adapt to."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
