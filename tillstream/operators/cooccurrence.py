@@ -23,6 +23,7 @@ from tillstream.workspace import materialize, side_by_side
 WIDEST_NARROW_BASKET = 32
 ITEMS_PER_BLOCK = 512
 TILES_PER_TASK = 8
+LANES_PER_BASKET = 32
 
 _PAIR = ("item_a", "item_b", "baskets_a", "baskets_b")
 _COUNTED_PAIR = "item_a string, item_b string, baskets_a long, baskets_b long, baskets long"
@@ -84,21 +85,27 @@ def _wide_pairs(wide: DataFrame, min_baskets: int) -> DataFrame:
         .groupBy("basket", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
         .agg(F.collect_list(F.struct("item_id", "baskets")))
     )
-    tiles = (
-        slices.toDF("basket", "row_block", "rows")
-        .join(slices.toDF("basket", "column_block", "columns"), "basket")
-        .where(F.col("row_block") <= F.col("column_block"))
-    )
+    # The input is small and the output is not, so the number of tasks goes by tiles and not by bytes.
+    tasks = math.ceil(blocks * (blocks + 1) / 2 / TILES_PER_TASK)
+    tiles = _pair_slices(slices, min(blocks, LANES_PER_BASKET), tasks)
 
     def tally(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _tally_tile(batches, min_baskets, on_diagonal=key[0] == key[1])
 
-    # The input is small and the output is not, so the number of tasks goes by tiles and not by bytes.
-    tasks = math.ceil(blocks * (blocks + 1) / 2 / TILES_PER_TASK)
     tile = ["row_block", "column_block"]
     return tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(tally, _COUNTED_PAIR)
 
 
+def _pair_slices(slices: DataFrame, lanes: int, tasks: int) -> DataFrame:
+    """From `(basket, block, items)`, each basket's part of every tile. A basket is salted over `lanes` tasks."""
+    rows = slices.toDF("basket", "row_block", "rows").withColumn("lane", (F.col("row_block") % lanes).cast("int"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    columns = slices.toDF("basket", "column_block", "columns").withColumn("lane", every_lane)
+    key = ["basket", "lane"]
+    paired = rows.repartition(tasks, *key).join(columns.repartition(tasks, *key), key)
+    return paired.where(F.col("row_block") <= F.col("column_block"))
+
+
 def _tally_tile(batches: Iterator[pa.RecordBatch], min_baskets: int, on_diagonal: bool) -> pa.RecordBatch:
     """Stream the baskets that touch two item blocks through one matrix of counts."""
     rows: dict[tuple[str, int], int] = {}

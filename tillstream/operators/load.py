@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, each_hour, floor_div, iso_weekday, micros, utc_date
+from tillstream.operators import ordered
 from tillstream.operators.frames import sum_or_zero, union_all
 from tillstream.operators.orders import with_instant
 from tillstream.workspace import materialize
@@ -72,14 +73,12 @@ def peak_windows(events: DataFrame, length: timedelta = timedelta(minutes=15)) -
     moves = instants.select(F.stack(F.lit(2), at - span, F.lit(False), at, F.lit(True)).alias("at", "leaves"))
     steps = moves.select("*", cell).join(contenders, "cell").groupBy("cell", "opening", "at", "leaves").count()
     step = F.when(F.col("leaves"), -F.col("count")).otherwise(F.col("count"))
-    before = Window.partitionBy("cell").orderBy(at, F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
-    in_view = F.col("opening") + F.coalesce(F.sum(step).over(before), F.lit(0))
+    slid = ordered.running_sums(steps, ["cell"], [F.asc("at"), F.desc("leaves")], {"change": step})
+    # The window that starts at an instant still holds the orders that leave there.
+    windows = slid.where("leaves").withColumn("orders", F.col("opening") + F.col("change") + F.col("count"))
     best = F.max(F.struct("orders", (-at).alias("earliness")))
-    return (
-        steps.withColumn("orders", in_view)
-        .where("leaves")
-        .groupBy(day)
-        .agg(F.timestamp_micros(-best["earliness"]).alias("window_start"), best["orders"].alias("orders"))
+    return windows.groupBy(day).agg(
+        F.timestamp_micros(-best["earliness"]).alias("window_start"), best["orders"].alias("orders")
     )
 
 

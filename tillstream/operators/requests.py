@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import parse_day
 from tillstream.operators import counters, ordered
-from tillstream.operators.frames import union_all
+from tillstream.operators.frames import latest, union_all
 from tillstream.operators.serving import DailyMetrics, label
 from tillstream.schema import MENU_CATEGORIES, METRICS, QUANTITY, REVENUE, TOP_ITEMS, Views
 
@@ -81,18 +81,21 @@ def revenue_as_served(
         .select("request_id", "day", F.col("requested_at").alias("at"))
     )
     off_menu = versions.where(~on_menu).groupBy("day", "category").agg(F.min("updated_at").alias("known_from"))
-    states = counter_log.where(F.col("metric") == REVENUE.name).withColumnRenamed("dim", "category").where(on_menu)
+    logged = counter_log.where(F.col("metric") == REVENUE.name).withColumnRenamed("dim", "category").where(on_menu)
+    # Writes of one moment cannot be spread over ranges, so only the one that readers saw is kept.
+    published = latest(versions, ["day", "category", "updated_at"], ["run_id"])
+    states = latest(logged, ["day", "category", "written_at"], ["batch_id"])
     version = F.struct("updated_at", "run_id", "revenue").alias("version")
     counter = F.struct("batch_id", "value", "expires_at").alias("counter")
     timeline = union_all(
         [
             asked.withColumn("category", F.explode(F.lit(list(categories)))),
             asked.join(off_menu, "day").where(F.col("known_from") <= F.col("at")).drop("known_from"),
-            versions.select("day", "category", F.col("updated_at").alias("at"), version),
-            states.select("day", "category", F.col("written_at").alias("at"), "batch_id", counter),
+            published.select("day", "category", F.col("updated_at").alias("at"), version),
+            states.select("day", "category", F.col("written_at").alias("at"), counter),
         ]
     )
-    writes_first = [F.asc("at"), F.asc_nulls_first("request_id"), F.asc("batch_id")]
+    writes_first = [F.asc("at"), F.asc_nulls_first("request_id")]
     newest = {"seen_version": F.col("version"), "seen_counter": F.col("counter")}
     seen = ordered.earlier_maxima(timeline, ["day", "category"], writes_first, newest)
 

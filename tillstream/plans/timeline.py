@@ -4,14 +4,20 @@ from datetime import date, datetime, timezone
 
 from tillstream.models.period import Period
 
+# The moment at which the input tables end, and against which counters count as live or expired.
 NOW = datetime(2024, 3, 11, 14, tzinfo=timezone.utc)
+# The arrivals that the batch layer has seen: with overlapping layers, and with layers that hand over.
 LAST_BATCH_RUN = datetime(2024, 3, 11, 13, tzinfo=timezone.utc)
 HANDOFF = datetime(2024, 3, 11, 12, tzinfo=timezone.utc)
 
+# When the streaming jobs are started and stopped in the queries that restart them.
 ARCHIVER_STOP = datetime(2024, 3, 5, 12, 30, tzinfo=timezone.utc)
 COUNTERS_START = datetime(2024, 3, 4, tzinfo=timezone.utc)
 COUNTERS_STOP = datetime(2024, 3, 11, 12, 30, tzinfo=timezone.utc)
 
+# The first archive date that reaches the views by a refresh, and the event days that a backfill recomputes.
 FIRST_NEW_FOLDER = date(2024, 3, 7)
 BACKFILL = Period(date(2024, 2, 26), date(2024, 3, 3))
+
+# The four weeks that the models learn from.
 HISTORY = Period(date(2024, 2, 5), date(2024, 3, 3))

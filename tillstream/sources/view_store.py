@@ -54,12 +54,12 @@ class ViewStore(Store):
     def import_versions(self, versions: Views) -> None:
         """Append rows that bring their own `updated_at` and `run_id`, as when moving from another system."""
         stamps = union_all(rows.select(*views.VERSION) for rows in versions.values())
-        run_id, updated_at = stamps.agg(F.max("run_id"), F.max(F.unix_micros("updated_at"))).first()
+        newest = stamps.agg(F.max("run_id"), F.max(F.unix_micros("updated_at")))
+        inexact = {metric: rows.withColumn("exact_revenue", F.lit(None)) for metric, rows in versions.items()}
         with self.commit() as commit:
+            (run_id, updated_at), _ = side_by_side(self.spark, newest.first, lambda: self._write(commit, inexact))
             commit.notes["run_id"] = max(commit.notes.get("run_id", 0), run_id or 0)
             commit.notes["updated_at"] = max(commit.notes.get("updated_at", 0), updated_at or 0)
-            unknown = {"exact_revenue": F.lit(None)}
-            self._write(commit, {metric: rows.withColumns(unknown) for metric, rows in versions.items()})
 
     def add_run(self, commit: Commit, totals: Views) -> int:
         """Write integer totals as the newest version of their keys, and return the id of that run.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,27 +43,24 @@ def start_counters(
     with store.commit() as first_start:
         since = first_start.notes.setdefault("skip_before", skip_before and to_utc(skip_before).isoformat())
 
-    def count(messages: DataFrame, commit: Commit) -> None:
-        seen_at = F.greatest("arrival_ts", arrival_clock(commit.notes))
-        with cached(orders.decode_for_metrics(messages)) as decoded:
-            first, last = decoded.agg(F.unix_micros(F.min(seen_at)), F.unix_micros(F.max(seen_at))).first()
-            if first is None:
-                return
-            commit.notes["clock"] = last
-            # A key's expiry only moves forward, so expired rows can be skipped while scanning the log.
-            still_live = F.col("expires_at") > F.timestamp_micros(F.lit(first))
-            carried = counters.current(commit.before.read(COUNTER_TABLE, COUNTER).where(still_live))
-            changed = counters.advance(carried, orders.accepted(decoded).withColumn("arrival_ts", seen_at), lifetime)
-            side_by_side(
-                store.spark,
-                lambda: COUNTERS.publish(commit, changed, keep=still_live if forget_expired else None),
-                lambda: _set_aside(orders.rejected(decoded), commit),
-            )
-
     messages = topic.stream(store.spark, since=since and datetime.fromisoformat(since))
-    return start_commits(messages, store, count, interval)
+    count = partial(_count, lifetime=lifetime, forget_expired=forget_expired)
+    return start_commits(orders.decode_for_metrics(messages), store, count, interval)
 
 
-def _set_aside(rejects: DataFrame, commit: Commit) -> None:
-    if rejects.count():
-        commit.append(REJECTS_TABLE, rejects.hint("rebalance"))
+def _count(batch: DataFrame, commit: Commit, lifetime: timedelta, forget_expired: bool) -> None:
+    seen_at = F.greatest("arrival_ts", arrival_clock(commit.notes))
+    with cached(batch) as decoded:
+        extent = decoded.agg(F.unix_micros(F.min(seen_at)), F.unix_micros(F.max(seen_at)), F.count("reject_reason"))
+        first, last, rejects = extent.first()
+        if first is None:
+            return
+        commit.notes["clock"] = last
+        # A key's expiry only moves forward, so expired rows can be skipped while scanning the log.
+        still_live = F.col("expires_at") > F.timestamp_micros(F.lit(first))
+        carried = counters.current(commit.before.read(COUNTER_TABLE, COUNTER).where(still_live))
+        changed = counters.advance(carried, orders.accepted(decoded).withColumn("arrival_ts", seen_at), lifetime)
+        writes = [lambda: COUNTERS.publish(commit, changed, keep=still_live if forget_expired else None)]
+        if rejects:
+            writes.append(lambda: commit.append(REJECTS_TABLE, orders.rejected(decoded).hint("rebalance")))
+        side_by_side(batch.sparkSession, *writes)
