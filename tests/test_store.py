@@ -62,6 +62,14 @@ def test_the_second_of_two_writers_is_refused(store):
     assert store.snapshot().notes == {"writer": "faster"}
 
 
+def test_a_pinned_setting_cannot_change(store):
+    store.pin(limit=5)
+    store.pin(limit=5)
+    with pytest.raises(ValueError, match="limit=5, not 3"):
+        store.pin(limit=3)
+    assert store.snapshot().number == 1
+
+
 def test_a_new_reader_finds_the_last_of_many_commits(store):
     for number in range(1, 21):
         with store.commit() as commit:

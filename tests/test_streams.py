@@ -73,7 +73,7 @@ def test_a_late_order_joins_two_visits(store, feed):
     assert visits.visits(store).count() == 3
     feed(visits.start_visits, event("08:30:00", arrival="23:00:00"))
     assert rows(visits.visits(store), "visit_start", "orders") == [(at("08:00"), 3), (at("09:30:00.000001"), 1)]
-    with pytest.raises(ValueError, match="another longest pause"):
+    with pytest.raises(ValueError, match="longest_pause"):
         feed(lambda events, target: visits.start_visits(events, target, timedelta(minutes=5)))
 
 

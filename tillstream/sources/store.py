@@ -69,6 +69,13 @@ class Store:
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
 
+    def pin(self, **settings: Any) -> None:
+        """Record the settings that a job's stored state depends on. Raises `ValueError` if they were others before."""
+        with self.commit() as commit:
+            for name, value in settings.items():
+                if commit.notes.setdefault(name, value) != value:
+                    raise ValueError(f"{self.root} was started with {name}={commit.notes[name]}, not {value}")
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier commits that the current state does not use, for a retention policy to remove."""
         snapshot = self.snapshot()

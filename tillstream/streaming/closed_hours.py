@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import HOUR, period_start, plus
+from tillstream.functions.clock import HOUR, micros, period_start, plus
 from tillstream.operators import orders
 from tillstream.operators.frames import sum_or_zero, union_all
 from tillstream.schema import ORDER_EVENT, struct_of
@@ -32,6 +32,7 @@ def start_closing_hours(
     Hours are closed by the greatest arrival time so far. An event-time watermark would let one till with a
     wrong clock close every hour, and would discard the late orders instead of keeping them.
     """
+    store.pin(grace_micros=micros(grace))
     hour_start = period_start(F.col("instant"), HOUR)
     hour = {"hour_start": hour_start, "closes_at": plus(hour_start, HOUR + grace)}
     return start_commits(orders.with_instant(events).withColumns(hour), store, _close, interval)

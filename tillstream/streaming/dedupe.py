@@ -21,6 +21,7 @@ def start_dedupe(
     events: DataFrame, store: Store, memory: timedelta = MEMORY, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Append the orders that `first_deliveries` passes to the store's `passed` table, each once."""
+    store.pin(memory_micros=micros(memory))
     passed = first_deliveries(events, memory)
     return start_commits(passed, store, lambda rows, commit: commit.append(PASSED_TABLE, rows), interval, "update")
 

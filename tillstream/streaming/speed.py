@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import to_utc
+from tillstream.functions.clock import micros, to_utc
 from tillstream.operators import counters, orders
 from tillstream.schema import COUNTER, COUNTER_KEY, COUNTER_LIFETIME
 from tillstream.sources.counter_store import COUNTER_TABLE, CounterStore
@@ -40,6 +40,7 @@ def start_counters(
     The job's clock never runs back: an order that a later one overtook, as from a slow partition, counts as
     arriving when it is seen.
     """
+    store.pin(lifetime_micros=micros(lifetime))
     with store.commit() as first_start:
         since = first_start.notes.setdefault("skip_before", skip_before and to_utc(skip_before).isoformat())
 

@@ -39,6 +39,7 @@ def start_sliding_revenue(
     interval: timedelta | None = None,
 ) -> StreamingQuery:
     """Publish orders and revenue per category in overlapping UTC windows; read them from `REVENUE_WINDOWS`."""
+    store.pin(length_micros=micros(length), slide_micros=micros(slide))
     priced = orders.with_instant(events).dropna(subset=["instant", "category", "amount"])
     window = F.window("instant", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
     totals = priced.groupBy(window, "category").agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
@@ -68,6 +69,7 @@ def start_top_items(
         totals = ITEM_TOTALS.newest(commit.read(ITEM_TOTALS.table).join(days, "day", "left_semi"))
         TOP_ITEM_RANKING.publish(commit, ranking(item_versions.join(days, "day", "left_semi"), totals))
 
+    store.pin(limit=limit)
     streamed = counters.totals(orders.valid(events), [QUANTITY])
     with store.commit() as first_start:
         if TOP_ITEM_RANKING.table not in first_start.tables:

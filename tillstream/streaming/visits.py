@@ -26,9 +26,7 @@ def start_visits(
     arrival. Without a watermark, Spark's session window would instead write all visits anew in every
     micro-batch, and it would send all orders of a shared account to one task.
     """
-    with store.commit() as first_start:
-        if first_start.notes.setdefault("longest_pause", micros(longest_pause)) != micros(longest_pause):
-            raise ValueError(f"{store.root} holds visits with another longest pause")
+    store.pin(longest_pause_micros=micros(longest_pause))
     priced = orders.with_instant(events).dropna(subset=["instant", "user_id", "amount"])
     fragments = priced.groupBy("user_id", period_number(F.col("instant"), longest_pause).alias("period")).agg(
         F.min("instant").alias("first"),
@@ -43,7 +41,7 @@ def visits(store: Store) -> DataFrame:
     """Every visit so far, open ones included. A user has at most one row per period here, however busy."""
     in_time = Window.partitionBy("user_id").orderBy("period")
     pause = micros_between(F.lag("last").over(in_time), F.col("first"))
-    marked = FRAGMENTS.current(store).withColumn("returns", pause > store.snapshot().notes["longest_pause"])
+    marked = FRAGMENTS.current(store).withColumn("returns", pause > store.snapshot().notes["longest_pause_micros"])
     numbered = marked.withColumn("visit", F.count_if("returns").over(in_time))
     return (
         numbered.groupBy("user_id", "visit")
