@@ -1,4 +1,6 @@
+import re
 from datetime import date, datetime, timedelta
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,26 @@ def test_day_and_hour_are_read_off_the_text_without_conversion(spark):
     assert evaluate(spark, expected, clock.event_day, clock.event_hour) == expected
 
 
+def test_no_near_miss_passes_for_a_day_or_an_hour(spark):
+    def day(text):
+        try:
+            return clock.to_day(text)
+        except ValueError:
+            return None
+
+    # Sound times that are deliberately corrupted for the test, in any two places.
+    texts = set()
+    for sound, places in product(["2024-02-09T10", "0001-11-30T00"], combinations(range(13), 2)):
+        for wrong in product(["", "0", "3", "-", "+", " ", "T", "\x7f", "٣"], repeat=2):
+            changed = dict(zip(places, wrong))
+            text = "".join(changed.get(place, character) for place, character in enumerate(sound))
+            texts.update([text, text[:-3]])
+    assert evaluate(spark, texts, clock.parse_day, clock.event_day, clock.event_hour) == {
+        text: (day(text), day(text[:10]), int(text[11:13]) if re.fullmatch("[0-9]{2}", text[11:13]) else None)
+        for text in texts
+    }
+
+
 def test_an_instant_needs_a_complete_time_with_a_zone(spark):
     expected = {
         "2024-03-10T02:30:00Z": (utc("2024-03-10T02:30"),),

@@ -54,18 +54,23 @@ def at(moment: datetime) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date if `text` is exactly a real yyyy-MM-dd date, else null."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.when(F.length(text) == 10, event_day(text))
 
 
 def event_day(event_time: Column) -> Column:
-    """The business day: characters 1-10 of the till's text."""
-    return parse_day(F.substring(event_time, 1, 10))
+    """The business day: characters 1-10 of the till's text if they are a real yyyy-MM-dd date.
+
+    Spark's cast also takes short months and days, and a year 0. A few comparisons rule those out more cheaply
+    than a regular expression, which matters because nearly every job does this for every order.
+    """
+    dashed = (F.substring(event_time, 5, 1) == "-") & (F.substring(event_time, 8, 1) == "-")
+    in_full = dashed & _is_digit(event_time, 10) & ~event_time.startswith("0000")
+    return F.when(in_full, F.substring(event_time, 1, 10).try_cast("date"))
 
 
 def event_hour(event_time: Column) -> Column:
     """The business hour: characters 12-13 of the till's text if both are digits. It may exceed 23."""
-    digits = F.substring(event_time, 12, 2)
-    return F.when(digits.rlike(r"[0-9]{2}"), digits.try_cast("int"))
+    return F.when(_is_digit(event_time, 12) & _is_digit(event_time, 13), F.substring(event_time, 12, 2).try_cast("int"))
 
 
 def event_instant(event_time: Column) -> Column:
@@ -136,3 +141,7 @@ def week_start(day: Column) -> Column:
 def iso_weekday(day: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1
+
+
+def _is_digit(text: Column, place: int) -> Column:
+    return F.substring(text, place, 1).between("0", "9")
