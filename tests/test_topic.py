@@ -1,15 +1,20 @@
 import json
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
 
 from tests.builders import frame, rows, utc
+from tillstream.functions.clock import to_utc
 from tillstream.operators import consumers
 from tillstream.plans.ingest.queries import publish_orders
-from tillstream.schema import MESSAGE, ORDER_FIELDS, struct_of
+from tillstream.schema import MESSAGE, ORDER_FIELDS
 from tillstream.sources.tables import SCHEMAS, read_table
 from tillstream.sources.topic import FolderTopic, KafkaTopic, open_topic
+from tillstream.streaming.runner import running
 
-NOON, LATER = utc("2024-03-01T12:00"), utc("2024-03-01T12:01")
+NOON, LATER, FAR_AHEAD = utc("2024-03-01T12:00"), utc("2024-03-01T12:01"), utc("2200-01-01")
 
 
 def test_published_orders_come_back_unchanged(spark, awkward_dir):
@@ -42,11 +47,53 @@ def test_kafka_is_told_where_to_start():
     assert json.loads(topic.read_options(positions={1: 7})["startingOffsets"]) == {"orders": {"0": -2, "1": 7}}
 
 
-def test_kafka_records_become_messages(spark):
-    schema = struct_of(partition="integer", offset="long", timestamp="timestamp", value="binary")
-    messages = KafkaTopic.to_messages(frame(spark, schema, [(1, 7, NOON, "é".encode()), (1, 8, NOON, None)]))
-    assert messages.schema == MESSAGE
-    assert rows(messages) == [(1, 7, NOON, "é"), (1, 8, NOON, None)]
+@pytest.fixture(scope="module")
+def with_connector(spark):
+    """A session whose Kafka connector is a stand-in that holds three made-up records; the first names its topic."""
+
+    class Reader(DataSourceReader, SimpleDataSourceStreamReader):
+        def __init__(self, topic):
+            self.records = [(1, 7, NOON, topic.encode()), (1, 8, LATER, None), (2, 0, FAR_AHEAD, b"{}")]
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            if not isinstance(start, dict):
+                return iter(self.records)
+            return iter(self.records[start["next"] :]), {"next": len(self.records)}
+
+    class Connector(DataSource):
+        @classmethod
+        def name(cls):
+            return "stand_in"
+
+        def schema(self):
+            return "partition int, offset long, timestamp timestamp, value binary"
+
+        def reader(self, schema):
+            return Reader(self.options["subscribe"])
+
+        simpleStreamReader = reader
+
+    spark.dataSource.register(Connector)
+    with patch("tillstream.sources.topic.KAFKA_FORMAT", Connector.name()):
+        yield spark
+
+
+def test_kafka_records_become_messages_that_never_arrive_in_the_future(with_connector):
+    messages = KafkaTopic("a:9092", "café").read(with_connector)
+    *timely, (_, _, corrected, _) = rows(messages)
+    assert messages.dtypes == frame(with_connector, MESSAGE, []).dtypes
+    assert timely == [(1, 7, NOON, "café"), (1, 8, LATER, None)]
+    assert corrected <= to_utc()
+
+
+def test_a_kafka_stream_passes_over_what_lies_before_its_positions(with_connector):
+    messages = KafkaTopic("a:9092", "orders").stream(with_connector, positions={1: 8})
+    with running(messages.writeStream.format("memory").queryName("from_kafka").start()) as query:
+        query.processAllAvailable()
+    assert rows(with_connector.table("from_kafka"), "topic_partition", "topic_offset") == [(1, 8), (2, 0)]
 
 
 def test_the_last_commit_counts_even_if_it_sets_a_reader_back(spark):

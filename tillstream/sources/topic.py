@@ -21,6 +21,8 @@ from tillstream.schema import MESSAGE
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import stream_parquet
 
+KAFKA_FORMAT = "kafka"
+
 _KAFKA_EARLIEST = -2
 _ROW_NUMBER_MASK = (1 << 33) - 1
 
@@ -99,17 +101,17 @@ class KafkaTopic:
     def publish(self, values: DataFrame) -> None:
         """Produce the values. A retried task sends its messages again."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
-        values.select("value").write.format("kafka").options(**options).save()
+        values.select("value").write.format(KAFKA_FORMAT).options(**options).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
-        return self.to_messages(spark.read.format("kafka").options(**self.read_options()).load())
+        return self.to_messages(spark.read.format(KAFKA_FORMAT).options(**self.read_options()).load())
 
     def stream(
         self, spark: SparkSession, since: datetime | None = None, positions: Positions | None = None
     ) -> DataFrame:
         """The topic as a stream. The starting point holds for a query's first run; then its checkpoint does."""
-        records = spark.readStream.format("kafka").options(**self.read_options(since, positions)).load()
+        records = spark.readStream.format(KAFKA_FORMAT).options(**self.read_options(since, positions)).load()
         return _starting_at(self.to_messages(records), since, positions)
 
     def read_options(self, since: datetime | None = None, positions: Positions | None = None) -> dict[str, str]:
@@ -124,11 +126,15 @@ class KafkaTopic:
 
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:
-        """The connector's records in the shape that all topics share."""
+        """The connector's records in the shape that all topics share.
+
+        Unless the topic uses `LogAppendTime`, a record's time comes from its sender. The jobs tell the time by
+        arrivals, so none is allowed to lie in the future.
+        """
         return records.select(
             F.col("partition").cast("long").alias("topic_partition"),
             F.col("offset").alias("topic_offset"),
-            F.col("timestamp").alias("arrival_ts"),
+            F.least("timestamp", F.current_timestamp()).alias("arrival_ts"),
             F.col("value").cast("string"),
         )
 
