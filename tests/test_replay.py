@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from tests.builders import add_file, event, frame, rows, utc
@@ -10,7 +12,7 @@ EVENTS = [event(f"{number * 7 % 24:02d}:00:00") for number in range(100)]
 
 
 def test_a_large_table_is_cut_by_size_as_well_as_at_its_stop(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "ROWS_PER_CORE", 30 / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(replay, "ROWS_PER_CORE", math.ceil(len(EVENTS) / spark.sparkContext.defaultParallelism) / 4)
     table, batches = frame(spark, ORDER_EVENT, EVENTS), []
     source = replay.Replay(table, stop=utc("2024-03-01T20:00"))
     writer = triggered(source.stream(), str(tmp_path), None)

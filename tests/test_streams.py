@@ -11,7 +11,7 @@ from tillstream.session import DEFAULT_SETTINGS
 from tillstream.sources.counter_store import CounterStore
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import stream_parquet
-from tillstream.streaming import closed_hours, dedupe, totals, visits
+from tillstream.streaming import closed_hours, dedupe, runner, totals, visits
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -31,9 +31,7 @@ def feed(spark, store, tmp_path):
 
     def run(start, *events):
         add_file(tmp_path / "events", ORDER_EVENT, events)
-        query = start(stream_parquet(spark, str(tmp_path / "events"), ORDER_EVENT), store)
-        query.awaitTermination()
-        return query
+        start(stream_parquet(spark, str(tmp_path / "events"), ORDER_EVENT), store).awaitTermination()
 
     return run
 
@@ -77,15 +75,16 @@ def test_a_late_order_joins_two_visits(store, feed):
         feed(lambda events, target: visits.start_visits(events, target, timedelta(minutes=5)))
 
 
-def test_a_dropped_copy_renews_the_memory_and_old_orders_are_forgotten(store, feed):
+def test_a_dropped_copy_renews_the_memory_and_old_orders_are_forgotten(store, feed, monkeypatch):
     def copies(*arrivals, **changes):
         return [event("01:00:00", arrival, **changes) for arrival in arrivals]
 
+    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
     others = [event("01:00:00", order_id=f"other-{number}") for number in range(20)]
     feed(dedupe.start_dedupe, *copies("01:00", "01:00"), *copies("01:00", quantity=2), *others)
     feed(dedupe.start_dedupe, *copies("01:00", "03:00"), *copies("03:00", "03:00", order_id=None))
-    last = feed(dedupe.start_dedupe, *copies("05:00", "07:00:00.000001", "20:00"))
-    passed = store.read(dedupe.PASSED_TABLE).where("order_id IS NULL OR order_id LIKE 'o-%'")
+    feed(dedupe.start_dedupe, *copies("05:00", "07:00:00.000001", "20:00"))
+    passed = dedupe.passed_orders(store).where("order_id IS NULL OR order_id LIKE 'o-%'")
     assert rows(passed, "arrival_ts", "quantity") == [
         (at("01:00"), 1),
         (at("01:00"), 2),
@@ -94,7 +93,13 @@ def test_a_dropped_copy_renews_the_memory_and_old_orders_are_forgotten(store, fe
         (at("07:00:00.000001"), 1),
         (at("20:00"), 1),
     ]
-    assert last.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert rows(store.read(dedupe.RECENT_ORDERS.table), "seen_at") == [(at("20:00"),)]
+
+
+def test_an_overtaken_order_passes_but_its_overtaken_copy_does_not(store, feed):
+    feed(dedupe.start_dedupe, event("01:00:00", "20:00"))
+    feed(dedupe.start_dedupe, event("01:00:00", "19:59"), event("01:00:00", order_id="from a slow partition"))
+    assert rows(dedupe.passed_orders(store), "arrival_ts") == [(at("01:00"),), (at("20:00"),)]
 
 
 def test_an_hour_is_published_once_and_an_order_dated_ahead_closes_none(store, feed):

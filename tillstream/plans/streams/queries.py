@@ -44,7 +44,7 @@ def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are left when redeliveries within two hours of each other are dropped."""
     store = scratch.new_store(spark)
     _replay(spark, data_dir, lambda events: dedupe.start_dedupe(events, store), in_arrival_order=True)
-    return store.read(dedupe.PASSED_TABLE)
+    return dedupe.passed_orders(store)
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:

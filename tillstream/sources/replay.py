@@ -23,6 +23,7 @@ MIN_SLICES = 3
 MAX_SLICES = 256
 # A micro-batch is sized by the cluster, so that a core's share of it, and of a job's state, fits in memory.
 ROWS_PER_CORE = 500_000
+MIN_ROWS_PER_FILE = 10_000
 BYTES_PER_TASK = 64 * 2**20
 BYTES_PER_STATE_PARTITION = 16 * 2**20
 
@@ -33,9 +34,9 @@ _CUT_ACCURACY = 50
 class Replay:
     """A table cut into slices by `arrival_ts`, which appear in `folder` one after the other.
 
-    The table is written once, without a shuffle. A slice is many files, so a micro-batch is as parallel as a
-    batch job, and rows that arrived together stay together. There are always several slices, and their
-    number grows with the table. If a `stop` is given, one of them ends there.
+    The table is written once, without a shuffle. A slice has about a file for every core, so a micro-batch is
+    as parallel as a batch job, and rows that arrived together stay together. There are always several slices,
+    and their number grows with the table. If a `stop` is given, one of them ends there.
     """
 
     def __init__(self, rows: DataFrame, stop: datetime | None = None):
@@ -44,14 +45,20 @@ class Replay:
         self.folder, self._waiting = f"{root}/released", f"{root}/waiting"
         self._files = FileSystem(self._spark, root)
 
-        cuts = _even_cuts(rows, MIN_SLICES) if stop is None else sorted({*_even_cuts(rows, 1), micros(stop)})
+        share_of_a_core = math.ceil(rows.count() / self._spark.sparkContext.defaultParallelism)
+        by_size = min(math.ceil(share_of_a_core / ROWS_PER_CORE), MAX_SLICES)
+        if stop is None:
+            cuts = _even_cuts(rows, max(by_size, MIN_SLICES))
+        else:
+            cuts = sorted({*_even_cuts(rows, by_size), micros(stop)})
         self._slices = len(cuts) + 1
         self._slices_to_stop = self._slices if stop is None else cuts.index(micros(stop)) + 1
         self._released = 0
 
         before_cut = [F.when(F.unix_micros("arrival_ts") < cut, number) for number, cut in enumerate(cuts)]
         sliced = rows.withColumn("slice", F.coalesce(*before_cut, F.lit(len(cuts))))
-        sliced.write.partitionBy("slice").parquet(self._waiting)
+        rows_per_file = max(share_of_a_core // self._slices, MIN_ROWS_PER_FILE)
+        sliced.write.partitionBy("slice").option("maxRecordsPerFile", rows_per_file).parquet(self._waiting)
         if not self._files.names(self._waiting):
             # An empty table still gives one empty micro-batch, so that a job creates its outputs.
             rows.write.parquet(f"{self._waiting}/slice=0")
@@ -117,11 +124,9 @@ def _state_partitions_at_most(spark: SparkSession, wanted: int) -> Iterator[None
         spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
-def _even_cuts(rows: DataFrame, fewest_slices: int) -> list[int]:
+def _even_cuts(rows: DataFrame, slices: int) -> list[int]:
     """The arrival times, in microseconds, that divide the rows into slices of about equal size."""
-    rows_per_slice = ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(math.ceil(rows.count() / rows_per_slice), fewest_slices), MAX_SLICES)
-    if slices == 1:
+    if slices <= 1:
         return []
     shares = [number / slices for number in range(1, slices)]
     (cuts,) = rows.agg(F.percentile_approx(F.unix_micros("arrival_ts"), shares, _CUT_ACCURACY * slices)).first()

@@ -3,50 +3,80 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillstream.functions.clock import micros, micros_between
-from tillstream.schema import ORDER_FIELDS
-from tillstream.sources.store import Store
-from tillstream.streaming.runner import start_commits
+from tillstream.functions.clock import micros, period_number, plus
+from tillstream.operators.frames import union_all
+from tillstream.schema import ORDER, ORDER_EVENT, ORDER_FIELDS, struct_of
+from tillstream.sources.store import Commit, Store
+from tillstream.streaming.runner import KeyedLog, arrival_clock, start_commits
+from tillstream.workspace import side_by_side
 
-PASSED_TABLE = "passed"
 MEMORY = timedelta(hours=2)
+PASSED_TABLE = "passed"
+RECENT_ORDERS = KeyedLog("recent_orders", ORDER_FIELDS)
+
+_SIGHTING = StructType(ORDER.fields + struct_of(seen_at="timestamp").fields)
 
 
 def start_dedupe(
     events: DataFrame, store: Store, memory: timedelta = MEMORY, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Append the orders that `first_deliveries` passes to the store's `passed` table, each once."""
+    """Pass on each order unless an equal copy arrived within `memory` before it; read them with `passed_orders`.
+
+    Orders without an id all pass. Every copy, even a dropped one, renews the memory, which
+    `dropDuplicatesWithinWatermark` does not do. A watermark would also discard an order that others overtook;
+    here it counts as arriving when it is seen. The job's state is a table of the last `memory` of orders, and
+    stays that small even if one micro-batch holds a backlog of weeks.
+    """
     store.pin(memory_micros=micros(memory))
-    passed = first_deliveries(events, memory)
-    return start_commits(passed, store, lambda rows, commit: commit.append(PASSED_TABLE, rows), interval, "update")
+    return start_commits(events, store, partial(_pass_on, memory=memory), interval)
+
+
+def passed_orders(store: Store) -> DataFrame:
+    """Every order that has been passed on, once."""
+    return store.read(PASSED_TABLE, ORDER_EVENT)
+
+
+def _pass_on(batch: DataFrame, commit: Commit, memory: timedelta) -> None:
+    def can_still_match() -> Column:
+        return F.col("seen_at") >= plus(arrival_clock(commit.notes), -memory)
+
+    remembered = commit.before.read(RECENT_ORDERS.table, _SIGHTING).where(can_still_match())
+    arrived = batch.withColumn("seen_at", F.greatest("arrival_ts", arrival_clock(commit.notes)))
+    (last,) = arrived.agg(F.unix_micros(F.max("seen_at"))).first()
+    if last is None:
+        return
+    commit.notes["clock"] = last
+
+    has_id = F.col("order_id").isNotNull()
+    passed = union_all([_first_copies(arrived.where(has_id), remembered, memory), arrived.where(~has_id)])
+    recent = arrived.where(has_id & can_still_match()).groupBy(*ORDER_FIELDS).agg(F.max("seen_at").alias("seen_at"))
+    side_by_side(
+        batch.sparkSession,
+        lambda: commit.append(PASSED_TABLE, passed.select(*ORDER_EVENT.names)),
+        lambda: RECENT_ORDERS.publish(commit, recent, keep=can_still_match()),
+    )
 
 
-def first_deliveries(events: DataFrame, memory: timedelta = MEMORY) -> DataFrame:
-    """The streamed orders of which no equal copy arrived within `memory` before. Run it in update mode.
+def _first_copies(arrived: DataFrame, remembered: DataFrame, memory: timedelta) -> DataFrame:
+    """The arrived orders with no copy, arrived or remembered, within `memory` before them.
 
-    Orders without an id all pass. Every copy, even a dropped one, renews the memory, which is more than
-    `dropDuplicatesWithinWatermark` does. So arrivals are aggregated in windows of two halves, each `memory`
-    long. Only the first copy in a second half can pass, and only the last one in the first half can stop
-    it. The watermark then forgets old windows; it tolerates arrivals that are out of order by `memory`.
+    In a period as long as the memory only the first copy can pass. So copies are reduced to one row per
+    period before the shuffle, however many there are.
     """
-    span = micros(memory)
-    identified = events.where(F.col("order_id").isNotNull()).withWatermark("arrival_ts", f"{span} microseconds")
-    window = F.window("arrival_ts", f"{2 * span} microseconds", f"{span} microseconds")
-    windowed = identified.withColumn("window", window)
-    second_half = micros_between(F.col("window.start"), F.col("arrival_ts")) >= span
-    # In a stream the current timestamp is that of the micro-batch, and stays the same when it is retried.
-    this_batch = F.current_timestamp()
-    seen = windowed.withColumn("batch", this_batch).groupBy(*ORDER_FIELDS, "window").agg(
-        F.max(F.when(~second_half, F.col("arrival_ts"))).alias("previous"),
-        F.min(F.when(second_half, F.col("arrival_ts"))).alias("first"),
-        F.min(F.when(second_half, F.col("batch"))).alias("first_batch"),
+    period = period_number(F.col("seen_at"), memory).alias("period")
+    periods = union_all([arrived, remembered]).groupBy(*ORDER_FIELDS, period).agg(
+        F.min("arrival_ts").alias("arrival_ts"),
+        F.min("seen_at").alias("first"),
+        F.max("seen_at").alias("last"),
+        F.bool_and(F.col("arrival_ts").isNotNull()).alias("none_remembered"),
     )
-    forgotten = F.col("previous").isNull() | (micros_between(F.col("previous"), F.col("first")) > span)
-    passed = seen.where(forgotten & (F.col("first_batch") == this_batch)).withColumnRenamed("first", "arrival_ts")
-    anonymous = events.where(F.col("order_id").isNull())
-    return passed.select(*ORDER_FIELDS, "arrival_ts").unionByName(anonymous.select(*ORDER_FIELDS, "arrival_ts"))
+    previous = F.lag("last").over(Window.partitionBy(*ORDER_FIELDS).orderBy("period"))
+    forgotten = F.col("previous").isNull() | (F.col("first") > plus(F.col("previous"), memory))
+    return periods.withColumn("previous", previous).where(F.col("none_remembered") & forgotten)
