@@ -1,5 +1,6 @@
 """The streaming jobs over typed orders. Each is stopped after every micro-batch and started again."""
 
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -36,6 +37,22 @@ def feed(spark, store, tmp_path):
     return run
 
 
+def test_a_micro_batch_under_way_is_finished_before_its_query_stops(spark, store, tmp_path):
+    add_file(tmp_path / "events", ORDER_EVENT, [event("08:00:00")])
+    started = []
+
+    def write_slowly(batch, commit):
+        started.append(True)
+        time.sleep(1)
+        commit.append("copies", batch)
+
+    events = stream_parquet(spark, str(tmp_path / "events"), ORDER_EVENT)
+    with runner.running(runner.start_commits(events, store, write_slowly, timedelta(minutes=1))) as query:
+        runner.wait_for(query, lambda: bool(started))
+    assert not query.isActive
+    assert store.read("copies").count() == 1
+
+
 def test_running_totals_take_any_late_order_and_count_a_retry_once(store, feed, configure):
     configure(STATE_STORE, DEFAULT_SETTINGS[STATE_STORE])
     feed(totals.start_running_totals, event("08:00:00"), event("08:00:00", event_time="2099-01-01T00:00:00Z"))

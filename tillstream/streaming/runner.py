@@ -32,9 +32,16 @@ def triggered(stream: DataFrame, checkpoint: str, interval: timedelta | None) ->
 
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop a query when the block ends, however it ends."""
+    """Stop a query when the block ends: after the micro-batch under way, or at once if the block raises."""
+
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
     try:
         yield query
+        before = last_report()
+        wait_for(query, lambda: not query.status["isTriggerActive"] or last_report() != before)
     finally:
         query.stop()
 
