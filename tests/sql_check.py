@@ -10,16 +10,13 @@ import duckdb
 import pyarrow as pa
 
 from tillstream.plans.statements import expand, sql_of
-from tillstream.sources.tables import SCHEMAS, table_path
 
 
 def run_sql(statement: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         for name, table in more_tables.items():
             database.register(name, table)
         return database.sql(expand(statement)).to_arrow_table()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,24 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select(*[name for name in rows.columns if name not in columns], F.inline(F.array("_once")))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once per row even where `use` mentions it inside a loop over an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array, which reaches the plan as one literal however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def free_name(name: str, *frames: DataFrame) -> str:
+    """`name`, with as many underscores in front as it takes to differ from every column of `frames`."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: that with the greatest `version`. Each task reduces its own rows before the shuffle.
 

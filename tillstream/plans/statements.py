@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(\w+)(?: (\w+))?\}\}")
 
 
 def sql_of(query: Callable) -> str | None:
     """The statement in the file named after `query`, over views named like the input tables; None if it has none."""
-    package, _, _ = query.__module__.rpartition(".")
-    file = files(package) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return expand(file.read_text("utf-8")) if file.is_file() else None
 
 

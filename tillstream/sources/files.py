@@ -13,6 +13,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
+        self._temporary: list[str] = []
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -41,8 +42,16 @@ class FileSystem:
         folder = f"{self._root}/{label}-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
+        self._temporary.append(folder)
         return folder
 
+    def remove_temporary_folders(self) -> None:
+        """Remove the folders that this object's `make_temporary_folder` created, ahead of the application's end."""
+        while self._temporary:
+            folder = self._path(self._temporary.pop())
+            self._hadoop.delete(folder, True)
+            self._hadoop.cancelDeleteOnExit(folder)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
         if self.exists(target):

@@ -48,11 +48,39 @@ def task_count(spark: SparkSession) -> int:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back: computed once, with no lineage to replay."""
-    folder = new_folder(rows.sparkSession, label)
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """The intermediate tables of one job, which are removed when its `with` block ends.
+
+    What the job returns must not read them any more, so it goes through `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._files = FileSystem(spark, shared_folder(spark))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.remove_temporary_folders()
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        """Write `rows` to the shared folder and read them back."""
+        return _written(rows, self._files.make_temporary_folder(label))
+
+    def release_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished steps, which it does only after a garbage collection."""
+        self._spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. The lineage stays, so a lost block is computed again."""
