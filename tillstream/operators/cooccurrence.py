@@ -9,12 +9,10 @@ item blocks, from which only the pairs that do reach it come out.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +26,6 @@ LANES_PER_BASKET = 32
 _PAIR = ("item_a", "item_b", "baskets_a", "baskets_b")
 _COUNTED_PAIR = "item_a string, item_b string, baskets_a long, baskets_b long, baskets long"
 
-# The tally travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def frequent_pairs(members: DataFrame, items: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
     """`(item_a, item_b, baskets, baskets_a, baskets_b)` for each pair in at least `min_baskets` baskets.

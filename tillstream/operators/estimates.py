@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +19,6 @@ USER_SKETCH_BITS = 15
 DELAY_SKETCH_SIZE = 4096
 DELAY_QUANTILES = {"p50_micros": 0.5, "p90_micros": 0.9, "p99_micros": 0.99}
 
-# The heavy-item summary travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def user_sketches(orders: DataFrame) -> DataFrame:
     """Per day, the orders that have a user and a `sketch` of those users that merges over any set of days."""

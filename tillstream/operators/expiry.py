@@ -16,14 +16,12 @@ Both scans stream over sorted Arrow batches and hold back only the rows of the l
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +29,6 @@ from tillstream.functions.clock import floor_div, micros
 
 BANDS = 512
 
-# The scan travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def lives(increments: DataFrame, key: Sequence[str], sums: Sequence[str], lifetime: timedelta) -> DataFrame:
     """One row per key and life: `created_at`, `expires_at` and the totals of the `sums` columns.
