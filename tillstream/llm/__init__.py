@@ -3,10 +3,3 @@
 A table of documents has a long `doc_id` and a string `text`. Either may be null and rows may repeat. Other
 columns pass through an operator unchanged, except that its results replace columns of the same name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
