@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -17,6 +17,7 @@ from tillstream.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Result = TypeVar("Result")
 
@@ -46,12 +47,19 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back: computed once, with no lineage to replay."""
-    return _written(rows, new_folder(rows.sparkSession, label))
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """`rows` in a copy of their session that has other settings. The session that threads share stays as it is."""
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to the shared folder and read them back: computed once, with no lineage to replay."""
+    folder = new_folder(rows.sparkSession, label)
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -59,7 +67,7 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
 class Scratch:
     """The intermediate tables of one job, which are removed when its `with` block ends.
 
-    What the job returns must not read them any more, so it goes through `materialize`.
+    A table's shuffle files go as soon as it is written, so a job of many steps needs the disk of its largest only.
     """
 
     def __init__(self, spark: SparkSession):
@@ -74,7 +82,15 @@ class Scratch:
 
     def keep(self, rows: DataFrame, label: str) -> DataFrame:
         """Write `rows` to the shared folder and read them back."""
-        return _written(rows, self._files.make_temporary_folder(label))
+        return self._write(rows, self._files.make_temporary_folder(label))
+
+    def result(self, rows: DataFrame, label: str) -> DataFrame:
+        """`keep` for what the job returns, which lasts as long as the application."""
+        return self._write(rows, new_folder(self._spark, label))
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        with_settings(rows, {_SHUFFLE_CLEANUP: True}).write.mode("append").parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
 
     def release_shuffles(self) -> None:
         """Let Spark delete the shuffle files of finished steps, which it does only after a garbage collection."""
