@@ -31,7 +31,7 @@ from tillstream.llm.sketches import MIXER, FrequencySketch
 from tillstream.operators.components import least_connected
 from tillstream.operators.frames import free_name, sum_or_zero, union_all
 from tillstream.operators.skew import broadcast_if_small, hot_keys, salted_join
-from tillstream.workspace import Scratch, materialize, task_count
+from tillstream.workspace import Scratch, task_count
 
 # Verifying a pair costs about as much as scanning one index entry for so many of its shingles.
 _SHINGLES_PER_ENTRY = 4
@@ -93,7 +93,8 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
         profiles = scratch.keep(_profiles(texts, similarity), "profiles")
         by_set = profiles.where(F.col("size") > 0).groupBy("digest")
         sets = scratch.keep(by_set.agg(F.min("node").alias("node"), F.min(in_id_order()).alias("first")), "sets")
-        nodes = profiles.join(sets, "node", "left_semi")
+        copies = scratch.keep(profiles.select("node").join(sets, "node", "left_anti"), "copies")
+        nodes = profiles.join(broadcast_if_small(copies), "node", "left_anti")
         roots = _Join(texts, nodes, similarity, scratch).roots()
 
         rooted = _with_component(sets, roots)
@@ -101,7 +102,7 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
         by_digest = salted_join(rooted.select("digest", "component"), firsts, ["component"], ["digest"])
         members = salted_join(profiles.select("row", "size", "digest"), by_digest, ["digest"], ["row"], "left")
         first = F.coalesce("first", "row").alias("first")
-        return materialize(members.select("row", F.col("size").alias("n_shingles"), first).distinct(), "members")
+        return scratch.result(members.select("row", F.col("size").alias("n_shingles"), first).distinct(), "members")
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,11 +126,9 @@ class _Join:
         self._texts, self._nodes, self._similarity, self._scratch = texts, nodes, similarity, scratch
         entries = nodes.select("node", "size", F.posexplode("prefix").alias("position", "token"))
         lists = scratch.keep(entries.groupBy("token").count().where(F.col("count") > 1), "lists")
-        scratch.release_shuffles()
         self._hot = hot_keys(lists, ["token"])
-        listed = self._by_token(entries, lists)
-        self._entries = scratch.keep(listed.withColumn("matches", self._cheapest_matches()).drop("count"), "index")
-        scratch.release_shuffles()
+        listed = self._by_token(entries, lists).withColumns({"matches": self._cheapest_matches(), **self._misses()})
+        self._entries = scratch.keep(listed.drop("count"), "index")
 
     def roots(self) -> DataFrame:
         """`(node, root)` for every node but the least of its component."""
@@ -161,6 +160,15 @@ class _Join:
             options.append(F.when(overlap >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))))
         return F.array_min(F.array(*options))["matches"]
 
+    def _misses(self) -> dict[str, Column]:
+        """How many shingles of a node's prefix are in no other prefix: before an entry, and in all."""
+        node, size = Window.partitionBy("node"), F.col("size")
+        length = F.least(size, size - self._similarity.least_overlap(size) + self._similarity.max_matches)
+        return {
+            "missed": F.col("position") + 1 - F.row_number().over(node.orderBy("position")),
+            "all_missed": length - F.count("*").over(node),
+        }
+
     def _with_leaders(self) -> DataFrame:
         """Each entry beside its list's `hub`: the node with the fewest rarer shingles, and so the most typical."""
         leaders = self._entries.groupBy("token").agg(F.min(_entry()).alias("hub"))
@@ -175,21 +183,27 @@ class _Join:
         mixed = self._by_token(entries, lists.where(F.col("parts") > 1))
         # An entry that comes too late in its prefix even for the list's smallest set can match nothing.
         spare = F.col("size") - self._similarity.least_overlap(F.col("size"), F.col("least_size"))
-        viable = self._scratch.keep(mixed.where(F.col("position") < spare + self._similarity.max_matches), "index")
+        in_time = (F.col("missed") <= spare) & (F.col("position") < spare + self._similarity.max_matches)
+        viable = self._scratch.keep(mixed.where(in_time), "index")
 
         in_largest = F.col("component") == F.col("largest")
         hubs = viable.where(~in_largest).select("token", _entry().alias("hub"), F.col("component").alias("hub_part"))
         return self._by_token(viable, hubs).where(in_largest | (F.col("component") < F.col("hub_part")))
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
-        """The pairs `(low, high, hub)` that meet in as many lists as the larger of the two sets asks for."""
+        """The pairs `(low, high, hub)` that meet in as many lists as the larger of the two sets asks for.
+
+        Each set can spare only so many shingles. Those that it has `missed` before a meeting count against that, and
+        for the set whose prefix ends first, so do all that its prefix misses.
+        """
         own, hub = _entry(), F.col("hub")
         hub_is_larger = (hub["size"] > own["size"]) | ((hub["size"] == own["size"]) & (hub["node"] > own["node"]))
         matches = F.when(hub_is_larger, hub["matches"]).otherwise(own["matches"])
         overlap = self._similarity.least_overlap(own["size"], hub["size"])
         for entry in (own, hub):
             spare = entry["size"] - overlap
-            meetings = meetings.where((spare >= 0) & (entry["position"] < spare + matches))
+            meetings = meetings.where((entry["missed"] <= spare) & (entry["position"] < spare + matches))
+        meetings = meetings.where(F.greatest(*[entry["size"] - entry["all_missed"] for entry in (own, hub)]) >= overlap)
         pair = [F.least("node", "hub.node").alias("low"), F.greatest("node", "hub.node").alias("high")]
         met = meetings.groupBy(*pair).agg(F.min("hub.node").alias("hub"), (F.count("*") >= F.min(matches)).alias("met"))
         return met.where("met").drop("met")
@@ -220,7 +234,7 @@ class _Join:
 
 
 def _entry() -> Column:
-    return F.struct("position", "node", "size", "matches")
+    return F.struct("position", "node", "size", "matches", "missed", "all_missed")
 
 
 def _ceil_times(number: Column, factor: Fraction) -> Column:
