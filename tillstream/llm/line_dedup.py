@@ -19,7 +19,7 @@ from tillstream.llm.documents import attach, in_id_order, row_key, text_or_empty
 from tillstream.llm.sketches import RepeatFilter
 from tillstream.operators.frames import let, sum_or_zero
 from tillstream.operators.skew import broadcast_if_small, lookup
-from tillstream.workspace import Scratch, materialize
+from tillstream.workspace import Scratch
 
 
 def drop_shared_lines(
@@ -48,7 +48,7 @@ def drop_shared_lines(
         if keep_first:
             hits = hits.where(in_id_order("line") != F.col("first"))
         numbers = F.sort_array(F.collect_set("line")).alias("dropped_lines")
-        drops = materialize(hits.groupBy("row").agg(numbers), "dropped-lines")
+        drops = scratch.result(hits.groupBy("row").agg(numbers), "dropped-lines")
 
     marked = attach(docs, broadcast_if_small(drops, 4 * F.size("dropped_lines")))
     dropped = F.col("dropped_lines")

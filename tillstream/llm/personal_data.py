@@ -18,7 +18,7 @@ from tillstream.llm.documents import attach, row_key
 from tillstream.llm.identifiers import KINDS, find_identifiers, locate, search
 from tillstream.operators.frames import let
 from tillstream.operators.skew import broadcast_if_small, fits_broadcast, lookup
-from tillstream.workspace import Scratch, materialize
+from tillstream.workspace import Scratch
 
 REMOVED, GENERALISED = "removed", "generalised"
 SPAN_KINDS = (*(kind.name for kind in KINDS), REMOVED, GENERALISED)
@@ -61,7 +61,7 @@ def find_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
         spans = masked.select("row", "start", "end", "kind", "replacement")
         if not revealing.isEmpty():
             spans = spans.unionByName(_term_spans(texts, mentions, revealing, disclosure, scratch))
-        by_doc = materialize(_in_order(spans), "spans")
+        by_doc = scratch.result(_in_order(spans), "spans")
     found = attach(docs, broadcast_if_small(by_doc, 80 * F.size("spans")))
     return found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 

@@ -19,7 +19,7 @@ from tillstream.llm import batches
 from tillstream.llm.cover_tree import ROUNDING, CoverTree, dual_search
 from tillstream.operators.frames import literal_array
 from tillstream.operators.ordered import top
-from tillstream.workspace import Scratch, materialize, task_count
+from tillstream.workspace import Scratch, task_count
 
 RESULT = "query_id long, rank int, vec_id long, score long"
 
@@ -65,7 +65,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
         finds = index.search(scratch.keep(routed, "visits"), k, whole_cells=True)
 
         best = top(finds, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
-        return materialize(best.select("query_id", F.col("position").alias("rank"), "vec_id", "score"), "neighbours")
+        return scratch.result(best.select("query_id", F.col("position").alias("rank"), "vec_id", "score"), "neighbours")
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
