@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.llm import jaccard_join, language_id, line_dedup, packing, personal_data
 from tillstream.llm.documents import WORD_CHARACTER, revise
 from tillstream.llm.queries import read_documents
-from tillstream.workspace import Scratch, materialize
+from tillstream.workspace import Scratch
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -64,4 +64,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         for name, stage in cleaning:
             docs = scratch.keep(stage(spark, docs, sf_dir), name)
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return scratch.result(last_stage(spark, docs, sf_dir), last_name)
