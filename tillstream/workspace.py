@@ -17,7 +17,12 @@ from tillstream.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Spark's default lets a batch of long texts reach 64 MB, which is held both in the JVM and in the Python worker.
+_SCRATCH_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Result = TypeVar("Result")
 
@@ -29,12 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _one_machine_folder()
+    return Path(_one_machine_folder().name).as_uri()
 
 
 @cache
-def _one_machine_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="tillstream-")).as_uri()
+def _one_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tillstream-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -89,13 +94,9 @@ class Scratch:
         return self._write(rows, new_folder(self._spark, label))
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        with_settings(rows, {_SHUFFLE_CLEANUP: True}).write.mode("append").parquet(folder)
+        with_settings(rows, _SCRATCH_SETTINGS).write.mode("append").parquet(folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
-    def release_shuffles(self) -> None:
-        """Let Spark delete the shuffle files of finished steps, which it does only after a garbage collection."""
-        self._spark._jvm.System.gc()
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
