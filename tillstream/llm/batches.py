@@ -6,7 +6,8 @@ group `g` is `values[bounds[g]:bounds[g + 1]]`.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,10 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 BatchFunction = Callable[..., pa.Array]
+Columns = tuple[pa.Array, ...]
 
 
 def batch_udf(
@@ -31,20 +33,34 @@ def batch_udf(
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = start()
-        for batch in batches:
-            for columns in slices(batch if isinstance(batch, tuple) else (batch,), batch_bytes):
-                yield function(*columns)
+        for columns in in_slices((batch if isinstance(batch, tuple) else (batch,) for batch in batches), batch_bytes):
+            yield function(*columns)
+        del function
+        gc.collect()
+        _release_memory()
 
     # Catalyst would otherwise copy the call into a filter on its result, and so run it twice.
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
-def slices(columns: tuple[pa.Array, ...], batch_bytes: int = BATCH_BYTES) -> Iterator[tuple[pa.Array, ...]]:
-    """Halve equally long columns until the first has at most `batch_bytes` or one value."""
+def in_slices(batches: Iterable[Columns], batch_bytes: int = BATCH_BYTES) -> Iterator[Columns]:
+    """Halve batches of equally long columns until the first column has at most `batch_bytes` or one value."""
+    for columns in batches:
+        yield from _halves(columns, batch_bytes)
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to the most that any task has needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _halves(columns: Columns, batch_bytes: int) -> Iterator[Columns]:
     half = len(columns[0]) // 2
     if half and columns[0].nbytes > batch_bytes:
-        yield from slices(tuple(column[:half] for column in columns), batch_bytes)
-        yield from slices(tuple(column[half:] for column in columns), batch_bytes)
+        yield from _halves(tuple(column[:half] for column in columns), batch_bytes)
+        yield from _halves(tuple(column[half:] for column in columns), batch_bytes)
     else:
         yield columns
 

@@ -85,7 +85,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    predict = batches.batch_udf(lambda: partial(_predict, model), "lang_pred string, score double", 12 << 20)
+    predict = batches.batch_udf(lambda: partial(_predict, model), "lang_pred string, score double", 5 << 20)
     return with_fields(docs, predict(F.when(_has_letter(), F.col("text"))))
 
 

@@ -132,7 +132,7 @@ def _summarise(
     cell_type = summary.dtype
 
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, values in fill(part for batch in rows for (part,) in batches.slices((batch.column(0),))):
+        for cells, values in fill(part for (part,) in batches.in_slices(tuple(batch.columns) for batch in rows)):
             order = np.argsort((cells % segments).astype(np.min_scalar_type(segments)), kind="stable")
             for part in np.split(order, np.flatnonzero(batches.is_new(cells[order] % segments)))[1:]:
                 gaps = np.diff(cells[part] // segments, prepend=0).astype(np.uint32)
