@@ -17,7 +17,7 @@ from tillstream.llm import (
     substring_dedup,
     vector_search,
 )
-from tillstream.llm.documents import text_or_empty
+from tillstream.llm.documents import text_or_empty, with_fields
 from tillstream.llm.identifiers import KINDS
 from tillstream.sources.tables import table_path
 
@@ -108,10 +108,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    encoded = read_documents(spark, data_dir).select("doc_id", "text", sentence_pieces.encode("text").alias("ids"))
+    encoded = with_fields(read_documents(spark, data_dir), sentence_pieces.encode_checked("text"))
     n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
-    round_trip = sentence_pieces.decode("ids").eqNullSafe(F.col("text")).alias("round_trip")
-    return encoded.select("doc_id", n_tokens, "ids", round_trip)
+    return encoded.select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

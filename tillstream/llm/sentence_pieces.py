@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import lru_cache, partial
 from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from tillstream.llm.vocabularies import SENTENCE_PIECES, WORD_MARK, WordEncoder,
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
 
+_BATCH_BYTES = 4 << 20
 _REMEMBERED_PAIRS = 1 << 18
 
 # A prefix's best score, the last piece of its best path, and its longest ending with which a piece begins.
@@ -39,10 +41,18 @@ def encode(text: Column | str, model_path: str | None = None) -> Column:
     A character outside the vocabulary becomes the ids of its bytes, or the unknown id if the model has none.
     Models whose pieces span words are refused, and user-defined symbols are treated as ordinary pieces.
     """
-    model = read_tokenizer(model_path, SENTENCE_PIECES)
-    if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in ordinary_pieces(_load(model))):
-        raise ValueError("the model has pieces that span words")
-    return batches.batch_udf(lambda: _Encoder(model), "array<int>", 8 << 20)(text)
+    model = _read_encodable(model_path)
+    return batches.batch_udf(lambda: _Encoder(model), "array<int>", _BATCH_BYTES)(text)
+
+
+def encode_checked(text: Column | str, model_path: str | None = None) -> Column:
+    """A struct of the `ids` from `encode`, and `round_trip`: whether `decode` makes the same text of them."""
+    model = _read_encodable(model_path)
+
+    def start() -> batches.BatchFunction:
+        return partial(_there_and_back, _Encoder(model), _decoder(model))
+
+    return batches.batch_udf(start, "ids array<int>, round_trip boolean", _BATCH_BYTES)(text)
 
 
 def decode(ids: Column | str, model_path: str | None = None) -> Column:
@@ -51,11 +61,7 @@ def decode(ids: Column | str, model_path: str | None = None) -> Column:
     Control ids spell nothing, an id that is null or outside the vocabulary spells the unknown sign, and bytes that
     are not UTF-8 become replacement characters.
     """
-    model = _load(read_tokenizer(model_path, SENTENCE_PIECES))
-    spellings = [_spelling(model, piece) for piece in range(model.vocab_size())]
-    prefix = WORD_MARK if model.normalize("a").startswith(WORD_MARK) else ""
-    unknown = model.unk_id()
-    return batches.batch_udf(lambda: partial(_decode, pa.array(spellings), unknown, prefix), "string")(ids)
+    return batches.batch_udf(partial(_decoder, read_tokenizer(model_path, SENTENCE_PIECES)), "string")(ids)
 
 
 class _Encoder:
@@ -121,13 +127,16 @@ class _Encoder:
 
     def _survive_merging(self, before: str, piece: str) -> bool:
         """Whether BPE turns the characters of two pieces into those pieces. `before` is empty at a word's start."""
-        parts = list(before + piece)
-        while len(parts) > 1:
-            priorities = [self._scores.get(left + right, -np.inf) for left, right in pairwise(parts)]
-            if (best := max(priorities)) == -np.inf:
-                break
+        parts, priority = list(before + piece), self._scores.get
+        priorities = [priority(left + right, -inf) for left, right in pairwise(parts)]
+        while priorities and (best := max(priorities)) > -inf:
             at = priorities.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del priorities[at]
+            if at:
+                priorities[at - 1] = priority(parts[at - 1] + parts[at], -inf)
+            if at < len(priorities):
+                priorities[at] = priority(parts[at] + parts[at + 1], -inf)
         return parts == ([before, piece] if before else [piece])
 
     def _path(self, table: list[Forward]) -> list[int]:
@@ -149,6 +158,13 @@ def _load(proto: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=proto)
 
 
+def _read_encodable(model_path: str | None) -> bytes:
+    proto = read_tokenizer(model_path, SENTENCE_PIECES)
+    if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in ordinary_pieces(_load(proto))):
+        raise ValueError("the model has pieces that span words")
+    return proto
+
+
 def _is_unigram(model: SentencePieceProcessor) -> bool:
     """Only a unigram model can rank segmentations."""
     try:
@@ -166,6 +182,18 @@ def _spelling(model: SentencePieceProcessor, number: int) -> bytes:
     return (_UNKNOWN_TEXT if model.is_unknown(number) else model.id_to_piece(number)).encode()
 
 
+def _there_and_back(encoder: _Encoder, decoder: batches.BatchFunction, texts: pa.Array) -> pa.Array:
+    ids = encoder(texts)
+    return batches.records(ids=ids, round_trip=pc.equal(decoder(ids), texts).fill_null(True))
+
+
+def _decoder(proto: bytes) -> batches.BatchFunction:
+    model = _load(proto)
+    spellings = pa.array([_spelling(model, piece) for piece in range(model.vocab_size())])
+    prefix = WORD_MARK if model.normalize("a").startswith(WORD_MARK) else ""
+    return partial(_decode, spellings, model.unk_id(), prefix)
+
+
 def _decode(spellings: pa.Array, unknown: int, prefix: str, ids: pa.ListArray) -> pa.Array:
     numbers = ids.flatten().fill_null(unknown).to_numpy()
     pieces = spellings.take(np.where((numbers >= 0) & (numbers < len(spellings)), numbers, unknown))
