@@ -147,18 +147,19 @@ class _Join:
     def _cheapest_matches(self) -> Column:
         """The number of matches for which a node expects the least work in scanning lists and verifying pairs.
 
-        A candidate uses up `matches` of the scanned entries, and all but one of them outside the longest list.
+        The estimate is for partners of the node's own size. A candidate uses up `matches` of the scanned entries,
+        and all but one of them outside the longest list. Of equal costs, the most demanding wins.
         """
         node, size = Window.partitionBy("node"), F.col("size")
-        overlap = self._similarity.least_overlap(size)
+        spare, possible = size - self._similarity.least_overlap(size, size), self._similarity.least_overlap(size)
         options = []
         for matches in range(1, self._similarity.max_matches + 1):
-            others = F.when(F.col("position") < size - overlap + matches, F.col("count") - 1).otherwise(0)
+            others = F.when(F.col("position") < spare + matches, F.col("count") - 1).otherwise(0)
             scanned, longest = F.sum(others).over(node), F.max(others).over(node)
             candidates = F.floor(F.least(scanned / matches, F.try_divide(scanned - longest, F.lit(matches - 1))))
             cost = scanned + candidates * size / _SHINGLES_PER_ENTRY
-            options.append(F.when(overlap >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))))
-        return F.array_min(F.array(*options))["matches"]
+            options.append(F.when(possible >= matches, F.struct(-cost, F.lit(matches).alias("matches"))))
+        return F.array_max(F.array(*options))["matches"]
 
     def _misses(self) -> dict[str, Column]:
         """How many shingles of a node's prefix are in no other prefix: before an entry, and in all."""
@@ -181,28 +182,33 @@ class _Join:
         largest = F.max(F.struct("nodes", "component"))["component"].alias("largest")
         lists = parts.groupBy("token").agg(largest, F.min("size").alias("least_size"), F.count("*").alias("parts"))
         mixed = self._by_token(entries, lists.where(F.col("parts") > 1))
-        # An entry that comes too late in its prefix even for the list's smallest set can match nothing.
-        spare = F.col("size") - self._similarity.least_overlap(F.col("size"), F.col("least_size"))
-        in_time = (F.col("missed") <= spare) & (F.col("position") < spare + self._similarity.max_matches)
-        viable = self._scratch.keep(mixed.where(in_time), "index")
+        viable = self._scratch.keep(mixed.where(self._in_time(_entry(), F.col("least_size"))), "index")
 
+        # A hub scans only those parts of a list whose sets have a size for which it comes early enough.
         in_largest = F.col("component") == F.col("largest")
-        hubs = viable.where(~in_largest).select("token", _entry().alias("hub"), F.col("component").alias("hub_part"))
-        return self._by_token(viable, hubs).where(in_largest | (F.col("component") < F.col("hub_part")))
+        outside = viable.where(~in_largest).withColumns({"hub": _entry(), "hub_component": F.col("component")})
+        sizes = viable.select("token", "size").distinct()
+        offers = self._by_token(outside.select("token", "node", "hub", "hub_component"), sizes).drop("node")
+        hubs = offers.where(self._in_time(F.col("hub"), F.col("size")))
+        meetings = salted_join(viable, hubs, ["token", "size"], ["node"])
+        return meetings.where(in_largest | (F.col("component") < F.col("hub_component")))
+
+    def _in_time(self, entry: Column, other_size: Column, matches: Column | None = None) -> Column:
+        """Whether an entry comes early enough in its prefix to be one of the first matches with a set of that size."""
+        spare = entry["size"] - self._similarity.least_overlap(entry["size"], other_size)
+        lengthened = spare + (entry["matches"] if matches is None else matches)
+        return (entry["missed"] <= spare) & (entry["position"] < lengthened)
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
-        """The pairs `(low, high, hub)` that meet in as many lists as the larger of the two sets asks for.
+        """The pairs `(low, high, hub)` that meet in as many lists as both prefixes were lengthened for.
 
         Each set can spare only so many shingles. Those that it has `missed` before a meeting count against that, and
         for the set whose prefix ends first, so do all that its prefix misses.
         """
         own, hub = _entry(), F.col("hub")
-        hub_is_larger = (hub["size"] > own["size"]) | ((hub["size"] == own["size"]) & (hub["node"] > own["node"]))
-        matches = F.when(hub_is_larger, hub["matches"]).otherwise(own["matches"])
+        matches = F.least(own["matches"], hub["matches"])
         overlap = self._similarity.least_overlap(own["size"], hub["size"])
-        for entry in (own, hub):
-            spare = entry["size"] - overlap
-            meetings = meetings.where((entry["missed"] <= spare) & (entry["position"] < spare + matches))
+        meetings = meetings.where(self._in_time(own, hub["size"], matches) & self._in_time(hub, own["size"], matches))
         meetings = meetings.where(F.greatest(*[entry["size"] - entry["all_missed"] for entry in (own, hub)]) >= overlap)
         pair = [F.least("node", "hub.node").alias("low"), F.greatest("node", "hub.node").alias("high")]
         met = meetings.groupBy(*pair).agg(F.min("hub.node").alias("hub"), (F.count("*") >= F.min(matches)).alias("met"))
