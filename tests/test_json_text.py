@@ -37,6 +37,9 @@ def is_json(text):
 def texts(spark):
     # Sound texts, and copies that are deliberately corrupted for the test: cut off, or with a character changed.
     rng, variants = random.Random(1), {*SOUND, "NaN", "{'a': 1}", "{} {}", "1, 2", '{"a": 1,}', "012", " "}
+    # Texts that try to close the enclosure which the parser is given, or to add to it.
+    endings = [",null]}", ",null]} junk", ',"end of message"] junk', "]}", '],"pair":[{}', ',"b":2', "}", '],"a":[1']
+    variants.update(value + ending for value in ("1", "{}", line()) for ending in endings)
     for text in SOUND:
         for place in range(len(text)):
             variants.add(text[:place])
@@ -49,6 +52,13 @@ def test_validity_is_strict(texts):
     assert verdicts == {text: is_json(text) for text in verdicts}
 
 
+def test_no_value_is_too_long_or_too_deep(spark):
+    deep = "[" * 5000 + "]" * 5000
+    values = [deep, "9" * 5000, f'{{"a": {deep}, "b": {"9" * 5000}}}']
+    checked = frame(spark, struct_of(text="string"), [[value] for value in values])
+    assert rows(checked.select(json_text.is_json(F.col("text")))) == [(True,)] * 3
+
+
 def test_a_shape_is_valid_exactly_if_its_text_is(texts):
     shapes = dict(rows(texts.select("text", json_text.shape(F.col("text")))))
     assert [text for text, shape in shapes.items() if is_json(text) != is_json(shape)] == []

@@ -2,17 +2,23 @@
 
 Left alone, `from_json` accepts single quotes and NaN, and stops reading after the first value, so that
 `{...} junk` passes. The first two are options. For the third, the text is parsed as the first element of
-an array whose second element we supply: the parser only gets there if nothing stands in between.
+an array whose second element we supply: the parser only gets there if nothing stands in between. That element
+holds a random name, so that no text can supply it itself.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end of message"
+_NO_SIZE_LIMITS = dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_SIZE_LIMITS}
+_SEAL, _SECOND_SEAL = (f"seal{secrets.token_hex(8)}" for _ in range(2))
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 # The three kinds of token that `shape` looks at. Each pattern captures what is kept of the token.
@@ -23,8 +29,11 @@ _DIGITS = r"([1-9])[0-9]++"
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any kind. False for null and for empty text."""
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
-    return F.slice(pair, 2, 2).eqNullSafe(F.array(F.lit(_END)))
+    is_object = F.exists(F.array(parse_enclosed(text, StructType())), lambda parsed: whole_object(parsed).isNotNull())
+    # Any other value is skipped over, at any depth. Only a single one fits both between brackets and after a name.
+    twice = F.concat(F.lit('{"a":['), text, F.lit(f'],"{_SEAL}":1,"b":'), text, F.lit(f',"{_SECOND_SEAL}":1}}'))
+    is_value = F.from_json(twice, f"{_SEAL} int, {_SECOND_SEAL} int", _STRICT).eqNullSafe(F.struct(F.lit(1), F.lit(1)))
+    return F.when(opens_object(text), is_object).otherwise(is_value)
 
 
 def opens_object(text: Column) -> Column:
@@ -34,20 +43,20 @@ def opens_object(text: Column) -> Column:
 
 def parse_enclosed(text: Column, schema: StructType) -> Column:
     """Parse and check `text` in one pass. Keep the result in a column and read it with `whole_object`."""
-    enclosure = StructType().add("pair", ArrayType(schema)).add("flaw", "string")
-    enclosed = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    enclosure = StructType().add(_SEAL, ArrayType(StructType([*schema]).add(_SEAL, "integer"))).add("flaw", "string")
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), _with_numbers_as_written(text, schema), F.lit(f',{{"{_SEAL}":1}}]}}'))
     return F.from_json(enclosed, enclosure, {**_STRICT, "columnNameOfCorruptRecord": "flaw"})
 
 
 def whole_object(enclosed: Column) -> Column:
-    """The parsed struct if the text was one JSON object whose fields all fit their types, else null."""
-    pair = enclosed["pair"]
-    return F.when(enclosed["flaw"].isNull() & (F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+    """A struct that has the parsed fields if the text was one JSON object in which all fit their types, else null."""
+    pair = enclosed[_SEAL]
+    return F.when(enclosed["flaw"].isNull() & (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == 1), F.get(pair, 0))
 
 
 def parse_fields(text: Column, schema: StructType) -> Column:
     """Pick fields from a text that is already known to be a JSON object."""
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(_with_numbers_as_written(text, schema), schema, _STRICT)
 
 
 def on_one_line(text: Column) -> Column:
@@ -78,6 +87,17 @@ def field_types(text: Column) -> Column:
     )
 
 
+def _with_numbers_as_written(text: Column, schema: StructType) -> Column:
+    """Put quotes around numbers in the text fields of `schema`, since the parser would read `1.50` as `1.5`."""
+    names = [field.name for field in schema if field.dataType == StringType()]
+    if not names:
+        return text
+    any_name = "|".join("".join(rf"(?:\Q{letter}\E|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    number_field = rf'([{{,]{_SPACE}"(?:{any_name})"{_SPACE}:{_SPACE})({_NUMBER})(?={_SPACE}[,}}])'
+    would_be_respelled = text.rlike(rf'"{_SPACE}:{_SPACE}(?:-0|-?[0-9]++[.eE])')
+    return F.when(would_be_respelled, F.regexp_replace(text, number_field, '$1"$2"')).otherwise(text)
+
+
 def _marked_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
