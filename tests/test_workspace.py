@@ -1,4 +1,6 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -28,6 +30,21 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert all(workspace.shared_folder(spark) in file for file in kept.inputFiles())
 
 
+def test_scratch_tables_go_with_their_job_and_its_result_stays(spark):
+    with workspace.Scratch(spark) as scratch:
+        step = scratch.keep(spark.range(5).repartition(2), "step")
+        files = [Path(urlsplit(file).path) for file in step.inputFiles()]
+        result = scratch.result(step.where("id > 2"), "result")
+    assert files and not any(file.exists() for file in files)
+    assert result.count() == 2
+
+
+def test_other_settings_leave_the_session_as_it_is(spark):
+    rows = workspace.with_settings(spark.range(3), {workspace.SHUFFLE_PARTITIONS: 77})
+    assert (rows.count(), rows.sparkSession.conf.get(workspace.SHUFFLE_PARTITIONS)) == (3, "77")
+    assert spark.conf.get(workspace.SHUFFLE_PARTITIONS) == "8"
+
+
 def test_side_by_side_keeps_the_order_of_results_and_raises_failures(spark):
     assert workspace.side_by_side(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):

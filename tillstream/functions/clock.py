@@ -7,6 +7,7 @@ sale stays in the business day it was rung up in. Its *instant* is the same text
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -20,6 +21,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
+FEW_DAYS = 2000
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -122,6 +124,20 @@ def utc_hour(moment: Column) -> Column:
     return F.pmod(period_number(moment, HOUR), F.lit(HOURS_PER_DAY)).cast("int")
 
 
+def few_days() -> Column:
+    """An aggregate: the distinct values of `day`, or null if there are more than `FEW_DAYS`."""
+    days = F.collect_set("day")
+    return F.when(F.size(days) <= FEW_DAYS, days)
+
+
+def among_days(days: Collection[date] | None) -> Column:
+    """Whether `day` is one of `days`, in a form that lets a scan skip the others. None lets every day pass."""
+    if not days:
+        return F.lit(days is None)
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"day IN ({literals})")
+
+
 def each_hour() -> Column:
     """A generator that repeats a row for the hours 0 to 23."""
     return F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))

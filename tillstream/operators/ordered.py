@@ -9,21 +9,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.workspace import materialize
+from tillstream.operators.frames import literal_array
+from tillstream.workspace import materialize, task_count
 
 _POSITIONS_PER_ARRAY = 4096
 
 
+def short_list(spark: SparkSession) -> int:
+    """The length below which Spark cuts a ranking in every task, before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `position` from 1.
 
     For a short list, Spark lets every task send on only its own first rows. Beyond the length for which
     it does that, the groups are ranked in ranges instead.
     """
-    if count >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if count >= short_list(rows.sparkSession):
         placed = ranked(rows, key, order)
     else:
         placed = rows.withColumn("position", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
@@ -49,18 +55,34 @@ def earlier_maxima(
     return _accumulate(rows, key, order, maxima, F.max, F.greatest, last_row=-1)
 
 
-def with_positions(rows: DataFrame, count: Column) -> DataFrame:
+def with_positions(rows: DataFrame, count: Column, spread_by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row for `position` 1 to `count`, or once with position 0 if the count is not positive.
 
     Joining on the position then fetches the head of a ranking without comparing against the rest of it.
+    With `spread_by`, which tells rows apart, the positions of one long list are made by many tasks.
     """
     heads = F.when(count > 0, F.sequence(F.lit(1), count, F.lit(_POSITIONS_PER_ARRAY))).otherwise(F.array(F.lit(0)))
     head = F.col("_head")
     last = F.least(head + (_POSITIONS_PER_ARRAY - 1), F.greatest(count, F.lit(0)))
     in_runs = rows.withColumn("_head", F.explode(heads))
+    if spread_by:
+        in_runs = in_runs.repartition(task_count(rows.sparkSession), *spread_by, "_head")
     return in_runs.withColumn("position", F.explode(F.sequence(head, last))).drop("_head")
 
 
+def range_number(value: Column, splitters: Sequence, value_type: str) -> Column:
+    """How many of the sorted `splitters` are at most `value`, by binary search."""
+    known = literal_array(splitters, value_type)
+    steps = literal_array([1 << bit for bit in reversed(range(len(splitters).bit_length()))], "int")
+
+    def narrow(search: Column, step: Column) -> Column:
+        further = search["passed"] + step
+        passed = F.when(F.get(known, further - 1) <= search["value"], further).otherwise(search["passed"])
+        return F.struct(search["value"].alias("value"), passed.alias("passed"))
+
+    return F.aggregate(steps, F.struct(value.alias("value"), F.lit(0).alias("passed")), narrow)["passed"]
+
+
 def _accumulate(
     rows: DataFrame,
     key: Sequence[str],

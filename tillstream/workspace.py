@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -69,6 +70,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def shrink_heaps(spark: SparkSession) -> None:
+    """Ask the executors for a full garbage collection, which returns the heap that a large shuffle has grown.
+
+    An executor's memory limit covers its Python workers too, so this makes room for a step that runs in them.
+    """
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        cores = spark.sparkContext.defaultParallelism
+        collections = spark.range(cores, numPartitions=cores).select(F.reflect(F.lit("java.lang.System"), F.lit("gc")))
+        collections.write.format("noop").mode("append").save()
+
+
 class Scratch:
     """The intermediate tables of one job, which are removed when its `with` block ends.
 
