@@ -23,6 +23,9 @@ def test_the_first_fitting_reason_is_given(spark):
         "": "bad_json",
         line()[:-1]: "bad_json",
         line() + " junk": "bad_json",
+        line() + ",null]}": "bad_json",
+        line() + ",null]} junk": "bad_json",
+        line(item_id="NUMBER").replace('"NUMBER"', "01.5"): "bad_json",
         line().replace('"', "'"): "bad_json",
         "null": "not_object",
         f"[{line()}]": "not_object",
@@ -47,6 +50,7 @@ def test_layout_key_order_and_unknown_fields_do_not_matter(spark):
         json.dumps(fields, indent=2),
         json.dumps(fields, sort_keys=True, ensure_ascii=False, separators=(",", ":")),
         json.dumps({"note": {"quantity": 9}, "flaw": 1, **fields, "day": "x"}),
+        json.dumps({"long": 10**1100, "deep": "NESTED", **fields}).replace('"NESTED"', "[" * 1100 + "]" * 1100),
     ]
     assert rows(orders.decode(messages(spark, layouts)), *ORDER_FIELDS) == [tuple(fields.values())] * len(layouts)
 
@@ -55,11 +59,21 @@ def test_a_number_in_a_text_field_is_read_as_its_text(spark):
     assert rows(orders.decode(messages(spark, [line(order_id=17, item_id=4)])), "order_id", "item_id") == [("17", "4")]
 
 
-def test_an_amount_beyond_64_bits_is_rejected_instead_of_failing_the_job(spark):
-    decoded = orders.decode_for_metrics(messages(spark, [line(quantity=2**40, unit_price=2**40), line(quantity=3)]))
-    assert rows(decoded, "number", "day", "hour", "amount", "reject_reason") == [
-        (0, None, None, None, "bad_amount"),
-        (1, date(2024, 3, 1), 8, 300, None),
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1.5", "1.50", "1e3", "1E+3", "-0", "10000000.0", "12345678901234567890.5"]
+    template = line(item_id="NUMBER", category='{"item_id": 1.50}')
+    values = [template.replace('"NUMBER"', number) for number in numbers]
+    values.append(template.replace('"item_id": "NUMBER"', '"item\\u005Fid"\n:2.50 '))
+    assert rows(orders.decode(messages(spark, values)), "number", "item_id", "category") == [
+        (place, number, '{"item_id": 1.50}') for place, number in enumerate([*numbers, "2.50"])
+    ]
+
+
+def test_an_amount_is_exact_however_large(spark):
+    values = [line(quantity=-(2**63), unit_price=2**63 - 1), line(quantity=3)]
+    assert rows(orders.decode_for_metrics(messages(spark, values)), "day", "hour", "amount", "reject_reason") == [
+        (date(2024, 3, 1), 8, -(2**63) * (2**63 - 1), None),
+        (date(2024, 3, 1), 8, 300, None),
     ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import as_longs
 from tillstream.operators import archive_audit, orders
 from tillstream.schema import ORDER_FIELDS
 from tillstream.sources.archive import FOLDER, LINES_PER_FILE, Archive
@@ -57,7 +58,7 @@ def write_order_table(archive: Archive, store: Store) -> None:
     lines = archive.lines().withColumnsRenamed({"dt": "archive_dt", "hour": "archive_hour"})
     reject = F.when(F.col("reject_reason").isNotNull(), F.struct("file_name", "value", "reject_reason"))
     with store.commit() as commit:
-        decoded = orders.decode_for_metrics(lines).select(*ORDER_COLUMNS, reject.alias("reject"))
+        decoded = as_longs(orders.decode_for_metrics(lines)).select(*ORDER_COLUMNS, reject.alias("reject"))
         commit.replace(DECODED_TABLE, decoded, partition_by=["day"])
         dayless = commit.added(DECODED_TABLE).where(F.col("day").isNull())
         commit.replace(REJECTS_TABLE, dayless.select("archive_dt", "archive_hour", "reject.*"))

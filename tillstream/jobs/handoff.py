@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import as_longs
 from tillstream.functions.clock import at, to_utc
 from tillstream.operators import counters, layers, views
 from tillstream.sources.view_store import ViewStore
@@ -31,4 +32,5 @@ def metrics_after_handoff(orders: DataFrame, store: ViewStore) -> DataFrame:
     snapshot = store.snapshot()
     if "cutoff" in snapshot.notes:
         orders = orders.where(F.col("arrival_ts") >= at(datetime.fromisoformat(snapshot.notes["cutoff"])))
-    return layers.add(views.figures(views.current(store.exact_versions(snapshot))), counters.totals(orders))
+    batch = views.figures(views.current(store.exact_versions(snapshot)))
+    return as_longs(layers.add(batch, counters.increments(orders)))

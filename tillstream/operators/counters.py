@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import EXACT, as_longs
 from tillstream.functions.clock import SECOND, at, floor_div, micros, micros_between, plus
 from tillstream.operators import expiry, views
 from tillstream.operators.frames import latest
@@ -21,7 +22,7 @@ def increments(orders: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFr
 
     Unlike the batch view, the hour counter counts an order that has no id.
     """
-    added = {REVENUE: F.col("amount"), QUANTITY: F.col("quantity"), ORDERS: F.lit(1).cast("long")}
+    added = {REVENUE: F.col("amount"), QUANTITY: F.col("quantity").cast(EXACT), ORDERS: F.lit(1).cast(EXACT)}
     cells = [cell for metric in metrics for cell in (F.lit(metric.name), views.dim(metric), added[metric])]
     fanned = orders.select("day", "arrival_ts", F.stack(F.lit(len(metrics)), *cells).alias("metric", "dim", "value"))
     return fanned.select(*COUNTER_KEY, "value", "arrival_ts")
@@ -29,26 +30,27 @@ def increments(orders: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFr
 
 def totals(orders: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """The counters if nothing ever expired. Works on a table and on a stream."""
-    return increments(orders, metrics).groupBy(*COUNTER_KEY).agg(F.sum("value").alias("value"))
+    return as_longs(increments(orders, metrics).groupBy(*COUNTER_KEY).agg(F.try_sum("value").alias("value")))
 
 
 def replay(orders: DataFrame, lifetime: timedelta = COUNTER_LIFETIME) -> DataFrame:
     """Every life of every counter that valid orders touch, with its number of `increments` and its `value`."""
     arrived = increments(orders).withColumn("increments", F.lit(1))
-    return expiry.lives(arrived, COUNTER_KEY, ["increments", "value"], lifetime)
+    return as_longs(expiry.lives(arrived, COUNTER_KEY, ["increments", "value"], lifetime))
 
 
 def advance(counters: DataFrame, orders: DataFrame, lifetime: timedelta) -> DataFrame:
     """The new `value` and `expires_at` of the counters that `orders` change, given their current state.
 
-    A current counter enters the replay as one increment of its whole value at the moment it was created.
+    A current counter enters the replay as one increment of its whole value at the moment it was created. A value
+    beyond 64 bits is null, and stays so until the counter expires.
     """
     created_at = plus(F.col("expires_at"), -lifetime)
     carried = counters.select(*COUNTER_KEY, "value", created_at.alias("arrival_ts"), F.lit(0).alias("increments"))
     arrived = increments(orders).withColumn("increments", F.lit(1))
     lives = expiry.lives(carried.unionByName(arrived), COUNTER_KEY, ["increments", "value"], lifetime)
     changed = latest(lives, COUNTER_KEY, ["created_at"]).where(F.col("increments") > 0)
-    return changed.select(*COUNTER_KEY, "value", "expires_at")
+    return as_longs(changed.select(*COUNTER_KEY, "value", "expires_at"))
 
 
 def current(log: DataFrame) -> DataFrame:

@@ -101,5 +101,5 @@ def scaled_totals(sampled_orders: DataFrame, one_in: int) -> DataFrame:
     return sampled_orders.groupBy("category").agg(
         F.count("*").alias("sampled_rows"),
         (F.count("*") * one_in).alias("estimated_orders"),
-        (F.sum("amount") * one_in).alias("estimated_revenue"),
+        (F.sum("amount") * one_in).try_cast("long").alias("estimated_revenue"),
     )

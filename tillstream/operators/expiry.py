@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +26,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import DIGITS, EXACT
 from tillstream.functions.clock import floor_div, micros
 
 BANDS = 512
 
 
 def lives(increments: DataFrame, key: Sequence[str], sums: Sequence[str], lifetime: timedelta) -> DataFrame:
-    """One row per key and life: `created_at`, `expires_at` and the totals of the `sums` columns.
+    """One row per key and life: `created_at`, `expires_at` and the exact totals of the `sums` columns.
 
-    `increments` has an `arrival_ts`; neither that, the key nor the summed integers may be null.
+    `increments` has an `arrival_ts`; neither that nor the key may be null. A total is null if one of its integers
+    is, or if it has more digits than an exact amount.
     """
     span = micros(lifetime)
     if span <= 0:
         raise ValueError("a counter's lifetime must be positive")
     arrivals = increments.groupBy(*key, F.unix_micros("arrival_ts").alias("at")).agg(
-        *[F.sum(name).alias(name) for name in sums]
+        *[F.try_sum(F.col(name).cast(EXACT)).alias(name) for name in sums]
     )
     banded = arrivals.withColumn("band", floor_div(F.pmod("at", F.lit(span)) * BANDS, span))
     thinned = _scan(banded, [*key, "band"], sums, span, every_period=True).drop("band")
@@ -97,10 +100,13 @@ def _reachable(known: np.ndarray, successor: np.ndarray) -> np.ndarray:
 def _sum_from(block: pa.RecordBatch, starts: np.ndarray, sums: Sequence[str]) -> pa.RecordBatch:
     """The rows at `starts`, each with the totals of the rows from it up to the next."""
     columns = dict(zip(block.schema.names, block.take(starts).columns))
+    wide, keep_nulls = pa.decimal256(2 * DIGITS, 0), pc.ScalarAggregateOptions(skip_nulls=False)
+    start = np.repeat(starts, np.diff(starts, append=len(block)))
+    parts = pa.table({"_start": start, **{name: block[name].cast(wide) for name in sums}})
+    totals = parts.group_by("_start", use_threads=False).aggregate([(name, "sum", keep_nulls) for name in sums])
+    in_order = pc.sort_indices(totals["_start"])
     for name in sums:
-        values = block[name].to_numpy()
-        totals = np.add.reduceat(values, starts)
-        if np.any(np.abs(np.add.reduceat(values, starts, dtype=np.float64) - totals) > 2.0**63):
-            raise OverflowError(f"the total of {name} does not fit 64 bits")
-        columns[name] = pa.array(totals)
+        total = totals[f"{name}_sum"].take(in_order).combine_chunks()
+        fits = pc.less(pc.abs(total), pa.scalar(Decimal(10**DIGITS), wide))
+        columns[name] = pc.if_else(fits, total, pa.scalar(None, wide)).cast(block[name].type)
     return pa.RecordBatch.from_pydict(columns, schema=block.schema)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import as_longs
 from tillstream.functions.clock import at
 from tillstream.operators import counters, expiry
 from tillstream.operators.frames import sum_or_zero, union_all
@@ -22,7 +23,7 @@ def add(batch: DataFrame, speed: DataFrame) -> DataFrame:
         ]
     )
     both = sides.groupBy(*COUNTER_KEY).agg(*[sum_or_zero(name).alias(name) for name in ("batch_value", "speed_value")])
-    return both.withColumn("value", F.col("batch_value") + F.col("speed_value"))
+    return both.withColumn("value", F.try_add("batch_value", "speed_value"))
 
 
 def error_audit(
@@ -37,9 +38,10 @@ def error_audit(
     value, in_batch = F.col("value"), F.col("in_batch")
     marked = arrived.withColumn("in_batch", F.when(F.col("arrival_ts") < at(batch_cutoff), value).otherwise(0))
     is_live = F.col("expires_at") > at(now)
-    return expiry.lives(marked, COUNTER_KEY, ["value", "in_batch"], lifetime).groupBy(*COUNTER_KEY).agg(
+    audit = expiry.lives(marked, COUNTER_KEY, ["value", "in_batch"], lifetime).groupBy(*COUNTER_KEY).agg(
         F.sum(value).alias("true_value"),
         sum_or_zero(F.when(is_live, in_batch)).alias("double_counted"),
         sum_or_zero(F.when(~is_live, value - in_batch)).alias("missed"),
         (F.sum(in_batch) + sum_or_zero(F.when(is_live, value))).alias("summed_value"),
     )
+    return as_longs(audit)

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions import json_text
+from tillstream.functions import amounts, json_text
 from tillstream.functions.clock import event_day, event_hour, event_instant
 from tillstream.operators.frames import compute_once
 from tillstream.schema import NUMBER_FIELDS, ORDER, ORDER_FIELDS, REQUIRED_FIELDS, struct_of
 
 _DERIVED = ("day", "hour", "amount")
-_NEEDED_BY_METRICS = ("item_id", "category", *_DERIVED)
+_NEEDED_BY_METRICS = ("item_id", "category", *NUMBER_FIELDS, "day", "hour")
 _DECIMAL_LIMIT = 1e12
 
 
@@ -31,16 +31,12 @@ def decode(messages: DataFrame) -> DataFrame:
     The reason is the first that fits of `bad_json`, `not_object`, `missing_field`, `bad_number` and
     `bad_time`. A sound message is parsed once; only a rejected one is parsed again, to tell why.
     """
-    return _judged(messages, _reject_reason(), ORDER_FIELDS)
+    return _judged(messages, ORDER_FIELDS)
 
 
 def decode_for_metrics(messages: DataFrame) -> DataFrame:
-    """`decode` with `day`, `hour` and `amount`, which are null in rejected rows and only there.
-
-    An amount beyond 64 bits is rejected as `bad_amount`, so that one message cannot stop a job for good.
-    """
-    reason = _reject_reason().when(F.col("amount").isNull(), "bad_amount")
-    return _judged(messages, reason, (*ORDER_FIELDS, *_DERIVED))
+    """`decode` with `day`, `hour` and the exact `amount`, which are null in rejected rows and only there."""
+    return _judged(messages, (*ORDER_FIELDS, *_DERIVED))
 
 
 def orders_in(messages: DataFrame) -> DataFrame:
@@ -76,13 +72,14 @@ def fail_on_reject(decoded: DataFrame) -> DataFrame:
 
 
 def enrich(orders: DataFrame) -> DataFrame:
-    """Add `day`, `hour` and `amount` to typed orders, and `is_valid` for those that the metrics can use."""
-    return _with_derived(orders).withColumn("is_valid", _all_present(map(F.col, _NEEDED_BY_METRICS)))
+    """Add `day`, `hour` and a 64-bit `amount` to typed orders, and `is_valid` for those that are complete."""
+    enriched = amounts.as_longs(_with_derived(orders))
+    return enriched.withColumn("is_valid", _all_present(map(F.col, (*_NEEDED_BY_METRICS, "amount"))))
 
 
 def valid(orders: DataFrame) -> DataFrame:
-    """The typed orders that the metrics can use, with `day`, `hour` and `amount`."""
-    return enrich(orders).where("is_valid").drop("is_valid")
+    """The typed orders that the metrics can use, with `day`, `hour` and the exact `amount`."""
+    return _with_derived(orders).where(_all_present(map(F.col, _NEEDED_BY_METRICS)))
 
 
 def with_instant(orders: DataFrame) -> DataFrame:
@@ -91,25 +88,26 @@ def with_instant(orders: DataFrame) -> DataFrame:
 
 
 def _amount() -> Column:
-    return F.try_multiply("quantity", "unit_price")
+    return amounts.product(F.col("quantity"), F.col("unit_price"))
 
 
 def _with_derived(orders: DataFrame) -> DataFrame:
     event_time = F.col("event_time")
-    return compute_once(orders, day=event_day(event_time), hour=event_hour(event_time), amount=_amount())
+    return compute_once(orders, day=event_day(event_time), hour=event_hour(event_time)).withColumn("amount", _amount())
 
 
 def _parsed(messages: DataFrame, schema: StructType) -> DataFrame:
     """The messages with their fields, which are all null unless `_is_typed`: an object that fits `schema`."""
     enclosed = compute_once(messages, _order=json_text.parse_enclosed(F.col("value"), schema))
     typed = enclosed.withColumn("_order", json_text.whole_object(F.col("_order")))
-    return _with_derived(typed.select(*messages.columns, "_order.*", F.col("_order").isNotNull().alias("_is_typed")))
+    fields = [f"_order.{name}" for name in schema.names]
+    return _with_derived(typed.select(*messages.columns, *fields, F.col("_order").isNotNull().alias("_is_typed")))
 
 
-def _judged(messages: DataFrame, reason: Column, fields: Sequence[str]) -> DataFrame:
+def _judged(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     is_order = F.col("reject_reason").isNull()
     kept = {"value": F.when(~is_order, F.col("value")), **{name: F.when(is_order, F.col(name)) for name in fields}}
-    judged = compute_once(_parsed(messages, ORDER), reject_reason=reason)
+    judged = compute_once(_parsed(messages, ORDER), reject_reason=_reject_reason())
     return judged.withColumns(kept).select(*messages.columns, *fields, "reject_reason")
 
 

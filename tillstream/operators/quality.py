@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import clock
+from tillstream.functions.amounts import as_longs
 from tillstream.functions.clock import micros, micros_between, period_number, utc_date
 from tillstream.operators import ordered, orders
 from tillstream.schema import COUNTER_LIFETIME, FLUSH_INTERVAL, MENU_CATEGORIES, ORDER_EVENT, ORDER_FIELDS
@@ -49,7 +50,7 @@ def redelivery_impact(valid_orders: DataFrame) -> DataFrame:
         F.sum(distinct * F.col("amount")).alias("clean_revenue"),
     )
     surplus = F.col("reported_revenue") - F.col("clean_revenue")
-    return totals.withColumn("inflation", F.try_divide(surplus, "clean_revenue"))
+    return as_longs(totals.withColumn("inflation", F.try_divide(surplus.cast("double"), "clean_revenue")))
 
 
 def expectations() -> dict[str, Column]:

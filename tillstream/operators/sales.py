@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import as_longs
 from tillstream.functions.clock import DAYS_PER_WEEK, week_start
 from tillstream.operators import ordered
+from tillstream.operators.skew import lookup
 from tillstream.schema import TOP_ITEMS
 from tillstream.workspace import materialize
 
@@ -48,7 +50,7 @@ def rollup(orders: DataFrame) -> DataFrame:
     scopes = [(F.col("category"), F.col("previous_in_category")), (F.lit(None).cast("string"), F.col("previous"))]
     shares = [share(grain, start, *scope) for grain, start in starts.items() for scope in scopes]
     daily = followed.groupBy("day", "category").agg(F.array(*shares).alias("shares")).select(F.inline("shares"))
-    return daily.groupBy("grain", "period_start", "category").agg(*sums, F.sum("buyers").alias("buyers"))
+    return as_longs(daily.groupBy("grain", "period_start", "category").agg(*sums, F.sum("buyers").alias("buyers")))
 
 
 def trend(orders: DataFrame) -> DataFrame:
@@ -61,13 +63,14 @@ def trend(orders: DataFrame) -> DataFrame:
     this_month = Window.partitionBy("category", F.trunc("day", "month")).orderBy("day")
     revenue = F.sum("revenue")
     week_before = F.coalesce(revenue.over(calendar.rangeBetween(-DAYS_PER_WEEK, -DAYS_PER_WEEK)), F.lit(0))
-    return daily.select(
+    compared = daily.select(
         "*",
-        (revenue.over(calendar.rangeBetween(1 - DAYS_PER_WEEK, 0)) / DAYS_PER_WEEK).alias("mean_7d"),
+        (revenue.over(calendar.rangeBetween(1 - DAYS_PER_WEEK, 0)) / float(DAYS_PER_WEEK)).alias("mean_7d"),
         week_before.alias("week_before"),
-        F.try_divide(F.col("revenue") - week_before, week_before).alias("growth"),
+        F.try_divide(F.col("revenue") - week_before, week_before.cast("double")).alias("growth"),
         revenue.over(this_month).alias("month_to_date"),
     )
+    return as_longs(compared)
 
 
 def weekly_leaders(orders: DataFrame, limit: int = TOP_ITEMS) -> DataFrame:
@@ -83,10 +86,10 @@ def weekly_leaders(orders: DataFrame, limit: int = TOP_ITEMS) -> DataFrame:
     # Inverting the bits reverses the order of quantities, and unlike a minus sign cannot overflow.
     standing = F.struct(F.bitwise_not("quantity"), "item_id")
     last_week = totals.withColumns({"week_start": F.date_add("week_start", DAYS_PER_WEEK), "standing": standing})
-    returning = last_week.join(leaders, [*chart, "item_id"], "left_semi")
+    returning = materialize(last_week.join(leaders, [*chart, "item_id"], "left_semi"), "returning")
+    rivals = last_week.select(*chart, F.col("standing").alias("rival"))
     places = (
-        last_week.select(*chart, F.col("standing").alias("rival"))
-        .join(returning, chart)
+        lookup(rivals, returning, chart, ["rival"], payload=F.octet_length("category") + 2 * F.octet_length("item_id"))
         .where(F.col("rival") <= F.col("standing"))
         .groupBy(*chart, "item_id")
         .agg(F.count("*").cast("int").alias("previous_position"))
@@ -99,7 +102,8 @@ def pareto(orders: DataFrame) -> DataFrame:
     """All items ranked by revenue, with the revenue and the share of the total that they reach together."""
     items = materialize(orders.groupBy("item_id").agg(F.sum("amount").alias("revenue")), "item-revenue")
     running = {"position": F.lit(1), "cumulative_revenue": F.col("revenue")}
-    share = F.try_divide("cumulative_revenue", items.agg(F.sum("revenue")).scalar())
-    return ordered.running_sums(items, [], [F.desc("revenue"), F.asc("item_id")], running).select(
-        "item_id", "position", "revenue", "cumulative_revenue", share.alias("cumulative_share")
+    share = F.try_divide("cumulative_revenue", items.agg(F.sum("revenue").cast("double")).scalar())
+    ranking = ordered.running_sums(items, [], [F.desc("revenue"), F.asc("item_id")], running)
+    return as_longs(
+        ranking.select("item_id", "position", "revenue", "cumulative_revenue", share.alias("cumulative_share"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import as_longs
 from tillstream.functions.clock import DAYS_PER_WEEK, week_start
 
 
@@ -21,7 +22,7 @@ def summary(orders: DataFrame) -> DataFrame:
     )
     is_day = F.col("day").isNotNull()
     most_then_least_id = F.struct(F.bitwise_not("quantity"), "item_id")
-    return parts.groupBy("user_id").agg(
+    users = parts.groupBy("user_id").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.count("day").alias("active_days"),
@@ -29,6 +30,7 @@ def summary(orders: DataFrame) -> DataFrame:
         F.sum(F.when(is_day, F.col("revenue"))).alias("revenue"),
         F.min(F.when(~is_day, most_then_least_id))["item_id"].alias("favourite_item"),
     )
+    return as_longs(users)
 
 
 def retention(orders: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def drift(versions: Views, fresh: Views) -> DataFrame:
 def compare(left: Views, right: Views, left_name: str, right_name: str, value_type: str) -> DataFrame:
     """The figures of two states of the views side by side, one row per key of either."""
     sides = [
-        views.figures(side).select(*COUNTER_KEY, F.col("value").cast(value_type).alias(name))
+        views.figures(side).select(*COUNTER_KEY, F.col("value").try_cast(value_type).alias(name))
         for side, name in ((left, left_name), (right, right_name))
     ]
     return union_all(sides).groupBy(*COUNTER_KEY).agg(*[F.max(name).alias(name) for name in (left_name, right_name)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,15 @@ def split(totals: DataFrame) -> Views:
 
 def current(versions: Views) -> Views:
     """Each key's newest version. A key that later runs did not write keeps its old one."""
-    return {metric: latest(rows, metric.key, VERSION) for metric, rows in versions.items()}
+    return {
+        metric: latest(rows.withColumn("_version", version_number()), metric.key, ["_version"]).drop("_version")
+        for metric, rows in versions.items()
+    }
+
+
+def version_number() -> Column:
+    """`updated_at` and then `run_id` as one number, by which Spark can aggregate without sorting."""
+    return F.unix_micros("updated_at").cast("decimal(18,0)") * Decimal(2**64) + F.col("run_id")
 
 
 def dim(metric: Metric) -> Column:
@@ -79,4 +88,4 @@ def register(versions: Views) -> None:
 
 
 def _totals() -> dict[str, Column]:
-    return {"revenue": F.sum("amount"), "quantity": F.sum("quantity"), "orders": F.count("order_id")}
+    return {"revenue": F.try_sum("amount"), "quantity": F.try_sum("quantity"), "orders": F.count("order_id")}

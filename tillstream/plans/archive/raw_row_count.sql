@@ -1,3 +1,3 @@
-SELECT source.dt AS dt, coalesce(reject_reason, if(amount IS NULL, 'bad_amount', 'counted')) AS outcome, count(*) AS line_count
+SELECT source.dt AS dt, coalesce(reject_reason, 'counted') AS outcome, count(*) AS line_count
 FROM {{decoded archive_lines}}
 GROUP BY ALL

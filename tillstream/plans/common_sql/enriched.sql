@@ -4,5 +4,5 @@ SELECT *,
             THEN try_cast(substr(event_time, 1, 10) AS DATE) END AS day,
        CASE WHEN regexp_full_match(substr(event_time, 12, 2), '[0-9]{2}')
             THEN try_cast(substr(event_time, 12, 2) AS INTEGER) END AS hour,
-       try_cast(quantity::HUGEINT * unit_price AS BIGINT) AS amount
+       quantity::HUGEINT * unit_price AS amount
 FROM $input

@@ -1,6 +1,6 @@
 -- Typed orders with their instant and arrival as microseconds since the epoch.
 SELECT *,
-       try_cast(quantity::HUGEINT * unit_price AS BIGINT) AS amount,
+       quantity::HUGEINT * unit_price AS amount,
        epoch_us(arrival_ts) AS arrival,
        make_timestamp(epoch_us(arrival_ts))::DATE AS arrival_day,
        CASE WHEN NOT starts_with(event_time, '0000') AND regexp_full_match(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.functions.amounts import EXACT
 from tillstream.functions.clock import micros, to_utc
 from tillstream.operators import views
 from tillstream.operators.frames import union_all
@@ -42,9 +43,9 @@ class ViewStore(Store):
         return {metric: snapshot.read(metric.view, metric.schema) for metric in METRICS}
 
     def exact_versions(self, snapshot: Snapshot | None = None) -> Views:
-        """`versions` with revenue as an integer."""
+        """`versions` with revenue as an exact amount."""
         stored = _stored(snapshot or self.snapshot())
-        exact = F.coalesce("exact_revenue", F.round("revenue").cast("long"))
+        exact = F.coalesce("exact_revenue", F.col("revenue").try_cast(EXACT))
         return {**stored, REVENUE: stored[REVENUE].withColumn("revenue", exact).drop("exact_revenue")}
 
     def last_run_id(self) -> int:
@@ -96,7 +97,7 @@ class ViewStore(Store):
 
 
 def _stored_schema(metric: Metric) -> StructType:
-    return StructType(metric.schema.fields + (struct_of(exact_revenue="long").fields if metric is REVENUE else []))
+    return StructType(metric.schema.fields + (struct_of(exact_revenue=EXACT).fields if metric is REVENUE else []))
 
 
 def _stored(snapshot: Snapshot) -> dict[Metric, DataFrame]:

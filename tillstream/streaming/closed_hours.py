@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.amounts import EXACT, as_longs
 from tillstream.functions.clock import HOUR, micros, period_start, plus
 from tillstream.operators import orders
 from tillstream.operators.frames import sum_or_zero, union_all
@@ -20,8 +21,8 @@ GRACE = timedelta(hours=2)
 CLOSED_TABLE, OPEN_TABLE, LATE_TABLE = "closed_hours", "open_hours", "late_orders"
 
 _HOUR = ("hour_start", "closes_at")
-_HOUR_TOTALS = struct_of(hour_start="timestamp", closes_at="timestamp", orders="long", revenue="long")
-_LATE_AMOUNTS = struct_of(hour_start="timestamp", closes_at="timestamp", amount="long")
+_HOUR_TOTALS = struct_of(hour_start="timestamp", closes_at="timestamp", orders="long", revenue=EXACT)
+_LATE_AMOUNTS = struct_of(hour_start="timestamp", closes_at="timestamp", amount=EXACT)
 
 
 def start_closing_hours(
@@ -49,7 +50,7 @@ def closed_hours(store: Store) -> DataFrame:
         ]
     )
     measures = ("orders", "revenue", "late_orders", "late_revenue")
-    return both.groupBy("hour_start").agg(*[sum_or_zero(name).alias(name) for name in measures])
+    return as_longs(both.groupBy("hour_start").agg(*[sum_or_zero(name).alias(name) for name in measures]))
 
 
 def _close(batch: DataFrame, commit: Commit) -> None:
@@ -65,7 +66,7 @@ def _close(batch: DataFrame, commit: Commit) -> None:
         seen_at.alias("seen_at"),
     )
     totals = union_all([commit.before.read(OPEN_TABLE, _HOUR_TOTALS), arrived]).groupBy(*_HOUR).agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.max("seen_at").alias("seen_at")
+        F.sum("orders").alias("orders"), F.try_sum("revenue").alias("revenue"), F.max("seen_at").alias("seen_at")
     )
     with cached(totals) as hours:
         _, (reached,) = side_by_side(

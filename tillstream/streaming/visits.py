@@ -32,7 +32,7 @@ def start_visits(
         F.min("instant").alias("first"),
         F.max("instant").alias("last"),
         F.count("*").alias("orders"),
-        F.sum("amount").alias("revenue"),
+        F.try_sum("amount").alias("revenue"),
     )
     return FRAGMENTS.start(fragments, store, interval)
 
@@ -49,7 +49,7 @@ def visits(store: Store) -> DataFrame:
             F.min("first").alias("visit_start"),
             F.max("last").alias("visit_end"),
             F.sum("orders").alias("orders"),
-            F.sum("revenue").alias("revenue"),
+            F.try_sum("revenue").try_cast("long").alias("revenue"),
         )
         .drop("visit")
     )
