@@ -75,3 +75,13 @@ def test_a_new_reader_finds_the_last_of_many_commits(store):
         with store.commit() as commit:
             commit.notes["number"] = number
         assert Store(store.spark, store.root).snapshot().notes == {"number": number}
+
+
+def test_a_table_of_many_commits_is_read_from_one_manifest_and_few_folders(store, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.store.FOLDERS_PER_MERGE", 3)
+    for value in range(30):
+        with store.commit() as commit:
+            commit.append("a", numbers(store, value))
+    reader = Store(store.spark, store.root)
+    assert rows(reader.read("a")) == [(value,) for value in range(30)]
+    assert (len(reader.snapshot().folders("a")), reader.manifest.cache_info().misses) == (4, 1)

@@ -15,7 +15,7 @@ COUNTER_TABLE = "counters"
 
 
 class CounterStore(Store):
-    """Readers see all counters of a micro-batch or none."""
+    """Readers see all counters of a micro-batch or none, and open only the folders of the days that they ask for."""
 
     def log(self) -> DataFrame:
         """Every published state; `operators.counters` reduces it to the current or the live ones."""
@@ -24,9 +24,10 @@ class CounterStore(Store):
     def import_log(self, log: DataFrame) -> None:
         """Append states that were published elsewhere."""
         with self.commit() as commit:
-            commit.append(COUNTER_TABLE, log.to(COUNTER))
+            commit.append(COUNTER_TABLE, log.to(COUNTER), partition_by=["day"])
 
     def compact(self, now: datetime | None = None) -> None:
         """Shrink the log to the counters that are live at `now`. No answer at or after `now` changes."""
         with self.commit() as commit:
-            commit.replace(COUNTER_TABLE, counters.live(commit.before.read(COUNTER_TABLE, COUNTER), to_utc(now)))
+            live = counters.live(commit.before.read(COUNTER_TABLE, COUNTER), to_utc(now))
+            commit.replace(COUNTER_TABLE, live, partition_by=["day"])

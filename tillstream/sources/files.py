@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 32
+
 
 class FileSystem:
     """The Hadoop file system that holds `root`. Nothing here replaces a file, or deletes one that it is given."""
@@ -60,13 +64,21 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def move_contents(self, source: str, target: str) -> None:
-        """Merge one folder tree into another. If interrupted, calling it again moves the rest."""
-        for name in self.names(source):
-            if self._hadoop.isDirectory(self._path(f"{target}/{name}")):
-                self.move_contents(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self.make_folder(target)
-                self.move(f"{source}/{name}", f"{target}/{name}")
+        """Merge one folder tree into another. If interrupted, calling it again moves the rest.
+
+        A folder that is new in the target moves whole, and the moves run side by side.
+        """
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda paths: self.move(*paths), list(self._moves(source, target))))
+
+    def _moves(self, source: str, target: str) -> Iterator[tuple[str, str]]:
+        names = self.names(source)
+        if names:
+            self.make_folder(target)
+        taken = set(self.names(target))
+        for name in names:
+            paths = f"{source}/{name}", f"{target}/{name}"
+            yield from self._moves(*paths) if name in taken else [paths]
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -2,7 +2,7 @@
 
 Spark writes the files; this module only decides when readers get to see them. Every commit writes into new
 folders, `<table>/commit=<id>`, and then creates one small numbered manifest, `_commits/<number>.json`.
-Readers follow the manifests, so a commit that died half-way is never seen and can simply be run again.
+The newest manifest names all current folders, so a commit that died half-way is never seen and can be run again.
 Files are never changed or removed, so a DataFrame read from a store stays valid while it moves on.
 
 A store takes one writer at a time and any number of readers.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
 from typing import Any
@@ -25,7 +25,13 @@ from tillstream.sources.files import FileSystem
 
 REJECTS_TABLE = "rejects"
 
-_CACHED_MANIFESTS = 4096
+# So many folders of like age are merged into one. Their number, and how often a row is rewritten, then grow with
+# the logarithm of the commits.
+FOLDERS_PER_MERGE = 16
+
+_CACHED_MANIFESTS = 8
+
+Reduce = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -62,8 +68,8 @@ class Store:
         """Publish everything written in the block at once, unless it raises or changes nothing."""
         commit = Commit(self, self.snapshot())
         yield commit
-        if commit.written or commit.tables != commit.before.tables or commit.notes != commit.before.notes:
-            manifest = {"id": commit.id, "written": commit.written, "tables": commit.tables, "notes": commit.notes}
+        if commit.tables != commit.before.tables or commit.notes != commit.before.notes:
+            manifest = {"tables": commit.tables, "notes": commit.notes}
             try:
                 self._files.create_text(self._manifest_path(commit.number), json.dumps(manifest))
             except FileExistsError as error:
@@ -86,9 +92,9 @@ class Store:
             unused += sorted(settled - set(snapshot.folders(table)))
         return unused
 
-    def folder(self, table: str, commit_id: str) -> str:
-        """Where one commit keeps its part of a table."""
-        return f"{self.root}/{table}/commit={commit_id}"
+    def folder(self, table: str, part: str) -> str:
+        """Where one part of a table lies."""
+        return f"{self.root}/{table}/commit={part}"
 
     def load(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Read some commit folders of a table as one scan."""
@@ -116,11 +122,8 @@ class Snapshot:
         self.notes: dict[str, Any] = store.manifest(number)["notes"]
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up a table: one per commit that wrote to it since it was last replaced."""
-        if table not in self.tables:
-            return []
-        manifests = map(self._store.manifest, range(self.tables[table]["since"], self.number + 1))
-        return [self._store.folder(table, manifest["id"]) for manifest in manifests if table in manifest["written"]]
+        """The folders that make up a table, oldest first."""
+        return [self._store.folder(table, part) for part, _ in self.tables.get(table, {}).get("parts", [])]
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """All rows of a table. With a `schema`, a table that does not exist yet reads as empty."""
@@ -136,21 +139,30 @@ class Commit:
         self._store = store
         self.before = before
         self.number = before.number + 1
-        self.id = f"{self.number:010d}-{uuid.uuid4().hex}"
         self.tables = dict(before.tables)
         self.notes = dict(before.notes)
-        self.written: list[str] = []
 
     def declare(self, table: str, schema: StructType) -> None:
-        """Create an empty table unless it exists."""
-        self.tables.setdefault(table, {"schema": schema.jsonValue(), "since": self.number})
+        """Create an empty table unless it exists. Its `parts` are names, each with how often it has been merged."""
+        self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": []})
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a table. Each partition value is gathered into few files, or split if it is large."""
-        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-        gathered.write.partitionBy(*partition_by).parquet(self._store.folder(table, self.id))
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), reduce: Reduce = lambda rows: rows
+    ) -> None:
+        """Add rows to a table. Each partition value is gathered into few files, or split if it is large.
+
+        Where earlier folders are due to be merged, `reduce` may drop the rows that others among them supersede.
+        """
         self.declare(table, rows.schema)
-        self.written.append(table)
+        while len(parts := self._parts(table)) >= FOLDERS_PER_MERGE and parts[-FOLDERS_PER_MERGE][1] == parts[-1][1]:
+            self.merge(table, FOLDERS_PER_MERGE, partition_by, reduce)
+        self._write(table, parts, rows, partition_by, merges=0)
+
+    def merge(self, table: str, folders: int, partition_by: Sequence[str], reduce: Reduce) -> None:
+        """Rewrite the newest `folders` of a table as one, with the rows that `reduce` keeps of them."""
+        older, merged = self._parts(table)[:-folders], self._parts(table)[-folders:]
+        rows = reduce(self._load(table, merged)).hint("rebalance")
+        self._write(table, older, rows, partition_by, merges=merged[0][1] + 1)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table. They may be computed from its earlier state."""
@@ -159,13 +171,21 @@ class Commit:
 
     def read(self, table: str) -> DataFrame:
         """A table as this commit will leave it."""
-        kept = self.before.folders(table) if self.tables[table]["since"] < self.number else []
-        return self._load(table, kept)
+        return self._load(table, self._parts(table))
 
     def added(self, table: str) -> DataFrame:
-        """Only the rows that this commit wrote to a table."""
-        return self._load(table, [])
+        """Only the rows that were last appended to a table."""
+        return self._load(table, self._parts(table)[-1:])
+
+    def _parts(self, table: str) -> list:
+        return self.tables[table]["parts"]
+
+    def _write(self, table: str, kept: list, rows: DataFrame, partition_by: Sequence[str], merges: int) -> None:
+        part = f"{self.number:010d}-{uuid.uuid4().hex}"
+        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        gathered.write.partitionBy(*partition_by).parquet(self._store.folder(table, part))
+        self.tables[table] = {**self.tables[table], "parts": [*kept, [part, merges]]}
 
-    def _load(self, table: str, kept: list[str]) -> DataFrame:
-        own = [self._store.folder(table, self.id)] if table in self.written else []
-        return self._store.load(table, kept + own, StructType.fromJson(self.tables[table]["schema"]))
+    def _load(self, table: str, parts: list) -> DataFrame:
+        folders = [self._store.folder(table, part) for part, _ in parts]
+        return self._store.load(table, folders, StructType.fromJson(self.tables[table]["schema"]))
