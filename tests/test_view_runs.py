@@ -1,9 +1,10 @@
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from tests.builders import add_archive_file, crash, event, frame, line, rows, utc
-from tillstream.jobs import handoff, view_runs
+from tillstream.jobs import archive_upkeep, handoff, view_runs
 from tillstream.jobs.view_runs import RunReport
 from tillstream.operators import orders, views
 from tillstream.schema import METRICS, ORDER_EVENT, QUANTITY, REVENUE
@@ -112,13 +113,49 @@ def test_a_backfill_opens_only_the_folders_that_hold_its_days(archive, root, sto
     view_runs.build(archive, store)
     spoil(other_days)
     import_items(store, *[(day, "i-1", 99, utc("2999-01-01"), 9) for day in (FRIDAY, SATURDAY)])
-    assert view_runs.backfill(archive.lines(), store, FRIDAY, FRIDAY).files == 2
+    assert view_runs.backfill(archive, store, FRIDAY, FRIDAY).files == 2
     assert items(store) == [(FRIDAY, "i-1", 2), (SATURDAY, "i-1", 99)]
 
 
+UPKEEP = {
+    "refresh": view_runs.refresh,
+    "follow": lambda archive, store: start_following(archive, store).awaitTermination(),
+    "backfill": lambda archive, store: view_runs.backfill(archive, store, FRIDAY, FRIDAY),
+}
+
+
+@pytest.mark.parametrize("keep_up", UPKEEP.values(), ids=list(UPKEEP))
+def test_upkeep_agrees_with_a_recompute_after_a_late_file_and_a_compaction(archive, root, store, tmp_path, keep_up):
+    add_archive_file(root, "2024-03-01 08", [line(quantity=2)])
+    view_runs.build(archive, store)
+    add_archive_file(root, "2024-03-09 08", [line(quantity=10)])
+    keep_up(archive, store)
+    assert items(store) == [(FRIDAY, "i-1", 12)]
+
+    compacted = Archive(archive.spark, str(tmp_path / "compacted"))
+    archive_upkeep.compact(archive.lines(), compacted)
+    add_archive_file(tmp_path / "compacted", "2024-03-10 08", [line(quantity=100)])
+    keep_up(compacted, store)
+    assert items(store) == [(FRIDAY, "i-1", 112)]
+    assert view_runs.refresh(compacted, store) == []
+
+
+def test_a_backlog_of_several_runs_lists_the_archive_once(archive, root, store):
+    add_archive_file(root, "2024-03-01 08", [line(quantity=4, unit_price=2**62)])
+    view_runs.build(archive, store)
+    for name in ("with blank%20.gz", "with[1]{2}.gz"):
+        file = add_archive_file(root, "2024-03-01 09", [line(unit_price=1)])
+        file.rename(file.with_name(name))
+    with patch.object(archive, "_scan", wraps=archive._scan) as scan:
+        assert len(view_runs.refresh(archive, store, files_per_run=1)) == 2
+    assert [len(call.args[2]) for call in scan.call_args_list[1:]] == [1, 1]
+    assert rows(views.current(store.exact_versions())[REVENUE], "revenue", "orders") == [(2**64 + 2, 3)]
+    assert view_runs.refresh(archive, store) == []
+
+
 def test_a_backfill_refuses_a_range_without_days(archive, store):
     with pytest.raises(ValueError):
-        view_runs.backfill(archive.lines(), store, SATURDAY, FRIDAY)
+        view_runs.backfill(archive, store, SATURDAY, FRIDAY)
 
 
 def test_the_follower_takes_over_from_a_build_survives_a_crash_and_compacts(archive, root, store):

@@ -16,7 +16,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import to_day
+from tillstream.functions.clock import among_days, few_days, to_day
 from tillstream.operators import orders, views
 from tillstream.operators.frames import sum_or_zero
 from tillstream.schema import Metric
@@ -49,7 +49,13 @@ class RunReport:
 
 def build(archive: Archive, store: ViewStore, strict: bool = False) -> RunReport:
     """Compute the views from the whole archive and upsert them as a new run."""
-    with store.commit() as commit, _one_pass(archive.lines()) as (totals, report):
+    with store.commit() as commit:
+        return rebuild(archive, store, commit, strict)
+
+
+def rebuild(archive: Archive, store: ViewStore, commit: Commit, strict: bool = False) -> RunReport:
+    """`build` within a commit that is already open."""
+    with _one_pass(archive.lines()) as (totals, report):
         if strict and report.rejected:
             raise RejectedLinesError(f"{report.rejected} of {report.lines} lines are not valid orders")
         if report.files:
@@ -67,36 +73,42 @@ def recompute(archive: Archive, store: ViewStore, strict: bool = False) -> tuple
     return build(archive, store, strict), store.compact()
 
 
-def backfill(lines: DataFrame, store: ViewStore, first_day: date | str, last_day: date | str) -> RunReport:
-    """Recompute the event days from `first_day` to `last_day` inclusive, and leave all other days alone.
+def backfill(archive: Archive, store: ViewStore, first_day: date | str, last_day: date | str) -> RunReport:
+    """Recompute the event days from `first_day` to `last_day` inclusive, from whichever folders hold them.
 
-    `lines` must hold every archived order of those days, whichever folders they lie in. If the store keeps
-    track of files, only the folders known to hold those days are opened, and files that it does not cover yet
-    are left for the next refresh, which adds them whole.
+    A store that keeps track of files is refreshed first, so that late orders count and are not added again later.
+    Then only the folders known to hold those days are opened.
     """
-    first_day, last_day = to_day(first_day), to_day(last_day)
-    if first_day > last_day:
-        raise ValueError(f"the range {first_day} to {last_day} holds no day")
-    with store.commit() as commit:
-        if COVERED_TABLE in commit.tables:
-            lines = _holding_days(lines, commit.before.read(COVERED_TABLE), first_day, last_day)
-        with _one_pass(lines) as (totals, report):
-            if report.files:
-                in_range = totals.where(F.col("day").between(first_day, last_day))
-                side_by_side(
-                    store.spark,
-                    lambda: store.add_run(commit, views.split(in_range)),
-                    lambda: commit.replace(BACKFILL_REJECTS_TABLE, _rejects(totals)),
-                )
+    days = _checked_range(first_day, last_day)
+    if COVERED_TABLE not in store.snapshot().tables:
+        return recompute_days(archive.lines(), store, *days)
+    refresh(archive, store)
+    return recompute_days(_holding_days(archive.lines(), store.read(COVERED_TABLE), *days), store, *days)
+
+
+def recompute_days(lines: DataFrame, store: ViewStore, first_day: date | str, last_day: date | str) -> RunReport:
+    """Upsert the totals that archive `lines` give for a range of event days, and leave all other days alone."""
+    first_day, last_day = _checked_range(first_day, last_day)
+    with store.commit() as commit, _one_pass(lines) as (totals, report):
+        if report.files:
+            in_range = totals.where(F.col("day").between(first_day, last_day))
+            side_by_side(
+                store.spark,
+                lambda: store.add_run(commit, views.split(in_range)),
+                lambda: commit.replace(BACKFILL_REJECTS_TABLE, _rejects(totals)),
+            )
     return report
 
 
 def refresh(archive: Archive, store: ViewStore, files_per_run: int = FILES_PER_REFRESH_RUN) -> list[RunReport]:
-    """Add the files that the views do not cover yet, opening no others. A backlog takes several runs."""
-    snapshot = store.snapshot()
-    if COVERED_TABLE not in snapshot.tables:
+    """Add the files that the views do not cover yet, opening no others. A backlog takes several runs.
+
+    The archive is listed once. If it was rewritten, as by a compaction, the views are built anew instead.
+    """
+    snapshot, files = store.snapshot(), archive.files()
+    if COVERED_TABLE not in snapshot.tables or was_rewritten(files, snapshot):
         return [build(archive, store)]
-    new_files = not_covered(archive.files(), snapshot).select("path").hint("rebalance").toLocalIterator()
+    new_files = not_covered(files, snapshot).select("path").hint("rebalance").toLocalIterator()
     reports = []
     while paths := [row.path for row in islice(new_files, files_per_run)]:
         with store.commit() as commit:
@@ -104,6 +116,11 @@ def refresh(archive: Archive, store: ViewStore, files_per_run: int = FILES_PER_R
     return reports
 
 
+def was_rewritten(files: DataFrame, snapshot: Snapshot) -> bool:
+    """Whether a covered file is gone from `files`. Its lines may then lie in a new one, and must not be added again."""
+    return not snapshot.read(COVERED_TABLE, FILE).join(files, FILE.names, "left_anti").isEmpty()
+
+
 def tidy(store: ViewStore) -> None:
     """Fold what many small runs left behind: one version per key, and one list of covered files."""
     store.compact()
@@ -126,9 +143,8 @@ def absorb(lines: DataFrame, store: ViewStore, commit: Commit) -> RunReport:
         if report.files:
             updated = views.split(totals)
             if "first_covering_run" in commit.notes:
-                # Distinct dates are bounded by the calendar; as literals they prune the stored partitions.
-                days = [row.day for row in totals.select("day").dropna().distinct().collect()]
-                counted = F.col("day").isin(days) & (F.col("run_id") >= commit.notes["first_covering_run"])
+                (days,) = totals.agg(few_days()).first()
+                counted = among_days(days) & (F.col("run_id") >= commit.notes["first_covering_run"])
                 versions = store.exact_versions(commit.before)
                 stored = views.current({metric: rows.where(counted) for metric, rows in versions.items()})
                 updated = {metric: _added(metric, fresh, stored[metric]) for metric, fresh in updated.items()}
@@ -154,6 +170,12 @@ def _one_pass(lines: DataFrame) -> Iterator[tuple[DataFrame, RunReport]]:
         yield totals, report
 
 
+def _checked_range(first_day: date | str, last_day: date | str) -> tuple[date, date]:
+    if to_day(first_day) > to_day(last_day):
+        raise ValueError(f"the range {first_day} to {last_day} holds no day")
+    return to_day(first_day), to_day(last_day)
+
+
 def _sources(totals: DataFrame) -> DataFrame:
     rows = totals.dropna(subset="file_name").select(*_SOURCE, "row_count")
     return rows.withColumnsRenamed({"archive_hour": "hour", "row_count": "lines"})
@@ -178,5 +200,6 @@ def _holding_days(lines: DataFrame, covered: DataFrame, first_day: date, last_da
 
 def _added(metric: Metric, fresh: DataFrame, stored: DataFrame) -> DataFrame:
     before = stored.select(*metric.key, F.struct(*metric.measures).alias("before"))
-    sums = {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in metric.measures}
+    earlier = F.col("before")
+    sums = {name: F.try_add(name, F.when(earlier.isNull(), 0).otherwise(earlier[name])) for name in metric.measures}
     return fresh.join(before, metric.key, "left").withColumns(sums).drop("before")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import as_longs
 from tillstream.jobs import view_runs
 from tillstream.operators import archive_audit, requests, view_audit, views
 from tillstream.plans import scratch, timeline
@@ -115,7 +116,7 @@ def stream_view_upsert(
     start_following(archive, store, max_files=half).awaitTermination()
     archive.add(newer)
     start_following(archive, store).awaitTermination()
-    return views.figures(_exact_totals(store))
+    return as_longs(views.figures(_exact_totals(store)))
 
 
 def backfill_views(
@@ -127,7 +128,7 @@ def backfill_views(
     """Recompute a range of days into the stored views; every key's figure before and after."""
     store = scratch.restored_views(spark, data_dir)
     before = views.current(store.versions())
-    view_runs.backfill(read_table(spark, data_dir, "archive_lines"), store, first_day, last_day)
+    view_runs.recompute_days(read_table(spark, data_dir, "archive_lines"), store, first_day, last_day)
     return view_audit.compare(before, views.current(store.versions()), "old_value", "value", "double")
 
 

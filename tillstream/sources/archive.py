@@ -5,6 +5,7 @@ Folders go by the time of the flush, not of the order, so any folder can hold or
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -26,6 +27,7 @@ LINES_PER_FILE = 100_000
 
 # Parts of one folder that meet in a task share a file, but no more than this many.
 _PARTS_PER_FILE = 3
+_BROADCAST_FOLDERS = 200_000
 _TEXT = struct_of(value="string")
 _BINARY_FILE = struct_of(path="string", modificationTime="timestamp", length="long", content="binary")
 _READ_OPTIONS = {"pathGlobFilter": "*.gz", "lineSep": "\n"}
@@ -41,20 +43,16 @@ class Archive:
         self._files = FileSystem(spark, self.root)
 
     def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """Every line as `(dt, hour, file_name, value)`; with `paths` from `files`, only those are opened."""
-        stored = self._scan("text", _TEXT)
-        if stored is None:
-            return empty(self.spark, LINE)
-        if paths is not None:
-            stored = stored.where(F.col("_metadata.file_path").isin(list(paths)))
-        return _with_file_name(stored)
+        """Every line as `(dt, hour, file_name, value)`; with `paths` from `files`, only those are looked at."""
+        stored = self._scan("text", _TEXT, paths)
+        return empty(self.spark, LINE) if stored is None else _with_file_name(stored)
 
     def files(self) -> DataFrame:
         """Every file as `(dt, hour, file_name, path)`, without opening any."""
         listed = self._scan("binaryFile", _BINARY_FILE)
         if listed is None:
             return empty(self.spark, FILE).withColumn("path", F.lit(""))
-        return listed.select(*FOLDER, "_metadata.file_name", F.col("_metadata.file_path").alias("path"))
+        return listed.select(*FOLDER, "_metadata.file_name", "path")
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The lines of each file once, as files appear, however old their modification time is."""
@@ -78,8 +76,9 @@ class Archive:
         columns, into one part per `lines_per_file`: a quiet hour is one file, and a busy one many.
         """
         parts = floor_div(F.count("*") - 1, lines_per_file) + 1
-        # At most one row per hour of history, and at most one per `lines_per_file` lines.
-        busy = F.broadcast(lines.groupBy(*FOLDER).agg(parts.alias("parts")).where(F.col("parts") > 1))
+        busy = lines.groupBy(*FOLDER).agg(parts.alias("parts")).where(F.col("parts") > 1)
+        if len(few := busy.limit(_BROADCAST_FOLDERS + 1).toArrow()) <= _BROADCAST_FOLDERS:
+            busy = F.broadcast(lines.sparkSession.createDataFrame(few))
         part = F.pmod(F.xxhash64(*lines.columns), F.col("parts"))
         dealt = lines.join(busy, list(FOLDER), "left").repartition(task_count(self.spark), *FOLDER, part)
         name = uuid.uuid4().hex
@@ -95,12 +94,13 @@ class Archive:
         """Move staged files into the archive. Repeating it, also after a failure, adds no file twice."""
         self._files.move_contents(self.staged(name).path, self.path)
 
-    def _scan(self, source: str, contents: StructType) -> DataFrame | None:
+    def _scan(self, source: str, contents: StructType, paths: Sequence[str] | None = None) -> DataFrame | None:
         """The archive as a Spark source reads it, with `dt` and `hour` as text; None if it has no file."""
         if not self._files.exists(self.path):
             return None
         schema = StructType([*(FILE[name] for name in FOLDER), *contents])
-        scan = self.spark.read.load(self.path, source, schema, **_READ_OPTIONS)
+        patterns = self.path if paths is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        scan = self.spark.read.load(patterns, source, schema, basePath=self.path, **_READ_OPTIONS)
         # Spark moves the folder columns to the end, but only if it found a file to take them from.
         return None if scan.columns == schema.names else scan
 

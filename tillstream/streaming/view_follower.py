@@ -28,10 +28,14 @@ def start_following(
 
     The views are the job's state. Files that a batch run has already covered are passed over, so the job
     can take over from one. As the store's only writer, the job also compacts it, every `tidy_after` runs.
+    If the archive was rewritten, as by a compaction, the views are built anew.
     """
 
     def absorb(lines: DataFrame, commit: Commit) -> None:
-        view_runs.absorb(view_runs.not_covered(lines, commit.before), store, commit)
+        if view_runs.was_rewritten(archive.files(), commit.before):
+            view_runs.rebuild(archive, store, commit)
+        else:
+            view_runs.absorb(view_runs.not_covered(lines, commit.before), store, commit)
 
     def tidy_if_due() -> None:
         if len(store.snapshot().folders(view_runs.COVERED_TABLE)) > tidy_after:
