@@ -3,9 +3,9 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
-from pyspark.errors import PythonException
 
 from tests.builders import crash, frame, line, rows, send, utc
+from tillstream.functions.amounts import EXACT
 from tillstream.operators import counters, expiry
 from tillstream.schema import COUNTER, struct_of
 from tillstream.sources.counter_store import CounterStore
@@ -44,10 +44,12 @@ def test_lives_equal_a_replay_one_by_one(spark, configure, lifetime_micros, rows
     assert rows(found) == lives_one_by_one(increments, lifetime)
 
 
-def test_a_total_beyond_64_bits_is_an_error_and_not_a_wrong_number(spark):
-    increments = frame(spark, INCREMENT, [("a", at("08:00"), 2**62), ("a", at("09:00"), 2**62)])
-    with pytest.raises(PythonException, match="does not fit"):
-        expiry.lives(increments, ["key"], ["value"], timedelta(hours=2)).collect()
+def test_a_total_is_exact_or_null_and_never_a_wrong_number(spark):
+    parts = {"wide": [2**62, 2**62], "too wide": [9 * 10**37] * 2, "unknown": [None, 1]}
+    increments = [(key, at(clock), value) for key in parts for clock, value in zip(["08:00", "09:00"], parts[key])]
+    table = frame(spark, struct_of(key="string", arrival_ts="timestamp", value=EXACT), increments)
+    totals = dict(rows(expiry.lives(table, ["key"], ["value"], timedelta(hours=2)), "key", "value"))
+    assert totals == {"wide": 2**63, "too wide": None, "unknown": None}
 
 
 @pytest.fixture
@@ -99,6 +101,35 @@ def test_an_overtaken_order_counts_when_it_is_seen(store, count):
     assert item_counters(store) == [("i-1", 3, at("13:00")), ("i-2", 1, at("13:00"))]
 
 
+def test_a_counter_that_overflows_is_reported_and_stops_no_other(store, count):
+    def revenue():
+        return rows(counters.current(store.log()).where("metric = 'revenue'"), "dim", "value")
+
+    count(("08:00", line(unit_price=2**63 - 1)), ("08:01", line()), ("08:02", line(category="drink")))
+    assert (revenue(), item_counters(store)) == ([("drink", 100), ("meal", None)], [("i-1", 3, at("10:00"))])
+    assert rows(store.read(REJECTS_TABLE), "value", "reject_reason") == [
+        ('{"metric":"revenue","day":"2024-03-01","dim":"meal"}', "total_overflow")
+    ]
+    count(("10:00", line()))
+    assert revenue() == [("drink", 100), ("meal", 100)]
+
+
+def test_a_micro_batch_carries_only_the_counters_that_it_touches(store, count, monkeypatch):
+    count(*[("08:00", line(item_id=f"i-{number}")) for number in range(50)])
+    carried, advance = [], counters.advance
+    monkeypatch.setattr(counters, "advance", lambda state, *rest: carried.append(state) or advance(state, *rest))
+    count(("08:01", line()))
+    assert [rows(state, "dim") for state in carried] == [[("08",), ("i-1",), ("meal",)]]
+
+
+def test_expired_counters_stay_unless_they_are_to_be_forgotten(store, count, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AFTER", 1)
+    monkeypatch.setattr("tillstream.sources.store.FOLDERS_PER_MERGE", 2)
+    for clock in ("01:00", "05:00", "09:00"):
+        count((clock, line(item_id=clock)))
+    assert [item for item, *_ in item_counters(store)] == ["01:00", "05:00", "09:00"]
+
+
 def test_a_long_log_sheds_its_expired_counters(store, count, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER", 1)
     count(("08:00", line(item_id="expires")), ("09:00", line(item_id="stays")), forget_expired=True)

@@ -2,20 +2,18 @@
 
 import time
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.builders import add_file, crash, event, frame, rows, utc
 from tillstream.operators import counters
 from tillstream.schema import ORDER_EVENT, QUANTITY
-from tillstream.session import DEFAULT_SETTINGS
 from tillstream.sources.counter_store import CounterStore
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import stream_parquet
 from tillstream.streaming import closed_hours, dedupe, runner, totals, visits
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
 
 def at(clock):
     return utc(f"2024-03-01T{clock}")
@@ -53,8 +51,7 @@ def test_a_micro_batch_under_way_is_finished_before_its_query_stops(spark, store
     assert store.read("copies").count() == 1
 
 
-def test_running_totals_take_any_late_order_and_count_a_retry_once(store, feed, configure):
-    configure(STATE_STORE, DEFAULT_SETTINGS[STATE_STORE])
+def test_running_totals_take_any_late_order_and_count_a_retry_once(store, feed):
     feed(totals.start_running_totals, event("08:00:00"), event("08:00:00", event_time="2099-01-01T00:00:00Z"))
     with crash(FileSystem, "create_text", after=True):
         feed(totals.start_running_totals, event("08:00:00", quantity=10))
@@ -63,6 +60,24 @@ def test_running_totals_take_any_late_order_and_count_a_retry_once(store, feed,
     assert rows(items, "day", "value") == [(date(2024, 3, 1), 111), (date(2099, 1, 1), 1)]
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, store, feed):
+    feed(visits.start_visits, event("08:00:00"))
+    assert "RocksDB" in Path(store.root, "_checkpoint", "offsets", "0").read_text()
+    assert not any(spark.conf.get(key, None) for key in runner.STATE_SETTINGS)
+
+
+def test_merging_a_log_drops_superseded_rows_and_leaves_older_days_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.store.FOLDERS_PER_MERGE", 3)
+    log, oldest_folders = runner.KeyedLog("totals", ["day"], partition_by=["day"]), []
+    for batch_id, day in enumerate([1, 1, 1, 2, 2, 2, 2]):
+        with store.commit() as commit:
+            commit.notes["batch_id"] = batch_id
+            log.publish(commit, spark.sql(f"SELECT {day} AS day, {batch_id} AS value"))
+        oldest_folders.append(store.snapshot().folders(log.table)[0])
+    assert len(set(oldest_folders[3:])) == 1
+    assert rows(store.read(log.table), "day", "value") == [(1, 2), (2, 5), (2, 6)]
+
+
 def test_a_refund_pushes_a_best_seller_out_again(spark, store, feed):
     stored = frame(spark, QUANTITY.schema, [(date(2024, 3, 1), "stored", 3, at("07:00"), 1)])
 

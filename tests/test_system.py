@@ -1,10 +1,13 @@
 from datetime import timedelta
+from itertools import pairwise
 
 from tests.builders import line, rows, send, utc
 from tests.sql_check import sql_rows
 from tillstream.plans.serving.queries import live_dashboard_refresh
 from tillstream.schema import QUANTITY
 from tillstream.sources.topic import FolderTopic
+from tillstream.streaming.dashboard import SERIES_TABLE
+from tillstream.streaming.runner import running, wait_for
 from tillstream.system import OrderAnalytics
 
 SERIES_WHEN_CAUGHT_UP = """
@@ -35,6 +38,16 @@ def test_both_streams_keep_running_as_messages_arrive(spark, tmp_path):
     assert rows(system.metrics(now=utc("2024-03-01T09:00")).table(QUANTITY), "item_id", "quantity") == [("i-1", 3)]
 
 
+def test_the_dashboard_is_refreshed_once_in_every_interval(spark, tmp_path):
+    system = OrderAnalytics(spark, FolderTopic(str(tmp_path / "topic")), str(tmp_path / "system"))
+    with running(system.start_dashboard(timedelta(seconds=4), keep_history=True)) as query:
+        wait_for(query, lambda: len(query.recentProgress) >= 4)
+    moments = rows(system.board.read(SERIES_TABLE).select("refreshed_at").distinct())
+    # The first refresh does not wait for the clock, and may run into the next interval.
+    intervals = [moment.timestamp() // 4 for (moment,) in moments[1:]]
+    assert {later - earlier for earlier, later in pairwise(intervals)} == {1}
+
+
 def test_the_dashboard_is_refreshed_whole_while_the_other_jobs_run(spark, awkward_dir):
     board = live_dashboard_refresh(spark, awkward_dir, interval=timedelta(seconds=2))
     hours_per_refresh = rows(board.where("metric = 'orders'").groupBy("refresh").count())

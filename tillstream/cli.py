@@ -72,6 +72,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "once": {"action": "store_true", "help": "work off what is waiting, then end"},
     "strict": {"action": "store_true", "help": "fail on a rejected message instead of setting it aside"},
     "from_start": {"action": "store_true", "help": "on the first start, also count what the topic already holds"},
+    "forget_expired": {"action": "store_true", "help": "let the counter log shed the counters that have expired"},
 }
 
 

@@ -85,11 +85,12 @@ def count(
     interval: timedelta = REFRESH_INTERVAL,
     once: bool = False,
     from_start: bool = False,
+    forget_expired: bool = False,
 ) -> None:
     """Keep the live counters from the topic. The first start begins at the topic's end."""
     store, skip_before = CounterStore(spark, counters), None if from_start else to_utc()
     trigger = None if once else interval
-    start_counters(topic, store, lifetime, trigger, skip_before, forget_expired=True).awaitTermination()
+    start_counters(topic, store, lifetime, trigger, skip_before, forget_expired).awaitTermination()
 
 
 def create_views(spark: SparkSession, views: str, data: str | None = None) -> None:
@@ -124,8 +125,8 @@ def follow(
 
 
 def backfill(spark: SparkSession, archive: str, views: str, first_day: date, last_day: date) -> None:
-    """Recompute one range of event days and leave all others alone."""
-    view_runs.backfill(Archive(spark, archive).lines(), ViewStore(spark, views), first_day, last_day)
+    """Recompute one range of event days, late orders included."""
+    view_runs.backfill(Archive(spark, archive), ViewStore(spark, views), first_day, last_day)
 
 
 def compact_views(spark: SparkSession, views: str) -> None:
@@ -194,9 +195,10 @@ def run(
     lifetime: timedelta = COUNTER_LIFETIME,
     once: bool = False,
     now: datetime | None = None,
+    forget_expired: bool = False,
 ) -> DataFrame:
     """Run the whole system: archive and count the topic, recompute the views, and keep the dashboard fresh."""
-    system = OrderAnalytics(spark, topic, root, lifetime)
+    system = OrderAnalytics(spark, topic, root, lifetime, forget_expired)
     system.catch_up()
     system.recompute()
     if not once:

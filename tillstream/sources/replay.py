@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream.functions.clock import micros
+from tillstream.operators.ordered import range_number
 from tillstream.sources.files import FileSystem
 from tillstream.sources.tables import stream_parquet
-from tillstream.workspace import SHUFFLE_PARTITIONS, new_folder, task_count
+from tillstream.workspace import SHUFFLE_PARTITIONS, new_folder, task_count, with_settings
 
 Job = Callable[[DataFrame], StreamingQuery]
 
 MIN_SLICES = 3
-MAX_SLICES = 256
 # A micro-batch is sized by the cluster, so that a core's share of it, and of a job's state, fits in memory.
 ROWS_PER_CORE = 500_000
 MIN_ROWS_PER_FILE = 10_000
@@ -46,7 +45,7 @@ class Replay:
         self._files = FileSystem(self._spark, root)
 
         share_of_a_core = math.ceil(rows.count() / self._spark.sparkContext.defaultParallelism)
-        by_size = min(math.ceil(share_of_a_core / ROWS_PER_CORE), MAX_SLICES)
+        by_size = math.ceil(share_of_a_core / ROWS_PER_CORE)
         if stop is None:
             cuts = _even_cuts(rows, max(by_size, MIN_SLICES))
         else:
@@ -55,8 +54,7 @@ class Replay:
         self._slices_to_stop = self._slices if stop is None else cuts.index(micros(stop)) + 1
         self._released = 0
 
-        before_cut = [F.when(F.unix_micros("arrival_ts") < cut, number) for number, cut in enumerate(cuts)]
-        sliced = rows.withColumn("slice", F.coalesce(*before_cut, F.lit(len(cuts))))
+        sliced = rows.withColumn("slice", range_number(F.unix_micros("arrival_ts"), cuts, "long"))
         rows_per_file = max(share_of_a_core // self._slices, MIN_ROWS_PER_FILE)
         sliced.write.partitionBy("slice").option("maxRecordsPerFile", rows_per_file).parquet(self._waiting)
         if not self._files.names(self._waiting):
@@ -96,11 +94,12 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, start: Job,
     If the order does not matter and the table has many files, it is streamed where it lies.
     """
     files, size = FileSystem(spark, path).usage(path)
+    # Spark cannot merge state partitions as it does a batch job's, and saves each one in every micro-batch.
+    useful = max(math.ceil(size / BYTES_PER_STATE_PARTITION), spark.sparkContext.defaultParallelism)
+    few_partitions = {SHUFFLE_PARTITIONS: min(int(spark.conf.get(SHUFFLE_PARTITIONS)), useful)}
 
     def catch_up(stream: DataFrame) -> None:
-        with _state_partitions_at_most(spark, math.ceil(size / BYTES_PER_STATE_PARTITION)):
-            query = start(stream)
-        query.awaitTermination()
+        start(with_settings(stream, few_partitions)).awaitTermination()
 
     if in_arrival_order or files <= MIN_SLICES:
         replay = Replay(spark.read.schema(schema).parquet(path))
@@ -109,21 +108,6 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, start: Job,
         catch_up(stream_parquet(spark, path, schema, min(math.ceil(size / MIN_SLICES), largest_batch(spark))))
 
 
-@contextmanager
-def _state_partitions_at_most(spark: SparkSession, wanted: int) -> Iterator[None]:
-    """Give a query that starts in the block no more state partitions than its data and the cores can use.
-
-    Spark cannot merge them as it does a batch job's, and saves each one in every micro-batch. A query
-    copies the session's settings when it starts, so the session gets its own value back at once.
-    """
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), max(wanted, spark.sparkContext.defaultParallelism)))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
-
-
 def _even_cuts(rows: DataFrame, slices: int) -> list[int]:
     """The arrival times, in microseconds, that divide the rows into slices of about equal size."""
     if slices <= 1:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.clock import micros, period_number, plus
 from tillstream.operators.frames import union_all
+from tillstream.operators.skew import broadcast_if_small
 from tillstream.schema import ORDER, ORDER_EVENT, ORDER_FIELDS, struct_of
 from tillstream.sources.store import Commit, Store
 from tillstream.streaming.runner import KeyedLog, arrival_clock, start_commits
@@ -55,7 +56,9 @@ def _pass_on(batch: DataFrame, commit: Commit, memory: timedelta) -> None:
     commit.notes["clock"] = last
 
     has_id = F.col("order_id").isNotNull()
-    passed = union_all([_first_copies(arrived.where(has_id), remembered, memory), arrived.where(~has_id)])
+    ids = broadcast_if_small(arrived.where(has_id).select("order_id").distinct(), F.octet_length("order_id"))
+    namesakes = remembered.join(ids, "order_id", "left_semi")
+    passed = union_all([_first_copies(arrived.where(has_id), namesakes, memory), arrived.where(~has_id)])
     recent = arrived.where(has_id & can_still_match()).groupBy(*ORDER_FIELDS).agg(F.max("seen_at").alias("seen_at"))
     side_by_side(
         batch.sparkSession,

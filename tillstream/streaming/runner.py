@@ -15,9 +15,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.operators.frames import latest
 from tillstream.sources.store import Commit, Store
+from tillstream.workspace import with_settings
 
 BEFORE_FIRST_BATCH = -1
-COMPACT_AFTER = 24
+COMPACT_AFTER = 12
+
+# An aggregation's state grows with history, so it is kept off the heap unless the session has chosen otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _POLL_SECONDS = 0.05
 
@@ -87,29 +96,34 @@ def start_commits(
                 write(batch, commit)
         after_commit()
 
+    if output_mode != "append":
+        conf = stream.sparkSession.conf
+        stream = with_settings(stream, {key: conf.get(key, default) for key, default in STATE_SETTINGS.items()})
     return triggered(stream, f"{store.root}/_checkpoint", interval).outputMode(output_mode).foreachBatch(handle).start()
 
 
 @dataclass(frozen=True)
 class KeyedLog:
-    """A table to which each micro-batch appends the rows that it changed. A key's newest row is current."""
+    """A table to which each micro-batch appends the rows that it changed. A key's newest row is current.
+
+    Superseded rows go when the store merges recent folders, which leaves older history where it is.
+    """
 
     table: str
     key: Sequence[str]
+    partition_by: Sequence[str] = ()
 
     def start(self, aggregation: DataFrame, store: Store, interval: timedelta | None) -> StreamingQuery:
         """Publish the rows of a streaming aggregation whenever they change."""
         return start_commits(aggregation, store, lambda rows, commit: self.publish(commit, rows), interval, "update")
 
     def publish(self, commit: Commit, changed: DataFrame, keep: Column | None = None) -> None:
-        """Append `changed`. A long log is rewritten instead, as its current rows that satisfy `keep`."""
+        """Append `changed`. With `keep`, the whole log is at times cut down to the current rows that satisfy it."""
+        if keep is not None and (folders := len(commit.before.folders(self.table))) >= COMPACT_AFTER:
+            commit.merge(self.table, folders, self.partition_by, lambda log: self.newest(log).where(keep))
         batch_id = commit.notes.get("batch_id", BEFORE_FIRST_BATCH)
         rows = changed.withColumns({"batch_id": F.lit(batch_id).cast("long"), "written_at": F.current_timestamp()})
-        if len(commit.before.folders(self.table)) < COMPACT_AFTER:
-            commit.append(self.table, rows)
-        else:
-            compacted = self.newest(commit.before.read(self.table).unionByName(rows))
-            commit.replace(self.table, compacted if keep is None else compacted.where(keep))
+        commit.append(self.table, rows, self.partition_by, self.newest)
 
     def current(self, store: Store) -> DataFrame:
         """The current row of every key, without the log's own columns."""

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import micros, to_utc
+from tillstream.functions.clock import among_days, few_days, micros, to_utc
 from tillstream.operators import counters, orders
+from tillstream.operators.frames import union_all
+from tillstream.operators.skew import broadcast_if_small
 from tillstream.schema import COUNTER, COUNTER_KEY, COUNTER_LIFETIME
 from tillstream.sources.counter_store import COUNTER_TABLE, CounterStore
 from tillstream.sources.store import REJECTS_TABLE, Commit
 from tillstream.sources.topic import Topic
 from tillstream.streaming.runner import KeyedLog, arrival_clock, start_commits
-from tillstream.workspace import cached, side_by_side
+from tillstream.workspace import cached
 
-COUNTERS = KeyedLog(COUNTER_TABLE, COUNTER_KEY)
+COUNTERS = KeyedLog(COUNTER_TABLE, COUNTER_KEY, partition_by=["day"])
 
 
 def start_counters(
@@ -38,7 +40,7 @@ def start_counters(
     The published counters are the job's state. A per-key state function would pass all orders of a busy
     counter through one task; `counters.advance` spreads them, and is exact for micro-batches of any length.
     The job's clock never runs back: an order that a later one overtook, as from a slow partition, counts as
-    arriving when it is seen.
+    arriving when it is seen. A counter beyond 64 bits is published without a value and reported as a reject.
     """
     store.pin(lifetime_micros=micros(lifetime))
     with store.commit() as first_start:
@@ -52,16 +54,29 @@ def start_counters(
 def _count(batch: DataFrame, commit: Commit, lifetime: timedelta, forget_expired: bool) -> None:
     seen_at = F.greatest("arrival_ts", arrival_clock(commit.notes))
     with cached(batch) as decoded:
-        extent = decoded.agg(F.unix_micros(F.min(seen_at)), F.unix_micros(F.max(seen_at)), F.count("reject_reason"))
-        first, last, rejects = extent.first()
+        arrivals = [F.unix_micros(F.min(seen_at)), F.unix_micros(F.max(seen_at))]
+        first, last, rejects, days = decoded.agg(*arrivals, F.count("reject_reason"), few_days()).first()
         if first is None:
             return
         commit.notes["clock"] = last
+        accepted = orders.accepted(decoded).withColumn("arrival_ts", seen_at)
         # A key's expiry only moves forward, so expired rows can be skipped while scanning the log.
         still_live = F.col("expires_at") > F.timestamp_micros(F.lit(first))
-        carried = counters.current(commit.before.read(COUNTER_TABLE, COUNTER).where(still_live))
-        changed = counters.advance(carried, orders.accepted(decoded).withColumn("arrival_ts", seen_at), lifetime)
-        writes = [lambda: COUNTERS.publish(commit, changed, keep=still_live if forget_expired else None)]
-        if rejects:
-            writes.append(lambda: commit.append(REJECTS_TABLE, orders.rejected(decoded).hint("rebalance")))
-        side_by_side(batch.sparkSession, *writes)
+        log = commit.before.read(COUNTER_TABLE, COUNTER).where(still_live & among_days(days))
+        carried = counters.current(_touched(log, accepted) if COUNTER_TABLE in commit.tables else log)
+        COUNTERS.publish(commit, counters.advance(carried, accepted, lifetime), still_live if forget_expired else None)
+
+        overflows = _overflows(commit.added(COUNTER_TABLE))
+        if rejects or not overflows.isEmpty():
+            commit.append(REJECTS_TABLE, union_all([orders.rejected(decoded), overflows]).hint("rebalance"))
+
+
+def _touched(log: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The rows of the counters that some orders add to. Unless those are very many, no other row is shuffled."""
+    keys = counters.increments(accepted).select(*COUNTER_KEY).distinct()
+    return log.join(broadcast_if_small(keys, F.octet_length("dim")), list(COUNTER_KEY), "left_semi")
+
+
+def _overflows(published: DataFrame) -> DataFrame:
+    key = F.to_json(F.struct(*COUNTER_KEY)).alias("value")
+    return published.where(F.col("value").isNull()).select(key, F.lit("total_overflow").alias("reject_reason"))

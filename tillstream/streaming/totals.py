@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import micros
+from tillstream.functions.amounts import as_longs
+from tillstream.functions.clock import among_days, few_days, micros
 from tillstream.operators import counters, layers, ordered, orders, views
 from tillstream.schema import COUNTER_KEY, QUANTITY, TOP_ITEMS
 from tillstream.sources.counter_store import CounterStore
@@ -20,7 +21,7 @@ from tillstream.sources.store import Commit, Store
 from tillstream.streaming.runner import KeyedLog, start_commits
 from tillstream.streaming.speed import COUNTERS
 
-ITEM_TOTALS = KeyedLog("item_totals", COUNTER_KEY)
+ITEM_TOTALS = KeyedLog("item_totals", COUNTER_KEY, partition_by=["day"])
 TOP_ITEM_RANKING = KeyedLog("ranking", ("day", "position"))
 REVENUE_WINDOWS = KeyedLog("windows", ("window_start", "category"))
 
@@ -42,9 +43,9 @@ def start_sliding_revenue(
     store.pin(length_micros=micros(length), slide_micros=micros(slide))
     priced = orders.with_instant(events).dropna(subset=["instant", "category", "amount"])
     window = F.window("instant", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
-    totals = priced.groupBy(window, "category").agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
+    totals = priced.groupBy(window, "category").agg(F.count("*").alias("orders"), F.try_sum("amount").alias("revenue"))
     windows = totals.select(F.col("window.start").alias("window_start"), "category", "orders", "revenue")
-    return REVENUE_WINDOWS.start(windows, store, interval)
+    return REVENUE_WINDOWS.start(as_longs(windows), store, interval)
 
 
 def start_top_items(
@@ -53,7 +54,7 @@ def start_top_items(
     """Publish each day's best sellers, streamed plus stored; read them from `TOP_ITEM_RANKING`.
 
     A refund can push a leader out, so a changed day is ranked again from all its items. Other days are not
-    touched. The stored days are ranked before the first order arrives.
+    read. The stored days are ranked before the first order arrives.
     """
 
     def ranking(versions: DataFrame, streamed: DataFrame) -> DataFrame:
@@ -63,11 +64,9 @@ def start_top_items(
 
     def rank(changed: DataFrame, commit: Commit) -> None:
         ITEM_TOTALS.publish(commit, changed)
-        written = commit.added(ITEM_TOTALS.table).where(F.col("batch_id") == commit.notes["batch_id"])
-        # Distinct dates are bounded by the calendar.
-        days = F.broadcast(written.select("day").distinct())
-        totals = ITEM_TOTALS.newest(commit.read(ITEM_TOTALS.table).join(days, "day", "left_semi"))
-        TOP_ITEM_RANKING.publish(commit, ranking(item_versions.join(days, "day", "left_semi"), totals))
+        (days,) = commit.added(ITEM_TOTALS.table).agg(few_days()).first()
+        totals = ITEM_TOTALS.newest(commit.read(ITEM_TOTALS.table).where(among_days(days)))
+        TOP_ITEM_RANKING.publish(commit, ranking(item_versions.where(among_days(days)), totals))
 
     store.pin(limit=limit)
     streamed = counters.totals(orders.valid(events), [QUANTITY])

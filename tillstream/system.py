@@ -31,9 +31,17 @@ class OrderAnalytics:
     fail or fall behind without holding up the other.
     """
 
-    def __init__(self, spark: SparkSession, topic: Topic, root: str, lifetime: timedelta = COUNTER_LIFETIME):
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        root: str,
+        lifetime: timedelta = COUNTER_LIFETIME,
+        forget_expired: bool = False,
+    ):
         self.topic = topic
         self.lifetime = lifetime
+        self.forget_expired = forget_expired
         self.archive = Archive(spark, f"{root}/archive")
         self.views = ViewStore(spark, f"{root}/views")
         self.counters = CounterStore(spark, f"{root}/counters")
@@ -46,8 +54,9 @@ class OrderAnalytics:
         """Archive and count the topic for as long as the block runs."""
         with ExitStack() as stack:
             archiver = stack.enter_context(running(Archiver(self.archive).start(self.topic, flush_interval)))
-            endless = count_interval is not None
-            counter = start_counters(self.topic, self.counters, self.lifetime, count_interval, forget_expired=endless)
+            counter = start_counters(
+                self.topic, self.counters, self.lifetime, count_interval, forget_expired=self.forget_expired
+            )
             yield [archiver, stack.enter_context(running(counter))]
 
     def catch_up(self) -> None:
