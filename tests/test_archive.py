@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.builders import add_archive_file, crash, frame, line, rows, send
+from tests.builders import add_archive_file, crash, frame, line, rows, send, utc
 from tests.sql_check import sql_rows
 from tillstream.functions.clock import to_utc
 from tillstream.jobs import archive_upkeep
@@ -18,6 +18,7 @@ from tillstream.sources.store import REJECTS_TABLE, Store
 from tillstream.sources.tables import SCHEMAS, read_table
 from tillstream.sources.topic import FolderTopic
 from tillstream.streaming.archiver import Archiver
+from tillstream.streaming.runner import running
 
 
 @pytest.fixture
@@ -57,7 +58,8 @@ def test_every_json_message_is_archived_under_its_arrival(spark, awkward_dir):
     )
 
 
-def test_a_flush_by_the_clock_goes_into_the_present_hour(spark, awkward_dir):
+def test_flushes_by_the_clock_drain_a_backlog_into_the_present_hour(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.replay.BYTES_PER_TASK", 1)
     started = to_utc()
     archived = rows(archive_flush_by_clock(spark, awkward_dir, timedelta(seconds=1)), "dt", "hour", "line")
     sent = sql_rows("SELECT value FROM {{json_messages}}", awkward_dir)
@@ -65,6 +67,17 @@ def test_a_flush_by_the_clock_goes_into_the_present_hour(spark, awkward_dir):
     assert Counter(canonical(text) for *_, text in archived) == Counter(canonical(text) for (text,) in sent)
 
 
+def test_each_flush_goes_into_its_own_hour_and_an_empty_one_makes_no_file(archive, root, topic):
+    moments = iter(["2024-03-01T23:59:59", "2024-03-02T00:00:59", "2024-03-02T01:00:59"])
+    archiver = Archiver(archive, folder_by="flush", clock=lambda: utc(next(moments)))
+    with running(archiver.start(FolderTopic(str(topic)), timedelta(milliseconds=200))) as query:
+        for value in ("1", "2", "till offline"):
+            send(topic, ("2024-03-01T08:00", value))
+            query.processAllAvailable()
+    assert rows(archive.lines(), "dt", "hour", "value") == [("2024-03-01", "23", "1"), ("2024-03-02", "00", "2")]
+    assert (len(stored_files(root)), archiver.handled()) == (2, 3)
+
+
 def test_folders_without_files_are_an_empty_archive(archive, root):
     (root / "orders" / "dt=2024-03-01" / "hour=08").mkdir(parents=True)
     assert (archive.lines().count(), archive.files().count()) == (0, 0)

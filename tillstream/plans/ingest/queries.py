@@ -57,11 +57,11 @@ def archive_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_flush_by_clock(spark: SparkSession, data_dir: str, interval: timedelta = FLUSH_INTERVAL) -> DataFrame:
     """Archive the topic on a real timer, into the folder of each flush's own UTC hour, until none is waiting."""
-    archive, topic = scratch.new_archive(spark), FolderTopic(table_path(data_dir, "order_messages"))
-    with running(Archiver(archive, folder_by="flush").start(topic, interval)) as query:
-        # Nothing limits a flush, so the first takes every message that is waiting.
-        wait_for(query, lambda: query.lastProgress is not None)
-    return _lines_with_ids(archive)
+    archiver, topic = Archiver(scratch.new_archive(spark), folder_by="flush"), _backlog(spark, data_dir)
+    waiting = topic.read(spark).count()
+    with running(archiver.start(topic, interval)) as query:
+        wait_for(query, lambda: archiver.handled() >= waiting)
+    return _lines_with_ids(archiver.archive)
 
 
 def archive_restart(spark: SparkSession, data_dir: str, stop_at: datetime = timeline.ARCHIVER_STOP) -> DataFrame:

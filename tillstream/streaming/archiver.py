@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -32,12 +33,18 @@ class Archiver:
     finishes the move. So the archive is nothing but finished files, and any tool can read it without a log.
 
     `folder_by` picks the clock behind `dt` and `hour`: each message's arrival, which gives the same folders
-    when a backlog is worked off, or the moment of the flush.
+    when a backlog is worked off, or the moment of the flush as `clock` tells it.
     """
 
-    def __init__(self, archive: Archive, folder_by: Literal["arrival", "flush"] = "arrival"):
+    def __init__(
+        self,
+        archive: Archive,
+        folder_by: Literal["arrival", "flush"] = "arrival",
+        clock: Callable[[], datetime] = to_utc,
+    ):
         self.archive = archive
         self.folder_by = folder_by
+        self.clock = clock
         self.store = Store(archive.spark, f"{archive.root}/writer")
 
     def start(
@@ -58,21 +65,27 @@ class Archiver:
         """For each partition, the offset after the greatest one handled."""
         return _from_note(self.store.snapshot().notes.get("positions", {}))
 
+    def handled(self) -> int:
+        """How many messages have been archived or quarantined."""
+        return self.store.snapshot().notes.get("handled", 0)
+
     def quarantine(self) -> DataFrame:
         """The messages that were not JSON."""
         return self.store.read(QUARANTINE_TABLE, MESSAGE)
 
     def _flush(self, messages: DataFrame, commit: Commit) -> None:
-        moment = F.col("arrival_ts") if self.folder_by == "arrival" else at(to_utc())
+        moment = F.col("arrival_ts") if self.folder_by == "arrival" else at(self.clock())
         with cached(messages.withColumn("is_json", json_text.is_json(F.col("value")))) as checked:
-            ends = checked.groupBy("topic_partition").agg(F.max("topic_offset") + 1, F.bool_and("is_json")).collect()
+            tallies = [F.max("topic_offset") + 1, F.count("*"), F.bool_and("is_json")]
+            ends = checked.groupBy("topic_partition").agg(*tallies).collect()
             lines = checked.where("is_json").withColumn("value", json_text.on_one_line(F.col("value")))
             commit.notes["staged"] = self.archive.stage(lines.withColumns(folder_of(moment)))
-            if not all(all_json for _, _, all_json in ends):
+            if not all(all_json for *_, all_json in ends):
                 commit.append(QUARANTINE_TABLE, checked.where("not is_json").drop("is_json"))
         positions = _from_note(commit.notes["positions"])
-        reached = {partition: max(end, positions.get(partition, end)) for partition, end, _ in ends}
+        reached = {partition: max(end, positions.get(partition, end)) for partition, end, *_ in ends}
         commit.notes["positions"] = _to_note({**positions, **reached})
+        commit.notes["handled"] = commit.notes.get("handled", 0) + sum(count for _, _, count, _ in ends)
 
     def _admit(self) -> None:
         self.archive.admit(self.store.snapshot().notes["staged"])
