@@ -38,6 +38,9 @@ def nodes(plan):
         ("archive_schema_profile", 1, 2),
         ("user_summary", 1, 2),
         ("revenue_rollup", 1, 4),
+        ("top_items", 2, 2),
+        ("daily_snapshot", 4, 3),
+        ("metric_envelope", 4, 4),
     ],
 )
 def test_reports_stay_in_the_jvm_with_few_scans_and_shuffles(spark, sample_dir, name, scans, shuffles):
@@ -60,8 +63,14 @@ def test_a_sound_line_is_parsed_once(spark, sample_dir):
     assert plan_of(QUERIES["archive_day_index"](spark, sample_dir)).count("from_json") == 1
 
 
-def test_best_sellers_are_cut_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"row_number\(\), 5, Partial", plan_of(QUERIES["top_items"](spark, sample_dir)))
+@pytest.mark.parametrize("name", ["top_items", "daily_snapshot"])
+def test_best_sellers_are_cut_before_the_shuffle(spark, sample_dir, name):
+    assert re.search(r"row_number\(\), 5, Partial", plan_of(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("name", ["view_query", "daily_snapshot"])
+def test_current_versions_are_found_without_sorting(spark, sample_dir, name):
+    assert "SortAggregate" not in plan_of(QUERIES[name](spark, sample_dir))
 
 
 def test_a_named_day_reaches_the_stored_files(spark, awkward_dir):

@@ -8,11 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import parse_day
+from tillstream.functions.clock import among_days, few_days, parse_day
 from tillstream.operators import counters, ordered
 from tillstream.operators.frames import latest, union_all
-from tillstream.operators.serving import DailyMetrics, label
+from tillstream.operators.serving import CHART, DailyMetrics, serving_order
+from tillstream.operators.skew import lookup
 from tillstream.schema import MENU_CATEGORIES, METRICS, QUANTITY, REVENUE, TOP_ITEMS, Views
+from tillstream.workspace import materialize, side_by_side
 
 
 def requested_days(requests: DataFrame) -> DataFrame:
@@ -34,23 +36,12 @@ def validate(requests: DataFrame) -> DataFrame:
 def answer(requests: DataFrame, versions: Views, counter_log: DataFrame, now: datetime) -> DataFrame:
     """One row per request and entry; a request without entries gets one row whose `status` says why.
 
-    Each requested day is ranked once. A request then names the positions it wants and fetches exactly
-    those, so the work follows the size of the answers and not requests times items.
+    Each requested day is ranked once, and in full only if a request goes deep. A request then names the positions
+    it wants and fetches exactly those, so the work follows the size of the answers and not requests times items.
     """
-    metrics = DailyMetrics(versions, counter_log, requested_days(requests), now)
-    merged = union_all(
-        metrics.merged(metric).select(
-            "metric",
-            "day",
-            label(metric).alias("label"),
-            (F.col("value") if metric is QUANTITY else F.lit(0)).alias("merit"),
-            F.col("value").cast("double"),
-        )
-        for metric in METRICS
-    )
-    entries = ordered.ranked(merged, ["metric", "day"], [F.desc("merit"), F.asc("label")])
-    # At most three rows per calendar day.
-    sizes = F.broadcast(entries.groupBy("metric", "day").agg(F.count("*").alias("size")))
+    asked = validate(requests)
+    entries = _ranked_entries(asked.where(F.col("refusal").isNull()), versions, counter_log, now)
+    sizes = entries.groupBy(*CHART).agg(F.count("*").alias("size"))
 
     size, limit = F.coalesce("size", F.lit(0)), F.col("limit")
     length = (
@@ -59,11 +50,26 @@ def answer(requests: DataFrame, versions: Views, counter_log: DataFrame, now: da
         .when(limit < 0, size + limit)
         .otherwise(F.least(size, limit))
     )
-    wanted = ordered.with_positions(validate(requests).join(sizes, ["metric", "day"], "left"), length)
+    wanted = ordered.with_positions(lookup(asked, sizes, CHART, ["request_id"], "left"), length, ["request_id"])
     status = F.coalesce("refusal", F.when(F.col("position") == 0, "empty").otherwise("ok"))
-    return wanted.join(entries, ["metric", "day", "position"], "left").select(
-        "request_id", status.alias("status"), F.col("position").cast("int"), "label", "value"
+    found = lookup(wanted, entries, [*CHART, "position"], ["request_id"], "left", F.octet_length("label"))
+    return found.select("request_id", status.alias("status"), F.col("position").cast("int"), "label", "value")
+
+
+def _ranked_entries(asked: DataFrame, versions: Views, counter_log: DataFrame, now: datetime) -> DataFrame:
+    """`(metric, day, position, label, value)` for as much of each chart as valid requests can want."""
+    for_items = F.col("metric") == QUANTITY.name
+    is_short = F.col("limit").between(0, ordered.short_list(asked.sparkSession) - 1)
+    depths = asked.where(for_items).select(F.when(~is_short, F.col("day")).alias("day"), "limit")
+    metrics, (deep_days, longest_short) = side_by_side(
+        asked.sparkSession,
+        lambda: DailyMetrics.for_table(versions, counter_log, asked, now),
+        depths.agg(few_days(), F.max(F.when(is_short, F.col("limit")))).first,
     )
+    merged, in_full = metrics.merged(), ~for_items | among_days(deep_days)
+    heads = ordered.top(merged.where(~in_full), CHART, serving_order(), longest_short or 0)
+    entries = heads.unionByName(ordered.ranked(merged.where(in_full), CHART, serving_order()))
+    return materialize(entries.select(*CHART, "position", "label", F.col("value").cast("double")), "entries")
 
 
 def revenue_as_served(

@@ -9,24 +9,28 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOURS_PER_DAY, to_day, to_utc
-from tillstream.operators import counters, layers, ordered, views
-from tillstream.operators.frames import union_all
-from tillstream.schema import MENU_CATEGORIES, METRICS, ORDERS, QUANTITY, REVENUE, TOP_ITEMS, Metric, Views
+from tillstream.functions.clock import HOURS_PER_DAY, among_days, at, few_days, to_day, to_utc
+from tillstream.operators import counters, ordered, views
+from tillstream.operators.frames import literal_array, union_all
+from tillstream.schema import COUNTER_KEY, MENU_CATEGORIES, METRICS, ORDERS, QUANTITY, REVENUE, TOP_ITEMS, Metric, Views
 
 HOUR_DIMS = tuple(f"{hour:02d}" for hour in range(HOURS_PER_DAY))
 DATA_COLUMNS = {REVENUE: "revenue_data", QUANTITY: "item_data", ORDERS: "hour_data"}
+# The entries of one metric on one day.
+CHART = ("metric", "day")
 
 Days = date | str | Iterable[date | str] | None
 
 
 @dataclass(frozen=True)
 class DailyMetrics:
-    """The metrics of the distinct dates in `days`, from stored view versions and a counter log, as of `now`."""
+    """The metrics of the distinct dates in `days` as of `now`, from the view versions and counters of just those."""
 
     versions: Views
     counter_log: DataFrame
@@ -50,65 +54,89 @@ class DailyMetrics:
         now = to_utc(now)
         named = now.date() if days is None else days
         dates = sorted({to_day(day) for day in ([named] if isinstance(named, (date, str)) else named)})
-        wanted = F.col("day").isin(dates)
-        table = counter_log.sparkSession.range(1).select(F.explode(F.lit(dates).cast("array<date>")).alias("day"))
+        wanted = among_days(dates)
+        each_day = F.explode(literal_array(map(str, dates), "string").cast("array<date>")).alias("day")
         pruned = {metric: rows.where(wanted) for metric, rows in versions.items()}
+        table = counter_log.sparkSession.range(1).select(each_day)
         return cls(pruned, counter_log.where(wanted), table, now, categories)
 
-    def merged(self, metric: Metric) -> DataFrame:
-        """Every served key of a metric with its `batch_value`, `speed_value` and `value`, in no order.
+    @classmethod
+    def for_table(cls, versions: Views, counter_log: DataFrame, days: DataFrame, now: datetime) -> DailyMetrics:
+        """The metrics of every `day` in a table. A few are picked out by the scans, and very many by a join."""
+        (named,) = days.agg(few_days()).first()
+        if named is not None:
+            return cls.for_days(versions, counter_log, named, now)
+        days = days.select("day").dropna().distinct()
+        pruned = {metric: rows.join(days, "day", "left_semi") for metric, rows in versions.items()}
+        return cls(pruned, counter_log.join(days, "day", "left_semi"), days, now)
+
+    def merged(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+        """Every served key with its `batch_value`, `speed_value`, their sum `value`, and its `label`, in no order.
 
         Menu categories and the 24 hours are always served, as 0 if need be, and only they are looked up in
         the counters. Any other category shows its batch value alone; any other hour is not served.
-        Items are served from either layer.
+        Items are served from either layer. Beside revenue a value is a double, so units and orders are also
+        given as the integer `count`.
+
+        Each table is scanned once, and one aggregation finds the current row of both layers for all metrics.
         """
-        batch = views.figures(views.current({metric: self._on_days(self.versions[metric])}))
-        log = self._on_days(self.counter_log.where(F.col("metric") == metric.name))
-        if metric is QUANTITY:
-            return layers.add(batch, counters.live(log, self.now))
-        always = list(self.categories if metric is REVENUE else HOUR_DIMS)
-        listed = F.col("dim").isin(always)
-        dims = F.explode(F.lit(always).cast("array<string>"))
-        blanks = self.days.select(F.lit(metric.name).alias("metric"), "day", dims.alias("dim"))
-        speed = union_all([counters.live(log.where(listed), self.now), blanks])
-        return layers.add(batch if metric is REVENUE else batch.where(listed), speed)
-
-    def served(self, metric: Metric, limit: int = TOP_ITEMS) -> DataFrame:
-        """`merged` with each row's `label` and `position` in its day, and the items cut to `limit`.
+        always = {REVENUE: self.categories, ORDERS: HOUR_DIMS}
+        listed = {metric: F.col("dim").isin(*always[metric]) if metric in always else F.lit(True) for metric in metrics}
+        counted = reduce(or_, [(F.col("metric") == metric.name) & listed[metric] for metric in metrics])
+        sides = [self.counter_log.where(counted).select(*COUNTER_KEY, "value", "expires_at", "batch_id")]
+        for metric in metrics:
+            stored = _stored_figures(metric, self.versions[metric])
+            sides.append(stored.where(listed[metric]) if metric is ORDERS else stored)
+            if metric in always:
+                each_dim = F.explode(literal_array(always[metric], "string")).alias("dim")
+                sides.append(self.days.select(F.lit(metric.name).alias("metric"), "day", each_dim))
+
+        is_live = counters.outlives(F.col("expires_at"), at(self.now))
+        speed = F.coalesce(F.max_by(F.when(is_live, F.col("value")), "batch_id"), F.lit(0))
+        batch, batch_count = (F.coalesce(F.max_by(name, "version"), F.lit(0)) for name in ("figure", "count"))
+        keys = union_all(sides).groupBy(*COUNTER_KEY).agg(
+            (F.bool_or(F.col("batch_id").isNull()) | F.max_by(is_live, "batch_id")).alias("exists"),
+            batch.alias("batch_value"),
+            speed.alias("speed_value"),
+            F.try_add(batch, speed).alias("value"),
+            F.when(F.col("metric") != REVENUE.name, F.try_add(batch_count, speed)).alias("count"),
+            F.concat("dim", F.when(F.col("metric") == ORDERS.name, ":00").otherwise("")).alias("label"),
+        )
+        return keys.where("exists").drop("exists")
+
+    def served(self, metrics: Sequence[Metric] = METRICS, limit: int = TOP_ITEMS) -> DataFrame:
+        """`merged` with each row's `position` in its chart, and the items cut to `limit`.
 
         Items rank by value and are cut after the layers are added; a limit of -n drops the last n.
         Categories and hours go by name.
         """
-        rows = self.merged(metric).withColumn("label", label(metric))
-        if metric is not QUANTITY:
-            return rows.withColumn("position", F.row_number().over(Window.partitionBy("day").orderBy("dim")))
-        best_first = [F.desc("value"), F.asc("dim")]
-        if limit >= 0:
-            return ordered.top(rows, ["day"], best_first, limit)
-        from_last = ordered.ranked(rows, ["day"], [F.asc("value"), F.desc("dim")])
-        kept = ordered.ranked(from_last.where(F.col("position") > -limit).drop("position"), ["day"], best_first)
-        return kept.withColumn("position", F.col("position").cast("int"))
+        position = F.row_number().over(Window.partitionBy(*CHART).orderBy(*serving_order()))
+        others = [metric for metric in metrics if metric is not QUANTITY]
+        if QUANTITY not in metrics:
+            return self.merged(metrics).withColumn("position", position)
+        if not others:
+            return _leading_items(self.merged(metrics), limit)
+        if not 0 < limit < ordered.short_list(self.days.sparkSession):
+            return self.served(others).unionByName(self.served([QUANTITY], limit))
+        # Only items compete with each other, so cutting every contest keeps all categories and hours.
+        contest = F.when(F.col("metric") == QUANTITY.name, "").otherwise(F.col("dim"))
+        rivals = self.merged(metrics).withColumn("contest", contest)
+        leaders = ordered.top(rivals, [*CHART, "contest"], serving_order(), limit).drop("contest")
+        return leaders.withColumn("position", position)
 
     def table(self, metric: Metric, limit: int = TOP_ITEMS) -> DataFrame:
         """One metric under its own column names, such as `(day, position, category, revenue)`."""
-        rows = self.served(metric, limit).select("day", "position", "label", "value")
+        rows = self.served([metric], limit).select("day", "position", "label", "value")
         return rows.withColumnsRenamed({"label": metric.dimension, "value": metric.name})
 
     def series(self, limit: int = TOP_ITEMS) -> DataFrame:
         """All three metrics as chart series: `(day, metric, position, label, value)`."""
-        return union_all(
-            self.served(metric, limit).select("day", "metric", "position", "label", F.col("value").cast("double"))
-            for metric in METRICS
-        )
+        return self.served(METRICS, limit).select("day", "metric", "position", "label", F.col("value").cast("double"))
 
     def envelopes(self, limit: int = TOP_ITEMS, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """One row per day, with the ordered entries of each metric as an array; empty where there are none."""
-        entries = [
-            self.table(metric, limit).withColumn(metric.name, F.struct(metric.dimension, metric.name))
-            for metric in metrics
-        ]
-        arrays = [_in_position_order(F.col(metric.name)).alias(DATA_COLUMNS[metric]) for metric in metrics]
-        return union_all([self.days, *entries]).groupBy(F.col("day").cast("string").alias("day")).agg(*arrays)
+        by_day = union_all([self.days, self.served(metrics, limit)]).groupBy(F.col("day").cast("string").alias("day"))
+        return by_day.agg(*[_entries(metric).alias(DATA_COLUMNS[metric]) for metric in metrics])
 
     def documents(self, limit: int = TOP_ITEMS, metrics: Sequence[Metric] = METRICS) -> DataFrame:
         """One JSON `document` with the fields `day` and `data` for each day and `route`."""
@@ -118,16 +146,27 @@ class DailyMetrics:
         by_route = F.stack(F.lit(len(metrics)), *cells).alias("route", "document")
         return self.envelopes(limit, metrics).select("day", by_route)
 
-    def _on_days(self, rows: DataFrame) -> DataFrame:
-        # Distinct dates are bounded by the calendar, however many requests name them.
-        return rows.join(F.broadcast(self.days), "day", "left_semi")
+
+def serving_order() -> list[Column]:
+    """The order of merged rows within a chart: items by their units, and all else by name."""
+    return [F.when(F.col("metric") == QUANTITY.name, F.col("count")).desc(), F.asc("dim")]
+
+
+def _stored_figures(metric: Metric, versions: DataFrame) -> DataFrame:
+    count = F.lit(None).cast("long") if metric is REVENUE else F.col(metric.name)
+    figures = versions.select(F.lit(metric.name), "day", views.dim(metric), metric.name, count, views.version_number())
+    return figures.toDF(*COUNTER_KEY, "figure", "count", "version")
 
 
-def label(metric: Metric) -> Column:
-    """What a reader sees for a `dim`: hours read as `08:00`."""
-    return F.concat("dim", F.lit(":00")) if metric is ORDERS else F.col("dim")
+def _leading_items(items: DataFrame, limit: int) -> DataFrame:
+    if limit >= 0:
+        return ordered.top(items, ["day"], serving_order(), limit)
+    from_last = ordered.ranked(items, ["day"], [F.asc("count"), F.desc("dim")])
+    kept = ordered.ranked(from_last.where(F.col("position") > -limit).drop("position"), ["day"], serving_order())
+    return kept.withColumn("position", F.col("position").cast("int"))
 
 
-def _in_position_order(entry: Column) -> Column:
-    placed = F.when(entry.isNotNull(), F.struct("position", entry.alias("entry")))
-    return F.sort_array(F.collect_list(placed))["entry"]
+def _entries(metric: Metric) -> Column:
+    figure = F.col("value" if metric is REVENUE else "count")
+    entry = F.struct(F.col("label").alias(metric.dimension), figure.alias(metric.name)).alias("entry")
+    return F.sort_array(F.collect_list(F.when(F.col("metric") == metric.name, F.struct("position", entry))))["entry"]

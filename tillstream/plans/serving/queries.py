@@ -7,13 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import as_longs
 from tillstream.functions.clock import at
 from tillstream.jobs import view_runs
 from tillstream.operators import requests
-from tillstream.operators.frames import union_all
 from tillstream.operators.serving import DailyMetrics, Days
 from tillstream.plans.timeline import LAST_BATCH_RUN, NOW
-from tillstream.schema import COUNTER_KEY, METRICS, ORDERS, QUANTITY, REFRESH_INTERVAL, REVENUE, TOP_ITEMS
+from tillstream.schema import COUNTER_KEY, ORDERS, QUANTITY, REFRESH_INTERVAL, REVENUE, TOP_ITEMS
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_table, read_versions
 from tillstream.sources.topic import FolderTopic
@@ -22,6 +22,8 @@ from tillstream.streaming.runner import running, wait_for
 from tillstream.system import OrderAnalytics
 from tillstream.workspace import new_folder, side_by_side
 
+_BOTH_LAYERS = (*COUNTER_KEY, "batch_value", "speed_value", "value")
+
 
 def revenue_by_category(spark: SparkSession, data_dir: str, days: Days = None, now: datetime = NOW) -> DataFrame:
     """Revenue per category of the given days, or of every day that a request asks for."""
@@ -58,8 +60,7 @@ def metric_documents(spark: SparkSession, data_dir: str, days: Days = None, now:
 
 def served_layers(spark: SparkSession, data_dir: str, days: Days = None, now: datetime = NOW) -> DataFrame:
     """What the batch view and the live counter each add to every figure, with no item cut: why it is what it is."""
-    metrics = _metrics(spark, data_dir, days, now)
-    return union_all(metrics.merged(metric) for metric in METRICS)
+    return _metrics(spark, data_dir, days, now).merged().select(*_BOTH_LAYERS)
 
 
 def serve_metric_requests(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -83,9 +84,8 @@ def topic_to_metrics(
     view_runs.build(system.archive, system.views)
     replay.run(system.catch_up)
     counter_log = system.counters.log()
-    metrics = DailyMetrics(system.views.exact_versions(), counter_log, counter_log.select("day").distinct(), now)
-    columns = [*COUNTER_KEY, "batch_value", "speed_value", "value"]
-    return union_all(metrics.served(metric).select(*columns) for metric in METRICS)
+    metrics = DailyMetrics.for_table(system.views.exact_versions(), counter_log, counter_log, now)
+    return as_longs(metrics.served().select(*_BOTH_LAYERS))
 
 
 def live_dashboard_refresh(
@@ -110,7 +110,7 @@ def _metrics(spark: SparkSession, data_dir: str, days: Days, now: datetime) -> D
     if days is not None:
         return DailyMetrics.for_days(versions, counter_log, days, now)
     requested = requests.requested_days(read_table(spark, data_dir, "metric_requests"))
-    return DailyMetrics(versions, counter_log, requested, now)
+    return DailyMetrics.for_table(versions, counter_log, requested, now)
 
 
 def _replayed_system(
