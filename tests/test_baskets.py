@@ -39,6 +39,27 @@ def test_pairs_are_exact_when_some_baskets_are_wide(spark, monkeypatch):
     assert rows(baskets_of(spark, contents).pairs()) == sorted(expected)
 
 
+def test_affinity_groups_are_exact_when_links_come_from_narrow_and_wide_baskets(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ITEMS_PER_BLOCK", 16)
+    rng, menu = random.Random(6), [f"i-{number}" for number in range(120)]
+    contents = [rng.sample(menu[first : first + 60], 36) for first in (0, 60) for _ in range(4)]
+    contents += [rng.sample(menu[:20], rng.randint(1, 4)) for _ in range(40)]
+    own, groups, links = count_subsets(contents, [1]), {item: {item} for item in menu}, Counter()
+    for (a, b), both in count_subsets(contents, [2]).items():
+        if both >= 3 and both * len(contents) >= 2 * own[(a,)] * own[(b,)]:
+            links.update([a, b])
+            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    expected = [(item, min(groups[item]), len(groups[item]), links[item]) for (item,) in own]
+    assert rows(baskets_of(spark, contents).affinity_groups()) == sorted(expected)
+
+
+def test_the_links_of_wide_baskets_are_not_written_pair_by_pair(spark):
+    baskets = baskets_of(spark, [[f"i-{number}" for number in range(1000)]] * 3 + [["other"]] * 3)
+    linked = cooccurrence.linked_items(baskets.members, baskets.items, baskets.sizes, baskets.count, 3, 2).collect()
+    assert sum(row.links for row in linked) == 1000 * 999
+    assert len(linked) <= 2000
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_frequent_sets_of_every_size_are_found(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators import components, cooccurrence
+from tillstream.operators.skew import lookup
 from tillstream.workspace import materialize, side_by_side, task_count
 
 MIN_BASKETS = 3
@@ -48,21 +49,16 @@ class Baskets:
 
     def affinity_groups(self, min_baskets: int = MIN_BASKETS, min_lift: int = 2) -> DataFrame:
         """Every item with the group that chains of high-lift pairs put it in, named after its least item."""
-        observed = F.col("baskets").cast("decimal(19,0)") * self.count
-        by_chance = F.col("baskets_a").cast("decimal(19,0)") * F.col("baskets_b")
-        strong = self.pairs(min_baskets).where(observed >= by_chance * min_lift)
-        links = materialize(strong.select("item_a", "item_b").toDF("low", "high"), "links")
-        degrees = links.select(F.explode(F.array("low", "high")).alias("item_id")).groupBy("item_id").count()
-        roots = components.least_connected(links).toDF("item_id", "group_id")
+        summary = cooccurrence.linked_items(self.members, self.items, self.sizes, self.count, min_baskets, min_lift)
+        linked = materialize(summary, "links")
+        degrees = linked.groupBy("item_id").agg(F.sum("links").alias("links"))
+        edges = linked.where(F.col("anchor") < F.col("item_id")).select("anchor", "item_id").toDF("low", "high")
+        roots = components.least_connected(edges).toDF("item_id", "group_id")
         followers = materialize(roots.groupBy("group_id").agg(F.count("*").alias("followers")), "groups")
-        return (
-            self.items.join(roots, "item_id", "left")
-            .join(degrees, "item_id", "left")
-            .withColumn("group_id", F.coalesce("group_id", "item_id"))
-            .join(followers, "group_id", "left")
-            .fillna(0)
-            .select("item_id", "group_id", (F.col("followers") + 1).alias("group_size"), F.col("count").alias("links"))
-        )
+        placed = self.items.join(roots, "item_id", "left").join(degrees, "item_id", "left")
+        grouped = placed.withColumn("group_id", F.coalesce("group_id", "item_id"))
+        sized = lookup(grouped, followers, ["group_id"], ["item_id"], "left", F.octet_length("group_id")).fillna(0)
+        return sized.select("item_id", "group_id", (F.col("followers") + 1).alias("group_size"), "links")
 
     def frequent_sets(self, min_baskets: int = MIN_BASKETS, one_in: int = 1000) -> DataFrame:
         """The sets of two or more items that are in `min_baskets` baskets and in one in `one_in` of all.

@@ -3,17 +3,21 @@
 A narrow basket has a bounded number of pairs, which are counted before the shuffle. The pairs of wide
 baskets never become rows. A pair that occurs in some narrow basket *looks up* its wide ones. A pair that
 does not must reach the minimum in wide baskets alone; those are tallied in small matrices, one per pair of
-item blocks, from which only the pairs that do reach it come out.
+item blocks, from which only the pairs that do reach it come out. Where only the groups that pairs form are wanted,
+a matrix gives one row per item instead.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.workspace import materialize, side_by_side
@@ -25,6 +29,15 @@ LANES_PER_BASKET = 32
 
 _PAIR = ("item_a", "item_b", "baskets_a", "baskets_b")
 _COUNTED_PAIR = "item_a string, item_b string, baskets_a long, baskets_b long, baskets long"
+_LINKED_ITEM = "item_id string, anchor string, links long"
+
+
+class _Tile(NamedTuple):
+    """How many wide baskets each two items of two blocks share. On the diagonal a pair counts in one cell only."""
+
+    rows: pa.StructArray
+    columns: pa.StructArray
+    counts: np.ndarray
 
 
 def frequent_pairs(members: DataFrame, items: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
@@ -32,20 +45,47 @@ def frequent_pairs(members: DataFrame, items: DataFrame, sizes: DataFrame, min_b
 
     `members` is `(basket, item_id)`, `items` is `(item_id, baskets)` and `sizes` is `(basket, size)`.
     """
-    eligible = members.join(items.where(F.col("baskets") >= min_baskets), "item_id")
-    wide_baskets = sizes.where(F.col("size") > WIDEST_NARROW_BASKET)
-    wide = materialize(eligible.join(wide_baskets, "basket", "left_semi"), "wide-baskets")
-    narrow = eligible.join(wide_baskets, "basket", "left_anti")
-
-    in_narrow = _add_wide_baskets(_narrow_pairs(narrow), wide).where(F.col("baskets") >= min_baskets)
+    in_narrow, wide = _narrow_pairs_and_wide_baskets(members, items, sizes, min_baskets)
     in_narrow, in_wide = side_by_side(
         members.sparkSession,
         lambda: materialize(_in_name_order(in_narrow), "narrow-pairs"),
-        lambda: _in_name_order(_wide_pairs(wide, min_baskets)),
+        lambda: _in_name_order(_from_tiles(wide, min_baskets, partial(_tile_pairs, min_baskets), _COUNTED_PAIR)),
     )
     return in_narrow.unionByName(in_wide.join(in_narrow, ["item_a", "item_b"], "left_anti"))
 
 
+def linked_items(
+    members: DataFrame, items: DataFrame, sizes: DataFrame, all_baskets: int, min_baskets: int, min_lift: int
+) -> DataFrame:
+    """The frequent pairs with a lift of `min_lift` or more, summarised as `(item_id, anchor, links)`.
+
+    An item's `links` add up to the number of its pairs, and the anchors connect exactly the items that pairs do.
+    """
+
+    def is_link(shared: Column) -> Column:
+        by_chance = F.col("baskets_a").cast("decimal(19,0)") * F.col("baskets_b")
+        return (shared >= min_baskets) & (shared.cast("decimal(19,0)") * all_baskets >= by_chance * min_lift)
+
+    in_narrow, wide = _narrow_pairs_and_wide_baskets(members, items, sizes, min_baskets)
+    # The tiles count every pair that its wide baskets alone make a link.
+    others = in_narrow.where(is_link(F.col("baskets")) & ~is_link(F.col("wide")))
+    anchor = F.least("item_a", "item_b").alias("anchor")
+    ends = others.select(F.explode(F.array("item_a", "item_b")).alias("item_id"), anchor, F.lit(1).alias("links"))
+    in_wide = _from_tiles(wide, min_baskets, partial(_tile_links, all_baskets, min_baskets, min_lift), _LINKED_ITEM)
+    return ends.unionByName(in_wide).groupBy("item_id", "anchor").agg(F.sum("links").alias("links"))
+
+
+def _narrow_pairs_and_wide_baskets(
+    members: DataFrame, items: DataFrame, sizes: DataFrame, min_baskets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs that occur in a narrow basket, and the members of the wide baskets."""
+    eligible = members.join(items.where(F.col("baskets") >= min_baskets), "item_id")
+    wide_baskets = sizes.where(F.col("size") > WIDEST_NARROW_BASKET)
+    wide = materialize(eligible.join(wide_baskets, "basket", "left_semi"), "wide-baskets")
+    narrow = eligible.join(wide_baskets, "basket", "left_anti")
+    return _add_wide_baskets(_narrow_pairs(narrow), wide).where(F.col("baskets") >= min_baskets), wide
+
+
 def _in_name_order(pairs: DataFrame) -> DataFrame:
     in_order = F.col("item_a") < F.col("item_b")
     swapped = zip(_PAIR, ("item_b", "item_a", "baskets_b", "baskets_a"))
@@ -68,11 +108,11 @@ def _add_wide_baskets(pairs: DataFrame, wide: DataFrame) -> DataFrame:
     with_b = wide.select("basket", F.col("item_id").alias("item_b"), F.lit(True).alias("has_both"))
     checked = pairs.join(with_a, "item_a", "left").join(with_b, ["basket", "item_b"], "left")
     counts = checked.groupBy(*_PAIR, "baskets").agg(F.count("has_both").alias("wide"))
-    return counts.select(*_PAIR, (F.col("baskets") + F.col("wide")).alias("baskets"))
+    return counts.select(*_PAIR, (F.col("baskets") + F.col("wide")).alias("baskets"), "wide")
 
 
-def _wide_pairs(wide: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs that share `min_baskets` wide baskets. Only items that are in so many can be part of one."""
+def _from_tiles(wide: DataFrame, min_baskets: int, read: Callable[[_Tile], pa.RecordBatch], schema: str) -> DataFrame:
+    """What `read` makes of every tile. Only items that are in `min_baskets` wide baskets take part."""
     regulars = materialize(wide.groupBy("item_id").count().where(F.col("count") >= min_baskets), "regulars")
     blocks = max(1, math.ceil(regulars.count() / ITEMS_PER_BLOCK))
     slices = (
@@ -85,10 +125,10 @@ def _wide_pairs(wide: DataFrame, min_baskets: int) -> DataFrame:
     tiles = _pair_slices(slices, min(blocks, LANES_PER_BASKET), tasks)
 
     def tally(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _tally_tile(batches, min_baskets, on_diagonal=key[0] == key[1])
+        yield read(_tally_tile(batches, on_diagonal=key[0] == key[1]))
 
     tile = ["row_block", "column_block"]
-    return tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(tally, _COUNTED_PAIR)
+    return tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(tally, schema)
 
 
 def _pair_slices(slices: DataFrame, lanes: int, tasks: int) -> DataFrame:
@@ -101,22 +141,47 @@ def _pair_slices(slices: DataFrame, lanes: int, tasks: int) -> DataFrame:
     return paired.where(F.col("row_block") <= F.col("column_block"))
 
 
-def _tally_tile(batches: Iterator[pa.RecordBatch], min_baskets: int, on_diagonal: bool) -> pa.RecordBatch:
+def _tally_tile(batches: Iterator[pa.RecordBatch], on_diagonal: bool) -> _Tile:
     """Stream the baskets that touch two item blocks through one matrix of counts."""
-    rows: dict[tuple[str, int], int] = {}
-    columns = rows if on_diagonal else {}
+    rows = columns = None
     counts = np.zeros((0, 0), np.int64)
     for batch in batches:
-        places = [(_places(rows, basket["rows"]), _places(columns, basket["columns"])) for basket in batch.to_pylist()]
+        rows, has_row = _incidence(rows, batch["rows"])
+        columns, has_column = (rows, has_row) if on_diagonal else _incidence(columns, batch["columns"])
         counts = np.pad(counts, [(0, len(rows) - counts.shape[0]), (0, len(columns) - counts.shape[1])])
-        for basket_rows, basket_columns in places:
-            counts[np.ix_(basket_rows, basket_columns)] += 1
-    frequent = counts >= min_baskets
-    row, column = np.nonzero(np.triu(frequent, 1) if on_diagonal else frequent)
-    item_a, baskets_a = (pa.array(values).take(row) for values in zip(*rows))
-    item_b, baskets_b = (pa.array(values).take(column) for values in zip(*columns))
-    return pa.record_batch([item_a, item_b, baskets_a, baskets_b, counts[row, column]], names=[*_PAIR, "baskets"])
-
-
-def _places(known: dict[tuple[str, int], int], items: list[dict]) -> list[int]:
-    return [known.setdefault((item["item_id"], item["baskets"]), len(known)) for item in items]
+        counts += (has_row.T @ has_column).astype(np.int64)
+    return _Tile(rows, columns, np.triu(counts, 1) if on_diagonal else counts)
+
+
+def _incidence(known: pa.StructArray | None, baskets: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The `known` items followed by the new ones in `baskets`, and a matrix of which basket has which."""
+    members = baskets.flatten()
+    items = members if known is None else pa.concat_arrays([known, members])
+    codes = items.field("item_id").dictionary_encode().indices.to_numpy()
+    has = np.zeros((len(baskets), codes.max() + 1))
+    has[np.repeat(np.arange(len(baskets)), baskets.value_lengths()), codes[-len(members) :]] = 1
+    return items.take(np.unique(codes, return_index=True)[1]), has
+
+
+def _tile_pairs(min_baskets: int, tile: _Tile) -> pa.RecordBatch:
+    row, column = np.nonzero(tile.counts >= min_baskets)
+    (item_a, baskets_a), (item_b, baskets_b) = tile.rows.take(row).flatten(), tile.columns.take(column).flatten()
+    return pa.record_batch([item_a, item_b, baskets_a, baskets_b, tile.counts[row, column]], names=[*_PAIR, "baskets"])
+
+
+def _tile_links(all_baskets: int, min_baskets: int, min_lift: int, tile: _Tile) -> pa.RecordBatch:
+    """Each linked item with its number of links in the tile, and the least item that they connect it with."""
+    exact = np.int64 if max(min_lift, 1) * all_baskets**2 < 2**63 else object
+    own_counts = [side.field("baskets").to_numpy().astype(exact) for side in (tile.rows, tile.columns)]
+    above_chance = tile.counts.astype(exact) * all_baskets >= min_lift * np.outer(*own_counts)
+    linked = (tile.counts >= min_baskets) & above_chance
+
+    names = pa.concat_arrays([tile.rows.field("item_id"), tile.columns.field("item_id")])
+    by_name = pc.sort_indices(names).to_numpy()
+    least, previous = np.argsort(by_name), None
+    while not np.array_equal(least, previous):
+        of_rows, of_columns = np.split(least, [len(tile.rows)])
+        offered = np.where(linked, np.minimum.outer(of_rows, of_columns), len(names))
+        least, previous = np.minimum(least, np.concatenate([offered.min(axis=1), offered.min(axis=0)])), least
+    links = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
+    return pa.record_batch({"item_id": names, "anchor": names.take(by_name[least]), "links": links}).filter(links > 0)
