@@ -19,8 +19,6 @@ from tillstream.workspace import materialize
 
 # A weekday's hour needs this many orders in the history before it weighs as much as the shared daily shape.
 ORDERS_FOR_OWN_SHAPE = 200
-# Single orders above this quantile of quantity are bulk orders: they do not recur, so they are clipped to it.
-BULK_QUANTILE = 0.98
 
 
 def hourly_orders(orders: DataFrame, history: Period, horizon: Period) -> DataFrame:
@@ -61,16 +59,16 @@ def hourly_orders(orders: DataFrame, history: Period, horizon: Period) -> DataFr
 def item_demand(orders: DataFrame, history: Period, horizon: Period) -> DataFrame:
     """`predicted_quantity` for each item of the history and day of `horizon`, beside the `actual_quantity` so far.
 
-    An item keeps its share of all orders, and the weekday sets how many orders there are.
+    An item keeps its share of all orders, and the weekday sets how many orders there are. Its units per order are
+    averaged on a logarithmic scale, where a bulk order counts without dominating; a refund sells none.
     """
     day, quantity = F.col("day"), F.col("quantity")
     in_play = orders.where(history.holds(day) | horizon.holds(day))
     counts = materialize(in_play.groupBy("item_id", "day", "quantity").agg(F.count("*").alias("orders")), "item-days")
     past = counts.where(history.holds(day))
 
-    bulk = past.agg(F.percentile(quantity, BULK_QUANTILE, F.col("orders"))).scalar()
-    usual = past.withColumn("units", F.greatest(F.least(quantity, bulk), F.lit(0)) * F.col("orders"))
-    items = usual.groupBy("item_id").agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
+    log_units = F.sum(F.log1p(F.greatest(quantity, F.lit(0))) * F.col("orders")) / F.sum("orders")
+    items = past.groupBy("item_id").agg(F.sum("orders").alias("orders"), F.expm1(log_units).alias("units"))
     # One row per day of the horizon.
     factors = F.broadcast(_day_factors(past, history, horizon))
     actual = counts.groupBy("item_id", "day").agg(F.sum(quantity * F.col("orders")).alias("actual_quantity"))
@@ -78,7 +76,7 @@ def item_demand(orders: DataFrame, history: Period, horizon: Period) -> DataFram
     expected_orders = F.col("orders") * F.col("factor")
     # A Poisson count's median lies about a sixth below its mean, and is 0 while no order is the likelier case.
     median_orders = F.when(expected_orders > math.log(2), expected_orders - 1 / 6).otherwise(0)
-    predicted = F.round(median_orders * F.col("units") / F.col("orders"))
+    predicted = F.round(median_orders * F.col("units"))
     return (
         items.withColumn("day", horizon.each_day())
         .join(factors, "day")

@@ -11,8 +11,6 @@ from tillstream.workspace import materialize
 
 # Each part of the day with its first and last hour. A till's clock may show hours beyond 23.
 DAY_PARTS = {"morning_share": (0, 10), "midday_share": (11, 13), "afternoon_share": (14, 17), "evening_share": (18, 99)}
-MAX_ITERATIONS = 20
-SETTLED_WITHIN = 0.005
 
 Centres = dict[int, tuple[float, ...]]
 
@@ -24,24 +22,25 @@ def day_part_shares(orders: DataFrame) -> DataFrame:
     return orders.dropna(subset="user_id").groupBy("user_id").agg(total.alias("orders"), *shares)
 
 
-def segment(orders: DataFrame) -> DataFrame:
+def segment(orders: DataFrame, settled_within: float = 0.005) -> DataFrame:
     """`day_part_shares` with a `segment` from 0 to 3, found by k-means with every user weighing the same.
 
     The search starts from "each user's favourite part of the day" instead of random centres, which MLlib
     does not offer. So it can only improve on that rule, and segment 0 stays the morning crowd from one run
-    to the next. An iteration is one aggregation that returns four rows.
+    to the next. An iteration is one aggregation that returns four rows, and the search goes on until no centre
+    moves further than `settled_within`.
     """
     users = materialize(day_part_shares(orders), "user-shares")
     shares = [F.col(part) for part in DAY_PARTS]
     assignment = (F.array_position(F.array(*shares), F.greatest(*shares)) - 1).cast("int")
     centres: Centres = {}
-    for _ in range(MAX_ITERATIONS):
+    while True:
         means = users.groupBy(assignment.alias("segment")).avg(*DAY_PARTS).collect()
         previous, centres = centres, {number: tuple(mean) for number, *mean in means}
         if not centres:
             break
         assignment = _nearest(centres)
-        if previous and all(math.dist(centre, previous[number]) < SETTLED_WITHIN for number, centre in centres.items()):
+        if previous and all(math.dist(centres[number], previous[number]) <= settled_within for number in centres):
             break
     return users.withColumn("segment", assignment)
 

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from tillstream.models.period import Period
 from tillstream.operators import ordered
 from tillstream.operators.frames import union_all
+from tillstream.operators.skew import lookup
 from tillstream.workspace import materialize, side_by_side
 
-PROPAGATION_STEPS = 1
 # How many users' worth of weight the overall popularity of an item has within a group.
 PRIOR_USERS = 2.0
 
 
-def suggest(orders: DataFrame, history: Period, count: int = 5) -> DataFrame:
-    """Each user's `count` best-scoring items among those ordered in `history`, but not by them."""
+def suggest(orders: DataFrame, history: Period, count: int = 5, propagation_steps: int = 1) -> DataFrame:
+    """Each user's `count` best-scoring items among those ordered in `history`, but not by them.
+
+    More `propagation_steps` merge the taste groups into fewer and broader ones.
+    """
     learned = orders.where(history.holds(F.col("day"))).dropna(subset="user_id")
     tried = materialize(learned.groupBy("user_id", "item_id").agg(F.count("*").alias("times")), "tried")
     items, population = side_by_side(
@@ -31,11 +34,11 @@ def suggest(orders: DataFrame, history: Period, count: int = 5) -> DataFrame:
         lambda: tried.select("user_id").distinct().count(),
     )
     items = items.select("item_id", F.try_divide("buyers", F.lit(population)).alias("reach"))
-    users = _taste_groups(tried.join(items, "item_id"))
+    users = _taste_groups(_joined(tried, items, "item_id"), propagation_steps)
     groups = materialize(users.groupBy("taste").agg(F.count("*").alias("members")), "taste-groups")
 
     prior = F.col("reach") * PRIOR_USERS
-    liked = tried.join(users, "user_id").groupBy("taste", "item_id").count().join(items, "item_id")
+    liked = _joined(_joined(tried, users, "user_id").groupBy("taste", "item_id").count(), items, "item_id")
     group_votes = liked.select("taste", "item_id", (F.col("count") + prior).alias("votes"))
     best_first = [F.desc("votes"), F.asc("item_id")]
     by_group, overall = side_by_side(
@@ -44,15 +47,21 @@ def suggest(orders: DataFrame, history: Period, count: int = 5) -> DataFrame:
         lambda: ordered.ranked(items.select("item_id", prior.alias("votes")), [], best_first),
     )
     # A user who has tried n items finds their best untried ones within the first n + count of either list.
-    places = ordered.with_positions(users.join(groups, "taste"), F.col("tried") + count)
-    offered = union_all([places.join(by_group, ["taste", "position"]), places.join(overall, "position")])
+    places = ordered.with_positions(_joined(users, groups, "taste"), F.col("tried") + count, spread_by=["user_id"])
+    offered = union_all([_joined(places, by_group, "taste", "position"), _joined(places, overall, "position")])
     score = F.max(F.col("votes") / (F.col("members") + PRIOR_USERS)).alias("score")
     untried = offered.groupBy("user_id", "item_id").agg(score).join(tried, ["user_id", "item_id"], "left_anti")
     best = ordered.top(untried, ["user_id"], [F.desc("score"), F.asc("item_id")], count)
     return best.select("user_id", "position", "item_id", "score")
 
 
-def _taste_groups(tried: DataFrame) -> DataFrame:
+def _joined(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """Every key here can be hot: a popular item, the walk-in account, a large group or the head of a list."""
+    names = sum(F.octet_length(name) for name, kind in table.dtypes if kind == "string")
+    return lookup(rows, table, key, rows.columns, payload=names)
+
+
+def _taste_groups(tried: DataFrame, steps: int) -> DataFrame:
     """`(user_id, taste, tried)`: each user's group, named after an item, and how many items they have tried.
 
     A user starts with their most telling item: often ordered, and by few. Then each item takes the taste that
@@ -60,9 +69,9 @@ def _taste_groups(tried: DataFrame) -> DataFrame:
     """
     weighed = tried.withColumn("weight", F.round(-F.col("times") * F.log("reach") * 1000).cast("long"))
     users = _strongest(weighed.withColumn("taste", F.col("item_id")), "user_id", F.sum("weight"))
-    for _ in range(PROPAGATION_STEPS):
-        items = _strongest(tried.join(users, "user_id"), "item_id", F.count("*"))
-        users = _strongest(weighed.join(items, "item_id"), "user_id", F.sum("weight"))
+    for _ in range(steps):
+        items = _strongest(_joined(tried, users, "user_id"), "item_id", F.count("*"))
+        users = _strongest(_joined(weighed, items, "item_id"), "user_id", F.sum("weight"))
     return users.withColumnRenamed("voters", "tried")
 
 
