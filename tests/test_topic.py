@@ -1,9 +1,17 @@
 import json
+import uuid
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from tests.builders import frame, rows, utc
 from tillstream.functions.clock import to_utc
@@ -49,7 +57,19 @@ def test_kafka_is_told_where_to_start():
 
 @pytest.fixture(scope="module")
 def with_connector(spark):
-    """A session whose Kafka connector is a stand-in that holds three made-up records; the first names its topic."""
+    """A session whose Kafka connector is a stand-in that holds three made-up records; the first names its topic.
+
+    What it is sent goes, with its options, to files in the folder `outbox`.
+    """
+
+    class Writer(DataSourceWriter):
+        def __init__(self, options):
+            self.options = dict(options)
+
+        def write(self, records):
+            for record in records:
+                Path(self.options["outbox"], uuid.uuid4().hex).write_text(json.dumps(self.options | record.asDict()))
+            return WriterCommitMessage()
 
     class Reader(DataSourceReader, SimpleDataSourceStreamReader):
         def __init__(self, topic):
@@ -76,11 +96,21 @@ def with_connector(spark):
 
         simpleStreamReader = reader
 
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
+
     spark.dataSource.register(Connector)
     with patch("tillstream.sources.topic.KAFKA_FORMAT", Connector.name()):
         yield spark
 
 
+def test_each_value_is_produced_to_kafka_without_a_key(with_connector, tmp_path):
+    values = frame(with_connector, MESSAGE, [(0, 1, NOON, "{}"), (0, 2, NOON, "{}")])
+    KafkaTopic("a:9092", "orders", options={"outbox": str(tmp_path)}).publish(values)
+    expected = {"kafka.bootstrap.servers": "a:9092", "topic": "orders", "outbox": str(tmp_path), "value": "{}"}
+    assert [json.loads(file.read_text()) for file in tmp_path.iterdir()] == [expected] * 2
+
+
 def test_kafka_records_become_messages_that_never_arrive_in_the_future(with_connector):
     messages = KafkaTopic("a:9092", "café").read(with_connector)
     *timely, (_, _, corrected, _) = rows(messages)
@@ -103,9 +133,10 @@ def test_the_last_commit_counts_even_if_it_sets_a_reader_back(spark):
 
 def test_lag_tells_waiting_from_lost_messages(spark):
     kept = [(partition, offset, at, "{}") for partition in range(4) for offset, at in ((10, NOON), (11, LATER))]
-    assert rows(consumers.lag(frame(spark, MESSAGE, kept), {0: 12, 1: 11, 2: 7})) == [
+    assert rows(consumers.lag(frame(spark, MESSAGE, kept), {0: 12, 1: 11, 2: 7, 4: 5})) == [
         (0, 12, 12, 0, None, 0),
         (1, 11, 12, 1, LATER, 0),
         (2, 7, 12, 2, NOON, 3),
         (3, None, 12, 2, NOON, 0),
+        (4, 5, None, 0, None, None),
     ]

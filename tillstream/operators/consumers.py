@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import latest
+from tillstream.operators.frames import latest, literal_array
 
 # For each partition of the topic, the first offset that has not been read.
 Positions = Mapping[int, int]
@@ -30,16 +30,19 @@ def lag(messages: DataFrame, positions: Positions) -> DataFrame:
     """Per partition of the topic, the messages that wait for a reader and since when.
 
     `lost_offsets` lie between the reader's position and the oldest message that the topic still keeps: they
-    expired before they were read.
+    expired before they were read. A partition with a position but no message left has a row too, in which its end
+    and its loss are null because they cannot be known.
     """
     unread = is_unread(positions)
-    return messages.groupBy("topic_partition").agg(
-        _position(positions).alias("next_offset"),
+    kept = messages.groupBy("topic_partition").agg(
         (F.max("topic_offset") + 1).alias("end_offset"),
         F.count_if(unread).alias("waiting_messages"),
         F.min(F.when(unread, F.col("arrival_ts"))).alias("waiting_since"),
         F.greatest(F.min("topic_offset") - _position(positions), F.lit(0)).alias("lost_offsets"),
     )
+    read = messages.sparkSession.range(1).select(F.explode(literal_array(positions, "long")).alias("topic_partition"))
+    both = read.withColumn("next_offset", _position(positions)).join(kept, "topic_partition", "full")
+    return both.fillna({"waiting_messages": 0})
 
 
 def _position(positions: Positions) -> Column:

@@ -101,7 +101,7 @@ class KafkaTopic:
     def publish(self, values: DataFrame) -> None:
         """Produce the values. A retried task sends its messages again."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
-        values.select("value").write.format(KAFKA_FORMAT).options(**options).save()
+        values.select("value").write.format(KAFKA_FORMAT).options(**options).save(mode="append")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
