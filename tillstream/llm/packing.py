@@ -11,26 +11,29 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
+from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstream.llm import batches
 from tillstream.llm.vocabularies import WORD_PIECES, WordEncoder, read_tokenizer
-from tillstream.operators.frames import free_name
-from tillstream.operators.skew import broadcast_if_small
-from tillstream.workspace import materialize, task_count
+from tillstream.operators.frames import free_name, literal_array
+from tillstream.workspace import Scratch, task_count
 
 # Token ids are stored as a loader reads them: little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
-_SLOTS = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
-_WORDS_PER_CALL = 2048
+_SLOT = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
+_WORDS_PER_CALL = 256
+_ORDERS = 1 << 62
 
 
 class Pattern(NamedTuple):
@@ -48,7 +51,7 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 1, tokenizer
     its `ids` as bytes of `ID_TYPE`. A null or empty text is the end id alone, and a repeated row is cut each time.
     """
     definition = read_tokenizer(tokenizer_path, WORD_PIECES).decode()
-    cut = batches.batch_udf(lambda: partial(_cut, _text_encoder(definition), capacity, end_id), _PIECES, 8 << 20)
+    cut = batches.batch_udf(lambda: partial(_cut, _text_encoder(definition), capacity, end_id), _PIECES, 4 << 20)
     return docs.select("doc_id", cut("text").alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
@@ -60,17 +63,22 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     lane, before, rank, slot = (free_name(name, pieces) for name in ("lane", "before", "rank", "slot"))
-    # Each length is ranked in many lanes, since full pieces or copies of one text may be most of the input.
-    order = F.shiftrightunsigned(F.xxhash64("doc_id", "start"), 2)
-    own_lane = F.struct("length", F.shiftright(order, 62 - task_count(spark).bit_length()).alias("number"))
-    pieces = materialize(pieces, "pieces").withColumn(lane, own_lane)
-    lanes = materialize(pieces.groupBy("length", lane).count(), "lanes")
-    histogram = dict(lanes.groupBy("length").agg(F.sum("count")).limit(capacity + 1).collect())
+    with Scratch(spark) as scratch:
+        pieces = scratch.result(pieces, "pieces")
+    histogram = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     # The plan has at most two patterns per length, and a pattern at most sqrt(2 * capacity) different lengths.
-    slots = spark.createDataFrame(list(_slots(plan_patterns(histogram, capacity))), _SLOTS)
-
+    planned = np.array(list(_slots(plan_patterns(histogram, capacity))), np.int64).reshape(-1, len(_SLOT))
+    slots = spark.createDataFrame(pa.table(list(planned.T), _SLOT))
+
+    # Full pieces or copies of one text may be most of the input, so a length is ranked in as many lanes as its share
+    # of the tasks. That makes at most one lane per length and one per task.
+    per_task = max(sum(histogram.values()) / task_count(spark), 1)
+    widths = [_ORDERS // ceil(histogram.get(length, 1) / per_task) for length in range(capacity + 1)]
+    order = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_ORDERS))
+    lane_number = F.call_function("div", order, literal_array(widths, "long")[F.col("length")])
+    pieces = pieces.withColumn(lane, lane_number * capacity + F.col("length"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy(lane)) - F.col("count")
-    starts = broadcast_if_small(lanes.select(lane, earlier.alias(before)))
+    starts = F.broadcast(pieces.groupBy("length", lane).count().select(lane, earlier.alias(before)))
     in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(order, "doc_id", "start")) - 1
     ranked = pieces.join(starts, lane).withColumn(rank, F.col(before) + in_lane)
 
@@ -151,12 +159,16 @@ def _text_encoder(definition: str) -> batches.BatchFunction:
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    encoded = [pa.array([], pa.list_(pa.int32()))]
+    """Many words go into one text, since the tokenizer's cost per text exceeds that of a word."""
+    starts = batches.bounds_of(pc.utf8_length(words).to_numpy() + 1)
+    ids, places = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL].to_numpy(False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        encoded.append(batches.lists_by_owner(np.array(encoding.ids, np.int32), np.array(encoding.word_ids), len(some)))
-    return pa.concat_arrays(encoded)
+        text = " ".join(words[first : first + _WORDS_PER_CALL].to_numpy(False))
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, np.int32))
+        places.append(starts[first] + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64))
+    word_of = np.searchsorted(starts, np.concatenate(places), "right") - 1
+    return batches.lists_by_owner(np.concatenate(ids), word_of, len(words))
 
 
 def _cut(encode: batches.BatchFunction, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
