@@ -23,7 +23,7 @@ from tillstream.llm.difference_cover import repeated_starts
 from tillstream.llm.documents import attach, row_key, with_fields
 from tillstream.operators.frames import free_name, sum_or_zero
 from tillstream.operators.skew import hot_keys, lookup, salted_join
-from tillstream.workspace import Scratch, materialize, task_count
+from tillstream.workspace import Scratch, task_count
 
 _STRETCH_TEXTS = "array<struct<anchor: long, start: int, bytes: binary>>"
 _RUNS = "row struct<doc_id: long, text_hash: long>, start int, windows int"
@@ -40,7 +40,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 128
     A repeat is a string of `min_bytes` that also starts somewhere else, in any row or in the same one. Occurrences
     may overlap, the first goes too, and none spans two rows. So a repeated row loses all its text, unless that is
     shorter than `min_bytes`. A null text is empty. `kept` is binary, since a cut may fall inside a character.
-    `block_bytes` does not affect the result.
+    `block_bytes` does not affect the result. An empty table gives no rows, and results replace columns of their names.
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
@@ -52,8 +52,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 128
         stretches = by_doc.select("row", F.inline("stretches"), F.lit(1).alias("copies"))
         unique = _unique_windows(stretches, min_bytes, choices, block_bytes, scratch)
         spared = unique.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("unique"))
-        verdicts = materialize(shared.join(spared, "row", "left"), "repeats")
-        scratch.release_shuffles()
+        verdicts = scratch.result(shared.join(spared, "row", "left"), "repeats")
 
     name = free_name("verdict", docs)
     judged = attach(docs, verdicts.select("row", F.struct("stretches", "unique").alias(name)))
@@ -63,17 +62,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 128
 
 def _shared_stretches(texts: DataFrame, length: int, choices: int, scratch: Scratch) -> DataFrame:
     """For each `row`, the places of its `stretches` whose anchor occurs more than once. No text is shuffled."""
-    find = batches.batch_udf(lambda: partial(anchors.stretches, length, choices), anchors.STRETCHES, 2 << 20)
+    find = batches.batch_udf(lambda: partial(anchors.stretches, length, choices), anchors.STRETCHES)
     with Scratch(texts.sparkSession) as own:
         by_doc = own.keep(texts.select(row_key(), find("text").alias("stretches")), "anchors")
         places = by_doc.select("row", F.inline("stretches"))
         repeated = own.keep(places.groupBy("anchor").count().where(F.col("count") > 1), "repeated-anchors")
-        own.release_shuffles()
         shared = salted_join(places, repeated, ["anchor"], ["row"], "left_semi", hot_keys(repeated, ["anchor"]))
         stretches = F.collect_set(F.struct("anchor", "start", "windows")).alias("stretches")
-        result = scratch.keep(shared.groupBy("row").agg(stretches), "shared-stretches")
-    scratch.release_shuffles()
-    return result
+        return scratch.keep(shared.groupBy("row").agg(stretches), "shared-stretches")
 
 
 def _unique_windows(stretches: DataFrame, length: int, choices: int, block_bytes: int, scratch: Scratch) -> DataFrame:
@@ -83,7 +79,6 @@ def _unique_windows(stretches: DataFrame, length: int, choices: int, block_bytes
     start, copies = F.min("start").alias("start"), F.sum("copies").alias("copies")
     merged = stretches.groupBy("anchor", "bytes").agg(row, start, copies)
     distinct = scratch.keep(merged.withColumn("size", F.octet_length("bytes")), "stretches")
-    scratch.release_shuffles()
     blocks = distinct.agg(sum_or_zero("size")).first()[0] // block_bytes + 1
     sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
     crowds = scratch.keep(sizes.where(F.col("size") > _CROWD_BLOCKS * block_bytes).select("anchor"), "crowds")
