@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import union_all
+from tillstream.operators.skew import lookup
 from tillstream.workspace import materialize
 
 
@@ -30,12 +31,18 @@ def _flatten(forest: DataFrame) -> DataFrame:
     """Point every node at the top of its tree. Each step halves the depth."""
     while True:
         forest = materialize(forest, "forest")
-        if forest.join(forest.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
+        jumped = _with_target(forest, "root", forest)
+        if jumped.dropna(subset="_target").isEmpty():
             return forest
-        forest = _follow(forest, "root", forest)
+        forest = jumped.select("node", F.coalesce("_target", "root").alias("root"))
 
 
 def _follow(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
     """Replace the node in `column` by the one that it points at, if any."""
+    return _with_target(rows, column, forest).withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+
+
+def _with_target(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
+    """Add the `_target` of the node in `column`. The top of one huge tree may stand there in most rows."""
     pointers = forest.select(F.col("node").alias(column), F.col("root").alias("_target"))
-    return rows.join(pointers, column, "left").withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+    return lookup(rows, pointers, [column], rows.columns, "left", F.octet_length(F.concat_ws("", column, "_target")))
