@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, prose
 from tillstream.llm import batches, language_id, queries
+from tillstream.llm.documents import read_documents
 from tillstream.llm.piece_lattice import PieceLattice
 
 # Three made-up languages.
@@ -89,7 +90,7 @@ def test_without_labels_nothing_is_identified(spark):
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):
-    docs = queries.read_documents(spark, sample_dir)
+    docs = read_documents(spark, sample_dir)
     misleading = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "xx").otherwise(F.col("lang"))
     docs.withColumn("lang", misleading).write.parquet(str(tmp_path / "documents.parquet"))
     held_out = queries.document_languages(spark, str(tmp_path)).where("held_out").join(docs, "doc_id").collect()

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, prose
 from tillstream.llm import packing, queries
+from tillstream.llm.documents import read_documents
 from tillstream.llm.vocabularies import FOLDER_VARIABLE, WORD_PIECES
 
 
@@ -63,7 +64,8 @@ def test_a_piece_that_fits_no_sequence_is_refused():
 @pytest.mark.parametrize("tokenizer_name", [WORD_PIECES, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer_name):
     rng = random.Random(17)
-    parts = [" ", "\n", "\xa0", "\x1c", "\u0301", "e", "ΟΔΟΣ", "İ", "'s", "'", "it", "42", "?!", "🧪", "<|endoftext|>"]
+    parts = [" ", "\n", "\xa0", "\x1c", "\u0301", "e", "ΟΔΟΣ", "İ", "'s", "'"]
+    parts += ["it", "42", "?!", "🧪", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300)]
     rows = [*enumerate([*texts, prose(rng, 30_000), "\xa0"]), *ODD_DOCUMENTS]
     pieces = packing.cut_pieces(documents(spark, rows), 32, tokenizer_path=path_of(tokenizer_name))
@@ -93,7 +95,7 @@ def test_sequences_are_padded_unless_their_size_is_a_power_of_two(spark):
 
 
 def test_the_query_packs_the_sample_with_little_padding(spark, sample_dir):
-    rows = queries.read_documents(spark, sample_dir).select("doc_id", "text").collect()
+    rows = read_documents(spark, sample_dir).select("doc_id", "text").collect()
     placed = queries.packed_pieces(spark, sample_dir).collect()
     expected = [(*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in plain_pieces(rows, 2048)]
     sizes = sequence_sizes(placed)

@@ -1,3 +1,5 @@
+import runpy
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,10 @@ def test_extra_columns_pass_through_unless_a_result_replaces_them(spark, operato
     assert bag((row[result] != "mine", *(row[name] for name in WORKING_NAMES)) for row in found.collect()) == {
         (True, *["mine"] * len(WORKING_NAMES)): len(ODD_DOCUMENTS)
     }
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    documents(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr("sys.argv", ["llm", "repetition_verdicts", f"--data={tmp_path}", f"--output={tmp_path}/out"])
+    runpy.run_module("tillstream.llm", run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(ODD_DOCUMENTS)

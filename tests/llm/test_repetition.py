@@ -5,6 +5,7 @@ from itertools import groupby
 
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, prose, words_in
 from tillstream.llm import queries, repetition
+from tillstream.llm.documents import read_documents
 
 
 def words_in_repeats(words, size):
@@ -63,7 +64,7 @@ def test_each_limit_rejects_a_text_by_itself(spark):
 
 
 def test_the_query_counts_repeated_windows_and_keeps_most_prose(spark, sample_dir):
-    docs = queries.read_documents(spark, sample_dir)
+    docs = read_documents(spark, sample_dir)
     verdicts, expected = queries.repetition_verdicts(spark, sample_dir), []
     for row in docs.collect():
         size, repeated = len(words_in(row.text)), len(words_in_repeats(words_in(row.text), 5))

@@ -5,6 +5,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from tillstream.llm import queries, sentence_pieces
+from tillstream.llm.documents import read_documents
 from tillstream.llm.vocabularies import SENTENCE_PIECES, read_tokenizer
 
 # Appended to a model file, this sets its type to unigram and leaves its pieces and scores as they are.
@@ -61,5 +62,5 @@ def test_forgetting_words_between_batches_changes_nothing(spark, configure, monk
 
 
 def test_every_sample_document_makes_the_round_trip(spark, library, sample_dir):
-    found = queries.sentence_piece_ids(spark, sample_dir).join(queries.read_documents(spark, sample_dir), "doc_id")
+    found = queries.sentence_piece_ids(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id")
     assert all(row.round_trip and row.ids == library.encode(row.text) for row in found.collect())

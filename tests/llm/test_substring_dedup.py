@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, edited, prose
 from tillstream.llm import anchors, queries, substring_dedup
 from tillstream.llm.difference_cover import suffix_array
+from tillstream.llm.documents import read_documents
 
 
 def brute_force(rows, length):
@@ -80,7 +81,7 @@ def test_a_passage_with_too_many_surroundings_for_a_block_is_dealt_out_again(spa
 
 
 def test_the_query_digests_what_is_left_of_the_sample(spark, sample_dir):
-    rows = queries.read_documents(spark, sample_dir).select("doc_id", "text").collect()
+    rows = read_documents(spark, sample_dir).select("doc_id", "text").collect()
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, kept, spans) in zip(rows, brute_force(rows, 200))

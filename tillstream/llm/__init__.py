@@ -1,5 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 A table of documents has a long `doc_id` and a string `text`. Either may be null and rows may repeat. Other
-columns pass through an operator unchanged, except that its results replace columns of the same name.
+columns pass through an operator unchanged, except that its results replace columns of the same name. An empty
+table gives an empty result, and no text is ever cut short.
 """

@@ -1,18 +1,24 @@
-"""Adding an operator's results to the rows of a table of documents."""
+"""Reading a table of documents, and adding an operator's results to its rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import free_name
+from tillstream.sources.tables import table_path
 
 # A character of a word: anything but ASCII white space.
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`, which has at least `doc_id`, `text` and `lang`."""
+    return spark.read.parquet(table_path(data_dir, "documents"))
+
+
 def row_key() -> Column:
     """What identifies a document, as the column `row`, even where ids are null or repeat.
 

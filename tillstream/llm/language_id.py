@@ -81,7 +81,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the most probable language of the whole `text`, and `score`, its posterior probability.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language.
-    A tie goes to the language that sorts first. Case is ignored, and no other column is looked at.
+    A tie goes to the language that sorts first. Case is ignored, and no other column is looked at. Repeated
+    rows get the same answer, an empty table gives no rows, and the two results replace columns of their names.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

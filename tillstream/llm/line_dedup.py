@@ -31,7 +31,8 @@ def drop_shared_lines(
     shorter than `min_chars` always stays. With `keep_first`, so does the first occurrence in the document with the
     least id, null ids coming last. `n_lines` counts the lines before, and `dropped_lines` numbers those removed
     from 0. A null or empty text is one empty line and stays as it is. Rows with the same id and text count as one
-    document. `filter_bytes` bounds what is broadcast and does not affect the result.
+    document. `filter_bytes` bounds what is broadcast and does not affect the result. An empty table gives no rows,
+    and the results replace columns of their names.
     """
     if min_docs < 2:
         raise ValueError("a shared line is in at least two documents")

@@ -49,6 +49,7 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 1, tokenizer
 
     A piece has its `doc_id`, the number of ids before it as `start`, its `length`, the document's `doc_tokens`, and
     its `ids` as bytes of `ID_TYPE`. A null or empty text is the end id alone, and a repeated row is cut each time.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     definition = read_tokenizer(tokenizer_path, WORD_PIECES).decode()
     cut = batches.batch_udf(lambda: partial(_cut, _text_encoder(definition), capacity, end_id), _PIECES, 4 << 20)

@@ -50,7 +50,8 @@ def find_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
 
     Each has `start` and `end` in code points, a `kind` of `SPAN_KINDS`, its `replacement`, and the place at which the
     text is to `resume` after it. Where spans overlap, the later one has an empty replacement. A null or empty text
-    has no spans. Terms are runs of letters and digits, compared without case. Copies of a text count once.
+    has no spans. Terms are runs of letters and digits, compared without case. Copies of a text count once as
+    evidence, and each gets its spans. An empty table gives no rows, and the result replaces a column of its name.
     """
     texts = docs.select("doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:

@@ -17,16 +17,11 @@ from tillstream.llm import (
     substring_dedup,
     vector_search,
 )
-from tillstream.llm.documents import text_or_empty, with_fields
+from tillstream.llm.documents import read_documents, text_or_empty, with_fields
 from tillstream.llm.identifiers import KINDS
 from tillstream.sources.tables import table_path
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `documents`, which has at least `doc_id`, `text` and `lang`."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter are `held_out` of training, to measure the accuracy on."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

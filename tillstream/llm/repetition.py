@@ -37,7 +37,8 @@ def measure(docs: DataFrame, min_words: int = 5) -> DataFrame:
       the words in it and their code points.
     - `n_symbols`: markup characters. `n_dup_lines`: lines with a word that equal an earlier line.
 
-    A null or empty text has zeros and no spans. Each row is measured by itself, whatever its length.
+    A null or empty text has zeros and no spans. Each row is measured by itself, whatever its length and
+    however often it repeats. An empty table gives no rows, and the measures replace columns of their names.
     """
     repeats = batches.batch_udf(lambda: partial(_measure_repeats, min_words), _MEASURES, 1 << 20)
     lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD_CHARACTER))

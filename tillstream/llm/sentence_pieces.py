@@ -39,7 +39,8 @@ def encode(text: Column | str, model_path: str | None = None) -> Column:
     """The ids of the whole text under a unigram or BPE model: null for null, and none for an empty text.
 
     A character outside the vocabulary becomes the ids of its bytes, or the unknown id if the model has none.
-    Models whose pieces span words are refused, and user-defined symbols are treated as ordinary pieces.
+    Models whose pieces span words are refused, and user-defined symbols are treated as ordinary pieces. Of unigram
+    paths with the same score, the one with the longer last piece wins. Each value is encoded by itself.
     """
     model = _read_encodable(model_path)
     return batches.batch_udf(lambda: _Encoder(model), "array<int>", _BATCH_BYTES)(text)

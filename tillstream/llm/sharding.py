@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import free_name, literal_array
+from tillstream.operators.ordered import range_number
 from tillstream.workspace import Scratch, task_count
 
 _SAMPLES_PER_RANGE = 8
@@ -25,6 +26,7 @@ def assign_shards(rows: DataFrame, key: Column, size: Column, shards: int, range
     Sums of `size` differ from the mean by at most about `2 / ranges_per_shard` of it, or by the size of the largest
     key. Rows with equal keys stay together, so end the key with an id if a large group may be split. A null key is
     empty, and a size that is null or below 1 is 1. With fewer keys than shards, the last shards are empty.
+    An empty table gives no rows, and the two results replace columns of their names.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -41,7 +43,7 @@ def assign_shards(rows: DataFrame, key: Column, size: Column, shards: int, range
         "shard": literal_array(shard_of, "int")[F.col(own_range)],
         "slot": literal_array(first_slot, "long")[F.col(own_range)] + place,
     }
-    return rows.withColumn(own_range, _range_of(key, splitters)).withColumns(placement).drop(own_range)
+    return rows.withColumn(own_range, range_number(key, splitters, "string")).withColumns(placement).drop(own_range)
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
@@ -53,7 +55,7 @@ def _split(keys: DataFrame, shards: int, wanted: int) -> tuple[list[str], list[R
     """Splitters for about `wanted` ranges, and those ranges measured. Only a single key may exceed twice its share."""
     splitters: list[str] = []
     for attempt in count():
-        in_ranges = keys.withColumn("range", _range_of(F.col("key"), splitters))
+        in_ranges = keys.withColumn("range", range_number(F.col("key"), splitters, "string"))
         totals = [F.sum("size").alias("size"), F.sum("rows").alias("rows"), F.count("*").alias("keys")]
         ranges = sorted(in_ranges.groupBy("range").agg(*totals).collect())
         target = _size_to_balance(ranges, shards) / wanted
@@ -93,19 +95,6 @@ def _sampled_splitters(keys: DataFrame, target: float, seed: int) -> list[str]:
     return splitters
 
 
-def _range_of(key: Column, splitters: list[str]) -> Column:
-    """The number of splitters that are at most `key`, by binary search."""
-    known = literal_array(splitters, "string")
-    steps = literal_array([1 << bit for bit in reversed(range(len(splitters).bit_length()))], "int")
-
-    def narrow(search: Column, step: Column) -> Column:
-        further = search["passed"] + step
-        passed = F.when(F.get(known, further - 1) <= search["key"], further).otherwise(search["passed"])
-        return F.struct(search["key"].alias("key"), passed.alias("passed"))
-
-    return F.aggregate(steps, F.struct(key.alias("key"), F.lit(0).alias("passed")), narrow)["passed"]
-
-
 def _fill_shards(ranges: list[Row], range_count: int, shards: int) -> tuple[list[int], list[int]]:
     """Each range's shard and first slot. A shard closes where it is nearest to an equal part of what is left."""
     shard_of, first_slot = [0] * range_count, [0] * range_count

@@ -47,6 +47,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
     Both tables have a long `vec_id` and a `vector` from `quantize`. Rows where either is null take no part. Of rows
     with the same id, the one with the least vector counts. A shorter vector is padded with zeros. Ties go to the
     smaller id, and a query with fewer than `k` candidates gets them all. `block_rows` does not affect the result.
+    Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
