@@ -57,6 +57,8 @@ def test_no_value_is_too_long_or_too_deep(spark):
     values = [deep, "9" * 5000, f'{{"a": {deep}, "b": {"9" * 5000}}}']
     checked = frame(spark, struct_of(text="string"), [[value] for value in values])
     assert rows(checked.select(json_text.is_json(F.col("text")))) == [(True,)] * 3
+    fields = checked.where(json_text.opens_object(F.col("text"))).select(F.inline(json_text.field_types(F.col("text"))))
+    assert rows(fields) == [("a", "array"), ("b", "integer")]
 
 
 def test_a_shape_is_valid_exactly_if_its_text_is(texts):

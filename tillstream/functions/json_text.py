@@ -79,8 +79,10 @@ def field_types(text: Column) -> Column:
     Read as text, `2` and `"2"` look alike. So every string first gets an `s` put in front of its content.
     """
     marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    # The parser skips values of any depth, but cannot give a very deep one back as text.
+    tries = [F.from_json(form, "map<string,string>", _STRICT) for form in (marked, _with_containers_emptied(marked))]
     return F.transform(
-        F.map_entries(F.from_json(marked, "map<string,string>", _STRICT)),
+        F.map_entries(F.coalesce(*tries)),
         lambda field: F.struct(
             F.substr(field["key"], F.lit(2)).alias("field_name"), _marked_type(field["value"]).alias("json_type")
         ),
@@ -98,6 +100,18 @@ def _with_numbers_as_written(text: Column, schema: StructType) -> Column:
     return F.when(would_be_respelled, F.regexp_replace(text, number_field, '$1"$2"')).otherwise(text)
 
 
+def _with_containers_emptied(text: Column) -> Column:
+    """A valid JSON object without the contents of the arrays and objects in it."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        kept = F.concat(state["kept"], F.when(F.least(depth, state["depth"]) <= 1, token).otherwise(""))
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"{_STRING_LITERAL}|[\s\S]"), 0)
+    return F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), read)["kept"]
+
+
 def _marked_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
