@@ -45,6 +45,14 @@ def test_other_settings_leave_the_session_as_it_is(spark):
     assert spark.conf.get(workspace.SHUFFLE_PARTITIONS) == "8"
 
 
+def test_on_a_cluster_the_executors_are_asked_to_collect_their_garbage(spark, monkeypatch):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    workspace.shrink_heaps(spark)
+    assert set(jobs()) - before
+
+
 def test_side_by_side_keeps_the_order_of_results_and_raises_failures(spark):
     assert workspace.side_by_side(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
