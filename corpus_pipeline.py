@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given.
+the last return the columns that they were given. Stages that shuffle alternate with stages that work in Python,
+so each begins by taking back the executor heap that the one before it grew.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import jaccard_join, language_id, line_dedup, packing, personal_data
-from tillstream.llm.documents import WORD_CHARACTER, revise
-from tillstream.llm.queries import read_documents
-from tillstream.workspace import Scratch
+from tillstream.llm.command import run_command
+from tillstream.llm.documents import WORD_CHARACTER, read_documents, revise
+from tillstream.workspace import Scratch, shrink_heaps
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -22,28 +23,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and letterless texts go. A missing label is no reason to, but a corpus without any label keeps nothing.
     """
+    shrink_heaps(spark)
     model = language_id.train(docs)
     return revise(docs, lambda texts: language_id.identify(texts, model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of a line that ten or more documents have. A document that this empties goes."""
+    shrink_heaps(spark)
     emptied = (F.size("dropped_lines") > 0) & ~F.col("text").rlike(WORD_CHARACTER)
     return revise(docs, lambda texts: line_dedup.drop_shared_lines(texts, keep_first=True).where(~emptied))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of texts that share 80% of their five-word shingles. Wordless texts stay."""
+    shrink_heaps(spark)
     return jaccard_join.keep_one_per_component(docs, jaccard_join.Similarity(words=5, threshold=0.8))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and the terms that reveal them. Every document stays."""
+    shrink_heaps(spark)
     return revise(docs, personal_data.sanitise)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of at most 2,048."""
+    shrink_heaps(spark)
     placed = packing.pack(packing.cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
@@ -65,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = scratch.keep(stage(spark, docs, sf_dir), name)
         return scratch.result(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    run_command(__doc__, {"pipeline": run})

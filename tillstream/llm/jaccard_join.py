@@ -31,7 +31,7 @@ from tillstream.llm.sketches import MIXER, FrequencySketch
 from tillstream.operators.components import least_connected
 from tillstream.operators.frames import free_name, sum_or_zero, union_all
 from tillstream.operators.skew import broadcast_if_small, hot_keys, salted_join
-from tillstream.workspace import Scratch, task_count
+from tillstream.workspace import Scratch, shrink_heaps, task_count
 
 # Verifying a pair costs about as much as scanning one index entry for so many of its shingles.
 _SHINGLES_PER_ENTRY = 4
@@ -73,7 +73,8 @@ def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
     has them all as its one shingle. A null or wordless text has none and is linked with nothing. A null id counts
-    only where a component has no other. Shingles are compared by 64-bit hashes.
+    only where a component has no other. Shingles are compared by 64-bit hashes. Repeated rows each get their
+    component, an empty table gives no rows, and the two results replace columns of their names.
     """
     members = _members(docs, similarity)
     return attach(docs, members.select("row", "n_shingles", F.col("first.doc_id").alias("component_id")))
@@ -81,13 +82,20 @@ def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each component. Of rows with the same id and text, one stays."""
-    key = free_name("row", docs)
-    firsts = _members(docs, similarity).where(F.col("row") == F.col("first")).select(F.col("row").alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    members, key = _members(docs, similarity), free_name("row", docs)
+    is_first, is_repeated, keyed = F.col("row") == F.col("first"), F.col("count") > 1, docs.withColumn(key, row_key())
+
+    def keys_where(condition: Column) -> DataFrame:
+        return broadcast_if_small(members.where(condition).select(F.col("row").alias(key)))
+
+    kept = keyed.join(keys_where(~is_first | is_repeated), key, "left_anti")
+    if not (repeated := keys_where(is_first & is_repeated)).isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct `row` with its `n_shingles` and the `first` row of its component."""
+    """Each distinct `row` with its `n_shingles`, the `first` row of its component and its own `count`."""
     texts = docs.select("doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:
         profiles = scratch.keep(_profiles(texts, similarity), "profiles")
@@ -102,7 +110,7 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
         by_digest = salted_join(rooted.select("digest", "component"), firsts, ["component"], ["digest"])
         members = salted_join(profiles.select("row", "size", "digest"), by_digest, ["digest"], ["row"], "left")
         first = F.coalesce("first", "row").alias("first")
-        return scratch.result(members.select("row", F.col("size").alias("n_shingles"), first).distinct(), "members")
+        return scratch.result(members.groupBy("row", F.col("size").alias("n_shingles"), first).count(), "members")
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,6 +229,7 @@ class _Join:
         """
         if candidates.isEmpty():
             return candidates.drop("hub")
+        shrink_heaps(candidates.sparkSession)
         needed = candidates.select(F.explode(F.array("low", "high")).alias("node")).distinct()
         wanted = self._scratch.keep(self._nodes.select("row", "node", "size").join(needed, "node"), "wanted")
         blocks = F.lit(wanted.agg(sum_or_zero("size")).first()[0] // _BLOCK_SHINGLES + 1)
