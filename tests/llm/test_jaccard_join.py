@@ -57,17 +57,31 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert bag(found, "doc_id", "component_id") == bag([(1, 1), (2, 1), (3, 3), (4, 4)])
 
 
-def test_a_large_group_of_near_copies_takes_few_verifications(spark, monkeypatch):
-    verified, verify = [], jaccard_join._Join._verify
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs each search of the join has verified."""
+    counts, verify = [], jaccard_join._Join._verify
 
     def count_and_verify(join, candidates):
-        verified.append(candidates.count())
+        counts.append(candidates.count())
         return verify(join, candidates)
 
     monkeypatch.setattr(jaccard_join._Join, "_verify", count_and_verify)
+    return counts
+
+
+def test_a_large_group_of_near_copies_takes_few_verifications(spark, verified):
     rng = random.Random(10)
     original = prose(rng, 200)
     rows = [*((number, edited(rng, original, 1)) for number in range(1500)), *ODD_DOCUMENTS]
     kept = jaccard_join.keep_one_per_component(documents(spark, rows))
     assert bag(kept, "doc_id", "text") == bag([rows[0], *set(ODD_DOCUMENTS)])
     assert sum(verified) < 3 * len(rows)
+
+
+def test_a_shorter_text_does_not_keep_a_group_from_finding_its_leader(spark, verified):
+    rng = random.Random(20)
+    original = prose(rng, 150)
+    texts = [original, original[: len(original) // 2], *(edited(rng, original, 2) for _ in range(600))]
+    assert jaccard_join.keep_one_per_component(documents(spark, enumerate(texts))).count() == 2
+    assert sum(verified) < 3 * len(texts)

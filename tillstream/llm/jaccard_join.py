@@ -35,6 +35,8 @@ from tillstream.workspace import Scratch, shrink_heaps, task_count
 
 # Verifying a pair costs about as much as scanning one index entry for so many of its shingles.
 _SHINGLES_PER_ENTRY = 4
+# Sets whose sizes differ by up to this factor may share a leader.
+_SIZE_BAND = 1.2
 # The shingles that a verifying task holds in memory at a time.
 _BLOCK_SHINGLES = 1 << 19
 
@@ -179,9 +181,10 @@ class _Join:
         }
 
     def _with_leaders(self) -> DataFrame:
-        """Each entry beside its list's `hub`: the node with the fewest rarer shingles, and so the most typical."""
-        leaders = self._entries.groupBy("token").agg(F.min(_entry()).alias("hub"))
-        return self._by_token(self._entries, leaders).where(F.col("node") != F.col("hub.node"))
+        """Each entry beside a `hub`: the most typical node of about its size in its list, by what it has missed."""
+        entries = self._entries.withColumn("band", F.floor(F.log(_SIZE_BAND, "size")))
+        leaders = entries.groupBy("token", "band").agg(F.min(_entry()).alias("hub"))
+        return salted_join(entries, leaders, ["token", "band"], ["node"]).where(F.col("node") != F.col("hub.node"))
 
     def _across_components(self, roots: DataFrame) -> DataFrame:
         """Each two entries of a list that lie in different components. The `hub` is outside the list's largest."""
@@ -249,7 +252,7 @@ class _Join:
 
 
 def _entry() -> Column:
-    return F.struct("position", "node", "size", "matches", "missed", "all_missed")
+    return F.struct("missed", "position", "node", "size", "matches", "all_missed")
 
 
 def _ceil_times(number: Column, factor: Fraction) -> Column:
