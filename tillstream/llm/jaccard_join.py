@@ -181,10 +181,17 @@ class _Join:
         }
 
     def _with_leaders(self) -> DataFrame:
-        """Each entry beside a `hub`: the most typical node of about its size in its list, by what it has missed."""
-        entries = self._entries.withColumn("band", F.floor(F.log(_SIZE_BAND, "size")))
-        leaders = entries.groupBy("token", "band").agg(F.min(_entry()).alias("hub"))
-        return salted_join(entries, leaders, ["token", "band"], ["node"]).where(F.col("node") != F.col("hub.node"))
+        """Each entry beside each `hub` that leads its own band of sizes in its list, or a neighbouring one.
+
+        A band's leader has missed the fewest shingles, and so is the most typical of a group of near copies.
+        """
+        early = self._entries.where(self._in_time(_entry(), F.col("size")))
+        entries = early.withColumn("band", F.floor(F.log(_SIZE_BAND, "size")))
+        leaders = entries.groupBy("token", "band").agg(F.min(_entry()).alias("leader"))
+        nearby = F.collect_list("leader").over(Window.partitionBy("token").orderBy("band").rangeBetween(-1, 1))
+        hubs = leaders.select("token", "band", nearby.alias("hubs"))
+        offered = salted_join(entries, hubs, ["token", "band"], ["node"])
+        return offered.withColumn("hub", F.explode("hubs")).where(F.col("node") != F.col("hub.node"))
 
     def _across_components(self, roots: DataFrame) -> DataFrame:
         """Each two entries of a list that lie in different components. The `hub` is outside the list's largest."""
