@@ -80,6 +80,28 @@ def test_terms_can_be_sanitised_away_from_their_entity_and_without_broadcasts(sp
     )
 
 
+def test_a_very_common_entity_does_not_send_all_its_terms_to_each_of_its_documents(spark, monkeypatch):
+    sizes, lookup = [], personal_data.lookup
+
+    def note_size(*tables, **settings):
+        joined = lookup(*tables, **settings)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(personal_data, "lookup", note_size)
+    signed = [(number, f"{number} Clerk{number // 3} desk@example.org") for number in range(300)]
+    clean = [(number, f"note {number}") for number in range(300, 900)]
+    found = personal_data.sanitise(documents(spark, [*signed, *clean]))
+    assert bag(found, "doc_id", "text") == bag([*((number, f"{number}  [EMAIL]") for number, _ in signed), *clean])
+    assert max(sizes) <= len(signed)
+
+
+def test_a_term_is_found_even_if_its_lower_case_is_longer(spark):
+    signed = [(number, f"{number} İlkay ik@example.org") for number in range(3)]
+    found = personal_data.sanitise(documents(spark, [*signed, *((number, f"note {number}") for number in range(3, 30))]))
+    assert bag(found.where("doc_id < 3"), "text") == bag((f"{number}  [EMAIL]",) for number in range(3))
+
+
 @pytest.fixture(scope="module")
 def hard_texts():
     return {

@@ -61,7 +61,8 @@ def find_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
         masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
         spans = masked.select("row", "start", "end", "kind", "replacement")
         if not revealing.isEmpty():
-            spans = spans.unionByName(_term_spans(texts, mentions, revealing, disclosure, scratch))
+            disclosures = _disclosures(texts, mentions, revealing, disclosure, scratch)
+            spans = spans.unionByName(_term_spans(texts, disclosures, disclosure, scratch))
         by_doc = scratch.result(_in_order(spans), "spans")
     found = attach(docs, broadcast_if_small(by_doc, 80 * F.size("spans")))
     return found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -89,8 +90,12 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     return find_spans(docs, disclosure).withColumn("text", text)
 
 
+def _spellings(text: Column) -> Column:
+    return F.explode(F.array_remove(F.array_distinct(F.split(text, f"{_NOT_IN_TERM}+")), ""))
+
+
 def _terms(text: Column) -> Column:
-    return F.explode(F.array_remove(F.array_distinct(F.split(F.lower(text), f"{_NOT_IN_TERM}+")), "")).alias("term")
+    return _spellings(F.lower(text)).alias("term")
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
@@ -136,21 +141,38 @@ def _frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(with_term).join(wanted, "term")
 
 
-def _term_spans(
+def _disclosures(
     texts: DataFrame, mentions: DataFrame, revealing: DataFrame, disclosure: Disclosure, scratch: Scratch
 ) -> DataFrame:
-    """Every occurrence of a revealing term in the documents where it is to be sanitised."""
+    """`(row, spelling, share)` for each revealing term that a document has, if it is to be sanitised there.
+
+    The join leads from a document's terms to their entities. A term reveals few of those, whereas a common entity
+    has ever more revealing terms as the corpus grows.
+    """
     if disclosure.everywhere:
-        key, holders = "term", texts.select(row_key(), _terms(F.col("text")))
         revealing = revealing.groupBy("term").agg(F.max("share").alias("share"))
-    else:
-        key, holders = "entity", mentions.select("row", "entity").distinct()
-    payload = F.octet_length(key) + F.octet_length("term")
-    by_term = lookup(holders, revealing, [key], ["row"], payload=payload).groupBy("row", "term")
-    judged = by_term.agg(F.when(F.max("share") >= disclosure.remove_at, REMOVED).otherwise(GENERALISED).alias("kind"))
-
-    any_term = F.array_join(F.sort_array(F.collect_list("term")), "|")
-    pattern = F.concat(F.lit(f"(?iu)(?<!{_IN_TERM})(?:"), any_term, F.lit(f")(?!{_IN_TERM})"))
+        return _uses(texts, revealing, F.octet_length("term"))
+    revealed = revealing.select("entity").distinct()
+    mentioned = lookup(mentions, revealed, ["entity"], ["row"], "left_semi", F.octet_length("entity"))
+    holders = scratch.keep(mentioned.select("row", "entity").distinct(), "holders")
+    their_texts = attach(texts, broadcast_if_small(holders.select("row").distinct()), "left_semi")
+    uses = _uses(their_texts, revealing, F.octet_length("term") + F.octet_length("entity"))
+    return uses.join(holders, ["row", "entity"], "left_semi")
+
+
+def _uses(texts: DataFrame, terms: DataFrame, payload: Column) -> DataFrame:
+    """Each row of `terms` beside every `row` that has the term, with its `spelling` there."""
+    spelled = texts.select(row_key(), "text").select("row", _spellings(F.col("text")).alias("spelling"))
+    return lookup(spelled.withColumn("term", F.lower("spelling")), terms, ["term"], ["row"], payload=payload)
+
+
+def _term_spans(texts: DataFrame, disclosures: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
+    """Every occurrence of the spellings that `disclosures` name for each document."""
+    kind = F.when(F.max("share") >= disclosure.remove_at, REMOVED).otherwise(GENERALISED)
+    judged = disclosures.groupBy("row", "spelling").agg(kind.alias("kind"))
+
+    any_spelling = F.array_join(F.sort_array(F.collect_list("spelling")), "|")
+    pattern = F.concat(F.lit(f"(?<!{_IN_TERM})(?:"), any_spelling, F.lit(f")(?!{_IN_TERM})"))
     by_kind = judged.groupBy("row", "kind").agg(pattern.alias("pattern"))
     by_doc = by_kind.groupBy("row").agg(F.collect_list(F.struct("kind", "pattern")).alias("wanted"))
     wanted = broadcast_if_small(scratch.keep(by_doc, "terms"), F.octet_length(F.to_json("wanted")))
