@@ -65,8 +65,27 @@ def test_odd_vectors_have_defined_results(spark):
     assert not search(spark, data[:1], data[:1], 5)
 
 
+def test_a_large_group_of_copies_is_not_scored_pair_by_pair(spark, monkeypatch):
+    indexed, index = [], vector_search._Index
+    monkeypatch.setattr(vector_search, "_Index", lambda rows, *rest: indexed.append(rows.count()) or index(rows, *rest))
+    data = [(number, [3, 4] if number % 50 else [number, -number]) for number in range(500)]
+    assert search(spark, data[::3], data, 5, block_rows=16) == bag(brute_force(data[::3], data, 5))
+    assert indexed == [10 + 6]
+
+
+@pytest.mark.parametrize("block_rows", [2, 4096])
+def test_scores_of_any_size_are_ranked_exactly(spark, block_rows):
+    huge = 2**100
+    vectors = [[1, 1], [0, 3], [2**40, 0], [2**62, 1], [2**62, 2], [huge, 1], [huge, 2], [huge, -huge], [-huge, 5]]
+    data = list(enumerate(vectors))
+    table = spark.createDataFrame([(at, [*map(float, vector)]) for at, vector in data], "vec_id long, x array<float>")
+    table = table.withColumn("vector", vector_search.quantize(F.col("x"), scale=1))
+    expected = [(*place, score if abs(score) < 2**63 else None) for *place, score in brute_force(data, data, 6)]
+    assert bag(vector_search.top_inner_products(table, table, 6, block_rows).collect()) == bag(expected)
+
+
 def test_quantizing_rounds_down_and_refuses_what_has_no_score(spark):
-    embeddings = [[0.999, -0.001], [], None, [None], [1.0, float("nan")], [float("-inf")], [1e30]]
+    embeddings = [[0.999, -0.001], [], None, [None], [1.0, float("nan")], [float("-inf")], [2.0**127]]
     table = spark.createDataFrame([(embedding,) for embedding in embeddings], "embedding array<float>")
     found = [row[0] for row in table.select(vector_search.quantize(F.col("embedding"))).collect()]
-    assert found == [[255, -1], [], None, None, None, None, None]
+    assert found == [[255, -1], [], None, None, None, None, [2**135]]

@@ -3,7 +3,8 @@
 The top level of the data's tree is spread over the cluster: cells around sampled centres, each cut into blocks
 of bounded size. A query first searches one block of its own cell to get a floor for its scores, and then visits
 only the cells whose covering radius lets them reach that floor. A task takes one block of queries and one of
-data, builds a cover tree on each, and prunes pairs of their nodes.
+data, builds a cover tree on each, and prunes pairs of their nodes. Ties go to the smaller id, so however many copies
+a vector has, only the first few can be in any result, and only those enter the trees.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.llm import batches
 from tillstream.llm.cover_tree import ROUNDING, CoverTree, dual_search
@@ -23,22 +25,25 @@ from tillstream.workspace import Scratch, task_count
 
 RESULT = "query_id long, rank int, vec_id long, score long"
 
+_FINDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "terms": pa.list_(pa.float64())})
 # The most numbers in all cell centres together, which every task is sent.
 _CENTRE_NUMBERS = 1 << 18
 _ROUTING_BYTES = 1 << 19
-# Below this squared length, the inner product of any two vectors fits 64 bits.
-_MAX_SQUARE = 9e18
+# A squared length from which distances overflow a double. No vector of finite 32-bit floats comes near it.
+_INFINITE_SQUARE = 1e300
+# Doubles hold every integer below this, and nothing but integers above it.
+_EXACT_DOUBLES = 2.0**53
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
-    """Each component `x` as `floor(scale * x)`.
+    """Each 32-bit component `x` as `floor(scale * x)`, in a double so that no size is too large.
 
-    The result is null if the embedding is null, has a null or non-finite component, or is so long that its scores
-    might not fit 64 bits.
+    The result is null if the embedding is null or has a null or non-finite component.
     """
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
     square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(square < _MAX_SQUARE, F.transform(scaled, lambda x: F.floor(x)))
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < _EXACT_DOUBLES, F.floor(x).cast("double")).otherwise(x))
+    return F.when(square < _INFINITE_SQUARE, whole)
 
 
 def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
@@ -47,12 +52,15 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
     Both tables have a long `vec_id` and a `vector` from `quantize`. Rows where either is null take no part. Of rows
     with the same id, the one with the least vector counts. A shorter vector is padded with zeros. Ties go to the
     smaller id, and a query with fewer than `k` candidates gets them all. `block_rows` does not affect the result.
-    Other columns are ignored, and if either table is empty so is the result.
+    A score that does not fit 64 bits is null, but has its exact rank. Other columns are ignored, and if either table
+    is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     with Scratch(data.sparkSession) as scratch:
-        queries, data = (scratch.keep(_one_per_id(side), "vectors") for side in (queries, data))
+        # One more than k, because one of the copies may be the query's own row.
+        first_copies = top(_one_per_id(data), ["vector"], [F.col("vec_id")], k + 1).drop("position")
+        queries, data = (scratch.keep(side, "vectors") for side in (_one_per_id(queries), first_copies))
         rows, width = data.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
         if not rows:
             return data.sparkSession.createDataFrame([], RESULT)
@@ -60,17 +68,17 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
 
         at_home = queries.withColumns({"floor": F.lit(-np.inf), "cells": F.array(index.nearest_cell("vector"))})
         first_finds = index.search(scratch.keep(at_home, "visits"), k, whole_cells=False).groupBy("query_id")
-        floors = first_finds.agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor"))
+        floors = first_finds.agg(F.when(F.count("*") == k, F.min(F.col("terms")[0])).alias("floor"))
         bounded = queries.join(floors.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
         routed = bounded.fillna({"floor": -np.inf}).withColumn("cells", index.cells_in_reach("vector", "floor"))
         finds = index.search(scratch.keep(routed, "visits"), k, whole_cells=True)
 
-        best = top(finds, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
+        best = top(finds, ["query_id"], [F.desc("terms"), F.col("vec_id")], k)
         return scratch.result(best.select("query_id", F.col("position").alias("rank"), "vec_id", "score"), "neighbours")
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).dropna()
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -79,7 +87,7 @@ class _Index:
 
     def __init__(self, data: DataFrame, cells: int, width: int, block_rows: int, scratch: Scratch):
         sample = data.orderBy(F.xxhash64("vec_id")).limit(cells).toArrow()
-        centres = np.unique(_matrix(sample["vector"].combine_chunks(), width), axis=0).astype(float)
+        centres = np.unique(_matrix(sample["vector"].combine_chunks(), width), axis=0)
         self._width, self._block_rows = width, block_rows
         self._place = batches.batch_udf(lambda: partial(_place, centres), "cell long, distance double", _ROUTING_BYTES)
         placed = data.withColumn("place", self._place("vector")).select("vec_id", "vector", "place.*")
@@ -110,7 +118,7 @@ class _Index:
         visits, hosts = (side.repartition(tasks, *tile).groupBy(*tile) for side in (visits, hosts))
         width = self._width
         return visits.cogroup(hosts).applyInArrow(
-            lambda asking, held: _search_tile(asking, held, width, k), "query_id long, vec_id long, score long"
+            lambda asking, held: _search_tile(asking, held, width, k), from_arrow_schema(_FINDS)
         )
 
 
@@ -121,19 +129,19 @@ def _each(count: Column) -> Column:
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The vectors as rows, padded with zeros. Components beyond `width` would meet only zeros and are left out."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=width)), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, np.newaxis]] = vectors.flatten().to_numpy()
     return matrix[:, :width]
 
 
 def _place(centres: np.ndarray, vectors: pa.ListArray) -> pa.Array:
-    points = _matrix(vectors, centres.shape[1]).astype(float)
+    points = _matrix(vectors, centres.shape[1])
     cell = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
     return batches.records(cell=cell, distance=np.linalg.norm(points - centres[cell], axis=1))
 
 
 def _reach(centres: np.ndarray, radii: np.ndarray, vectors: pa.ListArray, floors: pa.Array) -> pa.Array:
-    points = _matrix(vectors, centres.shape[1]).astype(float)
+    points = _matrix(vectors, centres.shape[1])
     reach = radii + ROUNDING * (radii + np.linalg.norm(centres, axis=1))
     ceilings = points @ centres.T + np.outer(np.linalg.norm(points, axis=1), reach)
     query, cell = np.nonzero(ceilings >= floors.to_numpy()[:, np.newaxis])
@@ -143,13 +151,32 @@ def _reach(centres: np.ndarray, radii: np.ndarray, vectors: pa.ListArray, floors
 def _search_tile(asking: pa.Table, held: pa.Table, width: int, k: int) -> pa.Table:
     queries, data = (_matrix(side["vector"].combine_chunks(), width) for side in (asking, held))
     query_ids, data_ids = asking["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-    finds = [np.empty((3, 0), np.int64)]
-    trees = [CoverTree(points.astype(float)) for points in (queries, data) if len(queries) and len(data)]
+    trees = [CoverTree(points) for points in (queries, data) if len(queries) and len(data)]
+    finds = []
     # One more than k, because one of a query's best may be its own row.
     for group, rivals in dual_search(*trees, k + 1, asking["floor"].to_numpy()) if trees else ():
-        for query in group:
-            others = rivals[data_ids[rivals] != query_ids[query]]
-            ids, scores = data_ids[others], data[others] @ queries[query]
-            best = np.lexsort((ids, -scores))[:k]
-            finds.append(np.stack([np.full(len(best), query_ids[query]), ids[best], scores[best]]))
-    return pa.table(list(np.hstack(finds)), ["query_id", "vec_id", "score"])
+        rivals = rivals[np.argsort(data_ids[rivals])]
+        scores = _exact_scores(data[rivals], queries[group[0]])
+        best = [_find(data_ids[rivals[at]], int(scores[at])) for at in np.argsort(-scores, kind="stable")[: k + 1]]
+        for query_id in query_ids[group]:
+            finds += [{"query_id": query_id, **found} for found in best if found["vec_id"] != query_id][:k]
+    return pa.Table.from_pylist(finds, _FINDS)
+
+
+def _exact_scores(points: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The inner products. Those that a double might round are worked out in Python's integers."""
+    scores, rounded = points @ query, np.abs(points) @ np.abs(query) >= _EXACT_DOUBLES
+    if rounded.any():
+        integers = np.frompyfunc(int, 1, 1)
+        scores = integers(scores)
+        scores[rounded] = integers(points[rounded]) @ integers(query)
+    return scores
+
+
+def _find(vec_id: int, score: int) -> dict[str, object]:
+    return {"vec_id": vec_id, "score": score if -(2**63) <= score < 2**63 else None, "terms": _terms(score)}
+
+
+def _terms(score: int) -> list[float]:
+    """Ever smaller doubles that add up to `score`, the last being 0. Such lists sort as their scores do."""
+    return [float(score), *_terms(score - int(float(score)))] if score else [0.0]
