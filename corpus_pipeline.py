@@ -15,17 +15,16 @@ from tillstream.llm.command import run_command
 from tillstream.llm.documents import WORD_CHARACTER, read_documents, revise
 from tillstream.workspace import Scratch, shrink_heaps
 
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the corpus's own labels, and drop the documents that are not probably in one of them.
 
-    Null and letterless texts go. A missing label is no reason to, but a corpus without any label keeps nothing.
+    Null and letterless texts go, as do noise and other languages. A missing label is no reason to, and a corpus
+    without any label keeps every text that has a letter.
     """
     shrink_heaps(spark)
     model = language_id.train(docs)
-    return revise(docs, lambda texts: language_id.identify(texts, model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    return revise(docs, lambda texts: language_id.keep_identified(texts, model))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

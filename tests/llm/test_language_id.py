@@ -76,7 +76,22 @@ def test_new_texts_get_their_language_whatever_their_case_or_length(spark, model
 def test_texts_without_a_letter_are_undetermined(spark, model):
     for row in language_id.identify(documents(spark, ODD_DOCUMENTS, 11), model).collect():
         has_letter = any(character.isalpha() for character in row.text or "")
-        assert (row.lang_pred in SYLLABLES and row.score >= 1 / 3) if has_letter else row[2:] == ("und", 0)
+        assert (row.lang_pred in SYLLABLES and row.score >= 1 / 3) if has_letter else row[2:] == ("und", 0, 0)
+
+
+def test_noise_and_unlearnt_languages_are_rejected(spark, model):
+    rng = random.Random(3)
+    learnt = [prose(rng, 20, syllables) for syllables in SYLLABLES.values()]
+    learnt.append(f"{learnt[0]} λόγος")
+    others = [prose(rng, 20, "λο γο και το μη"), "这是一个测试" * 100, rng.randbytes(200).hex(), "12 34", "", None]
+    kept = language_id.keep_identified(documents(spark, enumerate([*learnt, *others])), model)
+    assert bag(kept, "doc_id", "text") == bag(enumerate(learnt))
+
+
+def test_a_language_learnt_from_one_sentence_accepts_mostly_new_words(spark):
+    model = language_id.train(spark.createDataFrame([("en", "the cat sat on the mat")], "lang string, text string"))
+    docs = documents(spark, [(1, "a dog ran around the old house")])
+    assert language_id.keep_identified(docs, model).count() == 1
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -89,6 +104,11 @@ def test_without_labels_nothing_is_identified(spark):
     assert bag(language_id.identify(docs, language_id.train(docs)), "lang_pred", "score") == {("und", 0): 1}
 
 
+def test_without_labels_only_letterless_texts_are_rejected(spark):
+    docs = documents(spark, [(1, "some words"), (2, "12"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert bag(language_id.keep_identified(docs, language_id.train(docs)), "doc_id") == {(1,): 1}
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):
     docs = read_documents(spark, sample_dir)
     misleading = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "xx").otherwise(F.col("lang"))

@@ -18,10 +18,11 @@ def corpus(spark):
     bodies = [prose(rng, 120) for _ in range(14)]
     texts = {number: f"{bodies[number]}\nAll rights reserved" for number in range(12)}
     texts |= {20: "ALL RIGHTS RESERVED", 21: f"{bodies[3]} more", 22: f"{bodies[12]} a@example.org"}
-    texts[23] = bodies[13] * 500
+    texts |= {23: bodies[13] * 500, 24: prose(rng, 120, "λο γο και το μη")}
     left = {**dict(enumerate(bodies[:12])), 0: texts[0], 22: f"{bodies[12]} [EMAIL]", 23: texts[23]}
     lettered = {(doc_id, text) for doc_id, text in ODD_DOCUMENTS if any(map(str.isalpha, text or ""))}
-    more = {"lang": F.when(F.col("doc_id") > 2, "xx"), "source": F.lit(None).cast("string")}
+    lang = F.when(F.col("doc_id").isin(0, 1, 2, 24), None).when(F.col("doc_id") > 0, "xx").otherwise("en")
+    more = {"lang": lang, "source": F.lit(None).cast("string")}
     more |= {"n_chars": F.length("text"), **dict.fromkeys(CLASHING, F.lit("mine"))}
     docs = documents(spark, [*texts.items(), *ODD_DOCUMENTS]).withColumns(more)
     return docs, [*left.items(), *lettered]

@@ -3,6 +3,9 @@
 All languages share one public vocabulary. The probability of a text is the sum over all its segmentations into
 pieces, so no tokenizer's arbitrary choice of cuts counts against a language. No piece spans two words, so that
 sum is a product over words, and a task works out each distinct word of a batch once.
+
+Some language is always the most probable, even for noise or a foreign script. So each text is also scored as if all
+pieces were equally likely, and one that its best language explains no better than that is in none of the languages.
 """
 
 from __future__ import annotations
@@ -28,12 +31,15 @@ from tillstream.workspace import Scratch, task_count
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-# The share of each language's probability that is spread evenly, so that no piece rules a language out.
+# The least share of each language's probability that is spread evenly, so that no piece rules a language out.
 _SMOOTHING = 0.01
+# How often the blank occurs among the pieces of words that are spelt letter by letter.
+_BLANK_SHARE = 0.1
 # A longer run without white space is scored in parts of this size, which bounds the steps of the forward algorithm.
 _PART_BYTES = 256
 # Words times languages in one run of the forward algorithm.
 _LATTICE_CELLS = 1 << 15
+_PREDICTION = "lang_pred string, score double, fit double"
 
 
 @dataclass(frozen=True)
@@ -78,18 +84,30 @@ def train(
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, the most probable language of the whole `text`, and `score`, its posterior probability.
+    """Add `lang_pred`, the most probable language of the whole `text`, its posterior probability `score`, and `fit`.
+
+    `fit` is how many bits per word that language saves over equally likely pieces. It is negative for a text in none
+    of the learnt languages.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language.
+    A text that is null or has no letter is `und` with score and fit 0, as is every text if the model knows no language.
     A tie goes to the language that sorts first. Case is ignored, and no other column is looked at. Repeated
-    rows get the same answer, an empty table gives no rows, and the two results replace columns of their names.
+    rows get the same answer, an empty table gives no rows, and the results replace columns of their names.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    predict = batches.batch_udf(lambda: partial(_predict, model), "lang_pred string, score double", 5 << 20)
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "fit": F.lit(0.0)})
+    predict = batches.batch_udf(lambda: partial(_predict, model), _PREDICTION, 5 << 20)
     return with_fields(docs, predict(F.when(_has_letter(), F.col("text"))))
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_fit: float = 0.0) -> DataFrame:
+    """`identify` the texts and keep those that are probably in one learnt language.
+
+    Null and letterless texts go. A model that knows no language has no ground to reject any other.
+    """
+    accepted = (F.col("score") >= min_score) & (F.col("fit") >= min_fit) if model.languages else F.lit(True)
+    return identify(docs.where(_has_letter()), model).where(accepted)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
@@ -105,8 +123,10 @@ def _reestimate(model: LanguageModel, words: DataFrame) -> LanguageModel:
     expected = by_task.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros_like(model.probabilities)
     counts.flat[expected["cell"].to_numpy()] = expected["uses"].to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return replace(model, probabilities=(1 - _SMOOTHING) * shares + _SMOOTHING / counts.shape[1])
+    uses, kinds = (part.sum(axis=1, keepdims=True) for part in (counts, np.minimum(counts, 1)))
+    # Witten-Bell smoothing: a language that was learnt from little text expects more pieces that it has not seen.
+    unseen = np.maximum((kinds + 1) / (kinds + 1 + uses), _SMOOTHING)
+    return replace(model, probabilities=(1 - unseen) * counts / np.maximum(uses, 1) + unseen / counts.shape[1])
 
 
 def _words(texts: pa.Array) -> batches.Words:
@@ -143,18 +163,31 @@ def _marked_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, np.append(starts, len(data)), batches.bounds_of(parts)
 
 
+def _unknown_language(lattice: PieceLattice) -> np.ndarray:
+    """Equal probabilities, but for the blank: it begins the words of any language, and so is evidence of none."""
+    probabilities = np.full(len(lattice.pieces), (1 - _BLANK_SHARE) / len(lattice.pieces))
+    probabilities[lattice.pieces.index(b" ")] += _BLANK_SHARE
+    return probabilities
+
+
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
     words = _words(texts)
     coded = words.strings.dictionary_encode()
     data, part_bounds, parts_by_word = _marked_parts(coded.dictionary)
-    step = _LATTICE_CELLS // len(model.languages)
+    candidates = np.vstack([model.probabilities, _unknown_language(model.lattice)])
+    step = _LATTICE_CELLS // len(candidates)
     runs = (part_bounds[first : first + step + 1] for first in range(0, len(part_bounds), step))
-    by_part = np.hstack([model.lattice.log_likelihoods(data, bounds, model.probabilities) for bounds in runs])
+    by_part = np.hstack([model.lattice.log_likelihoods(data, bounds, candidates) for bounds in runs])
 
     codes = coded.indices.to_numpy()
     by_text = [batches.group_totals(batches.group_totals(row, parts_by_word)[codes], words.bounds) for row in by_part]
-    joint = np.stack(by_text, axis=1) + np.log(model.priors)
+    by_language, by_chance = np.stack(by_text[:-1], axis=1), by_text[-1]
+    joint = by_language + np.log(model.priors)
     posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    best = pa.array(model.languages).take(joint.argmax(axis=1))
-    known = texts.is_valid()
-    return batches.records(lang_pred=pc.if_else(known, best, UNDETERMINED), score=pc.if_else(known, posterior, 0.0))
+    best, known = joint.argmax(axis=1), texts.is_valid()
+    bits_saved = (by_language[np.arange(len(best)), best] - by_chance) / np.log(2)
+    return batches.records(
+        lang_pred=pc.if_else(known, pa.array(model.languages).take(best), UNDETERMINED),
+        score=pc.if_else(known, posterior, 0.0),
+        fit=bits_saved / np.maximum(np.diff(words.bounds), 1),
+    )

@@ -27,7 +27,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_documents(spark, data_dir)
     identified = language_id.identify(docs, language_id.train(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "fit")
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
