@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from tillstream.llm.batches import lists_of
@@ -50,13 +51,21 @@ class WordEncoder:
         """The ids of each group of `words`."""
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        by_word = self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        by_word = self._recall(coded.dictionary).take(coded.indices)
         return lists_of(by_word.values, by_word.offsets.to_numpy()[bounds])
 
+    def _recall(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each word. The hash table is built on these words, which are far fewer than those remembered."""
+        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(wanted_at >= 0), np.full(len(distinct), -1)
+        places[wanted_at[known]] = known
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        return self._ids.take(places)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
