@@ -1,5 +1,7 @@
 import random
+import time
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -46,6 +48,17 @@ def test_a_unigram_model_gets_a_path_as_good_as_the_librarys(spark, tmp_path):
         assert sum(map(library.get_score, ids)) >= sum(map(library.get_score, library.encode(text)))
 
 
+def test_one_long_word_costs_about_as_much_as_many_short_ones():
+    def seconds(text):
+        encoder = sentence_pieces._Encoder(read_tokenizer(None, SENTENCE_PIECES))
+        started = time.process_time()
+        encoder(pa.array([text]))
+        return time.process_time() - started
+
+    words = [f"{number}{'日本' * 200}" for number in range(2000)]
+    assert seconds(f"{''.join(words)} 語") < 6 * seconds(" ".join(words))
+
+
 def test_ids_that_no_encoder_makes_are_decoded(spark, library):
     word = library.encode("word")
     spelled = {(1, *word, 2): "word", (*word, None, -1, 10**6): "word ⁇  ⁇  ⁇ ", (): ""}

@@ -98,17 +98,15 @@ class _Encoder:
         order = pc.sort_indices(words)
         endings, best_step = self._long_pieces_ending, self._best_step
         table: list[Forward] = [(0.0, "", "")]
-        prefix, ids, bounds = "", [], [0]
-        for word in words.take(order).to_numpy(False):
-            while not word.startswith(prefix):
-                prefix = prefix[:-1]
-            del table[len(prefix) + 1 :]
-            for character in word[len(prefix) :]:
+        ids, bounds = [], [0]
+        for previous, word in pairwise(["", *words.take(order).to_numpy(False)]):
+            shared = _shared_length(previous, word)
+            del table[shared + 1 :]
+            for character in word[shared:]:
                 ending = table[-1][2] + character
                 while ending not in endings:
                     ending = ending[1:]
                 table.append(best_step(table, ending, character))
-            prefix = word
             ids += self._path(table)
             bounds.append(len(ids))
         return batches.lists_of(np.array(ids, np.int32), np.array(bounds)).take(pc.sort_indices(order))
@@ -155,6 +153,13 @@ class _Encoder:
         return ids[::-1]
 
 
+def _shared_length(first: str, second: str) -> int:
+    length, limit = 0, min(len(first), len(second))
+    while length < limit and first[length] == second[length]:
+        length += 1
+    return length
+
+
 def _load(proto: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=proto)
 
