@@ -98,10 +98,20 @@ def test_a_very_common_entity_does_not_send_all_its_terms_to_each_of_its_documen
 
 def test_a_term_is_found_even_if_its_lower_case_is_longer(spark):
     signed = [(number, f"{number} İlkay ik@example.org") for number in range(3)]
-    found = personal_data.sanitise(documents(spark, [*signed, *((number, f"note {number}") for number in range(3, 30))]))
+    notes = [(number, f"note {number}") for number in range(3, 30)]
+    found = personal_data.sanitise(documents(spark, [*signed, *notes]))
     assert bag(found.where("doc_id < 3"), "text") == bag((f"{number}  [EMAIL]",) for number in range(3))
 
 
+def test_a_long_directory_loses_each_of_its_many_names(spark):
+    entries = range(5000)
+    directory = " ".join(f"😀 Näme{entry} u{entry}@example.org" for entry in entries)
+    notes = [(number, f"note {number}") for number in range(3, 30)]
+    found = personal_data.sanitise(documents(spark, [*((copy, f"{copy} {directory}") for copy in range(3)), *notes]))
+    masked = " ".join("😀  [EMAIL]" for _ in entries)
+    assert bag(found, "doc_id", "text") == bag([*((copy, f"{copy} {masked}") for copy in range(3)), *notes])
+
+
 @pytest.fixture(scope="module")
 def hard_texts():
     return {

@@ -26,6 +26,8 @@ SPAN_KINDS = (*(kind.name for kind in KINDS), REMOVED, GENERALISED)
 _SPANS = "array<struct<start: long, end: long, kind: string, replacement: string, resume: long>>"
 _IN_TERM, _NOT_IN_TERM = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}]"
 _TILE_CHARS = 1024
+_PASSAGE_CHARS = 4096
+_PASSAGE = ["row", "origin"]
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,7 @@ def find_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
         masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
         spans = masked.select("row", "start", "end", "kind", "replacement")
         if not revealing.isEmpty():
-            disclosures = _disclosures(texts, mentions, revealing, disclosure, scratch)
-            spans = spans.unionByName(_term_spans(texts, disclosures, disclosure, scratch))
+            spans = spans.unionByName(_term_spans(texts, mentions, revealing, disclosure, scratch))
         by_doc = scratch.result(_in_order(spans), "spans")
     found = attach(docs, broadcast_if_small(by_doc, 80 * F.size("spans")))
     return found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -141,43 +142,58 @@ def _frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(with_term).join(wanted, "term")
 
 
-def _disclosures(
+def _term_spans(
     texts: DataFrame, mentions: DataFrame, revealing: DataFrame, disclosure: Disclosure, scratch: Scratch
 ) -> DataFrame:
-    """`(row, spelling, share)` for each revealing term that a document has, if it is to be sanitised there.
+    """Every occurrence of a revealing term in the documents where it is to be sanitised.
 
     The join leads from a document's terms to their entities. A term reveals few of those, whereas a common entity
     has ever more revealing terms as the corpus grows.
     """
     if disclosure.everywhere:
-        revealing = revealing.groupBy("term").agg(F.max("share").alias("share"))
-        return _uses(texts, revealing, F.octet_length("term"))
-    revealed = revealing.select("entity").distinct()
-    mentioned = lookup(mentions, revealed, ["entity"], ["row"], "left_semi", F.octet_length("entity"))
-    holders = scratch.keep(mentioned.select("row", "entity").distinct(), "holders")
-    their_texts = attach(texts, broadcast_if_small(holders.select("row").distinct()), "left_semi")
-    uses = _uses(their_texts, revealing, F.octet_length("term") + F.octet_length("entity"))
-    return uses.join(holders, ["row", "entity"], "left_semi")
-
-
-def _uses(texts: DataFrame, terms: DataFrame, payload: Column) -> DataFrame:
-    """Each row of `terms` beside every `row` that has the term, with its `spelling` there."""
-    spelled = texts.select(row_key(), "text").select("row", _spellings(F.col("text")).alias("spelling"))
-    return lookup(spelled.withColumn("term", F.lower("spelling")), terms, ["term"], ["row"], payload=payload)
+        passages = _passages(texts)
+        uses = _uses(passages, revealing.groupBy("term").agg(F.max("share").alias("share")), F.octet_length("term"))
+    else:
+        revealed = revealing.select("entity").distinct()
+        mentioned = lookup(mentions, revealed, ["entity"], ["row"], "left_semi", F.octet_length("entity"))
+        holders = scratch.keep(mentioned.select("row", "entity").distinct(), "holders")
+        passages = _passages(attach(texts, broadcast_if_small(holders.select("row").distinct()), "left_semi"))
+        uses = _uses(passages, revealing, F.octet_length("term") + F.octet_length("entity"))
+        uses = uses.join(holders, ["row", "entity"], "left_semi")
+    kind = F.when(F.max("share") >= disclosure.remove_at, REMOVED).otherwise(GENERALISED)
+    return _occurrences(passages, uses.groupBy(*_PASSAGE, "spelling").agg(kind.alias("kind")), scratch)
 
 
-def _term_spans(texts: DataFrame, disclosures: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
-    """Every occurrence of the spellings that `disclosures` name for each document."""
-    kind = F.when(F.max("share") >= disclosure.remove_at, REMOVED).otherwise(GENERALISED)
-    judged = disclosures.groupBy("row", "spelling").agg(kind.alias("kind"))
+def _passages(texts: DataFrame) -> DataFrame:
+    """The texts cut between terms, as `row`, `text` and the `origin` at which it starts.
+
+    A passage is searched for its own terms only, which keeps the work linear in a long text with many of them.
+    """
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}{_IN_TERM}*+"), 0)
+
+    def with_end(places: Column, passage: Column) -> Column:
+        return F.array_append(places, F.element_at(places, -1) + F.length(passage))
+
+    origins = F.slice(F.aggregate("text", F.array(F.lit(0)), with_end), 1, F.size("text")).alias("origin")
+    return texts.select(row_key(), cut.alias("text")).select("row", F.inline(F.arrays_zip("text", origins)))
+
+
+def _uses(passages: DataFrame, terms: DataFrame, payload: Column) -> DataFrame:
+    """Each row of `terms` beside every passage that has the term, with its `spelling` there."""
+    spelled = passages.select(*_PASSAGE, _spellings(F.col("text")).alias("spelling"))
+    return lookup(spelled.withColumn("term", F.lower("spelling")), terms, ["term"], ["row"], payload=payload)
+
 
+def _occurrences(passages: DataFrame, judged: DataFrame, scratch: Scratch) -> DataFrame:
+    """The spans of each `spelling` that `judged` gives a `kind` in a passage."""
     any_spelling = F.array_join(F.sort_array(F.collect_list("spelling")), "|")
     pattern = F.concat(F.lit(f"(?<!{_IN_TERM})(?:"), any_spelling, F.lit(f")(?!{_IN_TERM})"))
-    by_kind = judged.groupBy("row", "kind").agg(pattern.alias("pattern"))
-    by_doc = by_kind.groupBy("row").agg(F.collect_list(F.struct("kind", "pattern")).alias("wanted"))
-    wanted = broadcast_if_small(scratch.keep(by_doc, "terms"), F.octet_length(F.to_json("wanted")))
-    searches = F.transform("wanted", lambda terms: search(terms["kind"], terms["pattern"]))
-    found = locate(attach(texts, wanted, "inner").select(row_key(), F.inline(searches)))
+    patterns = scratch.keep(judged.groupBy(*_PASSAGE, "kind").agg(pattern.alias("pattern")), "patterns")
+    wanted = passages.join(broadcast_if_small(patterns, F.octet_length("pattern")), _PASSAGE)
+    searches = F.inline(F.array(search(F.col("kind"), F.col("pattern"))))
+    in_passage = locate(wanted.select(F.struct(*_PASSAGE).alias("row"), searches))
+    places = {edge: F.col(edge) + F.col("row.origin") for edge in ("start", "end")}
+    found = in_passage.withColumns({"row": F.col("row.row"), **places})
 
     replacement = (
         F.when(F.col("kind") == REMOVED, "")

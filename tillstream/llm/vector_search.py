@@ -25,7 +25,7 @@ from tillstream.workspace import Scratch, task_count
 
 RESULT = "query_id long, rank int, vec_id long, score long"
 
-_FINDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "terms": pa.list_(pa.float64())})
+_FINDS = pa.schema({**dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()), "terms": pa.list_(pa.float64())})
 # The most numbers in all cell centres together, which every task is sent.
 _CENTRE_NUMBERS = 1 << 18
 _ROUTING_BYTES = 1 << 19
