@@ -12,9 +12,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.clock import to_utc
-from tillstream.jobs import archive_upkeep, view_runs
+from tillstream.jobs import archive_repair, archive_upkeep, view_runs
 from tillstream.jobs.decoding import decode_messages
-from tillstream.operators.consumers import committed_positions
+from tillstream.operators.consumers import Positions, committed_positions
 from tillstream.operators.orders import encode
 from tillstream.operators.serving import DailyMetrics
 from tillstream.operators.views import register
@@ -29,6 +29,7 @@ from tillstream.sources.view_store import ViewStore
 from tillstream.streaming.archiver import PREVIOUS_WRITER, Archiver
 from tillstream.streaming.dashboard import start_dashboard
 from tillstream.streaming.echo import start_echo
+from tillstream.streaming.periodic_archiver import PeriodicArchiver
 from tillstream.streaming.runner import running
 from tillstream.streaming.speed import start_counters
 from tillstream.streaming.view_follower import start_following
@@ -71,12 +72,26 @@ def write_archive(
     group: str = PREVIOUS_WRITER,
 ) -> None:
     """Stream the topic into the gzip JSON-lines archive."""
-    take_over = None
-    if offsets is not None:
-        take_over = committed_positions(spark.read.schema(SCHEMAS["consumer_offsets"]).parquet(offsets), group)
+    take_over = None if offsets is None else _positions(spark, offsets, group)
     Archiver(Archive(spark, archive), folder_by).start(topic, None if once else interval, take_over).awaitTermination()
 
 
+def write_flushes(
+    spark: SparkSession, topic: Topic, archive: str, interval: timedelta = FLUSH_INTERVAL, once: bool = False
+) -> None:
+    """Stream the topic into the archive as one file for each interval of arrivals."""
+    archiver = PeriodicArchiver(Archive(spark, archive), interval)
+    archiver.start(topic, None if once else interval).awaitTermination()
+    archiver.finish()
+
+
+def repair_archive(
+    spark: SparkSession, topic: Topic, archive: str, offsets: str, group: str = PREVIOUS_WRITER
+) -> DataFrame:
+    """Restore the messages that a writer committed but the archive lost, and list them. Safe to run again."""
+    return archive_repair.repair(Archive(spark, archive), topic.read(spark), _positions(spark, offsets, group))
+
+
 def count(
     spark: SparkSession,
     topic: Topic,
@@ -213,6 +228,10 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     return all_queries()[name](spark, data)
 
 
+def _positions(spark: SparkSession, offsets: str, group: str) -> Positions:
+    return committed_positions(spark.read.schema(SCHEMAS["consumer_offsets"]).parquet(offsets), group)
+
+
 def _metrics(
     spark: SparkSession, views: str, counters: str, days: Sequence[date] | None, now: datetime | None
 ) -> DailyMetrics:
@@ -224,6 +243,8 @@ COMMANDS = (
     decode,
     echo,
     write_archive,
+    write_flushes,
+    repair_archive,
     count,
     create_views,
     build,

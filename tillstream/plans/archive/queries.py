@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.jobs import archive_upkeep
-from tillstream.operators import archive_audit
+from tillstream.functions.json_text import opens_object, parse_fields
+from tillstream.jobs import archive_repair, archive_upkeep
+from tillstream.operators import archive_audit, consumers
 from tillstream.plans import scratch
+from tillstream.schema import struct_of
 from tillstream.sources.tables import read_table
+from tillstream.streaming.archiver import PREVIOUS_WRITER
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +55,12 @@ def archive_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in the topic that did not reach the archive as often as they were sent."""
     messages, lines = read_table(spark, data_dir, "order_messages"), read_table(spark, data_dir, "archive_lines")
     return archive_audit.reconcile(messages, lines)
+
+
+def repair_archive(spark: SparkSession, data_dir: str, group_id: str = PREVIOUS_WRITER) -> DataFrame:
+    """Restore the messages that the writer committed but the archive lost; each with its new line and order id."""
+    positions = consumers.committed_positions(read_table(spark, data_dir, "consumer_offsets"), group_id)
+    archive, messages = scratch.restored_archive(spark, data_dir), read_table(spark, data_dir, "order_messages")
+    restored, line = archive_repair.repair(archive, messages, positions), F.col("line")
+    order_id = F.when(opens_object(line), parse_fields(line, struct_of(order_id="string"))["order_id"])
+    return restored.withColumnRenamed("value", "line").withColumn("order_id", order_id)

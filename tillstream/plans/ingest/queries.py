@@ -18,6 +18,7 @@ from tillstream.sources.tables import read_table, table_path
 from tillstream.sources.topic import FolderTopic, Topic
 from tillstream.streaming.archiver import PREVIOUS_WRITER, Archiver
 from tillstream.streaming.echo import start_echo
+from tillstream.streaming.periodic_archiver import PeriodicArchiver
 from tillstream.streaming.runner import running, wait_for
 from tillstream.workspace import materialize, new_folder
 
@@ -64,6 +65,15 @@ def archive_flush_by_clock(spark: SparkSession, data_dir: str, interval: timedel
     return _lines_with_ids(archiver.archive)
 
 
+def archive_flush_log(spark: SparkSession, data_dir: str, period: timedelta = FLUSH_INTERVAL) -> DataFrame:
+    """Archive the topic as one file per `period` of arrivals; each flush with its folder and its file's lines."""
+    replay = Replay(read_table(spark, data_dir, "order_messages"))
+    archiver = PeriodicArchiver(scratch.new_archive(spark), period)
+    replay.run(lambda: archiver.start(FolderTopic(replay.folder), interval=None).awaitTermination())
+    archiver.finish()
+    return archiver.flushes()
+
+
 def archive_restart(spark: SparkSession, data_dir: str, stop_at: datetime = timeline.ARCHIVER_STOP) -> DataFrame:
     """Stop the archive writer at `stop_at` and start it twice more; lines per folder at the stop and at the end."""
     replay = Replay(read_table(spark, data_dir, "order_messages"), stop_at)

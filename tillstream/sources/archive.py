@@ -81,8 +81,12 @@ class Archive:
             busy = F.broadcast(lines.sparkSession.createDataFrame(few))
         part = F.pmod(F.xxhash64(*lines.columns), F.col("parts"))
         dealt = lines.join(busy, list(FOLDER), "left").repartition(task_count(self.spark), *FOLDER, part)
+        return self.stage_by_task(dealt, _PARTS_PER_FILE * lines_per_file)
+
+    def stage_by_task(self, lines: DataFrame, max_lines: int | None = None) -> str:
+        """`stage` lines as they are partitioned: task `n` writes a file `part-<n>-...` in each of its folders."""
         name = uuid.uuid4().hex
-        writer = dealt.select(*FOLDER, "value").write.option("maxRecordsPerFile", _PARTS_PER_FILE * lines_per_file)
+        writer = lines.select(*FOLDER, "value").write.option("maxRecordsPerFile", max_lines or 0)
         writer.partitionBy(*FOLDER).text(self.staged(name).path, compression="gzip")
         return name
 

@@ -74,19 +74,22 @@ class Archiver:
         return self.store.read(QUARANTINE_TABLE, MESSAGE)
 
     def _flush(self, messages: DataFrame, commit: Commit) -> None:
-        moment = F.col("arrival_ts") if self.folder_by == "arrival" else at(self.clock())
         with cached(messages.withColumn("is_json", json_text.is_json(F.col("value")))) as checked:
             tallies = [F.max("topic_offset") + 1, F.count("*"), F.bool_and("is_json")]
             ends = checked.groupBy("topic_partition").agg(*tallies).collect()
             lines = checked.where("is_json").withColumn("value", json_text.on_one_line(F.col("value")))
-            commit.notes["staged"] = self.archive.stage(lines.withColumns(folder_of(moment)))
+            commit.notes["staged"] = self._stage(lines)
             if not all(all_json for *_, all_json in ends):
-                commit.append(QUARANTINE_TABLE, checked.where("not is_json").drop("is_json"))
+                commit.append(QUARANTINE_TABLE, checked.where("not is_json").select(*MESSAGE.names))
         positions = _from_note(commit.notes["positions"])
         reached = {partition: max(end, positions.get(partition, end)) for partition, end, *_ in ends}
         commit.notes["positions"] = _to_note({**positions, **reached})
         commit.notes["handled"] = commit.notes.get("handled", 0) + sum(count for _, _, count, _ in ends)
 
+    def _stage(self, lines: DataFrame) -> str:
+        moment = F.col("arrival_ts") if self.folder_by == "arrival" else at(self.clock())
+        return self.archive.stage(lines.withColumns(folder_of(moment)))
+
     def _admit(self) -> None:
         self.archive.admit(self.store.snapshot().notes["staged"])
 
