@@ -46,6 +46,22 @@ def test_the_forward_sum_covers_every_segmentation(lattice):
         assert likelihoods == pytest.approx(np.log(sums))
 
 
+def test_a_long_improbable_word_does_not_underflow(lattice):
+    words = [b"", b"ab" * 8, b"a" * 17, b"abaaab" * 60 + b"c"]
+    row = np.random.default_rng(2).uniform(1e-9, 1e-6, len(lattice.pieces))
+    chance, expected = dict(zip(lattice.pieces, np.log(row))), []
+    for word in words:
+        logs = [0.0]
+        for end in range(1, len(word) + 1):
+            ways = [logs[end - len(piece)] + chance[piece] for piece in chance if word.endswith(piece, 0, end)]
+            logs.append(np.logaddexp.reduce(ways))
+        expected.append(logs[-1])
+    data, bounds = batches.bytes_of(pa.array(words))
+    assert lattice.log_likelihoods(data, bounds, row[np.newaxis])[0] == pytest.approx(expected)
+    uses = lattice.expected_counts(data, bounds, np.ones(len(words)), row)
+    assert uses @ [len(piece) for piece in lattice.pieces] == pytest.approx(len(data))
+
+
 def test_expected_counts_weigh_each_segmentation_by_its_probability(lattice):
     row, uses = np.random.default_rng(1).uniform(0.1, 0.9, len(lattice.pieces)), np.array([3, 1, 2, 5, 1])
     chance, expected = dict(zip(lattice.pieces, row)), Counter()

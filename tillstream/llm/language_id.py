@@ -173,13 +173,15 @@ def _unknown_language(lattice: PieceLattice) -> np.ndarray:
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
     words = _words(texts)
     coded = words.strings.dictionary_encode()
-    data, part_bounds, parts_by_word = _marked_parts(coded.dictionary)
-    candidates = np.vstack([model.probabilities, _unknown_language(model.lattice)])
+    # A run of the forward algorithm takes as many steps as its longest word, so words of like length go together.
+    by_length = np.argsort(pc.binary_length(coded.dictionary).to_numpy())
+    data, part_bounds, parts_by_word = _marked_parts(coded.dictionary.take(by_length))
+    candidates = np.asfortranarray(np.vstack([model.probabilities, _unknown_language(model.lattice)]))
     step = _LATTICE_CELLS // len(candidates)
     runs = (part_bounds[first : first + step + 1] for first in range(0, len(part_bounds), step))
     by_part = np.hstack([model.lattice.log_likelihoods(data, bounds, candidates) for bounds in runs])
 
-    codes = coded.indices.to_numpy()
+    codes = np.argsort(by_length)[coded.indices.to_numpy()]
     by_text = [batches.group_totals(batches.group_totals(row, parts_by_word)[codes], words.bounds) for row in by_part]
     by_language, by_chance = np.stack(by_text[:-1], axis=1), by_text[-1]
     joint = by_language + np.log(model.priors)

@@ -2,23 +2,54 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+
+_ROOT = 0
+# Over so many bytes a forward sum cannot underflow, as long as no single byte is less probable than 1e-18.
+_RESCALE_BYTES = 16
 
 
 class _Step(NamedTuple):
-    """One more byte of every word that has one. `growth` is the factor by which each forward sum changes.
+    """One more byte of every word that has one, with a column per language.
 
-    For each piece that ends at this byte, `share` is its part in the new sum of its `word`.
+    The forward `sums` are multiples of `exp(log_units)`. Each piece that ends here adds `mass` to that of its `word`.
     """
 
-    growth: np.ndarray
+    sums: np.ndarray
+    log_units: np.ndarray
     word: np.ndarray
     piece: np.ndarray
-    share: np.ndarray
+    mass: np.ndarray
+
+
+class _Trie(NamedTuple):
+    """A double-array trie: a byte leads from `node` to `base[node] + byte`, if `node` is the `parent` there."""
+
+    base: np.ndarray
+    parent: np.ndarray
+    piece: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: list[bytes]) -> _Trie:
+        next_bytes = defaultdict(set)
+        for piece in pieces:
+            for end, byte in enumerate(piece):
+                next_bytes[piece[:end]].add(byte)
+        # With 256 spare nodes at either end, no byte leads out of the arrays.
+        size = sum(max(following) - min(following) + 1 for following in next_bytes.values()) + 2 * 256
+        trie = cls(np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32))
+        node_of, free = {b"": _ROOT}, 256
+        for prefix, following in next_bytes.items():
+            trie.base[node_of[prefix]] = base = free - min(following)
+            for byte in following:
+                node_of[prefix + bytes([byte])], trie.parent[base + byte] = base + byte, node_of[prefix]
+            free = base + max(following) + 1
+        trie.piece[[node_of[piece] for piece in pieces]] = np.arange(len(pieces))
+        return trie
 
 
 class PieceLattice:
@@ -29,20 +60,16 @@ class PieceLattice:
 
     def __init__(self, pieces: Iterable[bytes]):
         self.pieces = sorted({*pieces, *(bytes([byte]) for byte in range(256))} - {b""})
-        prefixes = sorted({piece[:end] for piece in self.pieces for end in range(1, len(piece) + 1)})
-        node_of = {b"": -1} | {prefix: node for node, prefix in enumerate(prefixes)}
-        self._edges = pd.Index([node_of[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
-        self._piece_at = np.full(len(prefixes), -1)
-        self._piece_at[[node_of[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self._trie = _Trie.of(self.pieces)
         self._lengths = np.array([len(piece) for piece in self.pieces])
 
     def log_likelihoods(self, data: np.ndarray, bounds: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
         """For each language and word, the logarithm of the summed probability of all its segmentations."""
         longest_first = np.argsort(-np.diff(bounds))
-        totals = np.zeros((len(probabilities), len(longest_first)))
+        sums, log_units = np.ones((len(longest_first), len(probabilities))), 0
         for step in self._forward(data, bounds, longest_first, probabilities):
-            totals[:, : step.growth.shape[1]] += np.log(step.growth)
-        return totals[:, np.argsort(longest_first)]
+            sums[: len(step.sums)], log_units = step.sums, step.log_units
+        return (np.log(sums) + log_units)[np.argsort(longest_first)].T
 
     def expected_counts(
         self, data: np.ndarray, bounds: np.ndarray, word_counts: np.ndarray, probabilities: np.ndarray
@@ -57,7 +84,7 @@ class PieceLattice:
         counts = np.zeros(len(self.pieces))
         for offset, step in reversed(list(enumerate(steps, 1))):
             end = first_place[longest_first[step.word]] + offset
-            uses = cuts[end] * step.share[0]
+            uses = cuts[end] * step.mass[:, 0] / step.sums[step.word, 0]
             np.add.at(counts, step.piece, uses)
             cuts[end - self._lengths[step.piece]] += uses
         return counts
@@ -67,22 +94,30 @@ class PieceLattice:
     ) -> Iterator[_Step]:
         """The forward algorithm. Words are numbered by their place in `longest_first`.
 
-        Each piece that has begun holds the forward sum at its start, relative to the current one, so that nothing
-        underflows.
+        The sums before each byte are kept in one table, and a piece that has begun knows its `origin` there.
         """
+        trie, by_piece = self._trie, np.ascontiguousarray(probabilities.T)
         starts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
-        word, node, weight = np.empty(0, int), np.empty(0, int), np.empty((len(probabilities), 0))
+        earlier, filled = np.empty((lengths.sum(), len(probabilities))), 0
+        sums = np.ones((len(lengths), len(probabilities)))
+        log_units = np.zeros_like(sums)
+        word, node, origin = np.empty((3, 0), int)
         for offset, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
+            earlier[filled : filled + unfinished] = sums[:unfinished]
             word = np.concatenate([word, np.arange(unfinished)])
-            node = np.concatenate([node, np.full(unfinished, -1)])
-            weight = np.hstack([weight, np.ones((len(weight), unfinished))])
-            node = self._edges.get_indexer(node * 256 + data.take(starts[word] + offset, mode="clip"))
-            alive = np.flatnonzero((node >= 0) & (word < unfinished))
-            word, node, weight = word[alive], node[alive], weight.take(alive, axis=1)
-
-            ending = np.flatnonzero(self._piece_at[node] >= 0)
-            ended_word, piece = word[ending], self._piece_at[node[ending]]
-            mass = weight.take(ending, axis=1) * probabilities.take(piece, axis=1)
-            growth = np.stack([np.bincount(ended_word, of_language, unfinished) for of_language in mass])
-            weight /= growth.take(word, axis=1)
-            yield _Step(growth, ended_word, piece, mass / growth.take(ended_word, axis=1))
+            origin = np.concatenate([origin, np.arange(filled, filled + unfinished)])
+            parent = np.concatenate([node, np.full(unfinished, _ROOT)])
+            node = trie.base.take(parent) + data[starts[:unfinished] + offset].astype(int).take(word, mode="clip")
+            alive = np.flatnonzero((trie.parent.take(node) == parent) & (word < unfinished))
+            word, node, origin, filled = word.take(alive), node.take(alive), origin.take(alive), filled + unfinished
+            if offset and offset % _RESCALE_BYTES == 0:
+                earlier[origin] /= sums[word]
+                log_units[:unfinished] += np.log(sums[:unfinished])
+
+            piece = trie.piece.take(node)
+            ending = np.flatnonzero(piece >= 0)
+            ended_word, piece = word.take(ending), piece.take(ending)
+            mass = earlier.take(origin.take(ending), axis=0)
+            mass *= by_piece.take(piece, axis=0)
+            sums = np.array([np.bincount(ended_word, of_language, unfinished) for of_language in mass.T]).T
+            yield _Step(sums, log_units, ended_word, piece, mass)
