@@ -56,7 +56,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "orders": {"help": "Parquet table of typed orders"},
     "data": {"help": "folder of input tables"},
     "checkpoint": {"help": "folder for the stream's progress"},
-    "offsets": {"help": "Parquet table of committed positions, to take over from another writer"},
+    "offsets": {"help": "Parquet table of the positions that another writer of the archive committed"},
     "group": {"help": "that writer's consumer group"},
     "folder_by": {"choices": ["arrival", "flush"], "help": "the clock behind the archive's folders"},
     "sink": {"help": "a Spark sink format"},
