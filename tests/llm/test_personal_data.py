@@ -96,6 +96,19 @@ def test_a_very_common_entity_does_not_send_all_its_terms_to_each_of_its_documen
     assert max(sizes) <= len(signed)
 
 
+def test_a_name_counts_however_far_it_stands_from_its_identifier(spark):
+    filler = "and so on " * 30
+    texts = [f"Quillon {filler}{number} quillon@example.org" for number in range(3)]
+    texts += [f"Marrow 12 and 4111 1111 1111 1111 {filler}{number}" for number in range(3)]
+    texts += [f"{number} {filler}Sorrel {filler * (number >= 3)}203.0.113.77" for number in range(20)]
+    notes = [f"0 1 2 12 {filler}{number}" for number in range(200)]
+    found = personal_data.sanitise(documents(spark, enumerate([*texts, *notes])))
+    masked = [f" {filler}{number} [EMAIL]" for number in range(3)]
+    masked += [f" 12 and [CARD] {filler}{number}" for number in range(3)]
+    masked += [f"{number} {filler} {filler * (number >= 3)}[IP]" for number in range(20)]
+    assert bag(found, "doc_id", "text") == bag(enumerate([*masked, *notes]))
+
+
 def test_a_term_is_found_even_if_its_lower_case_is_longer(spark):
     signed = [(number, f"{number} İlkay ik@example.org") for number in range(3)]
     notes = [(number, f"note {number}") for number in range(3, 30)]

@@ -68,7 +68,7 @@ KINDS = (
 )
 
 
-def find_identifiers(docs: DataFrame, context_chars: int = 0) -> DataFrame:
+def find_identifiers(docs: DataFrame) -> DataFrame:
     """One row per identifier, with the columns of `locate` and `entity`, which is the same for all its spellings.
 
     The matches of each kind are the leftmost that do not overlap. One that fails its check is dropped, and no
@@ -77,7 +77,7 @@ def find_identifiers(docs: DataFrame, context_chars: int = 0) -> DataFrame:
     searches = [
         F.when(F.col("text").rlike(kind.hint), search(F.lit(kind.name), F.lit(kind.pattern))) for kind in KINDS
     ]
-    found = locate(docs.select(row_key(), F.inline(F.array_compact(F.array(*searches)))), context_chars)
+    found = locate(docs.select(row_key(), F.inline(F.array_compact(F.array(*searches)))))
 
     def by_kind(rule: Callable[[Kind], Column]) -> Column:
         return F.coalesce(*[F.when(F.col("kind") == kind.name, rule(kind)) for kind in KINDS])
@@ -92,22 +92,19 @@ def search(kind: Column, pattern: Column) -> Column:
     return F.struct(kind.alias("kind"), matches.alias("matches"), gaps.alias("gaps"))
 
 
-def locate(searches: DataFrame, context_chars: int = 0) -> DataFrame:
-    """From `row` and the fields of `search`, each `match` with `start`, `end` and the text `before` and `after` it.
+def locate(searches: DataFrame) -> DataFrame:
+    """From `row` and the fields of `search`, each `match` with its `start` and `end`.
 
     Places are in code points with the end excluded. They are running sums of the lengths of gaps and matches, so
-    the work stays linear in a text with very many matches. Context ends at the neighbouring match.
+    the work stays linear in a text with very many matches.
     """
-    following = F.slice("gaps", 2, F.size("matches")).alias("following")
-    steps = F.arrays_zip("matches", F.slice("gaps", 1, F.size("matches")).alias("gap"), following)
+    steps = F.arrays_zip("matches", F.slice("gaps", 1, F.size("matches")).alias("gap"))
     each = searches.select("row", "kind", F.posexplode(steps).alias("number", "step")).select(
         "row",
         "kind",
         "number",
         F.col("step.matches").alias("match"),
         F.length("step.gap").alias("skipped"),
-        F.right("step.gap", F.lit(context_chars)).alias("before"),
-        F.left("step.following", F.lit(context_chars)).alias("after"),
     )
     end = F.sum(F.col("skipped") + F.length("match")).over(Window.partitionBy("row", "kind").orderBy("number"))
     return each.distinct().withColumns({"start": end - F.length("match"), "end": end}).drop("number", "skipped")

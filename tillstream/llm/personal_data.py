@@ -2,13 +2,14 @@
 
 Masking an address is not enough if a name that only ever appears beside it stays. The protected entities are the
 identifiers found in the corpus. Of `N` distinct texts, let `n(e)` mention an entity, `n(t)` contain a term, and
-`n(e, t)` have the term near the entity. The entity holds `log(N / n(e))` of information, of which the term
+`n(e, t)` have both, however far apart. The entity holds `log(N / n(e))` of information, of which the term
 discloses `log(N n(e, t) / (n(e) n(t)))`, their pointwise mutual information. A term that discloses too large a
 share is generalised or removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.documents import attach, row_key
 from tillstream.llm.identifiers import KINDS, find_identifiers, locate, search
 from tillstream.operators.frames import let
-from tillstream.operators.skew import broadcast_if_small, fits_broadcast, lookup
+from tillstream.operators.skew import broadcast_if_small, fits_broadcast, lookup, salted_join
 from tillstream.workspace import Scratch
 
 REMOVED, GENERALISED = "removed", "generalised"
@@ -34,16 +35,14 @@ _PASSAGE = ["row", "origin"]
 class Disclosure:
     """Which terms count as revealing an entity.
 
-    A term is near an entity within `context_chars` code points of it, and must be so in `min_texts` distinct texts,
-    since a single meeting shows nothing. From the share `generalise_at` of the entity's information on it is
-    replaced by its class, and from `remove_at` on removed. That happens in the documents that mention the entity,
-    or with `everywhere` in all that have the term.
+    A term must meet an entity in `min_texts` distinct texts, since a single meeting shows nothing. From the share
+    `generalise_at` of the entity's information on it is replaced by its class, and from `remove_at` on removed.
+    That happens in the documents that mention the entity, or with `everywhere` in all that have the term.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
     min_texts: int = 3
-    context_chars: int = 80
     everywhere: bool = False
 
 
@@ -57,13 +56,14 @@ def find_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
     """
     texts = docs.select("doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:
-        # One more character than the context shows whether its outermost term is cut off.
-        mentions = scratch.keep(find_identifiers(texts, disclosure.context_chars + 1), "mentions")
-        revealing = scratch.keep(_revealing_terms(texts, mentions, disclosure, scratch), "revealing")
+        mentions = scratch.keep(find_identifiers(texts), "mentions")
         masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
         spans = masked.select("row", "start", "end", "kind", "replacement")
-        if not revealing.isEmpty():
-            spans = spans.unionByName(_term_spans(texts, mentions, revealing, disclosure, scratch))
+        if not mentions.isEmpty():
+            holders = scratch.keep(_holders(mentions, scratch), "holders")
+            revealing = scratch.keep(_revealing_terms(texts, holders, disclosure, scratch), "revealing")
+            if not revealing.isEmpty():
+                spans = spans.unionByName(_term_spans(texts, spans, holders, revealing, disclosure, scratch))
         by_doc = scratch.result(_in_order(spans), "spans")
     found = attach(docs, broadcast_if_small(by_doc, 80 * F.size("spans")))
     return found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -71,24 +71,32 @@ def find_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """`find_spans`, and replace them in `text`. A text without any stays as it is, null included."""
+    return find_spans(docs, disclosure).withColumn("text", _rewritten(lambda span, _: span["replacement"]))
+
+
+def _tiles() -> Column:
+    """The text in tiles of a known length, because taking a substring walks a text from its start."""
+    return F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_TILE_CHARS}}}"), 0)
+
+
+def _between(tiles: Column, start: Column, end: Column) -> Column:
+    first, size = F.floor(start / _TILE_CHARS), F.greatest(end - start, F.lit(0))
+    nearby = F.slice(tiles, (first + 1).cast("int"), (size / _TILE_CHARS + 2).cast("int"))
+    return F.array_join(nearby, "").substr((start % _TILE_CHARS + 1).cast("int"), size.cast("int"))
+
+
+def _rewritten(replacement: Callable[[Column, Column], Column]) -> Column:
+    """`text` with each of its `spans` replaced by what `replacement` makes of the span and its number."""
     spans = F.col("spans")
 
     def rewrite(tiles: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            first, size = F.floor(start / _TILE_CHARS), F.greatest(end - start, F.lit(0))
-            nearby = F.slice(tiles, (first + 1).cast("int"), (size / _TILE_CHARS + 2).cast("int"))
-            return F.array_join(nearby, "").substr((start % _TILE_CHARS + 1).cast("int"), size.cast("int"))
-
         def edit(span: Column, number: Column) -> Column:
             following = F.coalesce(F.get(spans, number + 1)["start"], F.size(tiles) * _TILE_CHARS)
-            return F.concat(span["replacement"], between(span["resume"], following))
+            return F.concat(replacement(span, number), _between(tiles, span["resume"], following))
 
-        return F.concat(between(F.lit(0), spans[0]["start"]), F.array_join(F.transform(spans, edit), ""))
+        return F.concat(_between(tiles, F.lit(0), spans[0]["start"]), F.array_join(F.transform(spans, edit), ""))
 
-    # Taking a substring walks the text from its start, so the text is first cut into tiles of a known length.
-    rewritten = let(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_TILE_CHARS}}}"), 0), rewrite)
-    text = F.when(F.size(spans) > 0, rewritten).otherwise(F.col("text"))
-    return find_spans(docs, disclosure).withColumn("text", text)
+    return F.when(F.size(spans) > 0, let(_tiles(), rewrite)).otherwise(F.col("text"))
 
 
 def _spellings(text: Column) -> Column:
@@ -99,28 +107,39 @@ def _terms(text: Column) -> Column:
     return _spellings(F.lower(text)).alias("term")
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
-    """`(entity, term, share)` where the term discloses enough of the entity to be sanitised."""
+def _holders(mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """`(row, kind, cohort, with_entity)`: the entities of each document, and how many distinct texts have them.
 
-    def whole_terms(side: str, edge: str) -> Column:
-        is_cut_off = F.length(side) > disclosure.context_chars
-        return F.when(is_cut_off, F.regexp_replace(side, edge, "")).otherwise(F.col(side))
-
-    def supported(by: list[str], rows: DataFrame, name: str) -> DataFrame:
-        counted = rows.groupBy(*by).agg(F.count_distinct("row.text_hash").alias(name))
-        return scratch.keep(counted.where(F.col(name) >= disclosure.min_texts), name)
+    Entities of one kind that stand in just the same texts have the same counts with every term, and go as one
+    `cohort`. So a directory does not cost the product of its addresses and its names.
+    """
+    seen = mentions.select("entity", "kind", "row.text_hash").distinct().groupBy("entity", "kind")
+    cohort = F.xxhash64("kind", F.count("*"), F.bit_xor("text_hash")).alias("cohort")
+    cohorts = scratch.keep(seen.agg(cohort, F.count("*").alias("with_entity")).drop("kind"), "cohorts")
+    held = lookup(mentions, cohorts, ["entity"], ["row"], payload=F.octet_length("entity"))
+    return held.select("row", "kind", "cohort", "with_entity").distinct()
 
-    entities = supported(["entity"], mentions, "with_entity")
-    context = F.concat_ws(" ", whole_terms("before", f"^{_IN_TERM}+"), whole_terms("after", rf"{_IN_TERM}+\z"))
-    near = lookup(mentions, entities, ["entity"], ["row"], payload=F.octet_length("entity"))
-    pairs = supported(["entity", "with_entity", "term"], near.select("*", _terms(context)), "together")
 
+def _revealing_terms(texts: DataFrame, holders: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
+    """`(cohort, term, share)` where the term discloses enough of the cohort's entities to be sanitised."""
     corpus, total = _distinct_texts(texts, scratch)
-    frequencies = scratch.keep(_frequencies(corpus, pairs.select("term").distinct()), "frequencies")
-    counted = lookup(pairs, frequencies, ["term"], ["entity"], payload=F.octet_length("term"))
+    entities = holders.select("row.text_hash", "kind", "cohort", "with_entity").distinct()
+    holding = corpus.join(broadcast_if_small(entities.select("text_hash").distinct()), "text_hash")
+    terms = scratch.keep(holding.select("text_hash", _terms(F.col("text"))), "terms")
+    frequencies = scratch.keep(_frequencies(corpus, terms.select("term").distinct()), "frequencies")
+    counted = scratch.keep(salted_join(terms, frequencies, ["term"], ["text_hash"]), "counted")
     information = F.log(total / F.col("with_entity"))
-    share = F.try_divide(information + F.log(F.col("together") / F.col("with_term")), information)
-    return counted.select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure.generalise_at)
+
+    def share(together: str) -> Column:
+        return F.try_divide(information + F.log(F.col(together) / F.col("with_term")), information)
+
+    # No term meets an entity in more texts than the entity has, so this bound loses no result.
+    meetings = salted_join(counted, entities, ["text_hash"], ["term"])
+    possible = meetings.where(share("with_entity") >= disclosure.generalise_at)
+    pairs = possible.groupBy("cohort", "with_entity", "term", "with_term").agg(F.count("*").alias("together"))
+    supported = pairs.where(F.col("together") >= disclosure.min_texts)
+    shares = supported.select("cohort", "term", share("together").alias("share"))
+    return shares.where(F.col("share") >= disclosure.generalise_at)
 
 
 def _distinct_texts(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
@@ -143,33 +162,40 @@ def _frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _term_spans(
-    texts: DataFrame, mentions: DataFrame, revealing: DataFrame, disclosure: Disclosure, scratch: Scratch
+    texts: DataFrame,
+    identifiers: DataFrame,
+    holders: DataFrame,
+    revealing: DataFrame,
+    disclosure: Disclosure,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Every occurrence of a revealing term in the documents where it is to be sanitised.
+    """Every occurrence of a revealing term, outside the `identifiers`, in the documents where it is to be sanitised.
 
     The join leads from a document's terms to their entities. A term reveals few of those, whereas a common entity
     has ever more revealing terms as the corpus grows.
     """
+
+    def blanks(span: Column, number: Column) -> Column:
+        start = F.greatest(span["start"], F.get("spans", number - 1)["resume"])
+        return F.repeat(F.lit(" "), (span["resume"] - start).cast("int"))
+
+    masks = broadcast_if_small(scratch.keep(_in_order(identifiers), "masks"), 80 * F.size("spans"))
     if disclosure.everywhere:
-        passages = _passages(texts)
+        passages = _passages(attach(texts, masks), _rewritten(blanks))
         uses = _uses(passages, revealing.groupBy("term").agg(F.max("share").alias("share")), F.octet_length("term"))
     else:
-        revealed = revealing.select("entity").distinct()
-        mentioned = lookup(mentions, revealed, ["entity"], ["row"], "left_semi", F.octet_length("entity"))
-        holders = scratch.keep(mentioned.select("row", "entity").distinct(), "holders")
-        passages = _passages(attach(texts, broadcast_if_small(holders.select("row").distinct()), "left_semi"))
-        uses = _uses(passages, revealing, F.octet_length("term") + F.octet_length("entity"))
-        uses = uses.join(holders, ["row", "entity"], "left_semi")
+        passages = scratch.keep(_passages(attach(texts, masks, "inner"), _rewritten(blanks)), "passages")
+        uses = _uses(passages, revealing, F.octet_length("term")).join(holders, ["row", "cohort"], "left_semi")
     kind = F.when(F.max("share") >= disclosure.remove_at, REMOVED).otherwise(GENERALISED)
     return _occurrences(passages, uses.groupBy(*_PASSAGE, "spelling").agg(kind.alias("kind")), scratch)
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """The texts cut between terms, as `row`, `text` and the `origin` at which it starts.
+def _passages(texts: DataFrame, text: Column) -> DataFrame:
+    """Each document's `text` cut between terms, as `row`, `text` and the `origin` at which it starts.
 
     A passage is searched for its own terms only, which keeps the work linear in a long text with many of them.
     """
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}{_IN_TERM}*+"), 0)
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}{_IN_TERM}*+"), 0)
 
     def with_end(places: Column, passage: Column) -> Column:
         return F.array_append(places, F.element_at(places, -1) + F.length(passage))
