@@ -66,8 +66,8 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark):
     found = dict(personal_data.sanitise(documents(spark, rows)).select("doc_id", "text").collect())
     # Of 293 distinct texts, four have the address. Marrow is in five: 1 + log(4 / 5) / log(293 / 4) = 0.948.
     changed = {number: f"Letter {number}: write to  [NAME] at [EMAIL], said ." for number in range(4)}
-    # Six copies are one piece of evidence, so Tansy stays.
-    changed |= dict.fromkeys(range(40, 46), "Ask Tansy at once: [EMAIL]")
+    # Six copies are one text, whose address spells Tansy. No other text has Ask, so it passes for a first name.
+    changed |= dict.fromkeys(range(40, 46), "[NAME]  at once: [EMAIL]")
     assert found == dict(rows) | changed
 
 
@@ -109,6 +109,22 @@ def test_a_name_counts_however_far_it_stands_from_its_identifier(spark):
     assert bag(found, "doc_id", "text") == bag(enumerate([*masked, *notes]))
 
 
+def test_names_in_one_or_two_texts_are_sanitised_but_words_that_are_merely_rare_stay(spark):
+    rng = random.Random(13)
+    bodies = [f"{prose(rng, 60).lower()} please ask" for _ in range(300)]
+    endings = {
+        0: (" Tansy Burdock: tb@example.org", "  : [EMAIL]"),
+        1: (" Sorrel: +1 555 010 0199", " : [PHONE]"),
+        2: (" yarrow: 203.0.113.77", " : [IP]"),
+        3: (" yarrow: 203.0.113.77", " : [IP]"),
+        4: (" Marrow", " Marrow"),
+    }
+    rows, masked = (
+        [(number, body + endings.get(number, ("", ""))[side]) for number, body in enumerate(bodies)] for side in (0, 1)
+    )
+    assert bag(personal_data.sanitise(documents(spark, rows)), "doc_id", "text") == bag(masked)
+
+
 def test_a_term_is_found_even_if_its_lower_case_is_longer(spark):
     signed = [(number, f"{number} İlkay ik@example.org") for number in range(3)]
     notes = [(number, f"note {number}") for number in range(3, 30)]

@@ -5,6 +5,9 @@ identifiers found in the corpus. Of `N` distinct texts, let `n(e)` mention an en
 `n(e, t)` have both, however far apart. The entity holds `log(N / n(e))` of information, of which the term
 discloses `log(N n(e, t) / (n(e) n(t)))`, their pointwise mutual information. A term that discloses too large a
 share is generalised or removed.
+
+By that formula every rare word of a text gives away a rare entity in it. So the share of a pair that has seldom met
+is discounted by the chance that it met by accident, which is estimated from all entities of the kind together.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ SPAN_KINDS = (*(kind.name for kind in KINDS), REMOVED, GENERALISED)
 
 _SPANS = "array<struct<start: long, end: long, kind: string, replacement: string, resume: long>>"
 _IN_TERM, _NOT_IN_TERM = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}]"
+# A capitalised term that does not just begin a sentence: it follows a word, or another capitalised term follows it.
+_NAME = rf"(?=\p{{Lu}})(?:(?<=[{_IN_TERM},;:]\h){_IN_TERM}++|(?<!{_IN_TERM}){_IN_TERM}++(?=\h\p{{Lu}}))"
+# The closest that a term comes to an identifier in a text.
+_INSIDE, _BESIDE, _APART = range(3)
 _TILE_CHARS = 1024
 _PASSAGE_CHARS = 4096
 _PASSAGE = ["row", "origin"]
@@ -35,14 +42,16 @@ _PASSAGE = ["row", "origin"]
 class Disclosure:
     """Which terms count as revealing an entity.
 
-    A term must meet an entity in `min_texts` distinct texts, since a single meeting shows nothing. From the share
-    `generalise_at` of the entity's information on it is replaced by its class, and from `remove_at` on removed.
+    The counts of a term and an entity that meet in `min_texts` distinct texts are taken as they are. Rarer pairs are
+    judged with others like them, and those within `context_chars` code points apart from the rest. From the share
+    `generalise_at` of the entity's information on a term is replaced by its class, and from `remove_at` on removed.
     That happens in the documents that mention the entity, or with `everywhere` in all that have the term.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
     min_texts: int = 3
+    context_chars: int = 80
     everywhere: bool = False
 
 
@@ -61,7 +70,7 @@ def find_spans(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFr
         spans = masked.select("row", "start", "end", "kind", "replacement")
         if not mentions.isEmpty():
             holders = scratch.keep(_holders(mentions, scratch), "holders")
-            revealing = scratch.keep(_revealing_terms(texts, holders, disclosure, scratch), "revealing")
+            revealing = scratch.keep(_revealing_terms(texts, mentions, holders, disclosure, scratch), "revealing")
             if not revealing.isEmpty():
                 spans = spans.unionByName(_term_spans(texts, spans, holders, revealing, disclosure, scratch))
         by_doc = scratch.result(_in_order(spans), "spans")
@@ -120,28 +129,78 @@ def _holders(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     return held.select("row", "kind", "cohort", "with_entity").distinct()
 
 
-def _revealing_terms(texts: DataFrame, holders: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
+def _revealing_terms(
+    texts: DataFrame, mentions: DataFrame, holders: DataFrame, disclosure: Disclosure, scratch: Scratch
+) -> DataFrame:
     """`(cohort, term, share)` where the term discloses enough of the cohort's entities to be sanitised."""
     corpus, total = _distinct_texts(texts, scratch)
-    entities = holders.select("row.text_hash", "kind", "cohort", "with_entity").distinct()
-    holding = corpus.join(broadcast_if_small(entities.select("text_hash").distinct()), "text_hash")
-    terms = scratch.keep(holding.select("text_hash", _terms(F.col("text"))), "terms")
-    frequencies = scratch.keep(_frequencies(corpus, terms.select("term").distinct()), "frequencies")
+    entities = scratch.keep(holders.select("row.text_hash", "kind", "cohort", "with_entity").distinct(), "entities")
+    terms = scratch.keep(_placed_terms(corpus, mentions, disclosure.context_chars, scratch), "terms")
+    frequencies = scratch.keep(_frequencies(corpus), "frequencies")
     counted = scratch.keep(salted_join(terms, frequencies, ["term"], ["text_hash"]), "counted")
+    pools = scratch.keep(_pools(counted, entities, frequencies), "pools")
     information = F.log(total / F.col("with_entity"))
 
     def share(together: str) -> Column:
         return F.try_divide(information + F.log(F.col(together) / F.col("with_term")), information)
 
     # No term meets an entity in more texts than the entity has, so this bound loses no result.
-    meetings = salted_join(counted, entities, ["text_hash"], ["term"])
-    possible = meetings.where(share("with_entity") >= disclosure.generalise_at)
-    pairs = possible.groupBy("cohort", "with_entity", "term", "with_term").agg(F.count("*").alias("together"))
-    supported = pairs.where(F.col("together") >= disclosure.min_texts)
-    shares = supported.select("cohort", "term", share("together").alias("share"))
+    meetings = salted_join(counted, entities, ["text_hash", "kind"], ["term"])
+    possible = meetings.where(share("with_entity") >= disclosure.generalise_at).select("*", _is_lone())
+    pooled = possible.join(F.broadcast(pools), ["kind", "is_lone", "place", "is_name", "rarity"])
+    pairs = pooled.groupBy("cohort", "with_entity", "term", "with_term").agg(
+        F.count("*").alias("together"), F.min("chance").alias("chance")
+    )
+    # An accident may begin in any text of the entity, and has to happen again for each further meeting.
+    again = F.try_divide((F.col("with_entity") - 1.0) * (F.col("with_term") - 1), F.lit(total - 1))
+    repeated = F.least(F.col("with_entity") * F.pow(again, F.col("together") - 1), F.lit(1.0))
+    accident = F.when(F.col("together") < disclosure.min_texts, F.col("chance") * repeated).otherwise(0.0)
+    shares = pairs.select("cohort", "term", (share("together") * (1 - accident)).alias("share"))
     return shares.where(F.col("share") >= disclosure.generalise_at)
 
 
+def _is_lone() -> Column:
+    return (F.col("with_entity") == 1).alias("is_lone")
+
+
+def _placed_terms(corpus: DataFrame, mentions: DataFrame, context_chars: int, scratch: Scratch) -> DataFrame:
+    """`(text_hash, kind, term, place)`: all terms of a text, and how close each comes to its identifiers of a kind."""
+    by_text = mentions.select("row.text_hash", "kind", "start", "end").distinct().groupBy("text_hash", "kind")
+    spans = scratch.keep(by_text.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "places")
+
+    def stretches(tiles: Column) -> Column:
+        def within(reach: int) -> Column:
+            def around(span: Column) -> Column:
+                return _between(tiles, F.greatest(span["start"] - reach, F.lit(0)), span["end"] + reach)
+
+            return F.array_join(F.transform("spans", around), " ")
+
+        return F.array(within(0), within(context_chars), F.col("text"))
+
+    holding = corpus.join(broadcast_if_small(spans, 32 * F.size("spans")), "text_hash")
+    placed = holding.select("text_hash", "kind", F.posexplode(let(_tiles(), stretches)).alias("place", "text"))
+    terms = placed.select("text_hash", "kind", "place", _terms(F.col("text"))).groupBy("text_hash", "kind", "term")
+    # The edge of a stretch may cut a term, which leaves one that the whole text does not have.
+    closest = terms.agg(F.min("place").alias("place"), (F.max("place") == _APART).alias("is_whole"))
+    return closest.where("is_whole").drop("is_whole")
+
+
+def _pools(counted: DataFrame, entities: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The `chance` that one meeting is an accident: how many like it independence predicts, over how many there are.
+
+    Meetings are alike if they agree in the entity's `kind` and `is_lone`, and in the term's `place`, `is_name` and
+    `rarity`. So there are a few thousand pools at most. A term that the identifier itself spells is no accident.
+    """
+    setting, sort = ["kind", "is_lone", "place"], ["is_name", "rarity"]
+    uses = frequencies.groupBy(*sort).agg(F.sum("with_term").alias("uses"))
+    rates = uses.crossJoin(F.broadcast(uses.agg(F.sum("uses").alias("all_uses"))))
+    lone = entities.select("text_hash", "kind", _is_lone()).distinct()
+    seen = counted.join(broadcast_if_small(lone), ["text_hash", "kind"]).groupBy(*setting, *sort).count()
+    expected = F.sum("count").over(Window.partitionBy(*setting)) * (F.col("uses") / F.col("all_uses"))
+    chance = F.when(F.col("place") == _INSIDE, 0.0).otherwise(F.least(expected / F.col("count"), F.lit(1.0)))
+    return seen.join(F.broadcast(rates), sort).select(*setting, *sort, chance.alias("chance"))
+
+
 def _distinct_texts(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Each text once, and their number. Unless very many texts have copies, only those are shuffled."""
     hashed = texts.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), "text")
@@ -153,12 +212,13 @@ def _distinct_texts(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]
     return single.union(several.distinct()), counts.count()
 
 
-def _frequencies(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """In how many texts each `wanted` term occurs. Many terms are picked out after the count, and few before it."""
-    terms, with_term = corpus.select(_terms(F.col("text"))), F.count("*").alias("with_term")
-    if fits_broadcast(wanted, F.octet_length("term")):
-        return terms.join(F.broadcast(wanted), "term", "left_semi").groupBy("term").agg(with_term)
-    return terms.groupBy("term").agg(with_term).join(wanted, "term")
+def _frequencies(corpus: DataFrame) -> DataFrame:
+    """Each `term`, the number of texts `with_term`, its binary magnitude `rarity`, and whether it ever `is_name`."""
+    names = F.array_join(F.regexp_extract_all("text", F.lit(_NAME), 0), " ")
+    parts = corpus.select(F.posexplode(F.array("text", names)).alias("part", "text"))
+    terms = parts.select((F.col("part") == 1).alias("is_name"), _terms(F.col("text"))).groupBy("term")
+    counted = terms.agg(F.count_if(~F.col("is_name")).alias("with_term"), F.bool_or("is_name").alias("is_name"))
+    return counted.withColumn("rarity", F.floor(F.log2("with_term")))
 
 
 def _term_spans(
