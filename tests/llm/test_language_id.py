@@ -37,6 +37,17 @@ def model(spark):
     return language_id.train(spark.createDataFrame(rows, "lang string, text string"), docs_per_language=20)
 
 
+def test_copies_count_for_the_priors_but_do_not_shrink_the_sample(spark):
+    rng = random.Random(2)
+    rows = [(lang, prose(rng, 30, SYLLABLES[lang])) for lang in ("aa", "bb") for _ in range(20)]
+    plain, copied = (
+        language_id.train(spark.createDataFrame(table, "lang string, text string"), docs_per_language=20)
+        for table in (rows, rows + rows[:1] * 1960)
+    )
+    assert np.allclose(copied.probabilities, plain.probabilities, rtol=1e-9, atol=0)
+    assert copied.priors == pytest.approx([0.99, 0.01])
+
+
 def test_the_forward_sum_covers_every_segmentation(lattice):
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(lattice.pieces)), 2)
     found = lattice.log_likelihoods(*batches.bytes_of(pa.array(WORDS)), probabilities)

@@ -57,12 +57,14 @@ def train(
 ) -> LanguageModel:
     """Fit piece probabilities to the columns `text` and `lang` by `rounds` of expectation maximisation.
 
-    Rows without a language or a letter teach nothing. A language with more than `docs_per_language` rows is
-    sampled down to about that many by a hash of the text, and copies of a text count once. The priors count all
+    Rows without a language or a letter teach nothing. Copies of a text count once, and a language with more than
+    `docs_per_language` distinct texts is sampled down to about that many by a hash of the text. The priors count all
     rows. `vocabulary_path` is a SentencePiece model, of which only the pieces are used.
     """
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter())
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    copies = usable.groupBy("lang", F.xxhash64("text")).count()
+    totals = copies.groupBy("lang").agg(F.sum("count"), F.count("*")).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+    sizes, distinct_texts = {lang: rows for lang, rows, _ in totals}, [texts for *_, texts in totals]
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} different values")
     lattice = PieceLattice(_pieces(vocabulary_path))
@@ -72,7 +74,7 @@ def train(
         return model
 
     language = (F.array_position(literal_array(sizes, "string"), F.col("lang")) - 1).cast("int")
-    drawn = F.pmod(F.xxhash64("text"), F.get(literal_array(sizes.values(), "long"), language)) < docs_per_language
+    drawn = F.pmod(F.xxhash64("text"), F.get(literal_array(distinct_texts, "long"), language)) < docs_per_language
     sample = usable.where(drawn).select(language.alias("language"), "text").distinct()
     counted = sample.mapInArrow(_count_words, "language int, word string, uses long")
     spread = counted.repartition(task_count(labelled.sparkSession), "word")
