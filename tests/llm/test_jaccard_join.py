@@ -85,3 +85,32 @@ def test_a_shorter_text_does_not_keep_a_group_from_finding_its_leader(spark, ver
     texts = [original, original[: len(original) // 2], *(edited(rng, original, 2) for _ in range(600))]
     assert jaccard_join.keep_one_per_component(documents(spark, enumerate(texts))).count() == 2
     assert sum(verified) < 3 * len(texts)
+
+
+def test_texts_that_share_only_stock_phrases_do_not_meet_pair_by_pair(spark, monkeypatch):
+    met, search = [], jaccard_join._Join._across_components
+
+    def search_and_count(*arguments):
+        meetings = search(*arguments)
+        met.append(meetings.count())
+        return meetings
+
+    monkeypatch.setattr(jaccard_join._Join, "_across_components", search_and_count)
+    rng = random.Random(30)
+    phrases = [prose(rng, 7) for _ in range(12)]
+    texts = [" ".join(f"{prose(rng, 50)} {phrase}" for phrase in rng.sample(phrases, 3)) for _ in range(400)]
+    rows = list(enumerate([*texts, *(edited(rng, text, rng.randint(1, 6)) for text in texts[:60])]))
+    # One counter cannot tell a phrase from a unique shingle, and no more can a sketch that a large corpus has filled.
+    similarity = Similarity(sketch_bytes=4)
+    found = jaccard_join.find_components(documents(spark, rows), similarity)
+    assert bag(found, "doc_id", "n_shingles", "component_id") == bag(brute_force(rows, similarity))
+    assert sum(met) < len(rows)
+
+
+@pytest.mark.parametrize("similarity", [Similarity(3, 0.7), Similarity(1, 0.6, sketch_bytes=256)], ids=str)
+def test_the_second_search_finds_every_link_that_the_leaders_leave(spark, monkeypatch, similarity):
+    with_leaders = jaccard_join._Join._with_leaders
+    monkeypatch.setattr(jaccard_join._Join, "_with_leaders", lambda join: with_leaders(join).where("node % 4 = 0"))
+    rows = families(40)
+    found = jaccard_join.find_components(documents(spark, rows), similarity)
+    assert bag(found, "doc_id", "n_shingles", "component_id") == bag(brute_force(rows, similarity))

@@ -5,8 +5,9 @@ share at least `m`. So only prefixes are indexed, and each document picks its ow
 scanning more index entries, but demands more matches and so leaves fewer pairs to verify.
 
 A large group is never expanded into all its pairs. Equal sets become one node. Each node is first compared with
-the leaders of its index lists only, and the rest of a list is then searched just for pairs that are not yet
-connected. The components are exactly those of the full join.
+the leaders of its index lists only. A second search looks just for pairs that are neither connected nor compared
+yet, and there a node scans its shortest lists and leaves out the others. The components are exactly those of the
+full join.
 """
 
 from __future__ import annotations
@@ -116,10 +117,10 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row a `node` number, and the `size`, `digest` and longest `prefix` of its set."""
+    """For each row a `node` number, and its set's `size`, `digest` and longest `prefix`, with its `last_count`."""
     hasher = partial(_all_shingles, similarity.words)
     counts = FrequencySketch.build(texts.select("text"), hasher, similarity.sketch_bytes)
-    fields = "size long, digest binary, prefix array<long>"
+    fields = "size long, digest binary, prefix array<long>, last_count long"
     profile = batches.batch_udf(lambda: partial(_profile, similarity, counts), fields)
     profiled = texts.select(row_key(), profile("text").alias("profile"))
     return profiled.select("row", F.monotonically_increasing_id().alias("node"), "profile.*")
@@ -142,10 +143,11 @@ class _Join:
 
     def roots(self) -> DataFrame:
         """`(node, root)` for every node but the least of its component."""
-        tried = self._scratch.keep(self._candidates(self._with_leaders()), "candidates")
+        tried = self._scratch.keep(self._leader_candidates(self._with_leaders()), "candidates")
         links = self._verify(tried)
         roots = least_connected(links)
-        untried = self._candidates(self._across_components(roots)).join(tried, ["low", "high"], "left_anti")
+        meetings = self._across_components(self._open_entries(roots, tried))
+        untried = _candidates(meetings, F.col("hub.matches")).join(tried, ["low", "high"], "left_anti")
         more_links = self._verify(self._scratch.keep(untried, "candidates"))
         if more_links.isEmpty():
             return roots
@@ -172,7 +174,7 @@ class _Join:
         return F.array_max(F.array(*options))["matches"]
 
     def _misses(self) -> dict[str, Column]:
-        """How many shingles of a node's prefix are in no other prefix: before an entry, and in all."""
+        """How many shingles of a node's prefix are in none of the lists at hand: before an entry, and in all."""
         node, size = Window.partitionBy("node"), F.col("size")
         length = F.least(size, size - self._similarity.least_overlap(size) + self._similarity.max_matches)
         return {
@@ -193,23 +195,60 @@ class _Join:
         offered = salted_join(entries, hubs, ["token", "band"], ["node"])
         return offered.withColumn("hub", F.explode("hubs")).where(F.col("node") != F.col("hub.node"))
 
-    def _across_components(self, roots: DataFrame) -> DataFrame:
-        """Each two entries of a list that lie in different components. The `hub` is outside the list's largest."""
-        entries = self._scratch.keep(_with_component(self._entries, roots), "index")
-        parts = entries.groupBy("token", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
-        largest = F.max(F.struct("nodes", "component"))["component"].alias("largest")
-        lists = parts.groupBy("token").agg(largest, F.min("size").alias("least_size"), F.count("*").alias("parts"))
-        mixed = self._by_token(entries, lists.where(F.col("parts") > 1))
-        viable = self._scratch.keep(mixed.where(self._in_time(_entry(), F.col("least_size"))), "index")
-
-        # A hub scans only those parts of a list whose sets have a size for which it comes early enough.
-        in_largest = F.col("component") == F.col("largest")
-        outside = viable.where(~in_largest).withColumns({"hub": _entry(), "hub_component": F.col("component")})
-        sizes = viable.select("token", "size").distinct()
-        offers = self._by_token(outside.select("token", "node", "hub", "hub_component"), sizes).drop("node")
-        hubs = offers.where(self._in_time(F.col("hub"), F.col("size")))
-        meetings = salted_join(viable, hubs, ["token", "size"], ["node"])
-        return meetings.where(in_largest | (F.col("component") < F.col("hub_component")))
+    def _open_entries(self, roots: DataFrame, tried: DataFrame) -> DataFrame:
+        """The entries of the lists that may hold a new link: not those of one component, or of one `tried` pair.
+
+        The shingles of all other lists now count as missed. An entry's `turn` is its place in the prefix if the
+        missed shingles come first and short lists before long ones. `end` orders prefixes by their last shingle.
+        """
+        entries = self._scratch.keep(_with_component(self._entries, roots).drop("missed", "all_missed"), "index")
+        parts = entries.groupBy("token", "component").agg(F.count("*").alias("nodes"), F.min("node").alias("node"))
+        lists = parts.groupBy("token").agg(
+            F.max(F.struct("nodes", "component")).alias("largest"),
+            F.sum("nodes").alias("count"),
+            F.min("node").alias("low"),
+            F.max("node").alias("high"),
+        )
+        settled = tried.select("low", "high", F.lit(2).alias("count"))
+        lists = lists.where(F.col("count") > F.col("largest.nodes")).join(settled, settled.columns, "left_anti")
+        last_token = F.try_element_at("prefix", F.lit(-1)).alias("last_token")
+        ends = self._nodes.select("node", F.struct("last_count", last_token, "node").alias("end"))
+        listed = self._by_token(entries, lists.drop("low", "high")).join(ends, "node").withColumns(self._misses())
+
+        in_largest = F.col("component") == F.col("largest.component")
+        to_scan = F.col("count") - F.when(in_largest, F.col("largest.nodes")).otherwise(1)
+        turn = F.col("all_missed") + F.row_number().over(Window.partitionBy("node").orderBy(to_scan, "position")) - 1
+        ranked = listed.withColumns({"in_largest": in_largest, "turn": turn}).drop("largest", "count")
+        viable = F.col("size") - F.col("missed") >= self._similarity.least_overlap(F.col("size"))
+        return self._scratch.keep(ranked.where(viable), "index")
+
+    def _across_components(self, entries: DataFrame) -> DataFrame:
+        """Entries of a list beside each `hub` of another component that has to scan it.
+
+        Of two sets the hub is the one whose prefix ends first, so whatever the other shares of that prefix is indexed.
+        If the hub can spare `s` shingles, a linked set is then in `m` of any `s + m` of its lists. It takes them by
+        `turn`, and so leaves out the lists of common phrases, which grow with the corpus.
+        """
+        own, hub, size = _entry(), F.col("hub"), F.col("size")
+
+        def scans_for(overlap: Column) -> Column:
+            spare = hub["size"] - overlap
+            return (hub["all_missed"] <= spare) & (hub["turn"] < spare + hub["matches"])
+
+        hubs = entries.select("token", "node", _entry("component", "in_largest", "turn", "end").alias("hub"))
+        hubs = hubs.where(scans_for(self._similarity.least_overlap(hub["size"])))
+        overlap = self._similarity.least_overlap(size, hub["size"])
+        suits_hub = (size - F.col("missed") >= overlap) & (hub["end"] < F.col("end"))
+
+        # A hub scans only those parts of a list in which some set may suit it.
+        part = ["token", "size", "in_largest"]
+        parts = entries.groupBy(*part).agg(F.min("missed").alias("missed"), F.max("end").alias("end"))
+        connected = hub["in_largest"] & F.col("in_largest")
+        offers = self._by_token(hubs, parts).where(~connected & scans_for(overlap) & suits_hub)
+        meetings = salted_join(entries, offers.select(*part, "hub"), part, ["node"])
+        before = F.least(*[entry["position"] - entry["missed"] for entry in (own, hub)])
+        onward = F.least(*[entry["size"] - entry["position"] for entry in (own, hub)])
+        return meetings.where((F.col("component") != hub["component"]) & suits_hub & (before + onward >= overlap))
 
     def _in_time(self, entry: Column, other_size: Column, matches: Column | None = None) -> Column:
         """Whether an entry comes early enough in its prefix to be one of the first matches with a set of that size."""
@@ -217,7 +256,7 @@ class _Join:
         lengthened = spare + (entry["matches"] if matches is None else matches)
         return (entry["missed"] <= spare) & (entry["position"] < lengthened)
 
-    def _candidates(self, meetings: DataFrame) -> DataFrame:
+    def _leader_candidates(self, meetings: DataFrame) -> DataFrame:
         """The pairs `(low, high, hub)` that meet in as many lists as both prefixes were lengthened for.
 
         Each set can spare only so many shingles. Those that it has `missed` before a meeting count against that, and
@@ -228,9 +267,7 @@ class _Join:
         overlap = self._similarity.least_overlap(own["size"], hub["size"])
         meetings = meetings.where(self._in_time(own, hub["size"], matches) & self._in_time(hub, own["size"], matches))
         meetings = meetings.where(F.greatest(*[entry["size"] - entry["all_missed"] for entry in (own, hub)]) >= overlap)
-        pair = [F.least("node", "hub.node").alias("low"), F.greatest("node", "hub.node").alias("high")]
-        met = meetings.groupBy(*pair).agg(F.min("hub.node").alias("hub"), (F.count("*") >= F.min(matches)).alias("met"))
-        return met.where("met").drop("met")
+        return _candidates(meetings, matches)
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The candidates `(low, high)` that are linked.
@@ -258,8 +295,15 @@ class _Join:
         return self._scratch.keep(links, "links")
 
 
-def _entry() -> Column:
-    return F.struct("missed", "position", "node", "size", "matches", "all_missed")
+def _entry(*more: str) -> Column:
+    return F.struct("missed", "position", "node", "size", "matches", "all_missed", *more)
+
+
+def _candidates(meetings: DataFrame, matches: Column) -> DataFrame:
+    """The pairs `(low, high, hub)` that meet at least `matches` times."""
+    pair = [F.least("node", "hub.node").alias("low"), F.greatest("node", "hub.node").alias("high")]
+    met = meetings.groupBy(*pair).agg(F.min("hub.node").alias("hub"), (F.count("*") >= F.min(matches)).alias("met"))
+    return met.where("met").drop("met")
 
 
 def _ceil_times(number: Column, factor: Fraction) -> Column:
@@ -301,6 +345,7 @@ def _profile(similarity: Similarity, counts: FrequencySketch, texts: pa.Array) -
         size=np.array([len(shingles) for shingles in sets]),
         digest=pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]),
         prefix=batches.lists_of(np.concatenate(prefixes), batches.bounds_of([len(prefix) for prefix in prefixes])),
+        last_count=np.array([counts.estimate(prefix[-1:]).sum() for prefix in prefixes], np.int64),
     )
 
 
