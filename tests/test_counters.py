@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import crash, frame, line, rows, send, utc
 from tillstream.functions.amounts import EXACT
@@ -52,6 +53,25 @@ def test_a_total_is_exact_or_null_and_never_a_wrong_number(spark):
     assert totals == {"wide": 2**63, "too wide": None, "unknown": None}
 
 
+def test_a_longer_history_takes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(expiry, "ROWS_PER_TASK", 200)
+    increments = [(f"key-{number}", at("08:00") + timedelta(seconds=number), 1) for number in range(4000)]
+    found = expiry.lives(frame(spark, INCREMENT, increments), ["key"], ["value"], timedelta(hours=2))
+    by_task = [count for _, count in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == len(increments)
+    assert max(by_task) < 300
+
+
+def test_only_a_bulk_load_is_added_up_before_it_is_sorted(spark, monkeypatch):
+    monkeypatch.setattr(expiry, "ROWS_PER_TASK", 200)
+    scanned, scan = [], expiry._scan
+    monkeypatch.setattr(expiry, "_scan", lambda *given, **named: scanned.append(given[0]) or scan(*given, **named))
+    increments = [("busy", at(clock), 2) for clock in ["07:00", "07:00", *["08:00"] * 1000, "09:30", "10:00"]]
+    found = expiry.lives(frame(spark, INCREMENT, increments), ["key"], ["value"], timedelta(hours=2))
+    assert rows(found) == lives_one_by_one(increments, timedelta(hours=2))
+    assert scanned[0].count() == 5
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return CounterStore(spark, str(tmp_path / "counters"))

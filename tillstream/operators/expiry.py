@@ -11,7 +11,8 @@ and each boundary depends on the one before. Still no task needs all arrivals of
 3. What is left of a key depends on how long it was active, not on how busy it was. A second scan of that
    finds the true beginnings.
 
-Both scans stream over sorted Arrow batches and hold back only the rows of the last lifetime.
+Both scans stream over sorted Arrow batches and hold back only the rows of the last lifetime. The number of their
+tasks follows the number of arrivals, so what one task sorts does not grow with the input.
 """
 
 from __future__ import annotations
@@ -23,30 +24,38 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.amounts import DIGITS, EXACT
 from tillstream.functions.clock import floor_div, micros
 
 BANDS = 512
+ROWS_PER_TASK = 500_000
+
+# A band is crowded if it holds so many times its share of the arrivals, and more than a task should sort.
+_CROWDED = 8
 
 
 def lives(increments: DataFrame, key: Sequence[str], sums: Sequence[str], lifetime: timedelta) -> DataFrame:
     """One row per key and life: `created_at`, `expires_at` and the exact totals of the `sums` columns.
 
     `increments` has an `arrival_ts`; neither that nor the key may be null. A total is null if one of its integers
-    is, or if it has more digits than an exact amount.
+    is, or if it has more digits than an exact amount. `increments` is read once beforehand, to size the tasks.
     """
     span = micros(lifetime)
     if span <= 0:
         raise ValueError("a counter's lifetime must be positive")
-    arrivals = increments.groupBy(*key, F.unix_micros("arrival_ts").alias("at")).agg(
-        *[F.try_sum(F.col(name).cast(EXACT)).alias(name) for name in sums]
-    )
+    amounts = [F.col(name).cast(EXACT) for name in sums]
+    arrivals = increments.select(*key, F.unix_micros("arrival_ts").alias("at"), *amounts)
     banded = arrivals.withColumn("band", floor_div(F.pmod("at", F.lit(span)) * BANDS, span))
-    thinned = _scan(banded, [*key, "band"], sums, span, every_period=True).drop("band")
-    return _scan(thinned, key, sums, span, every_period=False).select(
+    counts = dict(banded.groupBy("band").count().collect())
+    total = sum(counts.values())
+    tasks = max(total // ROWS_PER_TASK + 1, min(len(counts), increments.sparkSession.sparkContext.defaultParallelism))
+    if crowded := [band for band, rows in counts.items() if rows > max(ROWS_PER_TASK, _CROWDED * total / BANDS)]:
+        banded = _add_up_ties(banded, F.col("band").isin(crowded), sums)
+    thinned = _scan(banded, [*key, "band"], sums, span, tasks, every_period=True).drop("band")
+    return _scan(thinned, key, sums, span, tasks, every_period=False).select(
         *key,
         F.timestamp_micros("at").alias("created_at"),
         F.timestamp_micros(F.col("at") + span).alias("expires_at"),
@@ -54,7 +63,19 @@ def lives(increments: DataFrame, key: Sequence[str], sums: Sequence[str], lifeti
     )
 
 
-def _scan(rows: DataFrame, group: Sequence[str], sums: Sequence[str], span: int, every_period: bool) -> DataFrame:
+def _add_up_ties(rows: DataFrame, among: Column, sums: Sequence[str]) -> DataFrame:
+    """Merge those rows `among` the chosen that differ only in their `sums`, as after a bulk load at one moment.
+
+    Elsewhere nearly every arrival has its own moment, so this would hold a task's whole input and save nothing.
+    """
+    totals = [F.when(F.every(F.col(name).isNotNull()), F.try_sum(name)).alias(name) for name in sums]
+    merged = rows.where(among).groupBy(*rows.drop(*sums).columns).agg(*totals)
+    return rows.where(~among).unionByName(merged)
+
+
+def _scan(
+    rows: DataFrame, group: Sequence[str], sums: Sequence[str], span: int, tasks: int, every_period: bool
+) -> DataFrame:
     """Keep each group's rows at which a life can begin, and add every other row to the kept one before it."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +97,7 @@ def _scan(rows: DataFrame, group: Sequence[str], sums: Sequence[str], span: int,
         yield from held
 
     # Spark sorts on a numeric prefix of the first column, so leading with a hash spares most text comparisons.
-    hashed = rows.repartition(*group).withColumn("_group", F.xxhash64(*group))
+    hashed = rows.repartition(tasks, *group).withColumn("_group", F.xxhash64(*group))
     return hashed.sortWithinPartitions("_group", *group, "at").drop("_group").mapInArrow(merge, rows.schema)
 
 
